@@ -1,0 +1,29 @@
+"""Broadcast policy.
+
+Only the catalog (metrics, plans, charges, tiers, and anything derived from them)
+is ever hinted for broadcast, and only while the session setting
+``meterline.catalog.broadcast`` is on. Jobs turn it off when a bounded count of
+the raw catalog tables exceeds ``CATALOG_ROW_LIMIT`` (see
+:meth:`meterline.sources.tables.Store.check_catalog`), so the hint always rests
+on a measured size.
+
+Tables that grow with the data (customers, subscriptions, periods, events) are
+never hinted: the planner broadcasts them only under its own size threshold and
+adaptive execution re-plans at runtime from actual sizes, falling back to a
+sort-merge join whose skewed partitions (a customer holding a large share of the
+events) are split.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+CATALOG_SETTING = "meterline.catalog.broadcast"
+CATALOG_ROW_LIMIT = 200_000
+
+
+def catalog_side(side: DataFrame) -> DataFrame:
+    """Hint a catalog-derived join side for broadcast when the catalog is proven small."""
+    enabled = side.sparkSession.conf.get(CATALOG_SETTING, "false")
+    return F.broadcast(side) if enabled == "true" else side
