@@ -217,3 +217,13 @@ def list_billing_runs(spark: SparkSession, root: str, status: str = "pending") -
 def list_invoices(spark: SparkSession, root: str, status: str = "open") -> DataFrame:
     """Invoices whose current version has the given status."""
     return R.list_invoices(store(spark, root).invoices, status)
+
+
+def current_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Latest version of every customer."""
+    return latest_by_key(store(spark, root).customer_rows)
+
+
+def current_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Latest version of every subscription."""
+    return latest_by_key(store(spark, root).subscription_rows)
