@@ -99,18 +99,20 @@ def build_pass(periods: DataFrame, events: DataFrame, customer_rows: DataFrame,
     usage = usage_sum(events, periods.select(*PERIOD_COLUMNS))
     lines = price_lines(periods.where(F.col("plan_ok")).select(*PERIOD_COLUMNS), usage, plans, charges, tiers)
     billable = periods.where(F.col("error").isNull()).select(*PERIOD_COLUMNS)
-    totals = lines.groupBy(F.col("subscription_id").alias("_ls")).agg(
+    totals = lines.groupBy(F.col("subscription_id").alias("_ls"), F.col("period_start").alias("_lp")).agg(
         F.sum("amount_cents").alias("amount_cents"), F.count(F.lit(1)).alias("lines"))
     currency = latest_by_key(plans).select(F.col("id").alias("_pid"), "currency")
-    invoices = (billable.join(totals, F.col("subscription_id") == F.col("_ls"), "left")
+    invoices = (billable.join(totals, (F.col("subscription_id") == F.col("_ls"))
+                              & (F.col("period_start") == F.col("_lp")), "left")
                 .join(catalog_side(currency), F.col("plan_id") == F.col("_pid"), "left")
                 .select("subscription_id", "customer_id", "currency",
                         F.coalesce("amount_cents", F.lit(0)).cast("bigint").alias("amount_cents"),
                         "period_start", "period_end", F.lit("open").alias("status"),
                         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
                         F.lit(as_of).cast("bigint").alias("created_at")))
-    line_items = lines.join(billable.select(F.col("subscription_id").alias("_bs")),
-                            F.col("subscription_id") == F.col("_bs"), "left_semi")
+    line_items = lines.join(billable.select(F.col("subscription_id").alias("_bs"), F.col("period_start").alias("_bp")),
+                            (F.col("subscription_id") == F.col("_bs")) & (F.col("period_start") == F.col("_bp")),
+                            "left_semi")
     pending = periods.select(*PERIOD_COLUMNS, F.lit("pending").alias("status"),
                              F.lit(False).alias("has_invoice"), F.lit(as_of).cast("bigint").alias("created_at"),
                              F.lit(0).cast("bigint").alias("completed_at"))

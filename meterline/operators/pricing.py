@@ -49,16 +49,19 @@ def price_lines(periods: DataFrame, usage: DataFrame, plans: DataFrame, charges:
     """
     cat = charges_with_tiers(charges, tiers)
     lines = lines_for_periods(periods, plans, cat)
-    u = usage.select(F.col("subscription_id").alias("_us"), F.col("metric").alias("_um"),
-                     F.col("quantity").alias("_uq"))
-    priced = lines.join(u, (F.col("subscription_id") == F.col("_us")) & (F.col("metric") == F.col("_um")), "left")
+    u = usage.select(F.col("subscription_id").alias("_us"), F.col("period_start").alias("_up"),
+                     F.col("metric").alias("_um"), F.col("quantity").alias("_uq"))
+    cond = ((F.col("subscription_id") == F.col("_us")) & (F.col("period_start") == F.col("_up"))
+            & (F.col("metric") == F.col("_um")))
+    priced = lines.join(u, cond, "left")
     q = F.coalesce(F.col("_uq"), F.lit(0.0))
     fold = P.tier_fold(F.col("quantity"), F.col("tiers"))
-    return (priced.withColumn("quantity", q).drop("_us", "_um", "_uq")
-            .withColumn("amount_cents", P.charge_amount(F.col("model"), F.col("quantity"), F.col("unit_price"),
-                                                        F.col("flat_amount"), F.col("package_size"),
-                                                        F.col("tiers")))
-            .withColumn("tiers_used", F.when(F.col("model") == "tiered", fold["used"]).otherwise(F.lit(0)))
+    return (priced.withColumn("quantity", q).drop("_us", "_up", "_um", "_uq")
+            .withColumn("_fold", F.when(F.col("model") == "tiered", fold))
+            .withColumn("amount_cents", F.when(F.col("model") == "tiered", F.col("_fold.total")).otherwise(
+                P.charge_amount(F.col("model"), F.col("quantity"), F.col("unit_price"), F.col("flat_amount"),
+                                F.col("package_size"), F.col("tiers"))))
+            .withColumn("tiers_used", F.coalesce(F.col("_fold.used"), F.lit(0))).drop("_fold")
             .withColumn("packages", P.packages(F.col("quantity"), F.col("package_size")))
             .withColumn("description", P.describe(F.col("model"), F.col("display"), F.col("quantity"),
                                                   F.col("unit_price"))))

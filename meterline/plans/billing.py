@@ -88,3 +88,67 @@ def nest_invoices(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFra
     return (bp.invoices.join(nested, F.col("subscription_id") == F.col("_ns"), "left")
             .select("subscription_id", "customer_id", "currency", "amount_cents", "period_start", "period_end",
                     "status", F.coalesce("line_items", empty).alias("line_items")))
+
+
+def export_invoice_items(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
+    """Payment-provider outbox of the pass: items of non-zero lines and a finalize per invoice."""
+    from ..operators.exports import invoice_items_outbox
+
+    bp = _pass(spark, root, as_of)
+    out = invoice_items_outbox(bp.invoices, bp.line_items, store(spark, root).customer_rows)
+    return out.select("subscription_id", "kind", "charge_id", "stripe_customer_id", "currency", "amount_cents",
+                      "description", "idempotency_key")
+
+
+def export_meter_events(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
+    """Usage records per invoiced period and metric, stamped with the period's last second."""
+    from ..operators.exports import meter_event_records
+
+    s = store(spark, root)
+    bp = _pass(spark, root, as_of)
+    usage = _usage_sum(admitted_events(s), bp.invoices.select(*B.PERIOD_COLUMNS[:2], "period_start", "period_end"))
+    return meter_event_records(bp.invoices, usage, s.customer_rows)
+
+
+def export_invoices_json(spark: SparkSession, root: str) -> DataFrame:
+    """Current invoices as JSON objects with native JSON values."""
+    from ..operators.exports import invoices_json
+
+    return invoices_json(store(spark, root).invoices)
+
+
+def bill_off_cycle(spark: SparkSession, root: str, period_start: int = 1_777_593_600_000_000,
+                   period_end: int = AS_OF) -> DataFrame:
+    """Bill every current customer's active subscriptions for one requested period.
+
+    Requests are one per current customer; a bad period is rejected, a period with a
+    run row is refused, a missing plan is an error, otherwise the period is priced."""
+    from ..operators.changelog import latest_by_key
+
+    s = store(spark, root)
+    reqs = latest_by_key(s.customer_rows).select(
+        F.col("id").alias("customer_id"), F.lit(period_start).cast("bigint").alias("period_start"),
+        F.lit(period_end).cast("bigint").alias("period_end"))
+    subs = latest_by_key(s.subscription_rows).where(F.col("status") == "active").select(
+        F.col("id").alias("subscription_id"), F.col("customer_id").alias("_sc"), "plan_id")
+    j = reqs.join(subs, F.col("customer_id") == F.col("_sc"), "left").drop("_sc")
+    runs = s.billing_runs.select(F.col("subscription_id").alias("_rs"), F.col("period_start").alias("_rp")).distinct()
+    j = j.join(runs, (F.col("subscription_id") == F.col("_rs")) & (F.col("period_start") == F.col("_rp")), "left")
+    invalid = F.col("period_start") >= F.col("period_end")
+    code = (F.when(invalid, F.lit("invalid_period"))
+            .when(F.col("subscription_id").isNull(), F.lit("no_active_subscription"))
+            .when(F.col("_rs").isNotNull(), F.lit("billing_run_exists")))
+    j = j.withColumn("code", code).drop("_rs", "_rp")
+    billable = j.where(F.col("code").isNull()).select(*B.PERIOD_COLUMNS)
+    bp = B.build_pass(billable, admitted_events(s), s.customer_rows, s.plans, s.charges, s.tiers, period_end)
+    amounts = bp.invoices.select(F.col("subscription_id").alias("_is"), "amount_cents")
+    errors = bp.periods.where(~F.col("plan_ok")).select(F.col("subscription_id").alias("_es"))
+    out = (j.join(amounts, F.col("subscription_id") == F.col("_is"), "left")
+           .join(errors.withColumn("_err", F.lit(True)), F.col("subscription_id") == F.col("_es"), "left"))
+    status = (F.when(F.col("code").isNotNull(), F.lit("rejected")).when(F.col("_err"), F.lit("error"))
+              .otherwise(F.lit("invoiced")))
+    return out.select(
+        "customer_id", F.when(~invalid, F.col("subscription_id")).alias("subscription_id"), "period_start",
+        "period_end", status.alias("status"), "code",
+        F.when(status == "invoiced", F.col("amount_cents")).alias("amount_cents")).dropDuplicates(
+        ["customer_id", "subscription_id"])
