@@ -227,3 +227,38 @@ def current_customers(spark: SparkSession, root: str) -> DataFrame:
 def current_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     """Latest version of every subscription."""
     return latest_by_key(store(spark, root).subscription_rows)
+
+
+DEFAULT_SQL = """
+SELECT customer_id, metric, COUNT(*) AS events, SUM(quantity) AS quantity
+FROM events
+GROUP BY customer_id, metric
+ORDER BY quantity DESC, customer_id, metric
+LIMIT 10
+"""
+
+
+def billing_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """SQL names of the billing tables: current state of each change log and the
+    admitted events."""
+    from ..operators.changelog import latest_by_key as lbk
+
+    s = store(spark, root)
+    return {
+        "events": admitted_events(s),
+        "customers": lbk(s.customer_rows),
+        "metrics": lbk(s.meters),
+        "plans": lbk(s.plans),
+        "charges": s.charges,
+        "tiers": s.tiers,
+        "subscriptions": lbk(s.subscription_rows),
+        "billing_runs": s.billing_runs.dropDuplicates(["id"]),
+        "invoices": lbk(s.invoices),
+    }
+
+
+def sql_query(spark: SparkSession, root: str, text: str = DEFAULT_SQL) -> DataFrame:
+    """Run a caller's read-only SQL over the billing tables (default: top usage pairs)."""
+    from ..operators.sqlquery import run_sql
+
+    return run_sql(spark, billing_views(spark, root), text)
