@@ -31,3 +31,32 @@ def current_customers(s: Store) -> DataFrame:
 
 def current_subscriptions(s: Store) -> DataFrame:
     return latest_by_key(s.subscription_rows)
+
+
+# Reference SQL (DuckDB dialect) for the admitted events, as a CTE prefix over the
+# raw tables registered under their names; tests compare the Spark jobs with it.
+ADMITTED_EVENTS_SQL = """
+WITH judged AS (
+  SELECT m.*,
+    CASE
+      WHEN event_id IS NULL OR event_id = '' OR customer_id IS NULL OR customer_id = ''
+        OR metric IS NULL OR metric = '' OR quantity IS NULL OR "timestamp" IS NULL THEN 'field'
+      WHEN "timestamp" > epoch_us(received_at) + 60000000 THEN 'future'
+      WHEN "timestamp" < epoch_us(received_at) - 86400000000 THEN 'past'
+      WHEN customer_id NOT IN (SELECT id FROM customer_rows WHERE id IS NOT NULL) THEN 'customer'
+      WHEN metric NOT IN (SELECT id FROM meters WHERE id IS NOT NULL) THEN 'metric'
+    END AS failure
+  FROM meter_events m
+),
+admitted AS (
+  SELECT event_id AS id, 'default' AS tenant_id, customer_id, metric, quantity, "timestamp",
+         COALESCE(CAST(json(properties) AS VARCHAR), '{}') AS properties, received_at, seq
+  FROM judged WHERE failure IS NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY seq) = 1
+),
+current_subscriptions AS (
+  SELECT * FROM subscription_rows QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+)
+"""
+
+INGEST_HTTP_EVENTS_SQL = ADMITTED_EVENTS_SQL + "SELECT * FROM admitted"

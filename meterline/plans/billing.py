@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import billing as B
 from ..operators.usage import active_periods, usage_sum as _usage_sum
-from .base import AS_OF, admitted_events, store
+from .base import ADMITTED_EVENTS_SQL, AS_OF, admitted_events, store
 
 
 def _pass(spark: SparkSession, root: str, as_of: int = AS_OF) -> B.BillingPass:
@@ -152,3 +152,32 @@ def bill_off_cycle(spark: SparkSession, root: str, period_start: int = 1_777_593
         "period_end", status.alias("status"), "code",
         F.when(status == "invoiced", F.col("amount_cents")).alias("amount_cents")).dropDuplicates(
         ["customer_id", "subscription_id"])
+
+
+# Reference SQL (DuckDB) for the usage of every active period.
+USAGE_SUM_SQL = ADMITTED_EVENTS_SQL + """
+SELECT s.id AS subscription_id, s.customer_id, a.metric,
+       CAST(SUM(CAST(a.quantity AS DECIMAL(28,6))) AS DOUBLE) AS quantity, COUNT(*) AS events
+FROM admitted a JOIN current_subscriptions s
+  ON a.customer_id = s.customer_id AND a."timestamp" >= s.current_period_start
+ AND a."timestamp" < s.current_period_end
+WHERE s.status = 'active'
+GROUP BY 1, 2, 3
+"""
+
+# Reference SQL (DuckDB) for due subscriptions and unbilled periods at 2026-06-01 UTC.
+DUE_SUBSCRIPTIONS_SQL = """
+WITH cur AS (SELECT * FROM subscription_rows QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)
+SELECT id AS subscription_id, customer_id, plan_id, current_period_start AS period_start,
+       current_period_end AS period_end
+FROM cur WHERE status = 'active' AND current_period_end <= 1780272000000000
+"""
+
+UNBILLED_PERIODS_SQL = """
+WITH cur AS (SELECT * FROM subscription_rows QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)
+SELECT id AS subscription_id, customer_id, plan_id, current_period_start AS period_start,
+       current_period_end AS period_end
+FROM cur c WHERE status = 'active' AND current_period_end <= 1780272000000000
+  AND NOT EXISTS (SELECT 1 FROM billing_runs r WHERE r.subscription_id = c.id
+                  AND r.period_start = c.current_period_start)
+"""

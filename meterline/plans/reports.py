@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import reports as R
 from ..operators.changelog import latest_by_key
 from ..operators.usage import active_periods, usage_sum
-from .base import APRIL_2026, MAY_2026, admitted_events, current_customers, current_subscriptions, store
+from .base import (ADMITTED_EVENTS_SQL, APRIL_2026, MAY_2026, admitted_events, current_customers,
+                   current_subscriptions, store)
 
 
 def table_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -262,3 +263,32 @@ def sql_query(spark: SparkSession, root: str, text: str = DEFAULT_SQL) -> DataFr
     from ..operators.sqlquery import run_sql
 
     return run_sql(spark, billing_views(spark, root), text)
+
+
+# Reference SQL (DuckDB) over the raw tables registered under their names.
+CURRENT_CUSTOMERS_SQL = """
+SELECT * FROM customer_rows QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+"""
+
+TOP_CUSTOMERS_SQL = ADMITTED_EVENTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, customer_id) AS INTEGER) AS rank, customer_id, total, events
+FROM (SELECT customer_id, CAST(SUM(CAST(quantity AS DECIMAL(28,6))) AS DOUBLE) AS total, COUNT(*) AS events
+      FROM admitted WHERE metric = 'http_requests' GROUP BY customer_id)
+ORDER BY total DESC, customer_id LIMIT 10
+"""
+
+DAILY_USAGE_SQL = ADMITTED_EVENTS_SQL + """
+SELECT customer_id, metric, CAST(make_timestamp("timestamp") AS DATE) AS day,
+       CAST(SUM(CAST(quantity AS DECIMAL(28,6))) AS DOUBLE) AS quantity, COUNT(*) AS events
+FROM admitted GROUP BY 1, 2, 3
+"""
+
+LIST_INVOICES_SQL = """
+SELECT id, customer_id, subscription_id, currency, amount_cents, period_start, period_end, created_at
+FROM (SELECT * FROM invoices QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)
+WHERE status = 'open'
+"""
+
+DISTINCT_CUSTOMERS_PER_METRIC_SQL = ADMITTED_EVENTS_SQL + """
+SELECT metric, COUNT(DISTINCT customer_id) AS customers, COUNT(*) AS events FROM admitted GROUP BY metric
+"""
