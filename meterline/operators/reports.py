@@ -255,10 +255,13 @@ def quantity_stats_per_metric(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
         F.stddev_samp("quantity").alias("stddev"), F.var_pop("quantity").alias("variance"),
         F.percentile(F.col("quantity"), 0.5).alias("median"), F.percentile(F.col("quantity"), 0.9).alias("p90"),
-        F.corr(F.col("quantity"), F.col("timestamp").cast("double")).alias("corr_time"))
+        F.covar_pop(F.col("quantity"), F.col("timestamp").cast("double")).alias("_cov"),
+        F.stddev_pop("quantity").alias("_sq"), F.stddev_pop(F.col("timestamp").cast("double")).alias("_st"))
+    # Pearson correlation; null when either side is constant (zero spread).
+    corr = F.when((F.col("_sq") > 0) & (F.col("_st") > 0),
+                  F.try_divide(F.col("_cov"), F.col("_sq") * F.col("_st")))
     return agg.where(F.col("_n") >= 2).select("metric", "stddev", "variance", "median", "p90",
-                                              F.when(F.isnan("corr_time"), None).otherwise(F.col("corr_time"))
-                                              .alias("corr_time"))
+                                              corr.alias("corr_time"))
 
 
 def approx_quantity_percentiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:

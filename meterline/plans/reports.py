@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import reports as R
 from ..operators.changelog import latest_by_key
 from ..operators.usage import active_periods, usage_sum
-from .base import (ADMITTED_EVENTS_SQL, APRIL_2026, MAY_2026, admitted_events, current_customers,
-                   current_subscriptions, store)
+from . import base as _base
+from .base import ADMITTED_EVENTS_SQL, APRIL_2026, MAY_2026, admitted_events, store
 
 
 def table_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -19,7 +19,7 @@ def table_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def page_customers(spark: SparkSession, root: str, after: str = "cus_8", limit: int = 20) -> DataFrame:
     """One page of customers after a cursor in id byte order."""
-    return R.page_customers(current_customers(store(spark, root)), after, limit)
+    return R.page_customers(_base.current_customers(store(spark, root)), after, limit)
 
 
 def top_customers(spark: SparkSession, root: str, metric: str = "http_requests", k: int = 10) -> DataFrame:
@@ -30,7 +30,7 @@ def top_customers(spark: SparkSession, root: str, metric: str = "http_requests",
 def period_usage_ranking(spark: SparkSession, root: str, metric: str = "compute_minutes") -> DataFrame:
     """Customers' usage of a metric inside their subscriptions' current periods."""
     s = store(spark, root)
-    return R.period_usage_ranking(admitted_events(s), current_subscriptions(s), metric)
+    return R.period_usage_ranking(admitted_events(s), _base.current_subscriptions(s), metric)
 
 
 def near_plan_limit(spark: SparkSession, root: str, threshold: float = 80.0) -> DataFrame:
@@ -44,7 +44,7 @@ def near_plan_limit(spark: SparkSession, root: str, threshold: float = 80.0) ->
 def revenue_by_plan(spark: SparkSession, root: str, month_start: int = MAY_2026[0]) -> DataFrame:
     """Revenue and distinct customers per current plan for periods from a month on."""
     s = store(spark, root)
-    return R.revenue_by_plan(s.invoices, current_subscriptions(s), month_start)
+    return R.revenue_by_plan(s.invoices, _base.current_subscriptions(s), month_start)
 
 
 def daily_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -55,13 +55,13 @@ def daily_usage(spark: SparkSession, root: str) -> DataFrame:
 def customer_overview(spark: SparkSession, root: str) -> DataFrame:
     """Every customer with its subscriptions' plan and status."""
     s = store(spark, root)
-    return R.customer_overview(current_customers(s), current_subscriptions(s))
+    return R.customer_overview(_base.current_customers(s), _base.current_subscriptions(s))
 
 
 def customer_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     """Subscriptions of any status of existing customers."""
     s = store(spark, root)
-    return R.customer_subscriptions(s.customer_rows, current_subscriptions(s))
+    return R.customer_subscriptions(s.customer_rows, _base.current_subscriptions(s))
 
 
 def plan_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +78,7 @@ def filter_admitted_events(spark: SparkSession, root: str) -> DataFrame:
 def usage_by_plan_charge(spark: SparkSession, root: str) -> DataFrame:
     """Event matches per charge of active plans."""
     s = store(spark, root)
-    return R.usage_by_plan_charge(admitted_events(s), current_subscriptions(s), s.charges)
+    return R.usage_by_plan_charge(admitted_events(s), _base.current_subscriptions(s), s.charges)
 
 
 def customers_metered_or_invoiced(spark: SparkSession, root: str, month: tuple = APRIL_2026) -> DataFrame:
@@ -90,19 +90,19 @@ def customers_metered_or_invoiced(spark: SparkSession, root: str, month: tuple =
 def customers_without_usage(spark: SparkSession, root: str) -> DataFrame:
     """Current customers that never sent a stored event."""
     s = store(spark, root)
-    return R.customers_without_usage(current_customers(s), admitted_events(s))
+    return R.customers_without_usage(_base.current_customers(s), admitted_events(s))
 
 
 def subscription_period_activity(spark: SparkSession, root: str) -> DataFrame:
     """Events in each subscription's current period, empty periods included."""
     s = store(spark, root)
-    return R.subscription_period_activity(admitted_events(s), current_subscriptions(s))
+    return R.subscription_period_activity(admitted_events(s), _base.current_subscriptions(s))
 
 
 def customer_metric_grid(spark: SparkSession, root: str) -> DataFrame:
     """Customers x active metrics with event counts."""
     s = store(spark, root)
-    return R.customer_metric_grid(current_customers(s), s.meters, admitted_events(s))
+    return R.customer_metric_grid(_base.current_customers(s), s.meters, admitted_events(s))
 
 
 def above_average_invoices(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +168,7 @@ def kept_and_lost_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def email_domains(spark: SparkSession, root: str) -> DataFrame:
     """Customers per e-mail domain."""
-    return R.email_domains(current_customers(store(spark, root)))
+    return R.email_domains(_base.current_customers(store(spark, root)))
 
 
 def weekday_hour_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +200,7 @@ def usage_by_property(spark: SparkSession, root: str, key: str = "region") -> Da
 def tenant_scope(spark: SparkSession, root: str, tenant: str = "default") -> DataFrame:
     """Per customer of one tenant: its subscriptions and invoices."""
     s = store(spark, root)
-    return R.tenant_scope(current_customers(s), current_subscriptions(s), s.invoices, tenant)
+    return R.tenant_scope(_base.current_customers(s), _base.current_subscriptions(s), s.invoices, tenant)
 
 
 def list_active_subscriptions(spark: SparkSession, root: str) -> DataFrame:
