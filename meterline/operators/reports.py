@@ -250,16 +250,40 @@ def approx_distinct_customers_per_metric(events: DataFrame, rsd: float = 0.02) -
         F.approx_count_distinct("customer_id", rsd).alias("customers"), F.count(F.lit(1)).alias("events"))
 
 
+def exact_percentiles(events: DataFrame, value: str, ps: dict[str, float], key: str = "metric") -> DataFrame:
+    """Exact percentiles with linear interpolation (position ``(n - 1) * p``) per ``key``.
+
+    Rows are first reduced to a histogram of (key, value) counts, so a key holding many
+    rows costs one row per distinct value; cumulative counts over that histogram locate
+    the two values around each position."""
+    hist = events.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    hist = (hist.withColumn("_cum", F.sum("_c").over(w))
+            .withColumn("_n", F.sum("_c").over(Window.partitionBy(key))))
+    aggs = []
+    for name, p in ps.items():
+        pos = (F.col("_n") - 1).cast("double") * F.lit(p)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        aggs += [F.min(F.when(F.col("_cum") > lo, F.col(value))).alias(f"_{name}_lo"),
+                 F.min(F.when(F.col("_cum") > hi, F.col(value))).alias(f"_{name}_hi"),
+                 F.first(pos - lo).alias(f"_{name}_f")]
+    out = hist.groupBy(key).agg(*aggs)
+    return out.select(key, *[(F.col(f"_{n}_lo") + (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")) * F.col(f"_{n}_f"))
+                             .alias(n) for n in ps])
+
+
 def quantity_stats_per_metric(events: DataFrame) -> DataFrame:
+    quantiles = exact_percentiles(events, "quantity", {"median": 0.5, "p90": 0.9}).withColumnRenamed(
+        "metric", "_qm")
     agg = events.groupBy("metric").agg(
         F.count(F.lit(1)).alias("_n"),
         F.stddev_samp("quantity").alias("stddev"), F.var_pop("quantity").alias("variance"),
-        F.percentile(F.col("quantity"), 0.5).alias("median"), F.percentile(F.col("quantity"), 0.9).alias("p90"),
         F.covar_pop(F.col("quantity"), F.col("timestamp").cast("double")).alias("_cov"),
         F.stddev_pop("quantity").alias("_sq"), F.stddev_pop(F.col("timestamp").cast("double")).alias("_st"))
     # Pearson correlation; null when either side is constant (zero spread).
     corr = F.when((F.col("_sq") > 0) & (F.col("_st") > 0),
                   F.try_divide(F.col("_cov"), F.col("_sq") * F.col("_st")))
+    agg = agg.join(quantiles, F.col("metric") == F.col("_qm"), "left")
     return agg.where(F.col("_n") >= 2).select("metric", "stddev", "variance", "median", "p90",
                                               corr.alias("corr_time"))
 
