@@ -246,3 +246,153 @@ def batch_report(root):
         errs = field_errs + ref_errs
         out[pid] = ("accepted", None, acc, len(errs), errs)
     return out
+
+
+def requests(root, *kinds):
+    rows = [r for r in load(root, "catalog_requests") if r["kind"] in kinds]
+    out = []
+    for r in sorted(rows, key=lambda r: r["request_id"]):
+        try:
+            body = parse_json(r["body"]) if r["body"] is not None else None
+        except NotJson:
+            body = None
+        out.append((r, body if isinstance(body, dict) else {}))
+    return out
+
+
+def text(body, name):
+    v = body.get(name)
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    return json.dumps(v)
+
+
+def create_customers(root):
+    existing = {r["id"] for r in load(root, "customer_rows")}
+    out = {}
+    for r, b in requests(root, "create_customer"):
+        cid, name, email = text(b, "id"), text(b, "name"), text(b, "email")
+        if any(v in (None, "") for v in (cid, name, email)):
+            out[r["request_id"]] = (cid, "rejected", "missing_field")
+        elif cid in existing:
+            out[r["request_id"]] = (cid, "rejected", "already_exists")
+        else:
+            existing.add(cid)
+            out[r["request_id"]] = (cid, "created", None)
+    return out
+
+
+def patch_customers(root):
+    cur = {k: dict(v) for k, v in latest(load(root, "customer_rows")).items()}
+    out = {}
+    for r, b in requests(root, "patch_customer"):
+        c = cur.get(r["target_id"])
+        if c is None:
+            out[r["request_id"]] = ("rejected", "not_found", None, None, None)
+            continue
+        for f in ("name", "email"):
+            if isinstance(b.get(f), str) and b[f] != "":
+                c[f] = b[f]
+        if b.get("metadata") is not None:
+            c["metadata"] = json.dumps(b["metadata"])
+        out[r["request_id"]] = ("applied", None, c["name"], c["email"], json.loads(c["metadata"]))
+    return out
+
+
+def create_metrics(root):
+    existing = {r["id"] for r in load(root, "meters")}
+    out = {}
+    for r, b in requests(root, "create_metric"):
+        mid, display, agg = text(b, "id"), text(b, "display"), text(b, "aggregation")
+        if mid in (None, "") or display in (None, "") or agg is None:
+            code = "missing_param"
+        elif agg not in ("sum", "count", "max", "unique_count"):
+            code = "invalid_param"
+        elif mid in existing:
+            code = "duplicate_id"
+        else:
+            code = None
+            existing.add(mid)
+        out[r["request_id"]] = ("rejected" if code else "created", code)
+    return out
+
+
+def archive(root, table, kind, ok_status, code):
+    cur = {k: v["status"] for k, v in latest(load(root, table)).items()}
+    out = {}
+    for r, _ in requests(root, kind):
+        st = cur.get(r["target_id"])
+        if st is not None and ok_status(st):
+            cur[r["target_id"]] = "archived"
+            out[r["request_id"]] = ("archived", None)
+        else:
+            out[r["request_id"]] = ("rejected", code)
+    return out
+
+
+def create_subscriptions(root):
+    customers = {r["id"] for r in load(root, "customer_rows")}
+    plans = latest(load(root, "plans"))
+    existing = {r["id"] for r in load(root, "subscription_rows")}
+    out = {}
+    for r, b in requests(root, "create_subscription"):
+        sid, cid, pid = text(b, "id"), text(b, "customer_id"), text(b, "plan_id")
+        if any(v in (None, "") for v in (sid, cid, pid)):
+            code = "missing_field"
+        elif cid not in customers or pid not in plans:
+            code = "not_found"
+        elif plans[pid]["status"] == "archived":
+            code = "plan_archived"
+        elif sid in existing:
+            code = "already_exists"
+        else:
+            code = None
+            existing.add(sid)
+        if code:
+            out[r["request_id"]] = ("rejected", code, None)
+        else:
+            start = micros(r["received_at"])
+            length = 31_536_000_000_000 if plans[pid]["interval"] == "annual" else 2_592_000_000_000
+            out[r["request_id"]] = ("created", None, start + length)
+    return out
+
+
+def cancel_subscriptions(root):
+    cur = {k: dict(v) for k, v in latest(load(root, "subscription_rows")).items()}
+    out = {}
+    for r, b in requests(root, "cancel_subscription"):
+        s = cur.get(r["target_id"])
+        if s is None:
+            out[r["request_id"]] = ("rejected", "not_found", None)
+        elif s["status"] == "cancelled":
+            out[r["request_id"]] = ("rejected", "already_cancelled", None)
+        else:
+            s["status"] = "cancelled"
+            at = micros(r["received_at"]) if b.get("effective") == "immediately" else s["current_period_end"]
+            out[r["request_id"]] = ("cancelled", None, at)
+    return out
+
+
+def change_plan(root):
+    cur = latest(load(root, "subscription_rows"))
+    plans = latest(load(root, "plans"))
+    out = {}
+    for r, b in requests(root, "change_plan"):
+        s = cur.get(r["target_id"])
+        pid = text(b, "plan_id")
+        if s is None:
+            code = "not_found"
+        elif s["status"] == "cancelled":
+            code = "subscription_cancelled"
+        elif pid in (None, ""):
+            code = "missing_field"
+        elif pid not in plans:
+            code = "not_found"
+        elif plans[pid]["status"] == "archived":
+            code = "plan_archived"
+        else:
+            code = None
+        out[r["request_id"]] = ("rejected", code, None) if code else ("applied", None, pid)
+    return out
