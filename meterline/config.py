@@ -59,6 +59,8 @@ def work_dir(spark: SparkSession) -> str:
     which is also registered as its checkpoint folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if folder:

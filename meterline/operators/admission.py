@@ -98,13 +98,15 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order`` tuple.
 
     ``min_by`` aggregates partially before the shuffle, so a resent id costs one row
-    per map task.
+    per map task. Rows must be distinct in ``order`` unless they are copies.
     """
     values = [c for c in rows.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in values])
-    ordering = F.struct(*[F.col(c) for c in order])
-    first = rows.groupBy(key).agg(F.min_by(packed, ordering).alias("_row"))
-    return first.select(key, *[F.col("_row")[c].alias(c) for c in values]).select(*rows.columns)
+    ordering = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
+    # One min_by per column: every column comes from the same first row (the ordering
+    # is unique per distinct row), and columns a caller never reads are pruned by the
+    # optimizer before the shuffle instead of travelling inside one packed struct.
+    first = rows.groupBy(key).agg(*[F.min_by(F.col(c), ordering).alias(c) for c in values])
+    return first.select(*rows.columns)
 
 
 def normalized_properties(properties: Column) -> Column:

@@ -20,9 +20,10 @@ def latest_by_key(changes: DataFrame, keys: Sequence[str] = ("id",), order: str
     """One row per key: the version with the highest ``order`` value, all columns unchanged."""
     keys = list(keys)
     values = [c for c in changes.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in values])
-    latest = changes.groupBy(*keys).agg(F.max_by(packed, F.col(order)).alias("_row"))
-    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values]).select(*changes.columns)
+    # One max_by per column (versions with one seq are copies, so all columns come from
+    # the same version); unused columns are pruned before the shuffle.
+    latest = changes.groupBy(*keys).agg(*[F.max_by(F.col(c), F.col(order)).alias(c) for c in values])
+    return latest.select(*changes.columns)
 
 
 def distinct_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -216,8 +216,11 @@ def customer_metric_grid(customers: DataFrame, meters: DataFrame, events: DataFr
 def above_average_invoices(invoices: DataFrame) -> DataFrame:
     """Current invoices above the mean amount of their currency."""
     cur = latest_by_key(invoices)
-    w = Window.partitionBy("currency")
-    return (cur.withColumn("currency_avg", F.avg(F.col("amount_cents").cast("double")).over(w))
+    # The mean per currency is an aggregate (one row per currency) joined back, so no
+    # currency's invoices are gathered into one window partition.
+    avgs = cur.groupBy(F.col("currency").alias("_cur")).agg(
+        F.avg(F.col("amount_cents").cast("double")).alias("currency_avg"))
+    return (cur.join(avgs, F.col("currency").eqNullSafe(F.col("_cur")))
             .where(F.col("amount_cents") > F.col("currency_avg"))
             .select("id", "customer_id", "currency", "amount_cents", "currency_avg"))
 
@@ -307,12 +310,20 @@ def revenue_rollup(invoices: DataFrame, billing_runs: DataFrame) -> DataFrame:
     return agg.select("currency", "plan_id", level.alias("level"), "invoices", "amount_cents")
 
 
-def top_customers_per_metric(events: DataFrame, k: int = 3) -> DataFrame:
+def top_customers_per_metric(events: DataFrame, k: int = 3, buckets: int = 64) -> DataFrame:
+    """Top ``k`` customers per metric. Ranking runs first inside (metric, customer hash
+    bucket) groups, keeping k per bucket, then over at most ``k * buckets`` rows per
+    metric: exact, and no metric's customers meet in one task."""
     totals = events.groupBy("metric", "customer_id").agg(F.sum(as_exact(F.col("quantity"))).alias("_t"))
-    w = Window.partitionBy("metric").orderBy(F.col("_t").desc(), F.col("customer_id").asc())
-    whole = Window.partitionBy("metric")
-    ranked = (totals.withColumn("_all", F.sum("_t").over(whole))
-              .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+    order = [F.col("_t").desc(), F.col("customer_id").asc()]
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
+    local = Window.partitionBy("metric", "_b").orderBy(*order)
+    candidates = (totals.withColumn("_b", bucket).withColumn("_lr", F.row_number().over(local))
+                  .where(F.col("_lr") <= k))
+    all_totals = totals.groupBy(F.col("metric").alias("_m")).agg(F.sum("_t").alias("_all"))
+    w = Window.partitionBy("metric").orderBy(*order)
+    ranked = (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+              .join(all_totals, F.col("metric") == F.col("_m")))
     return ranked.select(
         "metric", F.col("rank").cast("int").alias("rank"), "customer_id", F.col("_t").cast("double").alias("total"),
         F.when(F.col("_all") == 0, None).otherwise(F.col("_t").cast("double") / F.col("_all").cast("double"))

@@ -99,6 +99,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 CATALOG_TABLES = ("meters", "plans", "charges", "tiers")
+# Outcome of the catalog size check per (session, folder); the catalog is fixed-size.
+_CATALOG_CHECKS: dict[tuple[int, str], bool] = {}
 
 
 @dataclass
@@ -117,10 +119,15 @@ class Store:
         self.check_catalog()
 
     def check_catalog(self) -> bool:
+        """Measure the catalog tables once per folder and session, and set the policy."""
         from ..operators.joins import CATALOG_ROW_LIMIT, CATALOG_SETTING
 
-        small = all(read_table(self.spark, self.root, name).limit(CATALOG_ROW_LIMIT + 1).count()
-                    <= CATALOG_ROW_LIMIT for name in CATALOG_TABLES)
+        key = (id(self.spark), self.root)
+        if key not in _CATALOG_CHECKS:
+            _CATALOG_CHECKS[key] = all(
+                read_table(self.spark, self.root, name).limit(CATALOG_ROW_LIMIT + 1).count() <= CATALOG_ROW_LIMIT
+                for name in CATALOG_TABLES)
+        small = _CATALOG_CHECKS[key]
         self.spark.conf.set(CATALOG_SETTING, "true" if small else "false")
         return small
 

@@ -29,3 +29,20 @@ def test_magnitude_buckets_are_exact_on_decimals(spark):
     got = {(r.sign, r.magnitude): r.events for r in quantity_magnitude_buckets(df).collect()}
     assert got == {("zero", None): 1, ("positive", -2): 1, ("positive", -6): 1, ("positive", 0): 2,
                    ("positive", 1): 1, ("negative", 2): 1, ("positive", 8): 1}
+
+
+def test_top_customers_per_metric_matches_brute_force(spark):
+    from meterline.operators.reports import top_customers_per_metric
+
+    rows = [("m", f"c{i % 37}", float(i % 11) - 2.0) for i in range(500)] + [("n", "solo", 0.0), ("n", "z", 0.0)]
+    df = spark.createDataFrame(rows, "metric string, customer_id string, quantity double")
+    got = sorted((r.metric, r.rank, r.customer_id, round(r.total, 6)) for r in
+                 top_customers_per_metric(df, 3, buckets=4).collect())
+    totals = {}
+    for m, c, q in rows:
+        totals[(m, c)] = totals.get((m, c), 0.0) + q
+    want = []
+    for m in {"m", "n"}:
+        ranked = sorted(((c, t) for (mm, c), t in totals.items() if mm == m), key=lambda x: (-x[1], x[0]))[:3]
+        want += [(m, i + 1, c, round(t, 6)) for i, (c, t) in enumerate(ranked)]
+    assert got == sorted(want)
