@@ -396,3 +396,100 @@ def change_plan(root):
             code = None
         out[r["request_id"]] = ("rejected", code, None) if code else ("applied", None, pid)
     return out
+
+
+def upsert_customers(root):
+    table = {k: dict(v, last_request_id=None) for k, v in latest(load(root, "customer_rows")).items()}
+    for r, b in requests(root, "create_customer", "patch_customer"):
+        if r["kind"] == "create_customer":
+            cid, name, email = text(b, "id"), text(b, "name"), text(b, "email")
+            if any(v in (None, "") for v in (cid, name, email)) or cid in table:
+                continue
+            meta = b.get("metadata")
+            stripe = text(b, "stripe_customer_id")
+            table[cid] = {"id": cid, "name": name, "email": email, "stripe_customer_id": stripe or "",
+                          "metadata": "{}" if meta is None else json.dumps(meta),
+                          "created_at": micros(r["received_at"]), "last_request_id": r["request_id"]}
+        else:
+            c = table.get(r["target_id"])
+            if c is None:
+                continue
+            for f in ("name", "email"):
+                if isinstance(b.get(f), str) and b[f] != "":
+                    c[f] = b[f]
+            if b.get("metadata") is not None:
+                c["metadata"] = json.dumps(b["metadata"])
+            c["last_request_id"] = r["request_id"]
+    return {k: (v["name"], v["email"], v["stripe_customer_id"], json.loads(v["metadata"]), v["created_at"],
+                v["last_request_id"]) for k, v in table.items()}
+
+
+MODELS = ("flat", "per_unit", "tiered", "package", "hybrid")
+
+
+def check_charge(c):
+    if not isinstance(c, dict) or c.get("model") is None:
+        return "missing_field", None
+    m = c["model"]
+    if m not in MODELS:
+        return "invalid_param", None
+    need = {"flat": ["amount"], "per_unit": ["metric", "unit_price"], "tiered": ["metric"],
+            "package": ["metric", "package_size", "package_price"], "hybrid": ["metric", "unit_price"]}[m]
+    if any(c.get(f) is None for f in need):
+        return "missing_field", None
+    if m == "tiered" and not (isinstance(c.get("tiers"), list) and c["tiers"]):
+        return "missing_field", None
+    if m == "hybrid" and c.get("amount") is None and c.get("flat_amount") is None:
+        return "missing_field", None
+    row = {"model": m, "metric": "" if m == "flat" else c.get("metric"),
+           "unit_price": c.get("package_price") if m == "package" else (c.get("unit_price") if m in ("per_unit", "hybrid") else 0),
+           "flat_amount": c.get("amount") if m == "flat" else (
+               (c.get("amount") if c.get("amount") is not None else c.get("flat_amount")) if m == "hybrid" else 0),
+           "package_size": c.get("package_size") if m == "package" else 0,
+           "display": (c.get("display") or "") if m == "flat" else ""}
+    return None, row
+
+
+def flatten(root):
+    charges, tiers = {}, {}
+    for r, b in requests(root, "create_plan"):
+        arr = b.get("charges")
+        if not isinstance(arr, list):
+            continue
+        for i, c in enumerate(arr):
+            code, row = check_charge(c)
+            charges[(r["request_id"], i)] = (code is None, code, row)
+            if code is None and row["model"] == "tiered":
+                for j, t in enumerate(c["tiers"]):
+                    tiers[(r["request_id"], i, j)] = (-1 if t.get("up_to") is None else t["up_to"], t.get("unit_price"),
+                                                      0 if t.get("flat_fee") is None else t["flat_fee"])
+    return charges, tiers
+
+
+def create_plans(root):
+    existing = {r["id"] for r in load(root, "plans")}
+    charges, _ = flatten(root)
+    out = {}
+    for r, b in requests(root, "create_plan"):
+        pid, name = text(b, "id"), text(b, "name")
+        interval = text(b, "interval") or "monthly"
+        arr = b.get("charges")
+        n = len(arr) if isinstance(arr, list) else 0
+        bad = [charges[(r["request_id"], i)][1] for i in range(n) if not charges[(r["request_id"], i)][0]]
+        if pid in (None, "") or name in (None, ""):
+            code = "missing_field"
+        elif interval not in ("monthly", "annual"):
+            code = "invalid_param"
+        elif n == 0:
+            code = "missing_field"
+        elif bad:
+            code = bad[0]
+        elif pid in existing:
+            code = "already_exists"
+        else:
+            code = None
+            existing.add(pid)
+        currency = (text(b, "currency") or "usd").lower() if b.get("currency") is not None else "usd"
+        out[r["request_id"]] = ("rejected", code, None, None, None) if code else \
+            ("created", None, currency, interval, n)
+    return out
