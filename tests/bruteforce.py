@@ -493,3 +493,83 @@ def create_plans(root):
         out[r["request_id"]] = ("rejected", code, None, None, None) if code else \
             ("created", None, currency, interval, n)
     return out
+
+
+def active_periods(root):
+    return [s for s in latest(load(root, "subscription_rows")).values() if s["status"] == "active"]
+
+
+def usage_gauge(root, metric="disk_gib"):
+    readings = {}
+    for e in admitted(root):
+        if e["metric"] == metric:
+            readings.setdefault(e["customer_id"], []).append((e["timestamp"], e["event_id"], e["quantity"]))
+    out = {}
+    for s in active_periods(root):
+        rs = sorted(readings.get(s["customer_id"], []))
+        ps, pe = s["current_period_start"], s["current_period_end"]
+        if not any(t < pe for t, _, _ in rs):
+            continue
+        area, level, cursor, n = 0.0, 0.0, ps, 0
+        for t, _, q in rs:
+            if t < ps:
+                level = q
+                continue
+            if t >= pe:
+                break
+            area += level * (t - cursor)
+            level, cursor, n = q, t, n + 1
+        area += level * (pe - cursor)
+        out[s["id"]] = (n, area / (pe - ps))
+    return out
+
+
+def property_key(props, key):
+    try:
+        v = json.loads(props)
+    except (TypeError, ValueError):
+        return None
+    if not isinstance(v, dict) or v.get(key) is None:
+        return None
+    x = v[key]
+    return (type(x).__name__, json.dumps(x, sort_keys=True))
+
+
+def period_usage(root, key="key"):
+    events = admitted(root)
+    by_customer = {}
+    for e in events:
+        by_customer.setdefault(e["customer_id"], []).append(e)
+    out = {}
+    for s in active_periods(root):
+        for e in by_customer.get(s["customer_id"], []):
+            if s["current_period_start"] <= e["timestamp"] < s["current_period_end"]:
+                d = out.setdefault((s["id"], e["metric"]), {"count": 0, "max": -math.inf, "keys": set(),
+                                                           "sum": Decimal(0), "last": None})
+                d["count"] += 1
+                d["max"] = max(d["max"], e["quantity"])
+                d["sum"] += Decimal(repr(e["quantity"]))
+                d["last"] = e["timestamp"] if d["last"] is None else max(d["last"], e["timestamp"])
+                k = property_key(e["properties"], key)
+                if k is not None:
+                    d["keys"].add(k)
+    return out
+
+
+def roll_periods(root, as_of=AS_OF, from_plan="legacy_2023_monthly", to_plan="granite_monthly"):
+    plans = latest(load(root, "plans"))
+    completed = {(r["subscription_id"], r["period_start"]) for r in load(root, "billing_runs")
+                 if r["status"] == "completed"}
+    migrate = to_plan in plans and plans[to_plan]["status"] == "active"
+    out = {}
+    for s in active_periods(root):
+        eff = s["current_period_end"] if migrate and s["plan_id"] == from_plan else None
+        start, end, k = s["current_period_start"], s["current_period_end"], 0
+        while start < as_of:
+            plan = to_plan if eff is not None and eff <= start else s["plan_id"]
+            out[(s["id"], k)] = (start, end, plan, end <= as_of, (s["id"], start) in completed)
+            nxt = end
+            plan_next = to_plan if eff is not None and eff <= nxt else s["plan_id"]
+            length = 31_536_000_000_000 if plans.get(plan_next, {}).get("interval") == "annual" else 2_592_000_000_000
+            start, end, k = nxt, nxt + length, k + 1
+    return out
