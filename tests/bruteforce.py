@@ -573,3 +573,47 @@ def roll_periods(root, as_of=AS_OF, from_plan="legacy_2023_monthly", to_plan="gr
             length = 31_536_000_000_000 if plans.get(plan_next, {}).get("interval") == "annual" else 2_592_000_000_000
             start, end, k = nxt, nxt + length, k + 1
     return out
+
+
+def apply_payment_events(root):
+    feed = {}
+    for r in load(root, "payment_feed"):
+        feed.setdefault(r["feed_id"], r)
+    events = sorted(feed.values(), key=lambda r: (r["created_at"], r["feed_id"]))
+    invoices = {k: dict(v) for k, v in latest(load(root, "invoices")).items()}
+    subs = {k: dict(v) for k, v in latest(load(root, "subscription_rows")).items()}
+    plan_ids = {r["id"] for r in load(root, "plans")}
+    by_stripe_inv = {v["stripe_invoice_id"]: v for v in invoices.values() if v["stripe_invoice_id"] != ""}
+    by_stripe_sub = {v["stripe_subscription_id"]: v for v in subs.values() if v["stripe_subscription_id"] != ""}
+    touched_inv, touched_sub, failed = {}, {}, set()
+    for e in events:
+        if e["kind"] in ("invoice_paid", "payment_failed"):
+            inv = by_stripe_inv.get(e["object_id"])
+            if inv is None:
+                continue
+            touched_inv[inv["id"]] = e["created_at"]
+            s = subs.get(inv["subscription_id"])
+            if s is not None:
+                touched_sub[s["id"]] = e["created_at"]
+            if e["kind"] == "invoice_paid":
+                inv["status"] = "paid"
+                if inv["id"] in failed and s is not None and s["status"] != "cancelled":
+                    s["status"] = "active"
+            else:
+                failed.add(inv["id"])
+                if s is not None and s["status"] != "cancelled":
+                    s["status"] = "past_due"
+        else:
+            s = by_stripe_sub.get(e["object_id"])
+            if s is None:
+                continue
+            touched_sub[s["id"]] = e["created_at"]
+            if e["kind"] == "subscription_deleted":
+                s["status"] = "cancelled"
+                s["cancelled_at"] = micros(e["created_at"])
+            elif e["plan_id"] in plan_ids:
+                s["plan_id"] = e["plan_id"]
+    out = {("invoice", k): (invoices[k]["status"], None, None, t) for k, t in touched_inv.items()}
+    out.update({("subscription", k): (subs[k]["status"], subs[k]["plan_id"], subs[k]["cancelled_at"], t)
+                for k, t in touched_sub.items()})
+    return out
