@@ -59,3 +59,23 @@ def invoices_json(invoices: DataFrame) -> DataFrame:
     cur = latest_by_key(invoices)
     doc = F.to_json(F.struct(*[F.col(c) for c in INVOICE_JSON_FIELDS]), {"ignoreNullFields": "false"})
     return cur.select("id", doc.alias("json"))
+
+
+def usage_flush_records(events: DataFrame, periods: DataFrame, customer_rows: DataFrame,
+                        flush: str = "hourly") -> DataFrame:
+    """Usage records per customer, metric and hour or day of event time inside each
+    period, stamped with the bucket's last second: the hourly and daily flush modes."""
+    from ..functions.numeric import exact_sum
+    from ..functions.timefns import floor_to
+    from .usage import events_in_periods
+
+    unit = {"hourly": 3_600_000_000, "daily": 86_400_000_000}[flush]
+    paired = events_in_periods(events.select("customer_id", "metric", "quantity", "timestamp"), periods)
+    buckets = paired.withColumn("_bucket", floor_to(F.col("timestamp"), unit))
+    agg = buckets.groupBy("subscription_id", "customer_id", "metric", "_bucket").agg(
+        exact_sum(F.col("quantity")).alias("quantity"))
+    cust = latest_by_key(customer_rows).select(F.col("id").alias("_cid"), "stripe_customer_id")
+    j = agg.join(cust, F.col("customer_id") == F.col("_cid"), "left")
+    stamp = F.floor((F.col("_bucket") + F.lit(unit)) / F.lit(1_000_000)).cast("bigint") - F.lit(1)
+    return j.select("subscription_id", "stripe_customer_id", "metric",
+                    plain_decimal(F.col("quantity")).alias("value"), stamp.alias("timestamp"))

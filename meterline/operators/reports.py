@@ -502,3 +502,24 @@ def list_invoices(invoices: DataFrame, status: str = "open") -> DataFrame:
     return latest_by_key(invoices).where(F.col("status") == status).select(
         "id", "customer_id", "subscription_id", "currency", "amount_cents", "period_start", "period_end",
         "created_at")
+
+
+def latency_report(samples: DataFrame, duration_seconds: float) -> DataFrame:
+    """Per endpoint and in total (endpoint null): p50, p95 and p99 latency at rank
+    ``ceil(n * p)`` of the sorted samples, 2xx and other counts, and requests per second.
+
+    ``samples`` has endpoint, elapsed_ms, status. The nearest-rank percentile is
+    Spark SQL's ``percentile_disc``; grouping sets give the per-endpoint and total rows
+    in one aggregation."""
+    samples.createOrReplaceTempView("_latency_samples")
+    return samples.sparkSession.sql(f"""
+        SELECT endpoint,
+               percentile_disc(0.50) WITHIN GROUP (ORDER BY elapsed_ms) AS p50,
+               percentile_disc(0.95) WITHIN GROUP (ORDER BY elapsed_ms) AS p95,
+               percentile_disc(0.99) WITHIN GROUP (ORDER BY elapsed_ms) AS p99,
+               count_if(status BETWEEN 200 AND 299) AS ok,
+               count_if(NOT (status BETWEEN 200 AND 299)) AS other,
+               count(*) / {float(duration_seconds)} AS per_second
+        FROM _latency_samples
+        GROUP BY GROUPING SETS ((endpoint), ())
+    """)
