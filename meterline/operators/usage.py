@@ -118,9 +118,21 @@ def gauge_average(events: DataFrame, periods: DataFrame, metric: str) -> DataFra
     """
     from pyspark.sql import Window
 
-    readings = events.where(F.col("metric") == metric).select("id", "customer_id", "timestamp", "quantity")
-    w = Window.partitionBy("customer_id").orderBy("timestamp", "id")
-    spans = readings.withColumn("_next", F.lead("timestamp").over(w))
+    from ..config import MICROS_PER_DAY
+
+    readings = (events.where(F.col("metric") == metric).select("id", "customer_id", "timestamp", "quantity")
+                .withColumn("_day", F.floor(F.col("timestamp") / F.lit(MICROS_PER_DAY))))
+    # The next reading is found inside (customer, day) windows, so a customer with many
+    # readings is split by day; the last reading of a day takes the first reading of
+    # the customer's next day with readings, found over one row per (customer, day).
+    in_day = Window.partitionBy("customer_id", "_day").orderBy("timestamp", "id")
+    days = readings.groupBy(F.col("customer_id").alias("_dc"), F.col("_day").alias("_d")).agg(
+        F.min("timestamp").alias("_first"))
+    next_day = days.withColumn("_next_day_first", F.lead("_first").over(Window.partitionBy("_dc").orderBy("_d")))
+    spans = (readings.withColumn("_next_in_day", F.lead("timestamp").over(in_day))
+             .join(next_day, (F.col("customer_id") == F.col("_dc")) & (F.col("_day") == F.col("_d")), "left")
+             .withColumn("_next", F.coalesce("_next_in_day", "_next_day_first"))
+             .drop("_next_in_day", "_dc", "_d", "_first", "_next_day_first", "_day"))
     p = periods.withColumnRenamed("customer_id", "_p_customer")
     # A reading contributes to a period when its span [timestamp, next) overlaps the
     # period; spans are disjoint, so each customer's spans pair with few periods.
