@@ -87,29 +87,17 @@ def cancel_subscriptions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_catalog_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Every catalog request's outcome in one table: request_id, kind, target, status, code.
+    """Every catalog request's outcome, all kinds applied together in request order:
+    request_id, kind, target, status, code. Lookups report found or not_found.
 
-    The job form that also appends the new catalog state is
+    The job form that also appends the new versions is
     :func:`meterline.plans.jobs.apply_catalog_job`."""
+    from ..operators.catalog_service import apply_all
+
     s = store(spark, root)
-    req = s.catalog_requests
-    kinds = req.select("request_id", "kind")
-
-    def part(df: DataFrame, target: str) -> DataFrame:
-        return df.select("request_id", F.col(target).alias("target"), "status", "code")
-
-    outcomes = (part(C.create_customers(req, s.customer_rows), "id")
-                .unionByName(part(C.patch_customers(req, current_customers(s)), "target_id"))
-                .unionByName(part(C.create_metrics(req, s.meters), "id"))
-                .unionByName(part(C.archive_metrics(req, s.meters), "target_id"))
-                .unionByName(part(C.create_plans(req, s.plans), "plan_id"))
-                .unionByName(part(C.archive_plans(req, s.plans), "target_id"))
-                .unionByName(part(C.create_subscriptions(req, s.customer_rows, s.plans, s.subscription_rows), "id"))
-                .unionByName(part(C.change_plan(req, s.plans, current_subscriptions(s)), "target_id"))
-                .unionByName(part(C.cancel_subscriptions(req, current_subscriptions(s)), "target_id")))
-    lookups = C.lookup_by_id(req, s.customer_rows, s.meters).select(
-        "request_id", F.col("target_id").alias("target"),
+    batch = apply_all(s.catalog_requests, s.customer_rows, s.meters, s.plans, s.charges, s.subscription_rows)
+    lookups = C.lookup_by_id(s.catalog_requests, s.customer_rows, s.meters).select(
+        "request_id", "kind", F.col("target_id").alias("target"),
         F.when(F.col("found"), "found").otherwise("rejected").alias("status"),
         F.when(~F.col("found"), F.lit("not_found")).alias("code"))
-    return kinds.join(outcomes.unionByName(lookups), "request_id").select(
-        "request_id", "kind", "target", "status", "code")
+    return batch.outcomes.unionByName(lookups)

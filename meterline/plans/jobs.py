@@ -60,3 +60,33 @@ def ingest_http_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     new.write.mode("append").partitionBy("event_date").parquet(f"{out}/events")
     rej.write.mode("append").parquet(f"{out}/quarantine")
     return new.agg(F.count(F.lit(1)).alias("events")).crossJoin(rej.agg(F.count(F.lit(1)).alias("rejected")))
+
+
+def append_new_versions(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> int:
+    """Append rows whose ``keys`` are not stored at ``path`` yet; returns how many.
+
+    Rerunning the same batch appends nothing, because every version carries a
+    deterministic key (id and the request's arrival instant as seq)."""
+    try:
+        stored = spark.read.parquet(path).select(*keys).distinct()
+        new = rows.join(stored, keys, "left_anti")
+    except AnalysisException:
+        new = rows
+    new = new.checkpoint()
+    new.write.mode("append").parquet(path)
+    return new.count()
+
+
+def apply_catalog_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Apply every catalog request of ``root`` in order and append the new versions of
+    customers, metrics, plans, charges, tiers and subscriptions under ``out``.
+    Returns the per-request outcomes."""
+    from ..operators.catalog_service import apply_all
+
+    work_dir(spark)
+    s = Store(spark, root)
+    batch = apply_all(s.catalog_requests, s.customer_rows, s.meters, s.plans, s.charges, s.subscription_rows)
+    outcomes = batch.outcomes.checkpoint()
+    for name, rows in batch.versions.items():
+        append_new_versions(spark, rows, table_path(out, name), ["id", "seq"])
+    return outcomes
