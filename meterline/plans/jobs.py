@@ -67,14 +67,7 @@ def append_new_versions(spark: SparkSession, rows: DataFrame, path: str, keys: l
 
     Rerunning the same batch appends nothing, because every version carries a
     deterministic key (id and the request's arrival instant as seq)."""
-    try:
-        stored = spark.read.parquet(path).select(*keys).distinct()
-        new = rows.join(stored, keys, "left_anti")
-    except AnalysisException:
-        new = rows
-    new = new.checkpoint()
-    new.write.mode("append").parquet(path)
-    return new.count()
+    return _append_keyed(spark, rows, path, keys)
 
 
 def apply_catalog_job(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -90,3 +83,119 @@ def apply_catalog_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     for name, rows in batch.versions.items():
         append_new_versions(spark, rows, table_path(out, name), ["id", "seq"])
     return outcomes
+
+
+def ingest_all_channels_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """One events table from HTTP, batch and queue intake under ``out/events`` (partitioned
+    by UTC event date, each id once, never twice across reruns), and every rejected
+    submission, envelope, element and queue message under ``out/quarantine`` with its
+    channel, reference and reason. Returns the counts appended."""
+    from ..operators import intake as I
+
+    work_dir(spark)
+    s = Store(spark, root)
+    events = I.all_channels(s.meter_events, s.inbound_payloads, s.customer_rows, s.meters)
+    events = events.withColumn("event_date", utc_date(F.col("timestamp")))
+    _, http_rej = A.admit_http(s.meter_events, s.customer_rows, s.meters)
+    q = [http_rej.select(F.lit("http").alias("channel"), F.col("seq").cast("string").alias("ref"), "code",
+                         "message")]
+    env = I.ingest_event_batches(s.inbound_payloads, s.customer_rows, s.meters)
+    q.append(env.where(F.col("status") == "rejected").select(
+        F.lit("batch").alias("channel"), F.col("payload_id").alias("ref"), "code",
+        F.lit(None).cast("string").alias("message")))
+    el = I.judge_batch_elements(s.inbound_payloads, s.customer_rows, s.meters).where(F.col("code").isNotNull())
+    q.append(el.select(F.lit("batch").alias("channel"),
+                       F.concat_ws(":", F.col("payload_id"), F.col("position").cast("string")).alias("ref"), "code",
+                       "message"))
+    dead = I.dead_letters(s.inbound_payloads)
+    q.append(dead.select(F.lit("queue").alias("channel"),
+                         F.concat_ws(":", F.col("payload_id"), F.col("attempt").cast("string")).alias("ref"),
+                         F.col("kind").alias("code"), F.col("reason").alias("message")))
+    quarantine = q[0].unionByName(q[1]).unionByName(q[2]).unionByName(q[3])
+    n_events = _append_keyed(spark, events, f"{out}/events", ["id"], ("event_date",))
+    n_quarantine = _append_keyed(spark, quarantine, f"{out}/quarantine", ["channel", "ref"])
+    return spark.createDataFrame([(n_events, n_quarantine)], "events bigint, quarantined bigint")
+
+
+def _append_keyed(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
+                  partition_by: tuple[str, ...] = ()) -> int:
+    """Append rows whose ``keys`` are not stored at ``path`` yet; returns how many."""
+    try:
+        stored = spark.read.parquet(path).select(*keys).distinct()
+        rows = rows.join(stored, keys, "left_anti")
+    except AnalysisException:
+        pass
+    rows = rows.checkpoint()
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return rows.count()
+
+
+def export_outbox_job(spark: SparkSession, root: str, out: str, as_of: int) -> DataFrame:
+    """Write the provider outbox of the pass at ``as_of``: invoice items and finalize
+    records keyed by idempotency key, and usage records per invoiced period and metric.
+    Reruns over the same input add nothing. Returns the counts appended."""
+    from ..operators.exports import invoice_items_outbox, meter_event_records
+    from ..operators.usage import usage_sum
+    from .base import admitted_events
+
+    work_dir(spark)
+    s = Store(spark, root)
+    events = admitted_events(s)
+    bp = B.plan_pass(events, s.subscription_rows, s.billing_runs, s.customer_rows, s.plans, s.charges, s.tiers,
+                     as_of)
+    items = invoice_items_outbox(bp.invoices, bp.line_items, s.customer_rows)
+    usage = usage_sum(events, bp.invoices.select(*B.PERIOD_COLUMNS[:2], "period_start", "period_end"))
+    meters_out = meter_event_records(bp.invoices, usage, s.customer_rows)
+    n_items = _append_keyed(spark, items, f"{out}/invoice_outbox", ["idempotency_key"])
+    n_usage = _append_keyed(spark, meters_out, f"{out}/meter_event_outbox", ["subscription_id", "metric", "timestamp"])
+    return spark.createDataFrame([(n_items, n_usage)], "items bigint, usage_records bigint")
+
+
+def export_invoices_json_job(spark: SparkSession, root: str, out: str) -> None:
+    """Write the current invoices as JSON-lines files into the new folder ``out``."""
+    from ..operators.exports import invoices_json
+
+    invoices_json(Store(spark, root).invoices).select("json").write.text(out)
+
+
+def apply_payment_events_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Append a new invoice or subscription version for every target whose state the
+    payment notifications change; redelivered notifications change nothing."""
+    from ..operators.changelog import latest_by_key
+    from ..operators.payments import apply_payment_events
+
+    work_dir(spark)
+    s = Store(spark, root)
+    invoices, subs = latest_by_key(s.invoices), latest_by_key(s.subscription_rows)
+    state = apply_payment_events(s.payment_feed, invoices, subs, s.plans)
+    seq = F.unix_micros(F.col("last_event_at"))
+    inv_rows = (state.where(F.col("target_type") == "invoice").alias("n")
+                .join(invoices.alias("o"), F.col("n.target_id") == F.col("o.id"))
+                .where(F.col("n.status") != F.col("o.status"))
+                .select("o.id", "o.tenant_id", "o.customer_id", "o.subscription_id", "o.billing_run_id",
+                        "o.stripe_invoice_id", F.col("n.status").alias("status"), "o.currency", "o.amount_cents",
+                        "o.period_start", "o.period_end", "o.created_at", seq.alias("seq")))
+    sub_rows = (state.where(F.col("target_type") == "subscription").alias("n")
+                .join(subs.alias("o"), F.col("n.target_id") == F.col("o.id"))
+                .where((F.col("n.status") != F.col("o.status")) | (F.col("n.plan_id") != F.col("o.plan_id"))
+                       | (F.col("n.cancelled_at") != F.col("o.cancelled_at")))
+                .select("o.id", "o.tenant_id", "o.customer_id", F.col("n.plan_id").alias("plan_id"),
+                        F.col("n.status").alias("status"), "o.current_period_start", "o.current_period_end",
+                        "o.stripe_subscription_id", "o.created_at", F.col("n.cancelled_at").alias("cancelled_at"),
+                        seq.alias("seq")))
+    n_inv = _append_keyed(spark, inv_rows, table_path(out, "invoices"), ["id", "seq"])
+    n_sub = _append_keyed(spark, sub_rows, table_path(out, "subscription_rows"), ["id", "seq"])
+    return spark.createDataFrame([(n_inv, n_sub)], "invoices bigint, subscriptions bigint")
+
+
+def migrate_plan_job(spark: SparkSession, root: str, out: str, from_plan: str, to_plan: str) -> DataFrame:
+    """Append the scheduled plan changes (subscription, plan, effective_at) for period
+    rolling to apply; returns the number of subscriptions scheduled to move."""
+    from ..operators.changelog import latest_by_key
+    from ..operators.periods import migrate_plan
+
+    work_dir(spark)
+    s = Store(spark, root)
+    changes = migrate_plan(latest_by_key(s.subscription_rows), s.plans, from_plan, to_plan)
+    n = _append_keyed(spark, changes, f"{out}/plan_changes", ["subscription_id", "effective_at"])
+    return spark.createDataFrame([(n,)], "moved bigint")

@@ -19,11 +19,23 @@ HTTP_EVENT_COLUMNS = ["id", "tenant_id", "customer_id", "metric", "quantity", "t
                       "received_at", "seq"]
 
 
+def batch_stored(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """True when a replayed batch already appended its rows (or its empty marker)."""
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows under ``batch_id``, replacing only that batch's partitions."""
+    """Append one micro-batch's rows under ``batch_id`` unless that batch is already stored.
+
+    An empty batch appends nothing, so replaying it appends nothing either."""
+    spark = df.sparkSession
+    if batch_stored(spark, path, batch_id):
+        return
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, "batch_id").parquet(path))
+     .write.mode("append").partitionBy(*partition_by, "batch_id").parquet(path))
 
 
 def read_earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
