@@ -292,3 +292,121 @@ WHERE status = 'open'
 DISTINCT_CUSTOMERS_PER_METRIC_SQL = ADMITTED_EVENTS_SQL + """
 SELECT metric, COUNT(DISTINCT customer_id) AS customers, COUNT(*) AS events FROM admitted GROUP BY metric
 """
+
+_CURRENT = "(SELECT * FROM {t} QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)"
+
+EMAIL_DOMAINS_SQL = f"""
+SELECT CASE WHEN strpos(lower(trim(email)), '@') > 0
+             AND right(lower(trim(email)), 1) <> '@'
+            THEN string_split(lower(trim(email)), '@')[-1] END AS domain,
+       COUNT(*) AS customers, COUNT(*) FILTER (WHERE email <> lower(trim(email))) AS mixed_case
+FROM {_CURRENT.format(t='customer_rows')} GROUP BY 1
+"""
+
+LIST_BILLING_RUNS_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM billing_runs),
+g AS (SELECT subscription_id, period_start, bool_or(status = 'completed') AS done,
+             arg_max(struct_pack(id := id, customer_id := customer_id, plan_id := plan_id, period_end := period_end,
+                                 created_at := created_at), CASE WHEN status = 'pending' THEN seq END) AS p
+      FROM runs GROUP BY 1, 2)
+SELECT subscription_id, p.customer_id AS customer_id, p.plan_id AS plan_id, period_start, p.period_end AS period_end,
+       'pending' AS status, p.id AS run_id, p.created_at AS created_at
+FROM g WHERE NOT done
+"""
+
+TENANT_SCOPE_SQL = f"""
+SELECT c.id AS customer_id,
+       (SELECT COUNT(*) FROM {_CURRENT.format(t='subscription_rows')} s
+        WHERE s.tenant_id = 'default' AND s.customer_id = c.id) AS subscriptions,
+       (SELECT COUNT(*) FROM {_CURRENT.format(t='invoices')} i
+        WHERE i.tenant_id = 'default' AND i.customer_id = c.id) AS invoices
+FROM {_CURRENT.format(t='customer_rows')} c WHERE c.tenant_id = 'default'
+"""
+
+CUSTOMERS_METERED_OR_INVOICED_SQL = ADMITTED_EVENTS_SQL + f"""
+, m AS (SELECT customer_id, COUNT(*) AS events FROM admitted
+        WHERE "timestamp" >= 1775001600000000 AND "timestamp" < 1777593600000000 GROUP BY 1),
+i AS (SELECT customer_id, COUNT(*) AS invoices FROM {_CURRENT.format(t='invoices')}
+      WHERE created_at >= 1775001600000000 AND created_at < 1777593600000000 GROUP BY 1)
+SELECT COALESCE(m.customer_id, i.customer_id) AS customer_id, COALESCE(events, 0) AS events,
+       COALESCE(invoices, 0) AS invoices,
+       CASE WHEN m.customer_id IS NOT NULL AND i.customer_id IS NOT NULL THEN 'both'
+            WHEN m.customer_id IS NOT NULL THEN 'metered_only' ELSE 'invoiced_only' END AS side
+FROM m FULL OUTER JOIN i ON m.customer_id = i.customer_id
+"""
+
+WEEKDAY_HOUR_USAGE_SQL = ADMITTED_EVENTS_SQL + """
+SELECT CAST(isodow(make_timestamp("timestamp")) AS INTEGER) AS weekday,
+       CAST(hour(make_timestamp("timestamp")) AS INTEGER) AS hour, COUNT(*) AS events,
+       CAST(SUM(CAST(quantity AS DECIMAL(28,6))) AS DOUBLE) AS quantity,
+       MAX(CAST(trunc((epoch_us(received_at) - "timestamp") / 1000000.0) AS BIGINT)) AS max_delay_seconds
+FROM admitted GROUP BY 1, 2
+"""
+
+SUBMISSIONS_PAGE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY quantity DESC NULLS LAST, customer_id ASC NULLS FIRST, seq) AS INTEGER)
+         AS position, seq, customer_id, metric, quantity
+FROM (SELECT DISTINCT ON (seq) * FROM meter_events)
+ORDER BY quantity DESC NULLS LAST, customer_id ASC NULLS FIRST, seq LIMIT 50 OFFSET 100
+"""
+
+KEPT_AND_LOST_CUSTOMERS_SQL = ADMITTED_EVENTS_SQL + """
+, a AS (SELECT DISTINCT customer_id FROM admitted WHERE "timestamp" >= 1775001600000000 AND "timestamp" < 1777593600000000),
+b AS (SELECT DISTINCT customer_id FROM admitted WHERE "timestamp" >= 1777593600000000 AND "timestamp" < 1780272000000000)
+SELECT COALESCE(a.customer_id, b.customer_id) AS customer_id,
+       CASE WHEN a.customer_id IS NOT NULL AND b.customer_id IS NOT NULL THEN 'kept'
+            WHEN a.customer_id IS NOT NULL THEN 'lost' ELSE 'new' END AS status
+FROM a FULL OUTER JOIN b ON a.customer_id = b.customer_id
+"""
+
+METRIC_QUANTITY_SUMMARY_SQL = ADMITTED_EVENTS_SQL + """
+SELECT metric, COUNT(*) AS events, CAST(SUM(CAST(quantity AS DECIMAL(28,6))) AS DOUBLE) AS total,
+       MIN(quantity) AS min_quantity, MAX(quantity) AS max_quantity,
+       CAST(SUM(CAST(quantity AS DECIMAL(28,6))) / COUNT(*) AS DOUBLE) AS avg_quantity,
+       COUNT(*) FILTER (WHERE quantity < 0) AS negatives, COUNT(DISTINCT customer_id) AS customers
+FROM admitted GROUP BY metric HAVING COUNT(*) >= 10
+"""
+
+CUSTOMER_OVERVIEW_SQL = f"""
+SELECT c.id AS customer_id, c.name, c.email, s.id AS subscription_id, s.plan_id, s.status
+FROM {_CURRENT.format(t='customer_rows')} c LEFT JOIN {_CURRENT.format(t='subscription_rows')} s
+  ON s.customer_id = c.id
+"""
+
+CUSTOMERS_WITHOUT_USAGE_SQL = ADMITTED_EVENTS_SQL + f"""
+SELECT id AS customer_id, name, created_at FROM {_CURRENT.format(t='customer_rows')} c
+WHERE NOT EXISTS (SELECT 1 FROM admitted a WHERE a.customer_id = c.id)
+"""
+
+REVENUE_ROLLUP_SQL = f"""
+SELECT i.currency, r.plan_id, CAST(grouping(i.currency, r.plan_id) AS INTEGER) AS g, COUNT(*) AS invoices,
+       CAST(SUM(amount_cents) AS BIGINT) AS amount_cents
+FROM {_CURRENT.format(t='invoices')} i LEFT JOIN (SELECT DISTINCT id, plan_id FROM billing_runs) r
+  ON i.billing_run_id = r.id
+GROUP BY ROLLUP (i.currency, r.plan_id)
+"""
+
+ABOVE_AVERAGE_INVOICES_SQL = f"""
+WITH cur AS {_CURRENT.format(t='invoices')}
+SELECT id, customer_id, currency, amount_cents, currency_avg
+FROM (SELECT *, AVG(CAST(amount_cents AS DOUBLE)) OVER (PARTITION BY currency) AS currency_avg FROM cur)
+WHERE amount_cents > currency_avg
+"""
+
+DAILY_CHANGE_SQL = ADMITTED_EVENTS_SQL + """
+, d AS (SELECT metric, CAST(make_timestamp("timestamp") AS DATE) AS day,
+               CAST(SUM(CAST(quantity AS DECIMAL(28,6))) AS DOUBLE) AS total FROM admitted GROUP BY 1, 2)
+SELECT metric, day, total, lag(total) OVER (PARTITION BY metric ORDER BY day) AS previous_total,
+       total - lag(total) OVER (PARTITION BY metric ORDER BY day) AS change
+FROM d
+"""
+
+RUNNING_USAGE_SQL = ADMITTED_EVENTS_SQL + """
+, d AS (SELECT customer_id, CAST(make_timestamp("timestamp") AS DATE) AS day,
+               SUM(CAST(quantity AS DECIMAL(28,6))) AS t FROM admitted GROUP BY 1, 2)
+SELECT customer_id, day, CAST(t AS DOUBLE) AS total,
+       CAST(SUM(t) OVER (PARTITION BY customer_id ORDER BY day ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS running_total,
+       CAST(SUM(t) OVER (PARTITION BY customer_id ORDER BY day
+                         RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS DOUBLE) AS trailing_7d
+FROM d
+"""

@@ -48,6 +48,19 @@ def same(spark_df, cols, rows, json_cols=()):
     (reports.daily_usage, reports.DAILY_USAGE_SQL, ()),
     (reports.list_invoices, reports.LIST_INVOICES_SQL, ()),
     (reports.distinct_customers_per_metric, reports.DISTINCT_CUSTOMERS_PER_METRIC_SQL, ()),
+    (reports.email_domains, reports.EMAIL_DOMAINS_SQL, ()),
+    (reports.list_billing_runs, reports.LIST_BILLING_RUNS_SQL, ()),
+    (reports.tenant_scope, reports.TENANT_SCOPE_SQL, ()),
+    (reports.customers_metered_or_invoiced, reports.CUSTOMERS_METERED_OR_INVOICED_SQL, ()),
+    (reports.weekday_hour_usage, reports.WEEKDAY_HOUR_USAGE_SQL, ()),
+    (reports.submissions_page, reports.SUBMISSIONS_PAGE_SQL, ()),
+    (reports.kept_and_lost_customers, reports.KEPT_AND_LOST_CUSTOMERS_SQL, ()),
+    (reports.metric_quantity_summary, reports.METRIC_QUANTITY_SUMMARY_SQL, ()),
+    (reports.customer_overview, reports.CUSTOMER_OVERVIEW_SQL, ()),
+    (reports.customers_without_usage, reports.CUSTOMERS_WITHOUT_USAGE_SQL, ()),
+    (reports.above_average_invoices, reports.ABOVE_AVERAGE_INVOICES_SQL, ()),
+    (reports.daily_change, reports.DAILY_CHANGE_SQL, ()),
+    (reports.running_usage, reports.RUNNING_USAGE_SQL, ()),
 ])
 def test_job_matches_reference_sql(spark, sf001, job, sql, json_cols):
     cols, rows = duck(sf001, sql)
@@ -59,3 +72,12 @@ def test_admitted_events_match_reference_sql(spark, sf001):
 
     cols, rows = duck(sf001, base.INGEST_HTTP_EVENTS_SQL)
     same(ingest_http_events(spark, sf001), cols, rows, json_cols=("properties",))
+
+
+def test_revenue_rollup_matches_reference_sql(spark, sf001):
+    cols, rows = duck(sf001, reports.REVENUE_ROLLUP_SQL)
+    level = {0: 0, 1: 1, 3: 2}
+    want = sorted(((r[0], r[1], level[r[2]], r[3], r[4]) for r in rows), key=repr)
+    got = sorted(((r.currency, r.plan_id, r.level, r.invoices, r.amount_cents)
+                  for r in reports.revenue_rollup(spark, sf001).collect()), key=repr)
+    assert got == want
