@@ -379,7 +379,9 @@ WHERE NOT EXISTS (SELECT 1 FROM admitted a WHERE a.customer_id = c.id)
 """
 
 REVENUE_ROLLUP_SQL = f"""
-SELECT i.currency, r.plan_id, CAST(grouping(i.currency, r.plan_id) AS INTEGER) AS g, COUNT(*) AS invoices,
+SELECT i.currency, r.plan_id,
+       CAST(CASE grouping(i.currency, r.plan_id) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       COUNT(*) AS invoices,
        CAST(SUM(amount_cents) AS BIGINT) AS amount_cents
 FROM {_CURRENT.format(t='invoices')} i LEFT JOIN (SELECT DISTINCT id, plan_id FROM billing_runs) r
   ON i.billing_run_id = r.id

@@ -61,6 +61,7 @@ def same(spark_df, cols, rows, json_cols=()):
     (reports.above_average_invoices, reports.ABOVE_AVERAGE_INVOICES_SQL, ()),
     (reports.daily_change, reports.DAILY_CHANGE_SQL, ()),
     (reports.running_usage, reports.RUNNING_USAGE_SQL, ()),
+    (reports.revenue_rollup, reports.REVENUE_ROLLUP_SQL, ()),
 ])
 def test_job_matches_reference_sql(spark, sf001, job, sql, json_cols):
     cols, rows = duck(sf001, sql)
@@ -72,12 +73,3 @@ def test_admitted_events_match_reference_sql(spark, sf001):
 
     cols, rows = duck(sf001, base.INGEST_HTTP_EVENTS_SQL)
     same(ingest_http_events(spark, sf001), cols, rows, json_cols=("properties",))
-
-
-def test_revenue_rollup_matches_reference_sql(spark, sf001):
-    cols, rows = duck(sf001, reports.REVENUE_ROLLUP_SQL)
-    level = {0: 0, 1: 1, 3: 2}
-    want = sorted(((r[0], r[1], level[r[2]], r[3], r[4]) for r in rows), key=repr)
-    got = sorted(((r.currency, r.plan_id, r.level, r.invoices, r.amount_cents)
-                  for r in reports.revenue_rollup(spark, sf001).collect()), key=repr)
-    assert got == want
