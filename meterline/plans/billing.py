@@ -119,10 +119,18 @@ def export_invoices_json(spark: SparkSession, root: str) -> DataFrame:
 
 def bill_off_cycle(spark: SparkSession, root: str, period_start: int = 1_777_593_600_000_000,
                    period_end: int = AS_OF) -> DataFrame:
+    """Outcome of billing every current customer for one requested period (see
+    :func:`off_cycle_pass`)."""
+    return off_cycle_pass(spark, root, period_start, period_end)[0]
+
+
+def off_cycle_pass(spark: SparkSession, root: str, period_start: int,
+                   period_end: int) -> tuple[DataFrame, B.BillingPass]:
     """Bill every current customer's active subscriptions for one requested period.
 
     Requests are one per current customer; a bad period is rejected, a period with a
-    run row is refused, a missing plan is an error, otherwise the period is priced."""
+    run row is refused, a missing plan is an error, otherwise the period is priced.
+    Returns the outcomes and the billing pass of the priced periods."""
     from ..operators.changelog import latest_by_key
 
     s = store(spark, root)
@@ -147,11 +155,11 @@ def bill_off_cycle(spark: SparkSession, root: str, period_start: int = 1_777_593
            .join(errors.withColumn("_err", F.lit(True)), F.col("subscription_id") == F.col("_es"), "left"))
     status = (F.when(F.col("code").isNotNull(), F.lit("rejected")).when(F.col("_err"), F.lit("error"))
               .otherwise(F.lit("invoiced")))
-    return out.select(
+    result = out.select(
         "customer_id", F.when(~invalid, F.col("subscription_id")).alias("subscription_id"), "period_start",
         "period_end", status.alias("status"), "code",
-        F.when(status == "invoiced", F.col("amount_cents")).alias("amount_cents")).dropDuplicates(
-        ["customer_id", "subscription_id"])
+        F.when(status == "invoiced", F.col("amount_cents")).alias("amount_cents"))
+    return result, bp
 
 
 # Reference SQL (DuckDB) for the usage of every active period.

@@ -199,3 +199,66 @@ def migrate_plan_job(spark: SparkSession, root: str, out: str, from_plan: str, t
     changes = migrate_plan(latest_by_key(s.subscription_rows), s.plans, from_plan, to_plan)
     n = _append_keyed(spark, changes, f"{out}/plan_changes", ["subscription_id", "effective_at"])
     return spark.createDataFrame([(n,)], "moved bigint")
+
+
+def ingest_queue_job(spark: SparkSession, root: str, out: str, dead_letter_attempt: int = 3) -> DataFrame:
+    """Queue intake: append accepted events under ``out/events`` (one per event id,
+    earliest arrival first; redeliveries add nothing) and move messages still
+    unreadable at ``dead_letter_attempt`` or later to ``out/dead_letters``."""
+    from ..operators import intake as I
+
+    work_dir(spark)
+    s = Store(spark, root)
+    events = I.queue_events(s.inbound_payloads).withColumn("event_date", utc_date(F.col("timestamp")))
+    dead = I.dead_letters(s.inbound_payloads).where(
+        (F.col("kind") == "unreadable") & (F.col("attempt") >= dead_letter_attempt))
+    n_events = _append_keyed(spark, events, f"{out}/events", ["id"], ("event_date",))
+    n_dead = _append_keyed(spark, dead, f"{out}/dead_letters", ["payload_id", "attempt"])
+    return spark.createDataFrame([(n_events, n_dead)], "events bigint, dead_letters bigint")
+
+
+def ingest_batches_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Batch intake: append accepted elements as events (first submission per event id)
+    and keep rejected envelopes with their code under ``out/rejected_envelopes``."""
+    from ..operators import intake as I
+
+    work_dir(spark)
+    s = Store(spark, root)
+    events = I.batch_events(s.inbound_payloads, s.customer_rows, s.meters).withColumn(
+        "event_date", utc_date(F.col("timestamp")))
+    report = I.ingest_event_batches(s.inbound_payloads, s.customer_rows, s.meters)
+    rejected = report.where(F.col("status") == "rejected").select("payload_id", "code")
+    n_events = _append_keyed(spark, events, f"{out}/events", ["id"], ("event_date",))
+    n_rej = _append_keyed(spark, rejected, f"{out}/rejected_envelopes", ["payload_id"])
+    return spark.createDataFrame([(n_events, n_rej)], "events bigint, rejected_envelopes bigint")
+
+
+def upsert_customers_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Append one new version per changed customer (its state after the batch, stamped
+    with the arrival instant of its last applied request); a rerun changes nothing."""
+    from ..operators.catalog import upsert_customers
+    from ..operators.changelog import latest_by_key
+
+    work_dir(spark)
+    s = Store(spark, root)
+    table = upsert_customers(s.catalog_requests, latest_by_key(s.customer_rows))
+    arrivals = s.catalog_requests.select(F.col("request_id").alias("_r"),
+                                         F.unix_micros("received_at").alias("seq"))
+    changed = table.where(F.col("last_request_id").isNotNull()).join(
+        arrivals, F.col("last_request_id") == F.col("_r")).select(
+        "id", F.lit("default").alias("tenant_id"), "name", "email", "stripe_customer_id", "metadata", "created_at",
+        "seq")
+    n = _append_keyed(spark, changed, table_path(out, "customer_rows"), ["id", "seq"])
+    return spark.createDataFrame([(n,)], "versions bigint")
+
+
+def bill_off_cycle_job(spark: SparkSession, root: str, out: str, period_start: int, period_end: int) -> DataFrame:
+    """Bill the requested period for every customer and append invoices, line items and
+    run rows under ``out`` as the scheduled pass does. Returns the per-request outcomes."""
+    from .billing import off_cycle_pass
+
+    work_dir(spark)
+    result, bp = off_cycle_pass(spark, root, period_start, period_end)
+    for name, rows in B.stored_rows(bp, period_end).items():
+        _append_keyed(spark, rows, table_path(out, name), ["id"])
+    return result.checkpoint()

@@ -24,3 +24,26 @@ def test_outbox_and_payment_jobs_are_idempotent(spark, data_dir, tmp_path):
     p2 = jobs.apply_payment_events_job(spark, root, out).collect()[0]
     assert (p2.invoices, p2.subscriptions) == (0, 0)
     assert p1.invoices + p1.subscriptions >= 0
+
+
+def test_intake_and_catalog_jobs_are_idempotent(spark, data_dir, tmp_path):
+    root, out = os.path.join(data_dir, "odd"), str(tmp_path / "out")
+    q1 = jobs.ingest_queue_job(spark, root, out + "/q").collect()[0]
+    q2 = jobs.ingest_queue_job(spark, root, out + "/q").collect()[0]
+    assert q1.events > 0 and (q2.events, q2.dead_letters) == (0, 0)
+    dead = spark.read.parquet(out + "/q/dead_letters").collect() if q1.dead_letters else []
+    assert all(r.attempt >= 3 and r.kind == "unreadable" for r in dead)
+    b1 = jobs.ingest_batches_job(spark, root, out + "/b").collect()[0]
+    b2 = jobs.ingest_batches_job(spark, root, out + "/b").collect()[0]
+    assert b1.events > 0 and (b2.events, b2.rejected_envelopes) == (0, 0)
+    u1 = jobs.upsert_customers_job(spark, root, out + "/u").collect()[0]
+    u2 = jobs.upsert_customers_job(spark, root, out + "/u").collect()[0]
+    assert u1.versions > 0 and u2.versions == 0
+
+
+def test_off_cycle_job_appends_once(spark, data_dir, tmp_path):
+    root, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "out")
+    first = jobs.bill_off_cycle_job(spark, root, out, 1_777_593_600_000_000, 1_780_272_000_000_000)
+    invoiced = first.where("status = 'invoiced'").count()
+    jobs.bill_off_cycle_job(spark, root, out, 1_777_593_600_000_000, 1_780_272_000_000_000)
+    assert spark.read.parquet(f"{out}/invoices.parquet").count() == invoiced
