@@ -101,3 +101,17 @@ def apply_catalog_requests(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("found"), "found").otherwise("rejected").alias("status"),
         F.when(~F.col("found"), F.lit("not_found")).alias("code"))
     return batch.outcomes.unionByName(lookups)
+
+
+# Reference SQL (DuckDB) over the raw tables registered under their names.
+LOOKUP_BY_ID_SQL = """
+SELECT r.request_id, r.kind, r.target_id,
+       (c.id IS NOT NULL OR m.id IS NOT NULL) AS found, COALESCE(c.name, m.display) AS label
+FROM catalog_requests r
+LEFT JOIN (SELECT * FROM customer_rows QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1) c
+  ON r.kind = 'get_customer' AND r.target_id = c.id
+LEFT JOIN (SELECT * FROM (SELECT * FROM meters QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)
+           WHERE status = 'active') m
+  ON r.kind = 'get_metric' AND r.target_id = m.id
+WHERE r.kind IN ('get_customer', 'get_metric')
+"""

@@ -412,3 +412,51 @@ SELECT customer_id, day, CAST(t AS DOUBLE) AS total,
                          RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS DOUBLE) AS trailing_7d
 FROM d
 """
+
+TABLE_STATS_SQL = ADMITTED_EVENTS_SQL + f"""
+SELECT (SELECT COUNT(*) FROM admitted) AS events,
+       (SELECT COUNT(*) FROM {_CURRENT.format(t='meters')} WHERE status = 'active') AS active_metrics,
+       (SELECT COUNT(DISTINCT id) FROM customer_rows) AS customers,
+       (SELECT COUNT(*) FROM {_CURRENT.format(t='plans')} WHERE status = 'active') AS active_plans
+"""
+
+PAGE_CUSTOMERS_SQL = f"""
+WITH after AS (SELECT id, name, email FROM {_CURRENT.format(t='customer_rows')} WHERE id > 'cus_8'),
+page AS (SELECT *, row_number() OVER (ORDER BY id) AS position FROM after ORDER BY id LIMIT 20),
+more AS (SELECT COUNT(*) > 20 AS has_more FROM after)
+SELECT CAST(position AS INTEGER) AS position, id, name, email, has_more,
+       CASE WHEN has_more THEN (SELECT max(id) FROM page) END AS next_cursor
+FROM page, more
+"""
+
+SUBSCRIPTION_PERIOD_ACTIVITY_SQL = ADMITTED_EVENTS_SQL + """
+SELECT s.id AS subscription_id, s.customer_id, s.status, COUNT(a.id) AS events, COUNT(DISTINCT a.metric) AS metrics,
+       MIN(a."timestamp") AS first_ts, MAX(a."timestamp") AS last_ts
+FROM current_subscriptions s LEFT JOIN admitted a
+  ON a.customer_id = s.customer_id AND a."timestamp" >= s.current_period_start
+ AND a."timestamp" < s.current_period_end
+GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_METRIC_GRID_SQL = ADMITTED_EVENTS_SQL + f"""
+SELECT c.id AS customer_id, m.id AS metric,
+       (SELECT COUNT(*) FROM admitted a WHERE a.customer_id = c.id AND a.metric = m.id) AS events
+FROM {_CURRENT.format(t='customer_rows')} c, {_CURRENT.format(t='meters')} m WHERE m.status = 'active'
+"""
+
+FILTER_ADMITTED_EVENTS_SQL = ADMITTED_EVENTS_SQL + """
+, r AS (SELECT *, CASE WHEN json_type(properties) = 'OBJECT' AND json_type(properties, '$.region') = 'VARCHAR'
+                       THEN json_extract_string(properties, '$.region') END AS region
+        FROM admitted WHERE metric IN ('gpu_seconds', 'compute_minutes') AND quantity BETWEEN 10 AND 100)
+SELECT customer_id, metric, region, COUNT(*) AS events FROM r WHERE starts_with(region, 'eu-') GROUP BY 1, 2, 3
+"""
+
+USAGE_BY_PROPERTY_SQL = ADMITTED_EVENTS_SQL + """
+SELECT customer_id, metric,
+       CASE WHEN json_type(properties) = 'OBJECT' AND json_type(properties, '$.region') = 'VARCHAR'
+            THEN json_extract_string(properties, '$.region') END AS value,
+       COUNT(*) AS events, CAST(SUM(CAST(quantity AS DECIMAL(28,6))) AS DOUBLE) AS quantity
+FROM admitted GROUP BY 1, 2, 3
+"""
+
+

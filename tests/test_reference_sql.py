@@ -7,10 +7,10 @@ import os
 import duckdb
 import pytest
 
-from meterline.plans import base, billing, reports
+from meterline.plans import base, billing, catalog, ingestion, reports
 
 TABLES = ["meter_events", "customer_rows", "meters", "plans", "charges", "tiers", "subscription_rows",
-          "billing_runs", "invoices"]
+          "billing_runs", "invoices", "catalog_requests"]
 
 
 def duck(root, sql):
@@ -62,6 +62,14 @@ def same(spark_df, cols, rows, json_cols=()):
     (reports.daily_change, reports.DAILY_CHANGE_SQL, ()),
     (reports.running_usage, reports.RUNNING_USAGE_SQL, ()),
     (reports.revenue_rollup, reports.REVENUE_ROLLUP_SQL, ()),
+    (reports.table_stats, reports.TABLE_STATS_SQL, ()),
+    (reports.page_customers, reports.PAGE_CUSTOMERS_SQL, ()),
+    (reports.subscription_period_activity, reports.SUBSCRIPTION_PERIOD_ACTIVITY_SQL, ()),
+    (reports.customer_metric_grid, reports.CUSTOMER_METRIC_GRID_SQL, ()),
+    (reports.filter_admitted_events, reports.FILTER_ADMITTED_EVENTS_SQL, ()),
+    (reports.usage_by_property, reports.USAGE_BY_PROPERTY_SQL, ()),
+    (catalog.lookup_by_id, catalog.LOOKUP_BY_ID_SQL, ()),
+    (ingestion.dedup_events, ingestion.DEDUP_EVENTS_SQL, ()),
 ])
 def test_job_matches_reference_sql(spark, sf001, job, sql, json_cols):
     cols, rows = duck(sf001, sql)
