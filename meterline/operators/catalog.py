@@ -394,3 +394,35 @@ def cancel_subscriptions(catalog_requests: DataFrame, subscriptions: DataFrame)
     at = F.when(F.col("_effective") == "immediately", micros(F.col("received_at"))).otherwise(F.col("_end"))
     return reqs.select("request_id", "target_id", F.when(ok, "cancelled").otherwise("rejected").alias("status"),
                        code.alias("code"), F.when(ok, at).alias("cancelled_at"))
+
+
+def nest_plans(plans: DataFrame, charges: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Rebuild each current plan as a document: its fields and a charges array carrying
+    each model's own fields (sentinel -1 bounds become null, zero tier fees are left out),
+    charges ordered by id and tiers by position. Returns plan_id and ``document`` (JSON)."""
+    tier = F.struct(
+        F.col("position"),
+        F.when(F.col("up_to") >= 0, F.col("up_to")).alias("up_to"),
+        F.col("unit_price"),
+        F.when(F.col("flat_fee") != 0, F.col("flat_fee")).alias("flat_fee"))
+    tier_docs = tiers.dropDuplicates(["id"]).groupBy(F.col("charge_id").alias("_tc")).agg(
+        F.array_sort(F.collect_list(tier)).alias("_tiers"))
+    ch = charges.dropDuplicates(["id"]).join(tier_docs, F.col("id") == F.col("_tc"), "left")
+    m = F.col("model")
+    no_tiers = F.transform(F.coalesce("_tiers", F.array()), lambda t: t.dropFields("position"))
+    doc = F.struct(
+        m.alias("model"),
+        F.when(m != "flat", F.col("metric")).alias("metric"),
+        F.when(m.isin("per_unit", "hybrid"), F.col("unit_price")).alias("unit_price"),
+        F.when(m.isin("flat", "hybrid"), F.col("flat_amount")).alias("amount"),
+        F.when(m == "package", F.col("package_size")).alias("package_size"),
+        F.when(m == "package", F.col("unit_price")).alias("package_price"),
+        F.when((m == "flat") & (F.col("display") != ""), F.col("display")).alias("display"),
+        F.when(m == "tiered", no_tiers).alias("tiers"))
+    per_plan = ch.groupBy(F.col("plan_id").alias("_cp")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("id"), doc.alias("d")))).alias("_charges"))
+    cur = latest_by_key(plans).join(per_plan, F.col("id") == F.col("_cp"), "left")
+    charges_doc = F.transform(F.coalesce("_charges", F.array()), lambda c: c["d"])
+    document = F.to_json(F.struct(F.col("id"), F.col("name"), F.col("currency"), F.col("interval"),
+                                  F.col("status"), charges_doc.alias("charges")))
+    return cur.select(F.col("id").alias("plan_id"), document.alias("document"))

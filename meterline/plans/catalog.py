@@ -115,3 +115,9 @@ LEFT JOIN (SELECT * FROM (SELECT * FROM meters QUALIFY row_number() OVER (PARTIT
   ON r.kind = 'get_metric' AND r.target_id = m.id
 WHERE r.kind IN ('get_customer', 'get_metric')
 """
+
+
+def nest_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Each current plan rebuilt as a plan document (JSON) from plans, charges and tiers."""
+    s = store(spark, root)
+    return C.nest_plans(s.plans, s.charges, s.tiers)
