@@ -460,3 +460,60 @@ FROM admitted GROUP BY 1, 2, 3
 """
 
 
+
+LIST_ACTIVE_SUBSCRIPTIONS_SQL = f"""
+SELECT id AS subscription_id, customer_id, plan_id, current_period_start, current_period_end
+FROM {_CURRENT.format(t='subscription_rows')} WHERE status = 'active'
+"""
+
+CUSTOMER_SUBSCRIPTIONS_SQL = f"""
+SELECT customer_id, id AS subscription_id, plan_id, status, current_period_start, current_period_end, cancelled_at
+FROM {_CURRENT.format(t='subscription_rows')} s
+WHERE customer_id IN (SELECT id FROM customer_rows)
+"""
+
+REVENUE_BY_PLAN_SQL = f"""
+SELECT s.plan_id, COUNT(DISTINCT s.customer_id) AS customers, SUM(i.amount_cents) / 100.0 AS revenue,
+       COUNT(*) AS invoices
+FROM {_CURRENT.format(t='invoices')} i JOIN {_CURRENT.format(t='subscription_rows')} s ON s.id = i.subscription_id
+WHERE i.period_start >= 1777593600000000
+GROUP BY s.plan_id
+"""
+
+PERIOD_USAGE_RANKING_SQL = ADMITTED_EVENTS_SQL + """
+SELECT a.customer_id, CAST(SUM(CAST(a.quantity AS DECIMAL(28,6))) AS DOUBLE) AS used, COUNT(*) AS pairs
+FROM admitted a JOIN current_subscriptions s
+  ON a.customer_id = s.customer_id AND a."timestamp" >= s.current_period_start
+ AND a."timestamp" < s.current_period_end
+WHERE a.metric = 'compute_minutes'
+GROUP BY a.customer_id
+"""
+
+NEAR_PLAN_LIMIT_SQL = ADMITTED_EVENTS_SQL + """
+, u AS (SELECT s.id AS subscription_id, a.metric, SUM(CAST(a.quantity AS DECIMAL(28,6))) AS q
+        FROM admitted a JOIN current_subscriptions s
+          ON a.customer_id = s.customer_id AND a."timestamp" >= s.current_period_start
+         AND a."timestamp" < s.current_period_end
+        WHERE s.status = 'active' GROUP BY 1, 2),
+c AS (SELECT ch.id AS charge_id, ch.plan_id, ch.metric, t.up_to AS first_tier_limit
+      FROM (SELECT DISTINCT * FROM charges) ch JOIN (SELECT DISTINCT * FROM tiers) t
+        ON t.charge_id = ch.id AND t.position = 0
+      WHERE ch.model = 'tiered' AND t.up_to > 0),
+r AS (SELECT s.id AS subscription_id, s.customer_id, c.charge_id, c.metric,
+             COALESCE(CAST(u.q AS DOUBLE), 0.0) AS used, c.first_tier_limit
+      FROM current_subscriptions s JOIN c ON c.plan_id = s.plan_id
+      LEFT JOIN u ON u.subscription_id = s.id AND u.metric = c.metric
+      WHERE s.status = 'active')
+SELECT *, round(used / first_tier_limit * 100, 1) AS pct FROM r WHERE round(used / first_tier_limit * 100, 1) > 80
+"""
+
+INGEST_RATE_SQL = """
+WITH d AS (SELECT DISTINCT ON (seq) * FROM meter_events),
+m AS (SELECT epoch_us(received_at) // 60000000 * 60000000 AS m, COUNT(*) AS received FROM d GROUP BY 1),
+cal AS (SELECT unnest(generate_series((SELECT min(m) FROM m), (SELECT max(m) FROM m), 60000000)) AS m),
+f AS (SELECT cal.m, COALESCE(received, 0) AS received FROM cal LEFT JOIN m ON m.m = cal.m),
+t AS (SELECT m, received, SUM(received) OVER (ORDER BY m) AS total FROM f)
+SELECT make_timestamp(m) AS minute, received, CAST(total AS BIGINT) AS total,
+       COALESCE(greatest((total - lag(total) OVER (ORDER BY m)) / 60.0, 0.0), 0.0) AS per_second
+FROM t
+"""

@@ -11,7 +11,7 @@ from ..operators import usage as U
 from ..operators.changelog import existing_ids, latest_by_key
 from ..operators.joins import catalog_side
 from ..operators.pricing import price_lines
-from .base import admitted_events, store
+from .base import ADMITTED_EVENTS_SQL, admitted_events, store
 
 _KEYS = ["subscription_id", "customer_id", "metric"]
 
@@ -119,3 +119,14 @@ def unbilled_late_usage(spark: SparkSession, root: str) -> DataFrame:
     return j.groupBy("subscription_id", "customer_id", "period_start", "period_end", "metric").agg(
         F.count(F.lit(1)).alias("events"), exact_sum(F.col("quantity")).alias("quantity"),
         F.max("received_at").alias("last_received_at"))
+
+
+# Reference SQL (DuckDB) for revenue leakage from usage that arrived after billing.
+UNBILLED_LATE_USAGE_SQL = ADMITTED_EVENTS_SQL + """
+SELECT r.subscription_id, r.customer_id, r.period_start, r.period_end, a.metric, COUNT(*) AS events,
+       CAST(SUM(CAST(a.quantity AS DECIMAL(28,6))) AS DOUBLE) AS quantity, MAX(a.received_at) AS last_received_at
+FROM (SELECT DISTINCT * FROM billing_runs WHERE status = 'completed') r
+JOIN admitted a ON a.customer_id = r.customer_id AND a."timestamp" >= r.period_start
+ AND a."timestamp" < r.period_end AND epoch_us(a.received_at) > r.completed_at
+GROUP BY 1, 2, 3, 4, 5
+"""

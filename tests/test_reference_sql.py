@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from meterline.plans import base, billing, catalog, ingestion, reports
+from meterline.plans import base, billing, catalog, ingestion, reports, usage
 
 TABLES = ["meter_events", "customer_rows", "meters", "plans", "charges", "tiers", "subscription_rows",
           "billing_runs", "invoices", "catalog_requests"]
@@ -70,6 +70,17 @@ def same(spark_df, cols, rows, json_cols=()):
     (reports.usage_by_property, reports.USAGE_BY_PROPERTY_SQL, ()),
     (catalog.lookup_by_id, catalog.LOOKUP_BY_ID_SQL, ()),
     (ingestion.dedup_events, ingestion.DEDUP_EVENTS_SQL, ()),
+    (reports.list_active_subscriptions, reports.LIST_ACTIVE_SUBSCRIPTIONS_SQL, ()),
+    (reports.customer_subscriptions, reports.CUSTOMER_SUBSCRIPTIONS_SQL, ()),
+    (reports.revenue_by_plan, reports.REVENUE_BY_PLAN_SQL, ()),
+    (reports.period_usage_ranking, reports.PERIOD_USAGE_RANKING_SQL, ()),
+    (reports.near_plan_limit, reports.NEAR_PLAN_LIMIT_SQL, ()),
+    (reports.ingest_rate, reports.INGEST_RATE_SQL, ()),
+    (ingestion.validate_required_fields, ingestion.VALIDATE_REQUIRED_FIELDS_SQL, ()),
+    (ingestion.validate_event_time, ingestion.VALIDATE_EVENT_TIME_SQL, ()),
+    (ingestion.validate_event_references, ingestion.VALIDATE_EVENT_REFERENCES_SQL, ()),
+    (ingestion.ingest_rejections, ingestion.INGEST_REJECTIONS_SQL, ()),
+    (usage.unbilled_late_usage, usage.UNBILLED_LATE_USAGE_SQL, ()),
 ])
 def test_job_matches_reference_sql(spark, sf001, job, sql, json_cols):
     cols, rows = duck(sf001, sql)
