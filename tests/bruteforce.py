@@ -617,3 +617,36 @@ def apply_payment_events(root):
     out.update({("subscription", k): (subs[k]["status"], subs[k]["plan_id"], subs[k]["cancelled_at"], t)
                 for k, t in touched_sub.items()})
     return out
+
+
+def tiers_used(u, tiers):
+    r, b, n = u, 0.0, 0
+    for t in sorted(tiers, key=lambda t: t["position"]):
+        if r <= 0:
+            break
+        bound = math.inf if t["up_to"] < 0 else float(t["up_to"])
+        take = min(bound - b, r)
+        r, b, n = r - take, bound, n + 1
+    return n
+
+
+def live_lines(root):
+    """Priced charge lines of every active subscription's current period."""
+    plan_ids = {r["id"] for r in load(root, "plans")}
+    charges = {r["id"]: r for r in load(root, "charges")}
+    tiers = {}
+    for t in {r["id"]: r for r in load(root, "tiers")}.values():
+        tiers.setdefault(t["charge_id"], []).append(t)
+    usage = {k: float(v["sum"]) for k, v in period_usage(root).items()}
+    out = {}
+    for s in active_periods(root):
+        if s["plan_id"] not in plan_ids:
+            continue
+        for c in charges.values():
+            if c["plan_id"] != s["plan_id"]:
+                continue
+            u = usage.get((s["id"], c["metric"]), 0.0)
+            t = tiers.get(c["id"], [])
+            out[(s["id"], c["id"])] = (c["model"], u, price(c["model"], u, c["unit_price"], c["flat_amount"],
+                                                            c["package_size"], t), tiers_used(u, t))
+    return out
