@@ -137,3 +137,21 @@ class Store:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+def read_stored_events(spark: SparkSession, path: str, start: int | None = None,
+                       end: int | None = None) -> DataFrame:
+    """Stored events (partitioned by UTC ``event_date``) with ``start <= timestamp < end``.
+
+    The date predicate is added explicitly so Parquet partition pruning applies; Spark
+    does not derive it from a filter on the microsecond column."""
+    from pyspark.sql import functions as F
+
+    from ..functions.timefns import utc_date
+
+    df = spark.read.schema(EVENTS + ", event_date date").parquet(path)
+    if start is not None:
+        df = df.where((F.col("event_date") >= utc_date(F.lit(start))) & (F.col("timestamp") >= start))
+    if end is not None:
+        df = df.where((F.col("event_date") <= utc_date(F.lit(end))) & (F.col("timestamp") < end))
+    return df

@@ -47,3 +47,17 @@ def test_off_cycle_job_appends_once(spark, data_dir, tmp_path):
     invoiced = first.where("status = 'invoiced'").count()
     jobs.bill_off_cycle_job(spark, root, out, 1_777_593_600_000_000, 1_780_272_000_000_000)
     assert spark.read.parquet(f"{out}/invoices.parquet").count() == invoiced
+
+
+def test_stored_events_read_prunes_date_partitions(spark, data_dir, tmp_path):
+    from meterline.sources.tables import read_stored_events
+
+    root, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "out")
+    jobs.ingest_http_job(spark, root, out).collect()
+    start, end = 1_777_593_600_000_000, 1_777_680_000_000_000
+    df = read_stored_events(spark, f"{out}/events", start, end)
+    df.createOrReplaceTempView("pruned_events")
+    plan = spark.sql("EXPLAIN SELECT * FROM pruned_events").collect()[0][0]
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    every = spark.read.parquet(f"{out}/events")
+    assert df.count() == every.where((every.timestamp >= start) & (every.timestamp < end)).count()
