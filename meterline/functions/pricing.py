@@ -17,6 +17,7 @@ MODELS = ("flat", "per_unit", "package", "hybrid", "tiered")
 
 
 def per_unit_amount(u: Column, unit_price: Column) -> Column:
+    """round(u * unit_price) in cents."""
     return cents(u * unit_price)
 
 
@@ -27,10 +28,12 @@ def packages(u: Column, package_size: Column) -> Column:
 
 
 def package_amount(u: Column, package_size: Column, unit_price: Column) -> Column:
+    """Whole packages started times the package price."""
     return packages(u, package_size) * unit_price
 
 
 def hybrid_amount(u: Column, flat_amount: Column, unit_price: Column) -> Column:
+    """Base fee plus round(u * unit_price); no allowance."""
     return flat_amount + cents(u * unit_price)
 
 

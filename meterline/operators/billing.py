@@ -80,10 +80,12 @@ class BillingPass:
 
 
 def invoice_id(tenant: str) -> F.Column:
+    """Stable id of the invoice of a period."""
     return stable_id(F.lit(tenant), F.col("subscription_id"), F.col("period_start"), F.lit("invoice"))
 
 
 def run_id(tenant: str, role: str) -> F.Column:
+    """Stable id of the pending or completed run row of a period."""
     return stable_id(F.lit(tenant), F.col("subscription_id"), F.col("period_start"), F.lit(f"run:{role}"))
 
 

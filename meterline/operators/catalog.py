@@ -35,14 +35,17 @@ def text(name: str) -> Column:
 
 
 def number(v: Column, name: str) -> Column:
+    """Member of a VARIANT as bigint (null when absent, null or not a number)."""
     return F.try_variant_get(v, f"$.{name}", "bigint")
 
 
 def blank(c: Column) -> Column:
+    """True for null or the empty string (no trimming)."""
     return c.isNull() | (c == "")
 
 
 def micros(ts: Column) -> Column:
+    """A timestamp column as Unix microseconds."""
     return F.unix_micros(ts)
 
 
@@ -187,6 +190,8 @@ def lookup_by_id(catalog_requests: DataFrame, customer_rows: DataFrame, meters:
 
 
 def create_metrics(catalog_requests: DataFrame, meters: DataFrame) -> DataFrame:
+    """Outcome of every create_metric request: required fields, a known aggregation (case-sensitive), an id
+    never used; created metrics are active."""
     reqs = requests_of(catalog_requests, "create_metric").select(
         "request_id", "received_at", text("id").alias("id"), text("display").alias("display"),
         text("aggregation").alias("aggregation"))
@@ -216,11 +221,15 @@ def archive_requests(catalog_requests: DataFrame, changes: DataFrame, kind: str,
 
 
 def archive_metrics(catalog_requests: DataFrame, meters: DataFrame) -> DataFrame:
+    """Outcome of every archive_metric request: a metric whose current row is active is archived once; anything
+    else is metric_not_found."""
     return archive_requests(catalog_requests, meters, "archive_metric", "archived", "metric_not_found",
                             F.col("status") == "active").drop("received_at")
 
 
 def archive_plans(catalog_requests: DataFrame, plans: DataFrame) -> DataFrame:
+    """Outcome of every archive_plan request: a plan not yet archived is archived once; anything else is
+    not_found. Subscriptions keep their plan."""
     return archive_requests(catalog_requests, plans, "archive_plan", "archived", "not_found",
                             F.col("status") != "archived").drop("received_at")
 
@@ -335,6 +344,8 @@ def create_plans(catalog_requests: DataFrame, plans: DataFrame) -> DataFrame:
 
 def create_subscriptions(catalog_requests: DataFrame, customer_rows: DataFrame, plans: DataFrame,
                          subscription_rows: DataFrame) -> DataFrame:
+    """Outcome of every create_subscription request with its first period: fields, customer, plan, plan status
+    and unused id, in that order."""
     reqs = requests_of(catalog_requests, "create_subscription").select(
         "request_id", "received_at", text("id").alias("id"), text("customer_id").alias("customer_id"),
         text("plan_id").alias("plan_id"), text("stripe_subscription_id").alias("_stripe"))
@@ -382,6 +393,8 @@ def change_plan(catalog_requests: DataFrame, plans: DataFrame, subscriptions: Da
 
 
 def cancel_subscriptions(catalog_requests: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Outcome of every cancel_subscription request: the first for a live subscription cancels it now
+    (effective immediately) or at period end."""
     reqs = requests_of(catalog_requests, "cancel_subscription").select(
         "request_id", "received_at", "target_id", text("effective").alias("_effective"))
     subs = subscriptions.select(F.col("id").alias("_sid"), F.col("status").alias("_sstatus"),

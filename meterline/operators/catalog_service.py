@@ -46,6 +46,8 @@ def _first_valid(rows: DataFrame, key: str, valid: Column, name: str) -> DataFra
 
 def apply_all(requests: DataFrame, customer_rows: DataFrame, meters: DataFrame, plans: DataFrame,
               charges_stored: DataFrame, subscription_rows: DataFrame, tenant: str = DEFAULT_TENANT) -> CatalogBatch:
+    """Apply every request of the batch in request order; returns per-request outcomes and the new row versions
+    of each catalog table."""
     # The request batch and the per-key state derived from it are small next to events
     # and reused by many branches: each is written once to the shared checkpoint folder,
     # which also keeps the plans of later steps short.

@@ -68,4 +68,5 @@ def price_lines(periods: DataFrame, usage: DataFrame, plans: DataFrame, charges:
 
 
 def current_plans(plans: DataFrame) -> DataFrame:
+    """Latest version of every plan."""
     return latest_by_key(plans)

@@ -229,6 +229,8 @@ def above_average_invoices(invoices: DataFrame) -> DataFrame:
 
 
 def metric_quantity_summary(events: DataFrame, min_events: int = 10) -> DataFrame:
+    """Per-metric event count, exact total, extremes, mean, negatives and distinct customers, for metrics with
+    at least ``min_events`` events."""
     agg = events.groupBy("metric").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(as_exact(F.col("quantity"))).alias("_total"),
@@ -242,6 +244,7 @@ def metric_quantity_summary(events: DataFrame, min_events: int = 10) -> DataFram
 
 
 def distinct_customers_per_metric(events: DataFrame) -> DataFrame:
+    """Exact number of distinct customers and events per metric."""
     return events.groupBy("metric").agg(F.count_distinct("customer_id").alias("customers"),
                                         F.count(F.lit(1)).alias("events"))
 
@@ -276,6 +279,8 @@ def exact_percentiles(events: DataFrame, value: str, ps: dict[str, float], key:
 
 
 def quantity_stats_per_metric(events: DataFrame) -> DataFrame:
+    """Sample standard deviation, population variance, exact median and p90, and correlation of quantity with
+    time, per metric with at least two events."""
     quantiles = exact_percentiles(events, "quantity", {"median": 0.5, "p90": 0.9}).withColumnRenamed(
         "metric", "_qm")
     agg = events.groupBy("metric").agg(
@@ -331,6 +336,7 @@ def top_customers_per_metric(events: DataFrame, k: int = 3, buckets: int = 64) -
 
 
 def daily_change(events: DataFrame) -> DataFrame:
+    """Total usage per metric and UTC day with the previous day-with-usage total and the change."""
     day = events.withColumn("day", utc_date(F.col("timestamp"))).groupBy("metric", "day").agg(
         exact_sum(F.col("quantity")).alias("total"))
     w = Window.partitionBy("metric").orderBy("day")
@@ -339,6 +345,7 @@ def daily_change(events: DataFrame) -> DataFrame:
 
 
 def running_usage(events: DataFrame) -> DataFrame:
+    """Per customer and UTC day: the day total, the running total and the trailing seven-calendar-day total."""
     day = events.withColumn("day", utc_date(F.col("timestamp"))).groupBy("customer_id", "day").agg(
         F.sum(as_exact(F.col("quantity"))).alias("_t"))
     w = Window.partitionBy("customer_id").orderBy("day")
@@ -351,6 +358,8 @@ def running_usage(events: DataFrame) -> DataFrame:
 
 
 def submissions_page(meter_events: DataFrame, offset: int = 100, size: int = 50) -> DataFrame:
+    """Rows ``offset + 1`` to ``offset + size`` of the distinct-seq submission log ordered by quantity (nulls
+    last), customer (nulls first) and seq."""
     rows = meter_events.dropDuplicates(["seq"])
     order = [F.col("quantity").desc_nulls_last(), F.col("customer_id").asc_nulls_first(), F.col("seq").asc()]
     page = rows.orderBy(*order).offset(offset).limit(size)
@@ -360,6 +369,7 @@ def submissions_page(meter_events: DataFrame, offset: int = 100, size: int = 50)
 
 
 def kept_and_lost_customers(events: DataFrame, first: tuple[int, int], second: tuple[int, int]) -> DataFrame:
+    """Customers with events in both ranges (kept), only the first (lost) or only the second (new)."""
     def senders(rng):
         return (events.where((F.col("timestamp") >= rng[0]) & (F.col("timestamp") < rng[1]))
                 .select("customer_id").distinct())
@@ -371,6 +381,8 @@ def kept_and_lost_customers(events: DataFrame, first: tuple[int, int], second: t
 
 
 def email_domains(customers: DataFrame) -> DataFrame:
+    """Customers per e-mail domain (after the last @ of the trimmed, lower-cased address) and how many are
+    stored with other case or blanks."""
     clean = F.lower(F.trim(F.col("email")))
     at = F.instr(F.reverse(clean), "@")
     domain = F.when(at > 1, F.substring_index(clean, "@", -1))
@@ -380,6 +392,8 @@ def email_domains(customers: DataFrame) -> DataFrame:
 
 
 def weekday_hour_usage(events: DataFrame) -> DataFrame:
+    """Events and exact quantity per ISO weekday and UTC hour of event time, with the largest arrival delay in
+    whole seconds."""
     delay = ((F.unix_micros(F.col("received_at")) - F.col("timestamp")) / F.lit(1_000_000)).cast("bigint")
     return (events.withColumn("weekday", iso_weekday(F.col("timestamp")))
             .withColumn("hour", utc_hour(F.col("timestamp")))
@@ -389,6 +403,8 @@ def weekday_hour_usage(events: DataFrame) -> DataFrame:
 
 
 def quantity_magnitude_buckets(events: DataFrame) -> DataFrame:
+    """Event counts and extremes per metric, sign and power of ten of the quantity, judged on its six-decimal
+    value."""
     q = as_exact(F.col("quantity"))
     a = F.abs(q)
     sign = F.when(q < 0, "negative").when(q == 0, "zero").otherwise("positive")
@@ -407,6 +423,8 @@ def quantity_magnitude_buckets(events: DataFrame) -> DataFrame:
 
 
 def tiers_per_charge(charges: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Each tiered charge with its tiers ordered by position, the first bound and whether bounds ascend with
+    only the last unbounded."""
     packed = F.struct("position", "up_to", "unit_price", "flat_fee")
     arrays = tiers.dropDuplicates(["id"]).groupBy(F.col("charge_id").alias("_tc")).agg(
         F.array_sort(F.collect_list(packed)).alias("_tiers"))
@@ -466,6 +484,8 @@ def ingest_rate(meter_events: DataFrame) -> DataFrame:
 
 
 def usage_by_property(events: DataFrame, key: str = "region") -> DataFrame:
+    """Events and exact quantity per customer, metric and the string value of one top-level property (null when
+    absent or not a string)."""
     value = jsonfns.string_member(F.col("properties"), key)
     return (events.withColumn("value", value).groupBy("customer_id", "metric", "value")
             .agg(F.count(F.lit(1)).alias("events"), exact_sum(F.col("quantity")).alias("quantity")))
@@ -499,6 +519,7 @@ def list_billing_runs(billing_runs: DataFrame, status: str = "pending") -> DataF
 
 
 def list_invoices(invoices: DataFrame, status: str = "open") -> DataFrame:
+    """Current invoices with the given status."""
     return latest_by_key(invoices).where(F.col("status") == status).select(
         "id", "customer_id", "subscription_id", "currency", "amount_cents", "period_start", "period_end",
         "created_at")

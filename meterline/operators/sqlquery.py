@@ -23,11 +23,13 @@ class ReadOnlyViolation(ValueError):
 
 
 def register_views(views: dict[str, DataFrame]) -> None:
+    """Register each DataFrame as a temporary view under its SQL name."""
     for name, df in views.items():
         df.createOrReplaceTempView(name)
 
 
 def check_read_only(spark: SparkSession, text: str) -> None:
+    """Raise ReadOnlyViolation unless the text is a read-only SELECT, WITH, EXPLAIN or SHOW statement."""
     stripped = text.strip().lower()
     if not stripped.startswith(ALLOWED_PREFIXES):
         raise ReadOnlyViolation("only SELECT, WITH, EXPLAIN and SHOW are allowed")

@@ -16,6 +16,7 @@ MAY_2026 = (1_777_593_600_000_000, 1_780_272_000_000_000)
 
 
 def store(spark: SparkSession, root: str) -> Store:
+    """Lazy typed handles on the tables of a folder."""
     return Store(spark, root)
 
 
@@ -26,10 +27,12 @@ def admitted_events(s: Store) -> DataFrame:
 
 
 def current_customers(s: Store) -> DataFrame:
+    """Latest version of every customer."""
     return latest_by_key(s.customer_rows)
 
 
 def current_subscriptions(s: Store) -> DataFrame:
+    """Latest version of every subscription."""
     return latest_by_key(s.subscription_rows)
 
 

@@ -90,6 +90,7 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a table folder member: ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -47,6 +47,7 @@ def read_earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | N
 
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
+    """Read everything a stream sink has stored."""
     return spark.read.parquet(path)
 
 

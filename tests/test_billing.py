@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterline.operators import billing as B
 from meterline.plans.jobs import run_billing_job
 from meterline.sources.tables import (BILLING_RUNS, CHARGES, CUSTOMER_ROWS, EVENTS, METERS, PLANS,
-                                      SUBSCRIPTION_ROWS, TIERS)
+                                      SUBSCRIPTION_ROWS, TIERS, Store)
 
 START = 1_700_000_000_000_000
 END = START + 2_592_000_000_000
@@ -54,7 +54,7 @@ def test_seed_invoices_and_idempotent_rerun(spark, tmp_path):
     root = str(tmp_path / "tables")
     out = str(tmp_path / "out")
     events = scenario(spark, root)
-    s = __import__("meterline.sources.tables", fromlist=["Store"]).Store(spark, root)
+    s = Store(spark, root)
     bp = B.plan_pass(events, s.subscription_rows, s.billing_runs, s.customer_rows, s.plans, s.charges, s.tiers,
                      END)
     amounts = {r.subscription_id: r.amount_cents for r in bp.invoices.collect()}
@@ -74,7 +74,7 @@ def test_seed_invoices_and_idempotent_rerun(spark, tmp_path):
 def test_missing_plan_fails_alone(spark, tmp_path):
     root = str(tmp_path / "tables")
     events = scenario(spark, root)
-    s = __import__("meterline.sources.tables", fromlist=["Store"]).Store(spark, root)
+    s = Store(spark, root)
     subs = s.subscription_rows.unionByName(spark.createDataFrame(
         [("sub_ghost", "default", "cust_acme", "nope", "active", START, END, "", 0, 0, 9)], SUBSCRIPTION_ROWS))
     bp = B.plan_pass(events, subs, s.billing_runs, s.customer_rows, s.plans, s.charges, s.tiers, END)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from meterline.operators import admission as A
 from meterline.operators import billing as B
 from meterline.operators import catalog as C
-from meterline.operators.changelog import latest_by_key
 from meterline.sources.tables import Store
 
 

@@ -4,7 +4,6 @@ rows built here (made up for the test)."""
 import json
 import math
 
-from pyspark.sql import functions as F
 
 from meterline.operators.exports import usage_flush_records
 from meterline.operators.reports import latency_report
