@@ -132,8 +132,9 @@ def usage_windows(spark: SparkSession, events_path: str, out: str, lateness: str
 
     The watermark trails the latest event time by more than the admission window
     (24 h before arrival), so no admitted event is late; state for older hours is
-    dropped. Each batch writes the windows it changed; the latest version of a window
-    is its value, and a window is final once the watermark passes its end."""
+    dropped. Each batch writes the windows it changed to ``windows`` (the latest version
+    of a window is its value); ``closed_windows`` receives each window once, when the
+    watermark has passed its end and it can no longer change."""
     schema = EVENTS + ", event_date date, batch_id bigint"
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(events_path)
@@ -152,6 +153,14 @@ def usage_windows(spark: SparkSession, events_path: str, out: str, lateness: str
     query = (agg.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{out}/_windows_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
+    # Closed windows: append mode emits each window once, after the watermark has passed
+    # its end, through the exactly-once Parquet file sink.
+    closed = agg.select("customer_id", "metric", F.col("window.start").alias("window_start"),
+                        F.col("window.end").alias("window_end"), "events",
+                        F.col("quantity").cast("double").alias("quantity"))
+    final = (closed.writeStream.outputMode("append").format("parquet").option("path", f"{out}/closed_windows")
+             .option("checkpointLocation", f"{out}/_closed_windows_checkpoint").trigger(availableNow=True).start())
+    final.awaitTermination()
     return path
 
 

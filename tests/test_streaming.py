@@ -83,3 +83,19 @@ def test_stream_balances_equal_batch_pricing(spark, data_dir):
     want = S.balances(active_periods(s.subscription_rows), admitted, s.plans, s.charges, s.tiers, currency)
     cols = ["subscription_id", "plan_id", "currency", "period_start", "balance_cents", "updated_at"]
     assert rows(stream_balances(spark, root), cols) == rows(want, cols)
+
+
+def test_closed_windows_are_emitted_once_and_match(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "odd")
+    s = Store(spark, root)
+    out = str(tmp_path / "out")
+    source = str(tmp_path / "src")
+    split_source(root, "meter_events", "seq", source, parts=1)
+    paths = S.http_intake(spark, source, s.customer_rows, s.meters, out)
+    S.usage_windows(spark, paths["events"], out)
+    closed = spark.read.parquet(f"{out}/closed_windows")
+    assert closed.groupBy("customer_id", "metric", "window_start").count().where("count > 1").count() == 0
+    latest = S.latest_versions(S.read_sink(spark, f"{out}/windows"), ["customer_id", "metric", "window_start"])
+    cols = ["customer_id", "metric", "window_start", "events", "quantity"]
+    closed_rows = set(rows(closed, cols))
+    assert closed_rows and closed_rows <= set(rows(latest, cols))
