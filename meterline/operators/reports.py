@@ -256,16 +256,27 @@ def approx_distinct_customers_per_metric(events: DataFrame, rsd: float = 0.02) -
         F.approx_count_distinct("customer_id", rsd).alias("customers"), F.count(F.lit(1)).alias("events"))
 
 
-def exact_percentiles(events: DataFrame, value: str, ps: dict[str, float], key: str = "metric") -> DataFrame:
+def exact_percentiles(events: DataFrame, value: str, ps: dict[str, float], key: str = "metric",
+                      buckets: int = 256) -> DataFrame:
     """Exact percentiles with linear interpolation (position ``(n - 1) * p``) per ``key``.
 
-    Rows are first reduced to a histogram of (key, value) counts, so a key holding many
-    rows costs one row per distinct value; cumulative counts over that histogram locate
-    the two values around each position."""
+    Rows are reduced to a histogram of (key, value) counts. The distinct values of each
+    key are split into ``buckets`` ranges by approximate quantiles (used only to split
+    the work); cumulative counts run inside each (key, bucket) and are offset by the
+    counts of the lower buckets, so no key's values are ordered in one task. The two
+    values around each position are then found with plain aggregates."""
     hist = events.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    hist = (hist.withColumn("_cum", F.sum("_c").over(w))
-            .withColumn("_n", F.sum("_c").over(Window.partitionBy(key))))
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = hist.groupBy(F.col(key).alias("_bk")).agg(F.percentile_approx(value, cuts, 10_000).alias("_bounds"))
+    h = hist.join(bounds, F.col(key).eqNullSafe(F.col("_bk"))).drop("_bk")
+    h = h.withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
+    per_bucket = h.groupBy(F.col(key).alias("_ok"), F.col("_b").alias("_ob")).agg(F.sum("_c").alias("_bc"))
+    below = Window.partitionBy("_ok").orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (per_bucket.withColumn("_off", F.coalesce(F.sum("_bc").over(below), F.lit(0)))
+               .withColumn("_n", F.sum("_bc").over(Window.partitionBy("_ok"))))
+    h = h.join(offsets, F.col(key).eqNullSafe(F.col("_ok")) & (F.col("_b") == F.col("_ob")))
+    w = Window.partitionBy(key, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    hist = h.withColumn("_cum", F.col("_off") + F.sum("_c").over(w))
     aggs = []
     for name, p in ps.items():
         pos = (F.col("_n") - 1).cast("double") * F.lit(p)

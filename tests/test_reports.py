@@ -16,8 +16,8 @@ def test_exact_percentiles_match_brute_force(spark):
     groups = {"a": [5.0, 1.0, 1.0, 3.5, -2.0, 1.0, 9.25], "b": [7.0], "c": [0.0, 0.0, 10.0, 2.5]}
     rows = [(k, v) for k, vs in groups.items() for v in vs]
     df = spark.createDataFrame(rows, "metric string, quantity double")
-    got = {r.metric: (r.median, r.p90) for r in exact_percentiles(df, "quantity", {"median": 0.5, "p90": 0.9})
-           .collect()}
+    got = {r.metric: (r.median, r.p90) for r in exact_percentiles(df, "quantity", {"median": 0.5, "p90": 0.9},
+                                                                   buckets=3).collect()}
     for k, vs in groups.items():
         assert math.isclose(got[k][0], brute_percentile(vs, 0.5))
         assert math.isclose(got[k][1], brute_percentile(vs, 0.9))
