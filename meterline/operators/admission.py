@@ -124,16 +124,30 @@ def to_stored(rows: DataFrame, tenant: str = DEFAULT_TENANT) -> DataFrame:
         "received_at", "seq")
 
 
+def last_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """One row per ``key``: the row with the largest ``order`` value (per-column ``max_by``)."""
+    values = [c for c in rows.columns if c != key]
+    last = rows.groupBy(key).agg(*[F.max_by(F.col(c), F.col(order)).alias(c) for c in values])
+    return last.select(*rows.columns)
+
+
 def admit_http(meter_events: DataFrame, customer_rows: DataFrame, meters: DataFrame,
-               tenant: str = DEFAULT_TENANT) -> tuple[DataFrame, DataFrame]:
+               tenant: str = DEFAULT_TENANT, keep: str = "first") -> tuple[DataFrame, DataFrame]:
     """Judge HTTP submissions; return ``(admitted events, rejected submissions)``.
 
     Admitted: one stored row per event id, the passing submission with the lowest
-    ``seq``. Rejected: one row per distinct ``seq`` with code, message and param.
+    ``seq`` (``keep="last"``: the highest, so a resend replaces the stored event).
+    Rejected: one row per distinct ``seq`` with code, message and param.
     """
     judged = judge(meter_events, customer_rows, meters)
     passing = judged.where(F.col("code").isNull()).drop("code", "message", "param", "field_error")
-    admitted = to_stored(first_per_key(passing, "event_id", ["seq"]), tenant)
+    if keep == "first":
+        chosen = first_per_key(passing, "event_id", ["seq"])
+    elif keep == "last":
+        chosen = last_per_key(passing, "event_id", "seq")
+    else:
+        raise ValueError("keep is 'first' or 'last'")
+    admitted = to_stored(chosen, tenant)
     rejected = (judged.where(F.col("code").isNotNull())
                 .select("seq", "event_id", "code", "message", "param")
                 .dropDuplicates(["seq"]))

@@ -24,7 +24,7 @@ from ..functions.ids import stable_id
 from .changelog import existing_ids, latest_by_key
 from .joins import catalog_side
 from .pricing import price_lines
-from .usage import usage_sum
+from .usage import usage_by_declared, usage_sum
 
 PERIOD_COLUMNS = ["subscription_id", "customer_id", "plan_id", "period_start", "period_end"]
 
@@ -91,14 +91,23 @@ def run_id(tenant: str, role: str) -> F.Column:
 
 def build_pass(periods: DataFrame, events: DataFrame, customer_rows: DataFrame, plans: DataFrame,
                charges: DataFrame, tiers: DataFrame, as_of: int, skipped: DataFrame | None = None,
-               tenant: str = DEFAULT_TENANT) -> BillingPass:
+               tenant: str = DEFAULT_TENANT, aggregation: str = "sum",
+               meters: DataFrame | None = None) -> BillingPass:
     """Meter, price and invoice ``periods`` (PERIOD_COLUMNS), none of which is billed yet.
 
     ``skipped`` is a one-row DataFrame with the count of active subscriptions left out
-    (not due, or already run); it only feeds the summary.
+    (not due, or already run); it only feeds the summary. ``aggregation="sum"`` prices
+    the quantity total of every metric; ``"declared"`` prices each metric's declared
+    aggregation (sum, count, max or unique count of property ``key``) and needs ``meters``.
     """
     periods = classify_periods(periods.select(*PERIOD_COLUMNS), plans, customer_rows)
-    usage = usage_sum(events, periods.select(*PERIOD_COLUMNS))
+    if aggregation == "sum":
+        usage = usage_sum(events, periods.select(*PERIOD_COLUMNS))
+    elif aggregation == "declared" and meters is not None:
+        usage = usage_by_declared(events, periods.select(*PERIOD_COLUMNS), meters).withColumn(
+            "quantity", F.col("value"))
+    else:
+        raise ValueError("aggregation is 'sum', or 'declared' with meters")
     lines = price_lines(periods.where(F.col("plan_ok")).select(*PERIOD_COLUMNS), usage, plans, charges, tiers)
     billable = periods.where(F.col("error").isNull()).select(*PERIOD_COLUMNS)
     totals = lines.groupBy(F.col("subscription_id").alias("_ls"), F.col("period_start").alias("_lp")).agg(
@@ -142,12 +151,20 @@ def skipped_count(subscription_rows: DataFrame, unbilled: DataFrame, as_of: int)
 def plan_pass(events: DataFrame, subscription_rows: DataFrame, billing_runs: DataFrame,
               customer_rows: DataFrame, plans: DataFrame, charges: DataFrame, tiers: DataFrame,
               as_of: int, grace: int = 0, completed_only: bool = False,
-              tenant: str = DEFAULT_TENANT) -> BillingPass:
-    """The scheduled pass at ``as_of``: due, unbilled periods of active subscriptions."""
-    due = due_subscriptions(subscription_rows, as_of, grace)
+              tenant: str = DEFAULT_TENANT, aggregation: str = "sum", meters: DataFrame | None = None,
+              bill_cancelled: bool = False) -> BillingPass:
+    """The scheduled pass at ``as_of``: due, unbilled periods of active subscriptions.
+
+    ``grace`` delays due-ness so late events can still arrive; ``completed_only`` lets a
+    stuck pending run be retried; ``bill_cancelled`` also bills cancelled subscriptions'
+    closing period; ``aggregation`` as in :func:`build_pass`."""
+    due = due_subscriptions(subscription_rows, as_of, grace, include_cancelled=bill_cancelled)
     unbilled = unbilled_periods(due, billing_runs, completed_only)
-    skipped = skipped_count(subscription_rows, unbilled, as_of)
-    return build_pass(unbilled, events, customer_rows, plans, charges, tiers, as_of, skipped, tenant)
+    skipped = skipped_count(subscription_rows, unbilled.join(
+        latest_by_key(subscription_rows).where(F.col("status") == "active").select(F.col("id").alias("_aid")),
+        F.col("subscription_id") == F.col("_aid"), "left_semi"), as_of)
+    return build_pass(unbilled, events, customer_rows, plans, charges, tiers, as_of, skipped, tenant,
+                      aggregation, meters)
 
 
 def stored_rows(bp: BillingPass, as_of: int, tenant: str = DEFAULT_TENANT) -> dict[str, DataFrame]:

@@ -60,3 +60,11 @@ def test_properties_are_normalized_json(spark):
                               ev(3, "r", props='["a","b"]')])
     got = {r.id: json.loads(r.properties) for r in admitted.collect()}
     assert got == {"p": {"a": "é", "b": 1}, "q": {}, "r": ["a", "b"]}
+
+
+def test_keep_last_replaces_with_latest_resend(spark):
+    events = spark.createDataFrame([ev(5, "dup", quantity=2.0), ev(3, "dup", quantity=7.0)], METER_EVENTS)
+    customers = spark.createDataFrame([("c1", "default", "n", "e", "", "{}", 0, 1)], CUSTOMER_ROWS)
+    meters = spark.createDataFrame([("m1", "default", "M", "sum", "active", 0, 1)], METERS)
+    admitted, _ = A.admit_http(events, customers, meters, keep="last")
+    assert [(r.seq, r.quantity) for r in admitted.collect()] == [(5, 2.0)]

@@ -83,3 +83,21 @@ def test_missing_plan_fails_alone(spark, tmp_path):
     assert summary.errors == ["sub sub_ghost: plan 'nope' not found"]
     runs = {(r.subscription_id, r.status) for r in bp.run_log.collect()}
     assert ("sub_ghost", "pending") in runs and ("sub_ghost", "completed") not in runs
+
+
+def test_declared_aggregation_and_cancelled_option(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    events = scenario(spark, root)
+    s = Store(spark, root)
+    declared = B.plan_pass(events, s.subscription_rows, s.billing_runs, s.customer_rows, s.plans, s.charges,
+                           s.tiers, END, aggregation="declared", meters=s.meters)
+    # active_users counts distinct property values: cust_globex sent one (0 units, key u1) -> 1 user at 25.
+    amounts = {r.subscription_id: r.amount_cents for r in declared.invoices.collect()}
+    assert amounts == {"sub_acme_starter": 1110, "sub_globex_pro": 5080, "sub_initech_starter": 910}
+    subs = s.subscription_rows.unionByName(spark.createDataFrame(
+        [("sub_gone", "default", "cust_acme", "starter-v1", "cancelled", START, END, "", 0, END, 9)],
+        SUBSCRIPTION_ROWS))
+    with_cancelled = B.plan_pass(events, subs, s.billing_runs, s.customer_rows, s.plans, s.charges, s.tiers, END,
+                                 bill_cancelled=True)
+    assert with_cancelled.invoices.where("subscription_id = 'sub_gone'").count() == 1
+    assert with_cancelled.summary.collect()[0].skipped == 0
