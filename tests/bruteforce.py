@@ -650,3 +650,99 @@ def live_lines(root):
             out[(s["id"], c["id"])] = (c["model"], u, price(c["model"], u, c["unit_price"], c["flat_amount"],
                                                             c["package_size"], t), tiers_used(u, t))
     return out
+
+
+def _props(value):
+    return {} if value in (None, "<absent>") else value
+
+
+def all_channels(root):
+    customers = {r["id"] for r in load(root, "customer_rows")}
+    metrics = {r["id"] for r in load(root, "meters")}
+    cands = []
+
+    def http_rule_ok(ev, n, check_refs=True):
+        if first_missing(ev) or window_error(ev["timestamp"], n):
+            return False
+        return not check_refs or (ev["customer_id"] in customers and ev["metric"] in metrics)
+
+    for r in load(root, "meter_events"):
+        ev = {k: r[k] for k in ("event_id", "customer_id", "metric", "quantity", "timestamp")}
+        if http_rule_ok(ev, micros(r["received_at"])):
+            props = json.loads(r["properties"]) if r["properties"] is not None else {}
+            cands.append(((r["received_at"], 0, r["seq"], ""), r["event_id"], "http", ev, props))
+    report = batch_report(root)
+    envs = {}
+    for r in load(root, "inbound_payloads"):
+        if r["channel"] == "batch" and (r["payload_id"] not in envs or r["attempt"] < envs[r["payload_id"]]["attempt"]):
+            envs[r["payload_id"]] = r
+    for pid, r in envs.items():
+        if report[pid][0] != "accepted":
+            continue
+        for i, e in enumerate(parse_json(r["body"])["events"]):
+            ev = event_values(e)
+            if http_rule_ok(ev, micros(r["received_at"])):
+                cands.append(((r["received_at"], 1, i, pid), ev["event_id"], "batch", ev, _props(ev["properties"])))
+    outcomes = queue_outcomes(root)
+    seen = set()
+    for r in load(root, "inbound_payloads"):
+        key = (r["payload_id"], r["attempt"])
+        if r["channel"] != "queue" or key in seen or outcomes[key][0] != "accept":
+            continue
+        seen.add(key)
+        ev = event_values(parse_json(r["body"]))
+        cands.append(((r["received_at"], 2, r["attempt"], r["payload_id"]), ev["event_id"], "queue", ev,
+                      _props(ev["properties"])))
+    best = {}
+    for order, eid, channel, ev, props in cands:
+        if eid not in best or order < best[eid][0]:
+            best[eid] = (order, channel, ev, props)
+    return {eid: (ch, ev["customer_id"], ev["metric"], ev["quantity"], ev["timestamp"], props)
+            for eid, (_, ch, ev, props) in best.items()}
+
+
+def parsed_queue(root):
+    out, seen = {}, set()
+    for r in load(root, "inbound_payloads"):
+        key = (r["payload_id"], r["attempt"])
+        if r["channel"] != "queue" or key in seen:
+            continue
+        seen.add(key)
+        try:
+            obj = parse_json(r["body"])
+            ok = field_types_ok(obj)
+        except NotJson:
+            ok = False
+        if not ok:
+            out[key] = (False, None, None, None, None, None, None)
+            continue
+        ev = event_values(obj)
+        props = None if ev["properties"] == "<absent>" else ev["properties"]
+        out[key] = (True, ev["event_id"], ev["customer_id"], ev["metric"], ev["quantity"], ev["timestamp"], props)
+    return out
+
+
+def plan_summaries(root):
+    plans = latest(load(root, "plans"))
+    charges = sorted({r["id"]: r for r in load(root, "charges")}.values(), key=lambda c: c["id"].encode())
+    ntiers = {}
+    for t in {r["id"]: r for r in load(root, "tiers")}.values():
+        ntiers[t["charge_id"]] = ntiers.get(t["charge_id"], 0) + 1
+
+    def money(c):
+        return "$%.2f" % (c / 100)
+
+    out = {}
+    for pid, p in plans.items():
+        parts = []
+        for c in charges:
+            if c["plan_id"] != pid:
+                continue
+            m = c["model"]
+            parts.append({"flat": lambda: f"flat {money(c['flat_amount'])}",
+                          "per_unit": lambda: f"per_unit {c['metric']} {money(c['unit_price'])}/unit",
+                          "tiered": lambda: f"tiered {c['metric']} ({ntiers.get(c['id'], 0)} tiers)",
+                          "package": lambda: f"package {c['metric']} {c['package_size']}/{money(c['unit_price'])}",
+                          "hybrid": lambda: f"hybrid {c['metric']}"}.get(m, lambda: m)())
+        out[pid] = (p["name"], p["status"], p["currency"], len(parts), " · ".join(parts) if parts else "—")
+    return out
