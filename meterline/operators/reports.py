@@ -249,11 +249,21 @@ def distinct_customers_per_metric(events: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("events"))
 
 
-def approx_distinct_customers_per_metric(events: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate (relative standard deviation ``rsd``): mergeable partial
-    sketches, so the cost does not grow with repeated customers."""
-    return events.groupBy("metric").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers"), F.count(F.lit(1)).alias("events"))
+def approx_distinct_customers_per_metric(events: DataFrame, rsd: float = 0.02,
+                                         exact_below: int = 200) -> DataFrame:
+    """Distinct customers per metric: a HyperLogLog++ estimate (relative standard
+    deviation ``rsd``, mergeable partial sketches), replaced by the exact count for
+    metrics whose estimate is at most ``exact_below``. The exact pass only reads those
+    metrics' events and reduces them to distinct (metric, customer) pairs map-side, so
+    small counts are exact without an exact count over the whole history."""
+    approx = events.groupBy("metric").agg(
+        F.approx_count_distinct("customer_id", rsd).alias("_approx"), F.count(F.lit(1)).alias("events"))
+    small = approx.where(F.col("_approx") <= exact_below).select(F.col("metric").alias("_sm"))
+    exact = (events.join(small, F.col("metric").eqNullSafe(F.col("_sm")), "left_semi")
+             .select("metric", "customer_id").distinct()
+             .groupBy(F.col("metric").alias("_em")).agg(F.count("customer_id").alias("_exact")))
+    joined = approx.join(exact, F.col("metric").eqNullSafe(F.col("_em")), "left")
+    return joined.select("metric", F.coalesce("_exact", "_approx").alias("customers"), "events")
 
 
 def exact_percentiles(events: DataFrame, value: str, ps: dict[str, float], key: str = "metric",

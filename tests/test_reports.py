@@ -46,3 +46,13 @@ def test_top_customers_per_metric_matches_brute_force(spark):
         ranked = sorted(((c, t) for (mm, c), t in totals.items() if mm == m), key=lambda x: (-x[1], x[0]))[:3]
         want += [(m, i + 1, c, round(t, 6)) for i, (c, t) in enumerate(ranked)]
     assert got == sorted(want)
+
+
+def test_approx_distinct_is_exact_for_small_counts(spark):
+    from meterline.operators.reports import approx_distinct_customers_per_metric
+
+    rows = [("small", f"c{i % 97}") for i in range(5000)] + [("big", f"k{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "metric string, customer_id string")
+    got = {r.metric: (r.customers, r.events) for r in approx_distinct_customers_per_metric(df).collect()}
+    assert got["small"] == (97, 5000)
+    assert abs(got["big"][0] - 3000) <= 300 and got["big"][1] == 3000
