@@ -40,8 +40,11 @@ def run_billing_job(spark: SparkSession, events: DataFrame, root: str, out: str,
     rows = B.stored_rows(bp, as_of)
     frozen = {name: df.checkpoint() for name, df in rows.items()}
     summary = bp.summary.checkpoint()
+    # Lines first, then invoices, then both run rows: a crash leaves no run row, so the
+    # rerun bills the period again under the same ids and readers collapse the copies.
     for name in ("invoice_line_items", "invoices", "billing_runs"):
-        frozen[name].write.mode("append").parquet(table_path(out, name))
+        if frozen[name].count():
+            frozen[name].write.mode("append").parquet(table_path(out, name))
     return summary
 
 
@@ -119,15 +122,18 @@ def ingest_all_channels_job(spark: SparkSession, root: str, out: str) -> DataFra
 
 def _append_keyed(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
                   partition_by: tuple[str, ...] = ()) -> int:
-    """Append rows whose ``keys`` are not stored at ``path`` yet; returns how many."""
+    """Append rows whose ``keys`` are not stored at ``path`` yet; returns how many.
+    Nothing new is a no-op: no files are written."""
     try:
         stored = spark.read.parquet(path).select(*keys).distinct()
         rows = rows.join(stored, keys, "left_anti")
     except AnalysisException:
         pass
     rows = rows.checkpoint()
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return rows.count()
+    n = rows.count()
+    if n:
+        rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return n
 
 
 def export_outbox_job(spark: SparkSession, root: str, out: str, as_of: int) -> DataFrame:
