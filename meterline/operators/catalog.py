@@ -220,18 +220,44 @@ def archive_requests(catalog_requests: DataFrame, changes: DataFrame, kind: str,
                        F.when(~ok, F.lit(reject_code)).alias("code"), "received_at")
 
 
-def archive_metrics(catalog_requests: DataFrame, meters: DataFrame) -> DataFrame:
+def archive_metrics(catalog_requests: DataFrame, meters: DataFrame, in_use: DataFrame | None = None) -> DataFrame:
     """Outcome of every archive_metric request: a metric whose current row is active is archived once; anything
-    else is metric_not_found."""
-    return archive_requests(catalog_requests, meters, "archive_metric", "archived", "metric_not_found",
-                            F.col("status") == "active").drop("received_at")
+    else is metric_not_found. With ``in_use`` (ids of metrics charged by an active plan, see
+    :func:`metrics_in_use`) such metrics are refused with active_subscriptions instead."""
+    out = archive_requests(catalog_requests, meters, "archive_metric", "archived", "metric_not_found",
+                           F.col("status") == "active").drop("received_at")
+    return _refuse_in_use(out, in_use)
 
 
-def archive_plans(catalog_requests: DataFrame, plans: DataFrame) -> DataFrame:
+def archive_plans(catalog_requests: DataFrame, plans: DataFrame, in_use: DataFrame | None = None) -> DataFrame:
     """Outcome of every archive_plan request: a plan not yet archived is archived once; anything else is
-    not_found. Subscriptions keep their plan."""
-    return archive_requests(catalog_requests, plans, "archive_plan", "archived", "not_found",
-                            F.col("status") != "archived").drop("received_at")
+    not_found. Subscriptions keep their plan. With ``in_use`` (ids of plans with active subscriptions, see
+    :func:`plans_in_use`) such plans are refused with active_subscriptions instead."""
+    out = archive_requests(catalog_requests, plans, "archive_plan", "archived", "not_found",
+                           F.col("status") != "archived").drop("received_at")
+    return _refuse_in_use(out, in_use)
+
+
+def _refuse_in_use(outcomes: DataFrame, in_use: DataFrame | None) -> DataFrame:
+    if in_use is None:
+        return outcomes
+    flagged = flag_in(outcomes, in_use.select("id").distinct(), "target_id", "_in_use")
+    refuse = (F.col("status") == "archived") & F.col("_in_use")
+    return flagged.select(
+        "request_id", "target_id", F.when(refuse, F.lit("rejected")).otherwise(F.col("status")).alias("status"),
+        F.when(refuse, F.lit("active_subscriptions")).otherwise(F.col("code")).alias("code"))
+
+
+def metrics_in_use(charges: DataFrame, plans: DataFrame) -> DataFrame:
+    """Ids of metrics charged by a plan whose current row is active (strict archiving)."""
+    active = latest_by_key(plans).where(F.col("status") == "active").select(F.col("id").alias("_ap"))
+    return (charges.join(active, F.col("plan_id") == F.col("_ap"), "left_semi")
+            .where(F.col("metric") != "").select(F.col("metric").alias("id")).distinct())
+
+
+def plans_in_use(subscriptions: DataFrame) -> DataFrame:
+    """Ids of plans with an active current subscription (strict archiving)."""
+    return subscriptions.where(F.col("status") == "active").select(F.col("plan_id").alias("id")).distinct()
 
 
 # --- plans, charges, tiers ----------------------------------------------------
@@ -310,10 +336,17 @@ def flatten_tiers(catalog_requests: DataFrame) -> DataFrame:
         F.coalesce(number(F.col("t"), "flat_fee"), F.lit(0).cast("bigint")).alias("flat_fee"))
 
 
-def create_plans(catalog_requests: DataFrame, plans: DataFrame) -> DataFrame:
-    """Outcome of every create_plan document; one bad charge rejects the plan."""
+def create_plans(catalog_requests: DataFrame, plans: DataFrame, meters: DataFrame | None = None) -> DataFrame:
+    """Outcome of every create_plan document; one bad charge rejects the plan. With ``meters``
+    (strict mode) a metered charge naming no known metric fails with metric_not_found."""
     reqs = requests_of(catalog_requests, "create_plan")
     charges = flatten_charges(catalog_requests)
+    if meters is not None:
+        known = existing_ids(meters).withColumnRenamed("id", "_known")
+        charges = charges.join(known, F.col("metric") == F.col("_known"), "left")
+        unknown = F.col("valid") & (F.col("model") != "flat") & F.col("_known").isNull()
+        charges = (charges.withColumn("code", F.when(unknown, F.lit("metric_not_found")).otherwise(F.col("code")))
+                   .withColumn("valid", F.col("valid") & ~unknown).drop("_known"))
     first_bad = (charges.where(~F.col("valid")).groupBy(F.col("request_id").alias("_r"))
                  .agg(F.min_by("code", "position").alias("_charge_code")))
     arr = F.try_variant_get(F.col("v"), "$.charges", "array<variant>")

@@ -59,3 +59,32 @@ def test_cross_kind_order_and_idempotent_versions(spark, tmp_path):
     names = {r.name for r in spark.read.parquet(f"{out}/customer_rows.parquet").collect()}
     assert names == {"New", "Renamed"}
     assert spark.read.parquet(f"{out}/charges.parquet").count() == 1
+
+
+def test_strict_options(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from meterline.operators import catalog as C
+    from meterline.sources.tables import Store
+
+    root = str(tmp_path / "t")
+    tables(spark, root)
+    s = Store(spark, root)
+    extra = spark.createDataFrame([
+        (20, T0, "create_plan", None, '{"id": "p_x", "name": "X", "charges": [{"model": "per_unit", '
+                                      '"metric": "ghost", "unit_price": 1}]}'),
+        (21, T0, "archive_metric", "m1", None),
+        (22, T0, "archive_plan", "p_old", None)], CATALOG_REQUESTS)
+    reqs = s.catalog_requests.unionByName(extra)
+    lenient = {r.request_id: r.code for r in C.create_plans(reqs, s.plans).collect()}
+    strict = {r.request_id: r.code for r in C.create_plans(reqs, s.plans, s.meters).collect()}
+    assert lenient[20] is None and strict[20] == "metric_not_found"
+    charges = spark.createDataFrame([("ch", "default", "p_old", "m1", "per_unit", 1, 0, 0, "", 1)], CHARGES)
+    got = {r.request_id: (r.status, r.code) for r in
+           C.archive_metrics(reqs, s.meters, C.metrics_in_use(charges, s.plans)).collect()}
+    assert got[21] == ("rejected", "active_subscriptions")
+    subs = spark.createDataFrame([("s9", "default", "c_old", "p_old", "active", 0, 1, "", 0, 0, 1)],
+                                 SUBSCRIPTION_ROWS)
+    got = {r.request_id: (r.status, r.code) for r in C.archive_plans(reqs, s.plans, C.plans_in_use(subs)).collect()}
+    assert got[5] == ("rejected", "active_subscriptions")
+    assert C.archive_plans(reqs, s.plans).where(F.col("request_id") == 5).collect()[0].status == "archived"
