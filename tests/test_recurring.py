@@ -13,6 +13,7 @@ def test_each_closed_period_billed_under_plan_in_force(spark, tmp_path):
     from datetime import datetime, timezone
 
     root = str(tmp_path / "t")
+
     def w(rows, schema, name):
         spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
 
