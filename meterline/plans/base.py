@@ -20,8 +20,21 @@ def store(spark: SparkSession, root: str) -> Store:
     return Store(spark, root)
 
 
+# Session setting naming a stored events table (written by ``jobs.ingest_http_job``). When
+# set, named jobs read it instead of re-running admission over the submission log.
+EVENTS_PATH_SETTING = "meterline.events.path"
+
+
 def admitted_events(s: Store) -> DataFrame:
-    """Stored events: HTTP submissions that pass admission, first submission per id."""
+    """Stored events: HTTP submissions that pass admission, first submission per id.
+
+    Admission runs over the submission log unless ``meterline.events.path`` names a
+    stored events table, which is then read directly (admit once, report many)."""
+    from ..sources.tables import read_stored_events
+
+    path = s.spark.conf.get(EVENTS_PATH_SETTING, None)
+    if path:
+        return read_stored_events(s.spark, path).drop("event_date")
     admitted, _ = admission.admit_http(s.meter_events, s.customer_rows, s.meters)
     return admitted
 

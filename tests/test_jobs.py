@@ -61,3 +61,18 @@ def test_stored_events_read_prunes_date_partitions(spark, data_dir, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in plan
     every = spark.read.parquet(f"{out}/events")
     assert df.count() == every.where((every.timestamp >= start) & (every.timestamp < end)).count()
+
+
+def test_reports_can_read_the_stored_events_table(spark, data_dir, tmp_path):
+    from meterline.plans import reports
+    from meterline.plans.base import EVENTS_PATH_SETTING
+
+    root, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "out")
+    jobs.ingest_http_job(spark, root, out).collect()
+    derived = sorted(tuple(r) for r in reports.daily_usage(spark, root).collect())
+    spark.conf.set(EVENTS_PATH_SETTING, f"{out}/events")
+    try:
+        stored = sorted(tuple(r) for r in reports.daily_usage(spark, root).collect())
+    finally:
+        spark.conf.unset(EVENTS_PATH_SETTING)
+    assert stored == derived
