@@ -99,3 +99,28 @@ def test_closed_windows_are_emitted_once_and_match(spark, data_dir, tmp_path):
     cols = ["customer_id", "metric", "window_start", "events", "quantity"]
     closed_rows = set(rows(closed, cols))
     assert closed_rows and closed_rows <= set(rows(latest, cols))
+
+
+def test_live_balances_survive_a_restart(spark, data_dir, tmp_path):
+    from meterline.operators.changelog import latest_by_key
+    from meterline.operators.usage import active_periods
+
+    root = os.path.join(data_dir, "odd")
+    s = Store(spark, root)
+    staging, source, out = str(tmp_path / "staging"), str(tmp_path / "src"), str(tmp_path / "out")
+    files = split_source(root, "meter_events", "seq", staging)
+    os.makedirs(source)
+    os.link(files[0], os.path.join(source, "part-0.parquet"))
+    paths = S.http_intake(spark, source, s.customer_rows, s.meters, out)
+    S.live_balances(spark, paths["events"], s.subscription_rows, s.plans, s.charges, s.tiers, out)
+    os.link(files[1], os.path.join(source, "part-1.parquet"))
+    S.http_intake(spark, source, s.customer_rows, s.meters, out)
+    path = S.live_balances(spark, paths["events"], s.subscription_rows, s.plans, s.charges, s.tiers, out)
+    streamed = S.latest_versions(S.read_sink(spark, path), ["subscription_id"])
+    currency = latest_by_key(s.plans).select(F.col("id").alias("_pid"), "currency")
+    admitted, _ = A.admit_http(s.meter_events, s.customer_rows, s.meters)
+    want = S.balances(active_periods(s.subscription_rows), admitted, s.plans, s.charges, s.tiers, currency)
+    touched = want.join(streamed.select(F.col("subscription_id").alias("_s")), F.col("subscription_id") == F.col("_s"),
+                        "left_semi")
+    cols = ["subscription_id", "balance_cents", "updated_at"]
+    assert rows(streamed, cols) == rows(touched, cols)
