@@ -76,3 +76,20 @@ def test_reports_can_read_the_stored_events_table(spark, data_dir, tmp_path):
     finally:
         spark.conf.unset(EVENTS_PATH_SETTING)
     assert stored == derived
+
+
+def test_json_export_and_migration_jobs(spark, data_dir, tmp_path):
+    import json
+
+    root = os.path.join(data_dir, "sf0.01")
+    out = str(tmp_path / "json")
+    jobs.export_invoices_json_job(spark, root, out)
+    docs = [json.loads(r.value) for r in spark.read.text(out).collect()]
+    assert docs and all(set(d) == {"id", "tenant_id", "customer_id", "subscription_id", "billing_run_id",
+                                   "stripe_invoice_id", "status", "currency", "amount_cents", "period_start",
+                                   "period_end", "created_at"} for d in docs)
+    assert len({d["id"] for d in docs}) == len(docs)
+    moved = str(tmp_path / "moves")
+    first = jobs.migrate_plan_job(spark, root, moved, "legacy_2023_monthly", "granite_monthly").collect()[0]
+    second = jobs.migrate_plan_job(spark, root, moved, "legacy_2023_monthly", "granite_monthly").collect()[0]
+    assert first.moved > 0 and second.moved == 0
