@@ -212,6 +212,25 @@ def apply_all(requests: DataFrame, customer_rows: DataFrame, meters: DataFrame,
           .withColumn("cancelled_at", F.coalesce("_cx", "cancelled_at")))
     sub_versions = new_subs.drop("request_id").unionByName(
         sv.select(*[c for c in new_subs.columns if c not in ("seq", "request_id")], _seq().alias("seq")))
+    # Lookups see the batch as it stands: customers created earlier are found; a metric is
+    # found while active (stored active or created earlier) and not archived earlier.
+    m_created = ok_m.select(F.col("id").alias("_mc_key"), F.col("request_id").alias("_m_created"))
+    m_archived = m_arch.where(F.col("status") == "archived").select(
+        F.col("target").alias("_ma_key"), F.col("request_id").alias("_m_archived"))
+    looks = req.where(F.col("kind").isin("get_customer", "get_metric")).select("request_id", "kind", "target_id")
+    looks = (looks.join(stored_c.select(F.col("id").alias("_lc")), F.col("target_id") == F.col("_lc"), "left")
+             .join(c_created, F.col("target_id") == F.col("_cc_key"), "left")
+             .join(stored_m.select(F.col("id").alias("_lm"), F.col("status").alias("_lm_status")),
+                   F.col("target_id") == F.col("_lm"), "left")
+             .join(m_created, F.col("target_id") == F.col("_mc_key"), "left")
+             .join(m_archived, F.col("target_id") == F.col("_ma_key"), "left"))
+    cust_found = F.col("_lc").isNotNull() | _before("_c_created")
+    metric_found = (((F.col("_lm_status") == "active") | _before("_m_created"))
+                    & ~F.coalesce(_before("_m_archived"), F.lit(False)))
+    found = F.coalesce(F.when(F.col("kind") == "get_customer", cust_found).otherwise(metric_found), F.lit(False))
+    outcomes.append(looks.select("request_id", F.col("target_id").alias("target"),
+                                 F.when(found, "found").otherwise("rejected").alias("status"),
+                                 F.when(~found, F.lit("not_found")).alias("code")))
     kinds = req.select("request_id", "kind")
     all_out = outcomes[0]
     for o in outcomes[1:]:

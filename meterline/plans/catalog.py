@@ -96,11 +96,7 @@ def apply_catalog_requests(spark: SparkSession, root: str) -> DataFrame:
 
     s = store(spark, root)
     batch = apply_all(s.catalog_requests, s.customer_rows, s.meters, s.plans, s.charges, s.subscription_rows)
-    lookups = C.lookup_by_id(s.catalog_requests, s.customer_rows, s.meters).select(
-        "request_id", "kind", F.col("target_id").alias("target"),
-        F.when(F.col("found"), "found").otherwise("rejected").alias("status"),
-        F.when(~F.col("found"), F.lit("not_found")).alias("code"))
-    return batch.outcomes.unionByName(lookups)
+    return batch.outcomes
 
 
 # Reference SQL (DuckDB) over the raw tables registered under their names.

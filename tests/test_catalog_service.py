@@ -32,6 +32,9 @@ def tables(spark, root):
         ("cancel_subscription", "s1", '{"effective": "immediately"}'),
         ("change_plan", "s1", '{"plan_id": "p_new"}'),
         ("patch_customer", "c_new", '{"name": "Renamed"}'),
+        ("get_customer", "c_new", None),
+        ("archive_metric", "m1", None),
+        ("get_metric", "m1", None),
     ]
     rows = [(i + 1, T0 + timedelta(minutes=i), k, t, b) for i, (k, t, b) in enumerate(reqs)]
     spark.createDataFrame(rows, CATALOG_REQUESTS).write.parquet(f"{root}/catalog_requests.parquet")
@@ -47,7 +50,8 @@ def test_cross_kind_order_and_idempotent_versions(spark, tmp_path):
     got = {r.request_id: (r.status, r.code) for r in batch.outcomes.collect()}
     assert got == {1: ("rejected", "not_found"), 2: ("created", None), 3: ("created", None), 4: ("created", None),
                    5: ("archived", None), 6: ("rejected", "plan_archived"), 7: ("cancelled", None),
-                   8: ("rejected", "subscription_cancelled"), 9: ("applied", None)}
+                   8: ("rejected", "subscription_cancelled"), 9: ("applied", None), 10: ("found", None),
+                   11: ("archived", None), 12: ("rejected", "not_found")}
     subs = {r.id: r for r in batch.versions["subscription_rows"].collect()}
     assert subs["s1"].status == "cancelled"
     s1_new = [r for r in batch.versions["subscription_rows"].collect() if r.id == "s1" and r.status == "active"][0]
@@ -73,7 +77,6 @@ def test_strict_options(spark, tmp_path):
     extra = spark.createDataFrame([
         (20, T0, "create_plan", None, '{"id": "p_x", "name": "X", "charges": [{"model": "per_unit", '
                                       '"metric": "ghost", "unit_price": 1}]}'),
-        (21, T0, "archive_metric", "m1", None),
         (22, T0, "archive_plan", "p_old", None)], CATALOG_REQUESTS)
     reqs = s.catalog_requests.unionByName(extra)
     lenient = {r.request_id: r.code for r in C.create_plans(reqs, s.plans).collect()}
@@ -82,7 +85,7 @@ def test_strict_options(spark, tmp_path):
     charges = spark.createDataFrame([("ch", "default", "p_old", "m1", "per_unit", 1, 0, 0, "", 1)], CHARGES)
     got = {r.request_id: (r.status, r.code) for r in
            C.archive_metrics(reqs, s.meters, C.metrics_in_use(charges, s.plans)).collect()}
-    assert got[21] == ("rejected", "active_subscriptions")
+    assert got[11] == ("rejected", "active_subscriptions")
     subs = spark.createDataFrame([("s9", "default", "c_old", "p_old", "active", 0, 1, "", 0, 0, 1)],
                                  SUBSCRIPTION_ROWS)
     got = {r.request_id: (r.status, r.code) for r in C.archive_plans(reqs, s.plans, C.plans_in_use(subs)).collect()}
