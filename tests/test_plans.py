@@ -1,7 +1,6 @@
 """Physical plans: the billing pass scans events once, runs no Python and no Cartesian
 product, and reports read only the columns they need."""
 
-import os
 import re
 
 from meterline.plans import billing, reports
