@@ -189,3 +189,14 @@ FROM cur c WHERE status = 'active' AND current_period_end <= 1780272000000000
   AND NOT EXISTS (SELECT 1 FROM billing_runs r WHERE r.subscription_id = c.id
                   AND r.period_start = c.current_period_start)
 """
+
+
+def export_meter_events_hourly(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
+    """Hourly flush mode of the usage report: per invoiced period, metric and hour of event
+    time, the usage as plain decimal text stamped with the hour's last second."""
+    from ..operators.exports import usage_flush_records
+
+    s = store(spark, root)
+    bp = _pass(spark, root, as_of)
+    periods = bp.invoices.select(*B.PERIOD_COLUMNS[:2], "period_start", "period_end")
+    return usage_flush_records(admitted_events(s), periods, s.customer_rows, "hourly")
