@@ -20,12 +20,29 @@ from meterline.llm.textblocks import Block, blocks, span_hashes, window_ends
 
 RUN_WORDS = 4
 LONGEST_PACK = 512
-_REDUCE_BYTES = 1 << 23
+_REDUCE_BYTES = 1 << 22
 PACKED = "minimiser long, packed binary, document long, first long, last long"
 PACK_NAMES = ["minimiser", "packed", "document", "first", "last"]
 RANGE = ["document", "first", "last"]
 
 
+def common_pieces(texts: DataFrame, rows: int = 300, size: int = 16_384) -> bytes:
+    """A compression dictionary of pieces common in a few texts; empty if they are too few.
+
+    It makes short strings about a sixth smaller on their way between tasks, nothing else.
+    """
+    some = texts.where("text is not null").select(F.substring("text", 1, 4_000)).limit(rows).collect()
+    pieces = [t[i : i + 400].encode() for (t,) in some for i in range(0, len(t), 400)]
+    try:
+        return zstandard.train_dictionary(size, pieces).as_bytes()
+    except zstandard.ZstdError:
+        return b""
+
+
+def _dictionary(pieces: bytes) -> dict:
+    return {"dict_data": zstandard.ZstdCompressionDict(pieces)} if pieces else {}
+
+
 def _line(block: Block) -> tuple[bytes, np.ndarray, np.ndarray]:
     """The block's words joined by single blanks, and where each begins and ends there."""
     lengths = block.ends - block.starts
@@ -105,10 +122,12 @@ def repeated_passages(documents: DataFrame, length: int = 35) -> DataFrame:
     shrink to one, which bounds what a passage shared by many documents sends to its bucket.
     """
 
+    pieces = common_pieces(documents)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1, write_content_size=True, write_checksum=False)
+        squeeze = zstandard.ZstdCompressor(level=3, write_dict_id=False, **_dictionary(pieces))
         for batch in batches:
-            for block in blocks(batch.column(1), 1 << 22):
+            for block in blocks(batch.column(1), 1 << 21):
                 least, first, counts, owner = packs(block.cut(), length)
                 line, begins, ends = _line(block)
                 names = batch.column(0).to_numpy()[owner + block.first]
@@ -129,7 +148,7 @@ def repeated_passages(documents: DataFrame, length: int = 35) -> DataFrame:
                         pa.array(inner[at] + counts[at] + length - 1)], PACK_NAMES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expand = zstandard.ZstdDecompressor()
+        expand = zstandard.ZstdDecompressor(**_dictionary(pieces))
         waiting: list[pa.RecordBatch] = []
 
         def bucket(rows: pa.Table) -> pa.RecordBatch:
@@ -165,11 +184,18 @@ def repeated_passages(documents: DataFrame, length: int = 35) -> DataFrame:
             .mapInArrow(count, "document long, first long, last long"))
 
 
+def _squeezed(texts: pa.Array) -> pa.Array:
+    """Each text compressed, which halves what a join has to move; a null text is empty."""
+    squeeze = zstandard.ZstdCompressor(level=3)
+    return pa.array((squeeze.compress(t.as_py() or b"") for t in texts.cast(pa.large_binary())), pa.binary())
+
+
 def _keep(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    """Number of words, number removed and the kept words of each text."""
+    """Number of words, number removed and the kept words of each compressed text."""
     total, removed, kept = [], [], []
-    for text, cut in zip(texts.cast(pa.large_binary()), ranges):
-        words = (text.as_py() or b"").split()
+    expand = zstandard.ZstdDecompressor()
+    for text, cut in zip(texts, ranges):
+        words = expand.decompress(text.as_py()).split()
         total.append(len(words))
         if cut.is_valid and len(cut):
             gone = np.zeros(len(words) + 1, np.int64)
@@ -196,6 +222,7 @@ def remove_repeats(documents: DataFrame, length: int = 35) -> DataFrame:
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))
     cuts = repeated_passages(keyed, length).groupBy("document").agg(F.collect_set(F.struct("first", "last")).alias("cuts"))
-    return (keyed.join(cuts, "document", "left")
+    small = keyed.select("doc_id", "document", F.arrow_udf(_squeezed, "binary")("text").alias("text"))
+    return (small.join(cuts, "document", "left")
             .select("doc_id", F.arrow_udf(_keep, "struct<n_words: long, n_removed: long, kept: string>")("text", "cuts").alias("k"))
             .select("doc_id", "k.*"))
