@@ -40,7 +40,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(0), 1 << 22):
+            for block in blocks(batch.column(0), 1 << 21):
                 held, times = np.unique(tokens(block)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(times)], ["word", "count"])
 

@@ -20,7 +20,7 @@ from meterline.llm.textblocks import Block, blocks, span_hashes, window_ends
 
 RUN_WORDS = 4
 LONGEST_PACK = 512
-_REDUCE_BYTES = 1 << 22
+_REDUCE_BYTES = 1 << 20
 PACKED = "minimiser long, packed binary, document long, first long, last long"
 PACK_NAMES = ["minimiser", "packed", "document", "first", "last"]
 RANGE = ["document", "first", "last"]

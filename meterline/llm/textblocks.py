@@ -7,7 +7,6 @@ small whatever the batch size; one longer document forms a block of its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +31,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _STEP, np.uint64), np.full(size, pow(_STEP, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]  # of the step and of its inverse, as far as needed yet
+
+
+def _grown_powers(size: int) -> list[np.ndarray]:
+    if len(_powers[0]) < size:
+        for k, base in enumerate((_STEP, pow(_STEP, -1, 1 << 64))):
+            _powers[k] = np.full(1 << (size - 1).bit_length(), base, np.uint64)
+            _powers[k][0] = 1
+            np.multiply.accumulate(_powers[k], out=_powers[k])
+    return _powers
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``values[start:end]``: equal spans hash alike wherever they lie."""
-    size = 1 << max(16, int(len(values)).bit_length())
-    up, down = _powers(size)
+    up, down = _grown_powers(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
     return mixed((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
