@@ -41,7 +41,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token sequences of at most 2048 ids, as pieces of documents."""
-    return packing.pack(docs, packing.read_tokenizer())
+    return packing.pack(docs, packing.read_ranks())
 
 
 STAGES = [

@@ -54,7 +54,7 @@ def pack_documents(spark: SparkSession, root: str, tokenizers: str | None = None
 
     ``tokenizers`` is the folder of tokenizer files; by default the one that TOKENIZER_DIR names.
     """
-    return packing.pack(_documents(spark, root), packing.read_tokenizer(tokenizers), with_ids=False)
+    return packing.pack(_documents(spark, root), packing.read_ranks(tokenizers), with_ids=False)
 
 
 def remove_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -10,11 +10,12 @@ a monotone queue, so the work is linear in the number of cuts.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
+from base64 import b64decode
 from collections import deque
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,52 +25,39 @@ from pyspark.sql import DataFrame
 SEPARATOR = 1
 SENTENCE_PENALTY, SPLIT_PENALTY, SPLIT_EVERY = 4, 32, 64
 CHUNK_TOKENS = 1 << 19
-CACHED_WORDS = 1 << 20
 
-# A blank with white space on both sides, or after a blank: there words depend on what precedes them.
-_TANGLED = re.compile(r"\s \s|  ")
+# How the byte-level BPE splits texts before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
-    """Content of a tokenizer file on the machine that plans the job; tasks get it from there."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """Content of a rank file on the machine that plans the job; tasks get it from there."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
-class WordEncoder:
-    """Byte-level BPE of whole texts, one blank-led word at a time, with the words remembered.
+class Encoder:
+    """Byte-level BPE of whole texts; strings of special tokens are ordinary text."""
 
-    The tokenizer never merges across the blank before a word, so equal words have equal ids.
-    Texts with runs of white space around blanks are encoded whole.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    def __init__(self, ranks: bytes):
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        pieces = {b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
+        coding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=pieces, special_tokens={})
+        self._encode = coding.encode_ordinary
+        self.sentence = np.zeros(max(pieces.values()) + 1, bool)  # ids that may end a sentence
+        self.sentence[[rank for piece, rank in pieces.items() if piece.rstrip(b" ")[-1:] in (b".", b"!", b"?", b"\n")]] = True
+        self.sentence[SEPARATOR] = False
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def encode(self, text: str) -> bytes:
+        """Little-endian 32-bit ids."""
+        return array("I", self._encode(text)).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        cut = [None if _TANGLED.search(t) else t.split(" ") for t in texts]
-        firsts = [t if c is None else c[0] for t, c in zip(texts, cut)]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(set(chain.from_iterable(c[1:] for c in cut if c)) - self.known.keys())
-        self.known.update(zip(new, self._ids([" " + w for w in new])))
-        get = self.known.__getitem__
-        return [first + b"".join(map(get, c[1:])) if c else first for first, c in zip(self._ids(firsts), cut)]
 
-    def sentence_ends(self) -> np.ndarray:
-        """Which ids may end a sentence."""
-        size = self.tokenizer.get_vocab_size()
-        return np.array([(self.tokenizer.decode([i]).rstrip(" ")[-1:] or " ") in ".!?\n" for i in range(size)])
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    return Encoder(ranks)
 
 
 def best_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> list[int]:
@@ -113,7 +101,7 @@ def cut_places(ids: np.ndarray, ends: np.ndarray, sentence: np.ndarray) -> tuple
     return places, price[places]
 
 
-def pack(documents: DataFrame, tokenizer_json: str, length: int = 2048, with_ids: bool = True) -> DataFrame:
+def pack(documents: DataFrame, ranks: bytes, length: int = 2048, with_ids: bool = True) -> DataFrame:
     """Cut ``documents(doc_id, text)`` into pieces that fill sequences of ``length`` tokens.
 
     Returns per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset`` and, unless
@@ -121,14 +109,13 @@ def pack(documents: DataFrame, tokenizer_json: str, length: int = 2048, with_ids
     Each document is its token ids and a closing separator; a null or empty text is the
     separator alone. Every id lies in exactly one piece. No rows are moved between
     partitions: each partition closes one sequence short at its end. A repeated row is
-    packed again. ``tokenizer_json`` is the content of a byte-level BPE file.
+    packed again. ``ranks`` is the content of a byte-level BPE rank file.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
-        sentence = encoder.sentence_ends()
-        sentence[SEPARATOR] = False
+        encoder = _encoder(shared.value)
+        sentence = encoder.sentence
         number = (TaskContext.get().partitionId() << 36) if TaskContext.get() else 0
         names: list = []  # documents with tokens in hand
         sizes, taken, held = [], [], []  # all their tokens, those already packed, those in hand
@@ -171,16 +158,13 @@ def pack(documents: DataFrame, tokenizer_json: str, length: int = 2048, with_ids
         kind = None
         for batch in batches:
             kind = batch.column(0).type
-            texts = batch.column(1)
-            for at in range(0, len(texts), 256):
-                for name, ids in zip(batch.column(0)[at : at + 256].to_pylist(),
-                                     encoder.encode([t or "" for t in texts[at : at + 256].to_pylist()])):
-                    ids += SEPARATOR.to_bytes(4, "little")
-                    names.append(name)
-                    sizes.append(len(ids) // 4)
-                    taken.append(0)
-                    held.append(ids)
-                    waiting += len(ids) // 4
+            for name, text in zip(batch.column(0), batch.column(1)):
+                ids = encoder.encode(text.as_py() or "") + SEPARATOR.to_bytes(4, "little")
+                names.append(name.as_py())
+                sizes.append(len(ids) // 4)
+                taken.append(0)
+                held.append(ids)
+                waiting += len(ids) // 4
                 if waiting > CHUNK_TOKENS:
                     yield emit(False)
         if held:
