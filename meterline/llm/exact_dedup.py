@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from meterline.config import fresh_dir
 
 BLANKS = " \t\n\x0b\x0c\r"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each state partition would else reserve megabytes of disk that small states never fill.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def squeezed(text: Column) -> Column:
@@ -47,14 +50,19 @@ def _through_state(spark, feed: str, folder: str) -> DataFrame:
     def store(rows: DataFrame, batch: int) -> None:
         rows.write.mode("overwrite").parquet(f"{folder}/updates/batch={batch}")
 
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, STATE_STORE)
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         stream = spark.readStream.schema(spark.read.parquet(feed).schema).parquet(feed)
         (_best(stream, "digest").writeStream.outputMode("update").foreachBatch(store)
          .option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(_PROVIDER, before) if before else spark.conf.unset(_PROVIDER)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     updates = spark.read.parquet(f"{folder}/updates")
     return updates.groupBy("digest").agg(F.max_by(F.struct("group_size", "best"), "group_size").alias("now")).select("digest", "now.*")
 
