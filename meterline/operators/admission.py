@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_TENANT, MAX_FUTURE_MICROS, MAX_PAST_MICROS
 from ..functions import jsonfns
 from .changelog import existing_ids
-from .joins import catalog_side
 
 REQUIRED_TEXT = ("event_id", "customer_id", "metric")
 REQUIRED_VALUE = ("quantity", "timestamp")
@@ -60,7 +59,7 @@ def flag_references(rows: DataFrame, customer_rows: DataFrame, meters: DataFrame
     customers = existing_ids(customer_rows).select(F.col("id").alias("_cid"), F.lit(True).alias("customer_ok"))
     metrics = existing_ids(meters).select(F.col("id").alias("_mid"), F.lit(True).alias("metric_ok"))
     out = rows.join(customers, F.col("customer_id") == F.col("_cid"), "left")
-    out = out.join(catalog_side(metrics), F.col("metric") == F.col("_mid"), "left")
+    out = out.join(metrics, F.col("metric") == F.col("_mid"), "left")
     return (out.drop("_cid", "_mid")
             .withColumn("customer_ok", F.coalesce("customer_ok", F.lit(False)))
             .withColumn("metric_ok", F.coalesce("metric_ok", F.lit(False))))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_TENANT
 from ..functions.ids import stable_id
 from .changelog import existing_ids, latest_by_key
-from .joins import catalog_side
 from .pricing import price_lines
 from .usage import usage_by_declared, usage_sum
 
@@ -56,7 +55,7 @@ def classify_periods(periods: DataFrame, plans: DataFrame, customer_rows: DataFr
     """Add ``error``: plan not found, else customer not found, else null."""
     plan_ids = existing_ids(plans).select(F.col("id").alias("_pid"), F.lit(True).alias("_plan_ok"))
     cust_ids = existing_ids(customer_rows).select(F.col("id").alias("_cid"), F.lit(True).alias("_cust_ok"))
-    out = (periods.join(catalog_side(plan_ids), F.col("plan_id") == F.col("_pid"), "left")
+    out = (periods.join(plan_ids, F.col("plan_id") == F.col("_pid"), "left")
            .join(cust_ids, F.col("customer_id") == F.col("_cid"), "left"))
     error = (F.when(F.col("_plan_ok").isNull(),
                     F.format_string("sub %s: plan '%s' not found", F.col("subscription_id"), F.col("plan_id")))
@@ -115,7 +114,7 @@ def build_pass(periods: DataFrame, events: DataFrame, customer_rows: DataFrame,
     currency = latest_by_key(plans).select(F.col("id").alias("_pid"), "currency")
     invoices = (billable.join(totals, (F.col("subscription_id") == F.col("_ls"))
                               & (F.col("period_start") == F.col("_lp")), "left")
-                .join(catalog_side(currency), F.col("plan_id") == F.col("_pid"), "left")
+                .join(currency, F.col("plan_id") == F.col("_pid"), "left")
                 .select("subscription_id", "customer_id", "currency",
                         F.coalesce("amount_cents", F.lit(0)).cast("bigint").alias("amount_cents"),
                         "period_start", "period_end", F.lit("open").alias("status"),

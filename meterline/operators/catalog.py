@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..config import ANNUAL_MICROS, MONTHLY_MICROS
 from ..functions import jsonfns as J
 from .changelog import existing_ids, latest_by_key
-from .joins import catalog_side
 
 AGGREGATION_KINDS = ("sum", "count", "max", "unique_count")
 CHARGE_MODELS = ("flat", "per_unit", "tiered", "package", "hybrid")
@@ -180,7 +179,7 @@ def lookup_by_id(catalog_requests: DataFrame, customer_rows: DataFrame, meters:
     mets = latest_by_key(meters).where(F.col("status") == "active").select(
         F.col("id").alias("_m"), F.col("display").alias("_ml"))
     j = (reqs.join(cust, (F.col("kind") == "get_customer") & (F.col("target_id") == F.col("_c")), "left")
-         .join(catalog_side(mets), (F.col("kind") == "get_metric") & (F.col("target_id") == F.col("_m")), "left"))
+         .join(mets, (F.col("kind") == "get_metric") & (F.col("target_id") == F.col("_m")), "left"))
     found = F.col("_c").isNotNull() | F.col("_m").isNotNull()
     return j.select("request_id", "kind", "target_id", found.alias("found"),
                     F.coalesce("_cl", "_ml").alias("label"))
@@ -386,7 +385,7 @@ def create_subscriptions(catalog_requests: DataFrame, customer_rows: DataFrame,
     reqs = flag_in(reqs, existing_ids(plans), "plan_id", "_plan")
     cur = latest_by_key(plans).select(F.col("id").alias("_pid"), F.col("status").alias("_pstatus"),
                                       F.col("interval").alias("_pint"))
-    reqs = reqs.join(catalog_side(cur), F.col("plan_id") == F.col("_pid"), "left")
+    reqs = reqs.join(cur, F.col("plan_id") == F.col("_pid"), "left")
     reqs = flag_in(reqs, existing_ids(subscription_rows), "id", "_exists")
     pre = first_failure(
         (blank(F.col("id")), "missing_field"), (blank(F.col("customer_id")), "missing_field"),
@@ -415,7 +414,7 @@ def change_plan(catalog_requests: DataFrame, plans: DataFrame, subscriptions: Da
     reqs = reqs.join(subs, F.col("target_id") == F.col("_sid"), "left")
     reqs = flag_in(reqs, existing_ids(plans), "_new_plan", "_plan")
     cur = latest_by_key(plans).select(F.col("id").alias("_pid"), F.col("status").alias("_pstatus"))
-    reqs = reqs.join(catalog_side(cur), F.col("_new_plan") == F.col("_pid"), "left")
+    reqs = reqs.join(cur, F.col("_new_plan") == F.col("_pid"), "left")
     code = first_failure(
         (F.col("_sid").isNull(), "not_found"), (F.col("_sstatus") == "cancelled", "subscription_cancelled"),
         (blank(F.col("_new_plan")), "missing_field"), (~F.col("_plan"), "not_found"),

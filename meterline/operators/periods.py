@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..config import ANNUAL_MICROS, MONTHLY_MICROS
 from .changelog import latest_by_key
-from .joins import catalog_side
 
 
 def migrate_plan(subscriptions: DataFrame, plans: DataFrame, from_plan: str, to_plan: str) -> DataFrame:
@@ -24,7 +23,7 @@ def migrate_plan(subscriptions: DataFrame, plans: DataFrame, from_plan: str, to_
     target = latest_by_key(plans).where((F.col("id") == to_plan) & (F.col("status") == "active")).select(
         F.col("id").alias("_to"))
     moving = subscriptions.where((F.col("status") == "active") & (F.col("plan_id") == from_plan))
-    return moving.crossJoin(catalog_side(target)).select(
+    return moving.crossJoin(target).select(
         F.col("id").alias("subscription_id"), "customer_id", F.lit(from_plan).alias("from_plan"),
         F.col("_to").alias("plan_id"), F.col("current_period_end").alias("effective_at"))
 
@@ -33,15 +32,19 @@ def roll_periods(subscriptions: DataFrame, plans: DataFrame, changes: DataFrame,
                  as_of: int) -> DataFrame:
     """Periods of each active subscription whose start is before ``as_of``."""
     intervals = latest_by_key(plans).select(F.col("id").alias("_pid"), F.col("interval").alias("_int"))
-    ch = changes.select(F.col("subscription_id").alias("_cs"), F.col("plan_id").alias("_new_plan"),
-                        F.col("effective_at").alias("_eff"))
+    ch = changes.groupBy(F.col("subscription_id").alias("_cs")).agg(
+        F.sort_array(F.collect_set(F.struct(F.col("effective_at").alias("at"), F.col("plan_id").alias("plan")))).alias("_changes"))
+
+    def plan_at(instant):
+        """The plan of the latest change in force, else the subscription's own."""
+        past = F.filter("_changes", lambda c: c["at"] <= instant)
+        return F.coalesce(F.try_element_at(past, F.lit(-1))["plan"], F.col("plan_id"))
+
     subs = (subscriptions.where(F.col("status") == "active")
             .join(ch, F.col("id") == F.col("_cs"), "left"))
-    # Plan in force from period 1 on: the migration's plan when it takes effect by then.
-    later_plan = F.when(F.col("_eff").isNotNull() & (F.col("_eff") <= F.col("current_period_end")),
-                        F.col("_new_plan")).otherwise(F.col("plan_id"))
-    subs = subs.withColumn("_later_plan", later_plan).join(
-        catalog_side(intervals), F.col("_later_plan") == F.col("_pid"), "left")
+    # The plan in force from period 1 on sets the length of later periods.
+    subs = subs.withColumn("_later_plan", plan_at(F.col("current_period_end"))).join(
+        intervals, F.col("_later_plan") == F.col("_pid"), "left")
     length = F.when(F.col("_int") == "annual", F.lit(ANNUAL_MICROS)).otherwise(F.lit(MONTHLY_MICROS))
     subs = subs.withColumn("_len", length)
     later = F.greatest(F.ceil((F.lit(as_of) - F.col("current_period_end")) / F.col("_len")), F.lit(0))
@@ -52,8 +55,7 @@ def roll_periods(subscriptions: DataFrame, plans: DataFrame, changes: DataFrame,
     start = F.when(k == 0, F.col("current_period_start")).otherwise(
         F.col("current_period_end") + (k - 1) * F.col("_len"))
     end = F.when(k == 0, F.col("current_period_end")).otherwise(start + F.col("_len"))
-    plan = F.when(F.col("_eff").isNotNull() & (F.col("_eff") <= start), F.col("_new_plan")).otherwise(
-        F.col("plan_id"))
+    plan = plan_at(start)
     periods = rows.select(F.col("id").alias("subscription_id"), "customer_id",
                           F.col("period_index").cast("int").alias("period_index"),
                           start.alias("period_start"), end.alias("period_end"), plan.alias("plan_id"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions import pricing as P
 from .changelog import existing_ids, latest_by_key
-from .joins import catalog_side
 
 
 def tier_arrays(tiers: DataFrame) -> DataFrame:
@@ -33,10 +32,10 @@ def charges_with_tiers(charges: DataFrame, tiers: DataFrame) -> DataFrame:
 def lines_for_periods(periods: DataFrame, plans: DataFrame, charges: DataFrame) -> DataFrame:
     """One row per (period whose plan exists in any version, charge of that plan)."""
     plan_ids = existing_ids(plans).withColumnRenamed("id", "_plan")
-    with_plan = periods.join(catalog_side(plan_ids), F.col("plan_id") == F.col("_plan"), "left_semi")
+    with_plan = periods.join(plan_ids, F.col("plan_id") == F.col("_plan"), "left_semi")
     cat = charges.select(F.col("id").alias("charge_id"), F.col("plan_id").alias("_cplan"), "metric", "model",
                          "unit_price", "flat_amount", "package_size", "display", "tiers")
-    return with_plan.join(catalog_side(cat), F.col("plan_id") == F.col("_cplan"), "inner").drop("_cplan")
+    return with_plan.join(cat, F.col("plan_id") == F.col("_cplan"), "inner").drop("_cplan")
 
 
 def price_lines(periods: DataFrame, usage: DataFrame, plans: DataFrame, charges: DataFrame,

@@ -15,7 +15,6 @@ from ..functions import jsonfns
 from ..functions.numeric import as_exact, exact_sum
 from ..functions.timefns import iso_weekday, utc_date, utc_hour
 from .changelog import latest_by_key
-from .joins import catalog_side
 
 # --- store headline and listings -------------------------------------------
 
@@ -124,7 +123,7 @@ def plan_overview(plans: DataFrame, charges: DataFrame, tiers: DataFrame) -> Dat
     parts = ch.groupBy(F.col("plan_id").alias("_cp")).agg(
         F.array_sort(F.collect_list(F.struct(F.col("id"), part.alias("text")))).alias("_parts"))
     cur = latest_by_key(plans)
-    joined = cur.join(catalog_side(parts), F.col("id") == F.col("_cp"), "left")
+    joined = cur.join(parts, F.col("id") == F.col("_cp"), "left")
     texts = F.transform(F.coalesce(F.col("_parts"), F.array()), lambda x: x["text"])
     return joined.select(
         F.col("id").alias("plan_id"), "name", "status", "currency",
@@ -206,7 +205,7 @@ def customer_metric_grid(customers: DataFrame, meters: DataFrame, events: DataFr
     The cross product is customers x active metrics (a small catalog, broadcast),
     and the counts come from one aggregation of events joined on both keys."""
     metrics = latest_by_key(meters).where(F.col("status") == "active").select(F.col("id").alias("metric"))
-    cells = customers.select(F.col("id").alias("customer_id")).crossJoin(catalog_side(metrics))
+    cells = customers.select(F.col("id").alias("customer_id")).crossJoin(metrics)
     counts = events.groupBy(F.col("customer_id").alias("_c"), F.col("metric").alias("_m")).agg(
         F.count(F.lit(1)).alias("_n"))
     j = cells.join(counts, (F.col("customer_id") == F.col("_c")) & (F.col("metric") == F.col("_m")), "left")
@@ -239,7 +238,7 @@ def metric_quantity_summary(events: DataFrame, min_events: int = 10) -> DataFram
         F.count_distinct("customer_id").alias("customers"))
     return (agg.where(F.col("events") >= min_events)
             .select("metric", "events", F.col("_total").cast("double").alias("total"), "min_quantity",
-                    "max_quantity", (F.col("_total") / F.col("events")).cast("double").alias("avg_quantity"),
+                    "max_quantity", (F.col("_total").cast("double") / F.col("events")).alias("avg_quantity"),
                     "negatives", "customers"))
 
 
@@ -404,7 +403,7 @@ def kept_and_lost_customers(events: DataFrame, first: tuple[int, int], second: t
 def email_domains(customers: DataFrame) -> DataFrame:
     """Customers per e-mail domain (after the last @ of the trimmed, lower-cased address) and how many are
     stored with other case or blanks."""
-    clean = F.lower(F.trim(F.col("email")))
+    clean = F.lower(F.btrim("email", F.lit(" \t\n\x0b\x0c\r")))
     at = F.instr(F.reverse(clean), "@")
     domain = F.when(at > 1, F.substring_index(clean, "@", -1))
     return (customers.withColumn("domain", domain)
@@ -472,7 +471,7 @@ def near_plan_limit(usage: DataFrame, periods: DataFrame, charges: DataFrame, ti
     tiered = (charges.dropDuplicates(["id"]).where(F.col("model") == "tiered")
               .join(first, F.col("id") == F.col("_tc")).where(F.col("first_tier_limit") > 0)
               .select(F.col("id").alias("charge_id"), F.col("plan_id").alias("_cp"), "metric", "first_tier_limit"))
-    lines = periods.join(catalog_side(tiered), F.col("plan_id") == F.col("_cp"))
+    lines = periods.join(tiered, F.col("plan_id") == F.col("_cp"))
     u = usage.select(F.col("subscription_id").alias("_us"), F.col("metric").alias("_um"), F.col("quantity"))
     j = lines.join(u, (F.col("subscription_id") == F.col("_us")) & (F.col("metric") == F.col("_um")), "left")
     used = F.coalesce(F.col("quantity"), F.lit(0.0))

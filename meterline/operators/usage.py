@@ -4,11 +4,9 @@ A period is half-open, ``start <= timestamp < end``, and matched to events on th
 exact customer id. Events carry no subscription id, so two subscriptions of one
 customer each count the same events.
 
-The period side is small next to the events (one row per subscription); it is
-broadcast when a bounded count allows, so the events are never shuffled for the
-join and the following aggregation combines map-side. Past that size the planner
-falls back to a sort-merge join on customer id, where adaptive execution splits a
-customer holding a large share of the events.
+Usage is grouped by subscription, not by customer: the join on customer id then feeds an
+aggregation that has to shuffle anyway, so adaptive execution may split the partition of a
+customer who sends a large share of all events.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions import jsonfns
 from ..functions.numeric import as_exact
 from .changelog import latest_by_key
-from .joins import catalog_side
 
 AGGREGATIONS = ("sum", "count", "max", "unique_count")
 
@@ -60,6 +57,16 @@ def property_value(properties: Column, key: str) -> Column:
                   F.concat(jsonfns.json_type(v), F.lit(":"), F.to_json(v)))
 
 
+def _per_period(paired: DataFrame, periods: DataFrame, agg: list[Column]) -> DataFrame:
+    """Aggregate per period and metric; what a subscription's period determines is carried along."""
+    if "subscription_id" not in periods.columns:
+        return paired.groupBy(*periods.columns, "metric").agg(*agg)
+    keys = ["subscription_id", "period_start", "period_end"]
+    carried = [c for c in periods.columns if c not in keys]
+    out = paired.groupBy(*keys, "metric").agg(*[F.any_value(c).alias(c) for c in carried], *agg)
+    return out.select(*periods.columns, "metric", *out.columns[len(keys) + 1 + len(carried):])
+
+
 def period_usage(events: DataFrame, periods: DataFrame, unique_key: str = "key") -> DataFrame:
     """Every aggregation of every (period, metric) with at least one event, in one pass.
 
@@ -69,7 +76,6 @@ def period_usage(events: DataFrame, periods: DataFrame, unique_key: str = "key")
     """
     paired = events_in_periods(events.select("customer_id", "metric", "quantity", "timestamp", "properties"),
                                periods)
-    keys = [c for c in periods.columns] + ["metric"]
     agg = [
         F.sum(as_exact(F.col("quantity"))).cast("double").alias("quantity"),
         F.count(F.lit(1)).alias("events"),
@@ -79,15 +85,14 @@ def period_usage(events: DataFrame, periods: DataFrame, unique_key: str = "key")
     if unique_key is not None:
         paired = paired.withColumn("_uval", property_value(F.col("properties"), unique_key))
         agg.append(F.count_distinct("_uval").alias("unique_values"))
-    return paired.groupBy(*keys).agg(*agg)
+    return _per_period(paired, periods, agg)
 
 
 def usage_sum(events: DataFrame, periods: DataFrame) -> DataFrame:
     """Total quantity (exact) and event count per period and metric."""
     paired = events_in_periods(events.select("customer_id", "metric", "quantity", "timestamp"), periods)
-    return paired.groupBy(*periods.columns, "metric").agg(
-        F.sum(as_exact(F.col("quantity"))).cast("double").alias("quantity"),
-        F.count(F.lit(1)).alias("events"))
+    return _per_period(paired, periods, [
+        F.sum(as_exact(F.col("quantity"))).cast("double").alias("quantity"), F.count(F.lit(1)).alias("events")])
 
 
 def declared_value(aggregation: Column) -> Column:
@@ -103,7 +108,7 @@ def usage_by_declared(events: DataFrame, periods: DataFrame, meters: DataFrame,
     """Usage per period and metric under the aggregation the metric declares."""
     usage = period_usage(events, periods, unique_key)
     declared = latest_by_key(meters).select(F.col("id").alias("_metric"), "aggregation")
-    joined = usage.join(catalog_side(declared), F.col("metric") == F.col("_metric"), "left")
+    joined = usage.join(declared, F.col("metric") == F.col("_metric"), "left")
     return joined.withColumn("value", declared_value(F.col("aggregation"))).drop("_metric")
 
 

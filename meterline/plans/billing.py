@@ -139,10 +139,10 @@ def off_cycle_pass(spark: SparkSession, root: str, period_start: int,
         F.lit(period_end).cast("bigint").alias("period_end"))
     subs = latest_by_key(s.subscription_rows).where(F.col("status") == "active").select(
         F.col("id").alias("subscription_id"), F.col("customer_id").alias("_sc"), "plan_id")
-    j = reqs.join(subs, F.col("customer_id") == F.col("_sc"), "left").drop("_sc")
+    invalid = F.col("period_start") >= F.col("period_end")
+    j = reqs.join(subs, (F.col("customer_id") == F.col("_sc")) & ~invalid, "left").drop("_sc")  # a bad period: one row
     runs = s.billing_runs.select(F.col("subscription_id").alias("_rs"), F.col("period_start").alias("_rp")).distinct()
     j = j.join(runs, (F.col("subscription_id") == F.col("_rs")) & (F.col("period_start") == F.col("_rp")), "left")
-    invalid = F.col("period_start") >= F.col("period_end")
     code = (F.when(invalid, F.lit("invalid_period"))
             .when(F.col("subscription_id").isNull(), F.lit("no_active_subscription"))
             .when(F.col("_rs").isNotNull(), F.lit("billing_run_exists")))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ..functions.numeric import exact_sum
 from ..operators import usage as U
 from ..operators.changelog import existing_ids, latest_by_key
-from ..operators.joins import catalog_side
 from ..operators.pricing import price_lines
 from .base import ADMITTED_EVENTS_SQL, admitted_events, store
 
@@ -54,7 +53,7 @@ def current_usage(spark: SparkSession, root: str) -> DataFrame:
         F.col("subscription_id").alias("_us"), F.col("metric").alias("_um"), "value", "last_timestamp")
     metrics = latest_by_key(s.meters).where(F.col("status") == "active").select(
         F.col("id").alias("metric"), "aggregation")
-    cells = periods.crossJoin(catalog_side(metrics))
+    cells = periods.crossJoin(metrics)
     j = cells.join(usage, (F.col("subscription_id") == F.col("_us")) & (F.col("metric") == F.col("_um")), "left")
     return j.select("customer_id", "subscription_id", "period_start", "period_end", "metric", "aggregation",
                     F.coalesce("value", F.lit(0.0)).alias("value"), F.col("last_timestamp").alias("updated_at"))

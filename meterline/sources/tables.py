@@ -99,39 +99,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-CATALOG_TABLES = ("meters", "plans", "charges", "tiers")
-# Outcome of the catalog size check per (session, folder); the catalog is fixed-size.
-_CATALOG_CHECKS: dict[tuple[int, str], bool] = {}
-
-
 @dataclass
 class Store:
-    """Lazy handles on the tables of one folder; each table is read on first use.
-
-    On creation the store measures the catalog tables (a bounded row count of each)
-    and allows broadcast hints on catalog-derived join sides only when all are small.
-    """
+    """Lazy handles on the tables of one folder; each table is read on first use."""
 
     spark: SparkSession
     root: str
     _cache: dict = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        self.check_catalog()
-
-    def check_catalog(self) -> bool:
-        """Measure the catalog tables once per folder and session, and set the policy."""
-        from ..operators.joins import CATALOG_ROW_LIMIT, CATALOG_SETTING
-
-        key = (id(self.spark), self.root)
-        if key not in _CATALOG_CHECKS:
-            _CATALOG_CHECKS[key] = all(
-                read_table(self.spark, self.root, name).limit(CATALOG_ROW_LIMIT + 1).count() <= CATALOG_ROW_LIMIT
-                for name in CATALOG_TABLES)
-        small = _CATALOG_CHECKS[key]
-        self.spark.conf.set(CATALOG_SETTING, "true" if small else "false")
-        return small
-
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

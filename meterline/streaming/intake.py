@@ -12,7 +12,7 @@ from ..functions.timefns import utc_date
 from ..operators import admission as A
 from ..operators import intake as I
 from ..operators.pricing import price_lines
-from ..operators.usage import active_periods, usage_sum
+from ..operators.usage import active_periods
 from ..sources.tables import EVENTS, INBOUND_PAYLOADS, METER_EVENTS
 
 HTTP_EVENT_COLUMNS = ["id", "tenant_id", "customer_id", "metric", "quantity", "timestamp", "properties",
@@ -174,21 +174,28 @@ def latest_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def live_balances(spark: SparkSession, events_path: str, subscription_rows: DataFrame, plans: DataFrame,
                   charges: DataFrame, tiers: DataFrame, out: str, max_files_per_trigger: int = 10_000) -> str:
-    """Priced balance of each active subscription's open period, refreshed per batch
-    for the customers the batch touched, from every event stored so far."""
+    """Priced balance of each active subscription's open period, refreshed per batch for the
+    subscriptions the batch touched.
+
+    Each batch appends its own exact totals per subscription and metric; a balance prices the
+    sum of all totals so far, so no batch reads earlier events again."""
     from ..operators.changelog import latest_by_key
 
     schema = EVENTS + ", event_date date, batch_id bigint"
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(events_path)
     periods = active_periods(subscription_rows)
     currency = latest_by_key(plans).select(F.col("id").alias("_pid"), "currency")
-    path = f"{out}/balances"
+    path, totals_path = f"{out}/balances", f"{out}/balance_totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(F.col("customer_id").alias("_tc")).distinct()
-        p = periods.join(touched, F.col("customer_id") == F.col("_tc"), "left_semi")
-        stored = spark.read.schema(schema).parquet(events_path).where(F.col("batch_id") <= batch_id)
-        write_batch(balances(p, stored, plans, charges, tiers, currency), path, batch_id)
+        own = period_totals(batch, periods).persist()
+        write_batch(own, totals_path, batch_id)
+        earlier = read_earlier(spark, totals_path, batch_id)
+        totals = own if earlier is None else own.unionByName(
+            earlier.select(*own.columns).join(own.select("subscription_id").distinct(), "subscription_id", "left_semi"))
+        touched = periods.join(own.select("subscription_id").distinct(), "subscription_id", "left_semi")
+        write_batch(balances(touched, totals, plans, charges, tiers, currency), path, batch_id)
+        own.unpersist()
 
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/_balances_checkpoint")
              .trigger(availableNow=True).start())
@@ -196,20 +203,31 @@ def live_balances(spark: SparkSession, events_path: str, subscription_rows: Data
     return path
 
 
-def balances(periods: DataFrame, events: DataFrame, plans: DataFrame, charges: DataFrame, tiers: DataFrame,
-             currency: DataFrame) -> DataFrame:
-    """Priced open-period balance of each period whose plan exists."""
+def period_totals(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """Exact quantity, event count and latest event time per subscription and metric."""
+    from ..functions.numeric import as_exact
     from ..operators.usage import events_in_periods
 
-    usage = usage_sum(events, periods)
+    paired = events_in_periods(events.select("customer_id", "metric", "quantity", "timestamp"), periods)
+    return paired.groupBy("subscription_id", "metric").agg(
+        F.sum(as_exact(F.col("quantity"))).cast("decimal(38,6)").alias("quantity"), F.count(F.lit(1)).alias("events"),
+        F.max("timestamp").alias("last"))
+
+
+def balances(periods: DataFrame, totals: DataFrame, plans: DataFrame, charges: DataFrame, tiers: DataFrame,
+             currency: DataFrame) -> DataFrame:
+    """Priced open-period balance of each period whose plan exists, from ``period_totals`` rows
+    (several per subscription and metric are added up)."""
+    summed = totals.groupBy(F.col("subscription_id").alias("_us"), "metric").agg(
+        F.sum("quantity").cast("double").alias("quantity"), F.sum("events").alias("events"))
+    usage = periods.join(summed, F.col("subscription_id") == F.col("_us")).drop("_us")
     lines = price_lines(periods, usage, plans, charges, tiers)
-    totals = lines.groupBy(F.col("subscription_id").alias("_ls")).agg(F.sum("amount_cents").alias("_bal"))
-    last = (events_in_periods(events.select("customer_id", "timestamp"), periods)
-            .groupBy(F.col("subscription_id").alias("_es")).agg(F.max("timestamp").alias("updated_at")))
+    amounts = lines.groupBy(F.col("subscription_id").alias("_ls")).agg(F.sum("amount_cents").alias("_bal"))
+    last = totals.groupBy(F.col("subscription_id").alias("_es")).agg(F.max("last").alias("updated_at"))
     plan_ids = plans.select(F.col("id").alias("_p")).distinct()
     with_plan = periods.join(plan_ids, F.col("plan_id") == F.col("_p"), "left_semi")
     j = (with_plan.join(currency, F.col("plan_id") == F.col("_pid"), "left")
-         .join(totals, F.col("subscription_id") == F.col("_ls"), "left")
+         .join(amounts, F.col("subscription_id") == F.col("_ls"), "left")
          .join(last, F.col("subscription_id") == F.col("_es"), "left"))
     return j.select("subscription_id", "customer_id", "plan_id", "currency", "period_start", "period_end",
                     F.coalesce("_bal", F.lit(0)).cast("bigint").alias("balance_cents"), "updated_at")

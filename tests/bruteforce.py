@@ -691,7 +691,7 @@ def all_channels(root):
             continue
         seen.add(key)
         ev = event_values(parse_json(r["body"]))
-        cands.append(((r["received_at"], 2, r["attempt"], r["payload_id"]), ev["event_id"], "queue", ev,
+        cands.append(((r["received_at"], 2, 0, r["payload_id"], r["attempt"]), ev["event_id"], "queue", ev,
                       _props(ev["properties"])))
     best = {}
     for order, eid, channel, ev, props in cands:

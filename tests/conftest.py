@@ -11,7 +11,6 @@ def spark():
     session = build_session("local[*]", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="meterline-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 

@@ -80,7 +80,7 @@ def test_stream_balances_equal_batch_pricing(spark, data_dir):
     s = Store(spark, root)
     currency = latest_by_key(s.plans).select(F.col("id").alias("_pid"), "currency")
     admitted, _ = A.admit_http(s.meter_events, s.customer_rows, s.meters)
-    want = S.balances(active_periods(s.subscription_rows), admitted, s.plans, s.charges, s.tiers, currency)
+    want = S.balances(active_periods(s.subscription_rows), S.period_totals(admitted, active_periods(s.subscription_rows)), s.plans, s.charges, s.tiers, currency)
     cols = ["subscription_id", "plan_id", "currency", "period_start", "balance_cents", "updated_at"]
     assert rows(stream_balances(spark, root), cols) == rows(want, cols)
 
@@ -119,7 +119,7 @@ def test_live_balances_survive_a_restart(spark, data_dir, tmp_path):
     streamed = S.latest_versions(S.read_sink(spark, path), ["subscription_id"])
     currency = latest_by_key(s.plans).select(F.col("id").alias("_pid"), "currency")
     admitted, _ = A.admit_http(s.meter_events, s.customer_rows, s.meters)
-    want = S.balances(active_periods(s.subscription_rows), admitted, s.plans, s.charges, s.tiers, currency)
+    want = S.balances(active_periods(s.subscription_rows), S.period_totals(admitted, active_periods(s.subscription_rows)), s.plans, s.charges, s.tiers, currency)
     touched = want.join(streamed.select(F.col("subscription_id").alias("_s")), F.col("subscription_id") == F.col("_s"),
                         "left_semi")
     cols = ["subscription_id", "balance_cents", "updated_at"]
