@@ -72,13 +72,28 @@ def apply_payment_events(feed: DataFrame, invoices: DataFrame, subscriptions: Da
     return invoice_out.unionByName(sub_out)
 
 
-def change_feed(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+def payment_notifications(feed: DataFrame, invoices: DataFrame) -> DataFrame:
+    """One ``invoice.paid`` or ``invoice.payment_failed`` notification for each provider
+    notice about one of ``invoices`` (current versions); redelivered notices add none.
+    ``data`` is the invoice as JSON."""
+    notices = feed.where(F.col("kind").isin("invoice_paid", "payment_failed")).dropDuplicates(["feed_id"]).select(
+        "feed_id", "object_id", F.unix_micros("created_at").alias("created_at"),
+        F.when(F.col("kind") == "invoice_paid", "invoice.paid").otherwise("invoice.payment_failed").alias("type"))
+    known = invoices.where(F.col("stripe_invoice_id") != "").select(
+        F.col("id").alias("invoice_id"), "stripe_invoice_id", F.to_json(F.struct(*invoices.columns)).alias("data"))
+    return notices.join(known, F.col("object_id") == F.col("stripe_invoice_id")).select(
+        "feed_id", "invoice_id", stable_id(F.col("type"), F.col("feed_id"), F.col("invoice_id")).alias("id"), "type",
+        "created_at", "data")
+
+
+def change_feed(before: dict[str, DataFrame], after: dict[str, DataFrame], created_at: int) -> DataFrame:
     """Notifications between two snapshots of current invoices, subscriptions and runs.
 
     Types: invoice.created, invoice.paid, invoice.updated, subscription.created,
     subscription.cancelled, subscription.updated, billing_run.failed (a period whose
     run log newly holds a pending row and no completed row). Columns: id, type,
-    object_id, created_at (the changed row's seq), data (JSON of the new row).
+    object_id, created_at (as given, Unix microseconds), data (JSON of the new row). Ids follow the
+    changed row's version, so comparing the same snapshots again gives the same ids.
     """
     def diff(name: str, key: str = "id") -> DataFrame:
         b = before[name].select(F.col(key).alias("_k"), F.struct(*before[name].columns).alias("_old"))
@@ -113,7 +128,7 @@ def change_feed(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> Da
     ]
     out = None
     for p in parts:
-        p = p.select("type", "object_id", F.col("_new.seq").alias("created_at"), F.to_json("_new").alias("data"))
+        p = p.select("type", "object_id", F.col("_new.seq").alias("_seq"), F.to_json("_new").alias("data"))
         out = p if out is None else out.unionByName(p)
-    return out.select(stable_id(F.col("type"), F.col("object_id"), F.col("created_at")).alias("id"), "type",
-                      "object_id", "created_at", "data")
+    return out.select(stable_id(F.col("type"), F.col("object_id"), F.col("_seq")).alias("id"), "type",
+                      "object_id", F.lit(created_at).cast("bigint").alias("created_at"), "data")

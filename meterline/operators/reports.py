@@ -8,6 +8,8 @@ Quantity totals are exact decimal sums returned as doubles.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -248,26 +250,18 @@ def distinct_customers_per_metric(events: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("events"))
 
 
-def approx_distinct_customers_per_metric(events: DataFrame, rsd: float = 0.02,
-                                         exact_below: int = 200) -> DataFrame:
-    """Distinct customers per metric: a HyperLogLog++ estimate (relative standard
-    deviation ``rsd``, mergeable partial sketches), replaced by the exact count for
-    metrics whose estimate is at most ``exact_below``. The exact pass only reads those
-    metrics' events and reduces them to distinct (metric, customer) pairs map-side, so
-    small counts are exact without an exact count over the whole history."""
-    approx = events.groupBy("metric").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("_approx"), F.count(F.lit(1)).alias("events"))
-    small = approx.where(F.col("_approx") <= exact_below).select(F.col("metric").alias("_sm"))
-    exact = (events.join(small, F.col("metric").eqNullSafe(F.col("_sm")), "left_semi")
-             .select("metric", "customer_id").distinct()
-             .groupBy(F.col("metric").alias("_em")).agg(F.count("customer_id").alias("_exact")))
-    joined = approx.join(exact, F.col("metric").eqNullSafe(F.col("_em")), "left")
-    return joined.select("metric", F.coalesce("_exact", "_approx").alias("customers"), "events")
+def approx_distinct_customers_per_metric(events: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct customers per metric from a theta sketch: exact up to ``2**log_entries``
+    customers, and within about one percent beyond. Sketches merge, so the events are read once."""
+    return events.groupBy("metric").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_entries)).alias("customers"),
+        F.count(F.lit(1)).alias("events"))
 
 
 def exact_percentiles(events: DataFrame, value: str, ps: dict[str, float], key: str = "metric",
-                      buckets: int = 256) -> DataFrame:
-    """Exact percentiles with linear interpolation (position ``(n - 1) * p``) per ``key``.
+                      buckets: int = 256, nearest: bool = False) -> DataFrame:
+    """Exact percentiles with linear interpolation (position ``(n - 1) * p``) per ``key``, or
+    with ``nearest`` the value at rank ``ceil(n * p)``.
 
     Rows are reduced to a histogram of (key, value) counts. The distinct values of each
     key are split into ``buckets`` ranges by approximate quantiles (used only to split
@@ -288,7 +282,8 @@ def exact_percentiles(events: DataFrame, value: str, ps: dict[str, float], key:
     hist = h.withColumn("_cum", F.col("_off") + F.sum("_c").over(w))
     aggs = []
     for name, p in ps.items():
-        pos = (F.col("_n") - 1).cast("double") * F.lit(p)
+        pos = (F.ceil(F.col("_n") * F.lit(Decimal(str(p)))) - 1 if nearest
+               else (F.col("_n") - 1).cast("double") * F.lit(p))
         lo, hi = F.floor(pos), F.ceil(pos)
         aggs += [F.min(F.when(F.col("_cum") > lo, F.col(value))).alias(f"_{name}_lo"),
                  F.min(F.when(F.col("_cum") > hi, F.col(value))).alias(f"_{name}_hi"),
@@ -546,21 +541,20 @@ def list_invoices(invoices: DataFrame, status: str = "open") -> DataFrame:
 
 
 def latency_report(samples: DataFrame, duration_seconds: float) -> DataFrame:
-    """Per endpoint and in total (endpoint null): p50, p95 and p99 latency at rank
-    ``ceil(n * p)`` of the sorted samples, 2xx and other counts, and requests per second.
-
-    ``samples`` has endpoint, elapsed_ms, status. The nearest-rank percentile is
-    Spark SQL's ``percentile_disc``; grouping sets give the per-endpoint and total rows
-    in one aggregation."""
-    samples.createOrReplaceTempView("_latency_samples")
-    return samples.sparkSession.sql(f"""
-        SELECT endpoint,
-               percentile_disc(0.50) WITHIN GROUP (ORDER BY elapsed_ms) AS p50,
-               percentile_disc(0.95) WITHIN GROUP (ORDER BY elapsed_ms) AS p95,
-               percentile_disc(0.99) WITHIN GROUP (ORDER BY elapsed_ms) AS p99,
-               count_if(status BETWEEN 200 AND 299) AS ok,
-               count_if(NOT (status BETWEEN 200 AND 299)) AS other,
-               count(*) / {float(duration_seconds)} AS per_second
-        FROM _latency_samples
-        GROUP BY GROUPING SETS ((endpoint), ())
-    """)
+    """Latency percentiles, successes, failures and throughput per endpoint and, for several
+    endpoints, in ``TOTAL``.
+
+    ``samples`` has sample_id, endpoint, elapsed_ms, status; rows with one sample_id count once.
+    Percentiles are measured values: those at rank ``ceil(n * p)``. Any status outside 200 to
+    299 is an error.
+    """
+    once = samples.dropDuplicates(["sample_id"]).select("endpoint", "elapsed_ms", F.col("status").between(200, 299).alias("_ok"))
+    both = once.withColumn("_row", F.explode(F.array(F.struct("endpoint", F.lit(False).alias("total")), F.struct(
+        F.lit("TOTAL").alias("endpoint"), F.lit(True).alias("total")))))
+    counts = both.groupBy("_row").agg(F.count_if("_ok").alias("ok"), F.count_if(~F.col("_ok")).alias("err"))
+    ranks = exact_percentiles(both, "elapsed_ms", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}, key="_row", nearest=True)
+    several = once.agg(F.count_distinct("endpoint").alias("_endpoints"))
+    rows = counts.join(ranks.withColumnRenamed("_row", "_rank"), F.col("_row").eqNullSafe(F.col("_rank"))).crossJoin(several)
+    return rows.where(~F.col("_row.total") | (F.col("_endpoints") > 1)).select(
+        "_row.endpoint", "p50_ms", "p95_ms", "p99_ms", "ok", "err",
+        ((F.col("ok") + F.col("err")) / F.lit(float(duration_seconds))).alias("req_per_sec"))

@@ -88,9 +88,14 @@ def period_usage(events: DataFrame, periods: DataFrame, unique_key: str = "key")
     return _per_period(paired, periods, agg)
 
 
-def usage_sum(events: DataFrame, periods: DataFrame) -> DataFrame:
-    """Total quantity (exact) and event count per period and metric."""
-    paired = events_in_periods(events.select("customer_id", "metric", "quantity", "timestamp"), periods)
+def usage_sum(events: DataFrame, periods: DataFrame, known_by: str | None = None) -> DataFrame:
+    """Total quantity (exact) and event count per period and metric.
+
+    ``known_by`` names a period column (Unix microseconds); events received later don't count."""
+    received = ["received_at"] if known_by else []
+    paired = events_in_periods(events.select("customer_id", "metric", "quantity", "timestamp", *received), periods)
+    if known_by:
+        paired = paired.where(F.unix_micros("received_at") <= F.col(known_by))
     return _per_period(paired, periods, [
         F.sum(as_exact(F.col("quantity"))).cast("double").alias("quantity"), F.count(F.lit(1)).alias("events")])
 

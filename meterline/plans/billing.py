@@ -10,7 +10,8 @@ from ..operators.usage import active_periods, usage_sum as _usage_sum
 from .base import ADMITTED_EVENTS_SQL, AS_OF, admitted_events, store
 
 
-def _pass(spark: SparkSession, root: str, as_of: int = AS_OF) -> B.BillingPass:
+def billing_pass(spark: SparkSession, root: str, as_of: int = AS_OF) -> B.BillingPass:
+    """All outputs of the scheduled pass at ``as_of``."""
     s = store(spark, root)
     return B.plan_pass(admitted_events(s), s.subscription_rows, s.billing_runs, s.customer_rows,
                        s.plans, s.charges, s.tiers, as_of)
@@ -36,47 +37,47 @@ def usage_sum(spark: SparkSession, root: str) -> DataFrame:
 
 def price_charges(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
     """One priced line per charge of every unbilled period whose plan exists."""
-    return _pass(spark, root, as_of).lines.select(
+    return billing_pass(spark, root, as_of).lines.select(
         "subscription_id", "charge_id", "customer_id", "plan_id", "metric", "model", "quantity", "amount_cents")
 
 
 def build_invoices(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
     """One open invoice per unbilled period whose plan and customer exist."""
-    return _pass(spark, root, as_of).invoices
+    return billing_pass(spark, root, as_of).invoices
 
 
 def build_line_items(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
     """Every priced line of every built invoice, with its description."""
-    return _pass(spark, root, as_of).line_items.select(
+    return billing_pass(spark, root, as_of).line_items.select(
         "subscription_id", "charge_id", "metric", "description", "quantity", "amount_cents", "model")
 
 
 def build_run_log(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
     """Pending row per attempted period, completed row per invoiced one."""
-    return _pass(spark, root, as_of).run_log.select(
+    return billing_pass(spark, root, as_of).run_log.select(
         "subscription_id", "status", "customer_id", "plan_id", "period_start", "period_end",
         "has_invoice", "created_at", "completed_at")
 
 
 def billing_summary(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
     """Processed and skipped counts and the sorted errors of one pass."""
-    return _pass(spark, root, as_of).summary
+    return billing_pass(spark, root, as_of).summary
 
 
 def run_billing(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
     """Invoices of the scheduled pass at ``as_of`` (the job form that appends its
     output is :func:`meterline.plans.jobs.run_billing_job`)."""
-    return _pass(spark, root, as_of).invoices
+    return billing_pass(spark, root, as_of).invoices
 
 
 def describe_lines(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
     """Invoice description of every priced line."""
-    return _pass(spark, root, as_of).lines.select("subscription_id", "charge_id", "model", "description")
+    return billing_pass(spark, root, as_of).lines.select("subscription_id", "charge_id", "model", "description")
 
 
 def nest_invoices(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
     """Invoices with their lines nested; flat lines show no metric or quantity."""
-    bp = _pass(spark, root, as_of)
+    bp = billing_pass(spark, root, as_of)
     item = F.struct(
         F.when(F.col("model") == "flat", F.lit(None).cast("string")).otherwise(F.col("metric")).alias("metric"),
         F.col("description"),
@@ -94,7 +95,7 @@ def export_invoice_items(spark: SparkSession, root: str, as_of: int = AS_OF) ->
     """Payment-provider outbox of the pass: items of non-zero lines and a finalize per invoice."""
     from ..operators.exports import invoice_items_outbox
 
-    bp = _pass(spark, root, as_of)
+    bp = billing_pass(spark, root, as_of)
     out = invoice_items_outbox(bp.invoices, bp.line_items, store(spark, root).customer_rows)
     return out.select("subscription_id", "kind", "charge_id", "stripe_customer_id", "currency", "amount_cents",
                       "description", "idempotency_key")
@@ -105,7 +106,7 @@ def export_meter_events(spark: SparkSession, root: str, as_of: int = AS_OF) -> D
     from ..operators.exports import meter_event_records
 
     s = store(spark, root)
-    bp = _pass(spark, root, as_of)
+    bp = billing_pass(spark, root, as_of)
     usage = _usage_sum(admitted_events(s), bp.invoices.select(*B.PERIOD_COLUMNS[:2], "period_start", "period_end"))
     return meter_event_records(bp.invoices, usage, s.customer_rows)
 
@@ -197,6 +198,6 @@ def export_meter_events_hourly(spark: SparkSession, root: str, as_of: int = AS_O
     from ..operators.exports import usage_flush_records
 
     s = store(spark, root)
-    bp = _pass(spark, root, as_of)
+    bp = billing_pass(spark, root, as_of)
     periods = bp.invoices.select(*B.PERIOD_COLUMNS[:2], "period_start", "period_end")
     return usage_flush_records(admitted_events(s), periods, s.customer_rows, "hourly")

@@ -19,7 +19,7 @@ from ..config import work_dir
 from ..functions.timefns import utc_date
 from ..operators import admission as A
 from ..operators import billing as B
-from ..sources.tables import BILLING_RUNS, Store, table_path
+from ..sources.tables import BILLING_RUNS, SUBSCRIPTION_ROWS, Store, table_path
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -48,6 +48,49 @@ def run_billing_job(spark: SparkSession, events: DataFrame, root: str, out: str,
     return summary
 
 
+def run_recurring_billing_job(spark: SparkSession, events: DataFrame, root: str, out: str, as_of: int) -> DataFrame:
+    """Bill every closed period since each subscription's current one and advance the
+    subscription to its open period; plan changes scheduled under ``out`` take effect.
+
+    Appends invoices, line items, run rows and new subscription versions under ``out``; a
+    rerun adds nothing. Returns the pass summary."""
+    from ..operators.changelog import latest_by_key
+    from .lifecycle import recurring_pass
+
+    work_dir(spark)
+    s = Store(spark, root)
+    runs = s.billing_runs.unionByName(_read_or_empty(spark, table_path(out, "billing_runs"), BILLING_RUNS))
+    subs = latest_by_key(s.subscription_rows.unionByName(
+        _read_or_empty(spark, table_path(out, "subscription_rows"), SUBSCRIPTION_ROWS)))
+    # A change in force when the current period began is part of the subscription already.
+    changes = (_read_or_empty(spark, f"{out}/plan_changes", "subscription_id string, plan_id string, effective_at bigint")
+               .join(subs.select(F.col("id").alias("subscription_id"), "current_period_start"), "subscription_id")
+               .where(F.col("effective_at") > F.col("current_period_start")).drop("current_period_start"))
+    bp, advanced = recurring_pass(s, events, subs, changes, runs, as_of)
+    moved = (subs.join(advanced, F.col("id") == F.col("subscription_id"))
+             .where(F.col("next_period_start") != F.col("current_period_start"))
+             .withColumns({"current_period_start": F.col("next_period_start"), "current_period_end": F.col("next_period_end"),
+                           "plan_id": F.col("next_plan_id"), "seq": F.greatest(F.col("seq") + 1, F.lit(as_of))})
+             .select(*subs.columns))
+    frozen = {name: df.checkpoint() for name, df in (B.stored_rows(bp, as_of) | {"subscription_rows": moved}).items()}
+    summary = bp.summary.checkpoint()
+    # Subscriptions advance last: after a crash the rerun finds the periods' runs and only advances.
+    for name in ("invoice_line_items", "invoices", "billing_runs", "subscription_rows"):
+        if not frozen[name].isEmpty():
+            frozen[name].write.mode("append").parquet(table_path(out, name))
+    return summary
+
+
+def payment_notifications_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Append the notifications of payments to ``out/notifications``; redelivered notices
+    add none. Returns the number appended."""
+    from .receivables import payment_notifications
+
+    work_dir(spark)
+    n = _append_keyed(spark, payment_notifications(spark, root), f"{out}/notifications", ["id"])
+    return spark.createDataFrame([(n,)], "notifications bigint")
+
+
 def ingest_http_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Admit the submissions of ``root``; append new events (partitioned by UTC event date)
     and rejections (quarantine) under ``out``. Returns the number of rows appended."""

@@ -10,6 +10,7 @@ from ..operators import billing as B
 from ..operators import payments as PAY
 from ..operators import periods as PER
 from ..operators.changelog import latest_by_key
+from ..sources.tables import Store
 from .base import AS_OF, admitted_events, current_subscriptions, store
 
 FROM_PLAN = "legacy_2023_monthly"
@@ -39,16 +40,26 @@ def bill_recurring_periods(spark: SparkSession, root: str, as_of: int = AS_OF, f
     s = store(spark, root)
     subs = current_subscriptions(s)
     changes = PER.migrate_plan(subs, s.plans, from_plan, to_plan)
-    rolled = PER.roll_periods(subs, s.plans, changes, s.billing_runs, as_of)
-    runs = s.billing_runs.select(F.col("subscription_id").alias("_rs"), F.col("period_start").alias("_rp")).distinct()
-    due = (rolled.where(F.col("closed"))
-           .join(runs, (F.col("subscription_id") == F.col("_rs")) & (F.col("period_start") == F.col("_rp")),
-                 "left_anti"))
-    bp = B.build_pass(due.select(*B.PERIOD_COLUMNS), admitted_events(s), s.customer_rows, s.plans, s.charges,
-                      s.tiers, as_of)
-    advanced = rolled.where(~F.col("closed")).groupBy(F.col("subscription_id").alias("_as")).agg(
-        F.min("period_start").alias("next_period_start"), F.min("period_end").alias("next_period_end"))
-    return bp.invoices.join(advanced, F.col("subscription_id") == F.col("_as"), "left").drop("_as")
+    bp, advanced = recurring_pass(s, admitted_events(s), subs, changes, s.billing_runs, as_of)
+    return bp.invoices.join(advanced.drop("next_plan_id"), "subscription_id", "left")
+
+
+def recurring_pass(s: Store, events: DataFrame, subscriptions: DataFrame, changes: DataFrame, runs: DataFrame,
+                   as_of: int) -> tuple[B.BillingPass, DataFrame]:
+    """Bill the closed periods of ``subscriptions`` that have no run, under the plan in force.
+
+    Also returns each active subscription's first period still open at ``as_of``:
+    subscription_id, next_period_start, next_period_end, next_plan_id."""
+    # One microsecond more lists a period that starts exactly at as_of, the next of one that ends there.
+    rolled = PER.roll_periods(subscriptions, s.plans, changes, runs, as_of + 1)
+    closed = F.col("period_end") <= as_of
+    bp = B.build_pass(B.unbilled_periods(rolled.where(closed).select(*B.PERIOD_COLUMNS), runs), events,
+                      s.customer_rows, s.plans, s.charges, s.tiers, as_of)
+    first = F.min_by(F.struct("period_start", "period_end", "plan_id"), "period_start").alias("_next")
+    advanced = rolled.where(~closed).groupBy("subscription_id").agg(first).select(
+        "subscription_id", F.col("_next.period_start").alias("next_period_start"),
+        F.col("_next.period_end").alias("next_period_end"), F.col("_next.plan_id").alias("next_plan_id"))
+    return bp, advanced
 
 
 def apply_payment_events(spark: SparkSession, root: str) -> DataFrame:
@@ -57,20 +68,16 @@ def apply_payment_events(spark: SparkSession, root: str) -> DataFrame:
     return PAY.apply_payment_events(s.payment_feed, latest_by_key(s.invoices), current_subscriptions(s), s.plans)
 
 
-def billing_change_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Notifications between the billing tables at their median change sequence and now.
-
-    The earlier snapshot is every change-log row up to the median ``seq`` of its table
-    (computed by Spark), the later one the whole log."""
+def billing_change_feed(spark: SparkSession, root: str, after_seq: int = 0, until_seq: int | None = None,
+                        created_at: int = AS_OF) -> DataFrame:
+    """Notifications for what changed in the billing tables after one point of their logs
+    and until another (default: everything so far), created at ``created_at``."""
     s = store(spark, root)
 
-    def snapshot_before(changes: DataFrame) -> DataFrame:
-        cut = changes.agg(F.percentile_approx("seq", 0.5).alias("_cut"))
-        return changes.crossJoin(cut).where(F.col("seq") <= F.col("_cut")).drop("_cut")
+    def snapshot(until: int | None) -> dict[str, DataFrame]:
+        upto = F.lit(True) if until is None else F.col("seq") <= until
+        return {"invoices": latest_by_key(s.invoices.where(upto)),
+                "subscriptions": latest_by_key(s.subscription_rows.where(upto)),
+                "billing_runs": s.billing_runs.where(upto).dropDuplicates(["id"])}
 
-    before = {"invoices": latest_by_key(snapshot_before(s.invoices)),
-              "subscriptions": latest_by_key(snapshot_before(s.subscription_rows)),
-              "billing_runs": snapshot_before(s.billing_runs.dropDuplicates(["id"]))}
-    after = {"invoices": latest_by_key(s.invoices), "subscriptions": latest_by_key(s.subscription_rows),
-             "billing_runs": s.billing_runs.dropDuplicates(["id"])}
-    return PAY.change_feed(before, after)
+    return PAY.change_feed(snapshot(after_seq), snapshot(until_seq), created_at)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reports as R
+from ..operators.billing import stored_rows
 from ..operators.changelog import latest_by_key
 from ..operators.usage import active_periods, usage_sum
 from . import base as _base
-from .base import ADMITTED_EVENTS_SQL, APRIL_2026, MAY_2026, admitted_events, store
+from .base import ADMITTED_EVENTS_SQL, APRIL_2026, AS_OF, MAY_2026, admitted_events, store
+from .billing import billing_pass
 
 
 def table_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +123,7 @@ def distinct_customers_per_metric(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_customers_per_metric(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct customers per metric (HyperLogLog++)."""
+    """Approximate distinct customers per metric (theta sketch)."""
     return R.approx_distinct_customers_per_metric(admitted_events(store(spark, root)))
 
 
@@ -230,6 +232,11 @@ def current_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     return latest_by_key(store(spark, root).subscription_rows)
 
 
+def latency_report(spark: SparkSession, root: str, duration_seconds: float = 5_270_400.0) -> DataFrame:
+    """Latency, outcomes and throughput of API requests; the samples span 61 days by default."""
+    return R.latency_report(store(spark, root).request_samples, duration_seconds)
+
+
 DEFAULT_SQL = """
 SELECT customer_id, metric, COUNT(*) AS events, SUM(quantity) AS quantity
 FROM events
@@ -240,11 +247,12 @@ LIMIT 10
 
 
 def billing_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """SQL names of the billing tables: current state of each change log and the
-    admitted events."""
+    """SQL names of the billing tables: current state of each change log, the admitted
+    events, and the scheduled pass's invoices with their line items."""
     from ..operators.changelog import latest_by_key as lbk
 
     s = store(spark, root)
+    billed = stored_rows(billing_pass(spark, root, AS_OF), AS_OF)
     return {
         "events": admitted_events(s),
         "customers": lbk(s.customer_rows),
@@ -254,7 +262,8 @@ def billing_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "tiers": s.tiers,
         "subscriptions": lbk(s.subscription_rows),
         "billing_runs": s.billing_runs.dropDuplicates(["id"]),
-        "invoices": lbk(s.invoices),
+        "invoices": lbk(s.invoices.unionByName(billed["invoices"])),
+        "invoice_line_items": billed["invoice_line_items"],
     }
 
 
@@ -266,6 +275,19 @@ def sql_query(spark: SparkSession, root: str, text: str = DEFAULT_SQL) -> DataFr
 
 
 # Reference SQL (DuckDB) over the raw tables registered under their names.
+LATENCY_REPORT_SQL = """
+WITH once AS (SELECT DISTINCT sample_id, endpoint, elapsed_ms, status FROM request_samples),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY endpoint ORDER BY elapsed_ms) AS place, COUNT(*) OVER (PARTITION BY endpoint) AS n
+  FROM (SELECT * FROM once UNION ALL
+        SELECT sample_id, 'TOTAL', elapsed_ms, status FROM once WHERE (SELECT COUNT(DISTINCT endpoint) FROM once) > 1)
+)
+SELECT endpoint, MIN(elapsed_ms) FILTER (place >= n * 0.50) AS p50_ms, MIN(elapsed_ms) FILTER (place >= n * 0.95) AS p95_ms,
+       MIN(elapsed_ms) FILTER (place >= n * 0.99) AS p99_ms, COUNT(*) FILTER (status BETWEEN 200 AND 299) AS ok,
+       COUNT(*) FILTER (status NOT BETWEEN 200 AND 299) AS err, COUNT(*) / 5270400.0::DOUBLE AS req_per_sec
+FROM placed GROUP BY endpoint
+"""
+
 CURRENT_CUSTOMERS_SQL = """
 SELECT * FROM customer_rows QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
 """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import exact_sum
 from ..operators import usage as U
 from ..operators.changelog import existing_ids, latest_by_key
-from ..operators.pricing import price_lines
+from ..operators.pricing import lines_for_periods, price_lines
 from .base import ADMITTED_EVENTS_SQL, admitted_events, store
 
 _KEYS = ["subscription_id", "customer_id", "metric"]
@@ -74,9 +74,11 @@ def _live_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_flat(spark: SparkSession, root: str) -> DataFrame:
-    """Flat charges of active subscriptions' current periods."""
-    return _live_lines(spark, root).where(F.col("model") == "flat").select("subscription_id", "charge_id",
-                                                                            "amount_cents")
+    """Flat charges of active subscriptions' current periods. Usage never matters, so no events are read."""
+    s = store(spark, root)
+    flat = s.charges.dropDuplicates(["id"]).where(F.col("model") == "flat").withColumn("tiers", F.lit(None))
+    return lines_for_periods(U.active_periods(s.subscription_rows), s.plans, flat).select(
+        "subscription_id", "charge_id", F.col("flat_amount").alias("amount_cents"))
 
 
 def price_per_unit(spark: SparkSession, root: str) -> DataFrame:

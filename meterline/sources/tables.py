@@ -63,6 +63,10 @@ INVOICES = (
     "stripe_invoice_id string, status string, currency string, amount_cents bigint, "
     "period_start bigint, period_end bigint, created_at bigint, seq bigint")
 
+# --- measurements of the service
+
+REQUEST_SAMPLES = "sample_id bigint, sent_at timestamp, endpoint string, elapsed_ms double, status int"
+
 # --- tables the engine writes ----------------------------------------------
 
 EVENTS = (
@@ -86,6 +90,7 @@ SCHEMAS: dict[str, str] = {
     "subscription_rows": SUBSCRIPTION_ROWS,
     "billing_runs": BILLING_RUNS,
     "invoices": INVOICES,
+    "request_samples": REQUEST_SAMPLES,
 }
 
 

@@ -25,9 +25,10 @@ def test_change_feed_types(spark):
     runs_after = runs_before.unionByName(spark.createDataFrame([
         ("r2", "default", "c", "s2", "p", 0, 1, "pending", "", 7, 0, 3)], BILLING_RUNS))
     feed = change_feed({"invoices": inv_before, "subscriptions": sub_before, "billing_runs": runs_before},
-                       {"invoices": inv_after, "subscriptions": sub_after, "billing_runs": runs_after})
+                       {"invoices": inv_after, "subscriptions": sub_after, "billing_runs": runs_after}, created_at=99)
     got = sorted((r.type, r.object_id) for r in feed.collect())
     assert got == [("billing_run.failed", "r2"), ("invoice.created", "i3"), ("invoice.paid", "i1"),
                    ("subscription.cancelled", "s2"), ("subscription.created", "s3"),
                    ("subscription.updated", "s1")]
     assert feed.select("id").distinct().count() == 6
+    assert {r.created_at for r in feed.collect()} == {99}

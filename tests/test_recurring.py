@@ -1,6 +1,10 @@
 """Recurring billing over several closed periods with a deferred plan change, on rows
 built here."""
 
+from datetime import datetime, timezone
+
+from meterline.plans import jobs
+from meterline.plans.base import admitted_events, store
 from meterline.plans.lifecycle import bill_recurring_periods
 from meterline.sources.tables import (BILLING_RUNS, CATALOG_REQUESTS, CHARGES, CUSTOMER_ROWS, METER_EVENTS, METERS,
                                       PLANS, SUBSCRIPTION_ROWS, TIERS)
@@ -9,10 +13,8 @@ DAY = 86_400_000_000
 MONTH = 30 * DAY
 
 
-def test_each_closed_period_billed_under_plan_in_force(spark, tmp_path):
-    from datetime import datetime, timezone
-
-    root = str(tmp_path / "t")
+def tables(spark, root):
+    """A subscription to the plan ``old`` with four events in three periods."""
 
     def w(rows, schema, name):
         spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
@@ -32,6 +34,37 @@ def test_each_closed_period_billed_under_plan_in_force(spark, tmp_path):
         arrival = datetime.fromtimestamp(ts / 1_000_000, tz=timezone.utc)
         events.append((i, arrival, f"e{i}", "c1", "m", 1.0, ts, None))
     w(events, METER_EVENTS, "meter_events")
+
+
+def test_each_closed_period_billed_under_plan_in_force(spark, tmp_path):
+    root = str(tmp_path / "t")
+    tables(spark, root)
     out = bill_recurring_periods(spark, root, as_of=2 * MONTH + 5 * DAY, from_plan="old", to_plan="new")
     got = sorted((r.period_start, r.amount_cents, r.next_period_start) for r in out.collect())
     assert got == [(0, 20, 2 * MONTH), (MONTH, 20, 2 * MONTH)]
+    out = bill_recurring_periods(spark, root, as_of=2 * MONTH, from_plan="old", to_plan="new")
+    assert {r.next_period_start for r in out.collect()} == {2 * MONTH}
+
+
+def test_job_applies_stored_changes_and_advances_once(spark, tmp_path):
+    root, out = str(tmp_path / "t"), str(tmp_path / "out")
+    tables(spark, root)
+    events = admitted_events(store(spark, root))
+    jobs.migrate_plan_job(spark, root, out, "old", "new")
+    spark.createDataFrame([("s1", "c1", "new", "old", 2 * MONTH)],
+                          "subscription_id string, customer_id string, from_plan string, plan_id string, effective_at bigint"
+                          ).write.mode("append").parquet(f"{out}/plan_changes")
+
+    def stored():
+        read = lambda name: spark.read.parquet(f"{out}/{name}.parquet").collect()
+        return (sorted((r.period_start, r.amount_cents) for r in read("invoices")), len(read("invoice_line_items")),
+                len(read("billing_runs")), sorted((r.current_period_start, r.plan_id) for r in read("subscription_rows")))
+
+    first = jobs.run_recurring_billing_job(spark, events, root, out, 2 * MONTH).first()
+    assert first.processed == 2
+    want = ([(0, 20), (MONTH, 20)], 2, 4, [(2 * MONTH, "old")])
+    assert stored() == want
+    assert jobs.run_recurring_billing_job(spark, events, root, out, 2 * MONTH).first().processed == 0
+    assert stored() == want
+    jobs.run_recurring_billing_job(spark, events, root, out, 3 * MONTH)
+    assert stored()[0] == [(0, 20), (MONTH, 20), (2 * MONTH, 10)]

@@ -7,10 +7,10 @@ import os
 import duckdb
 import pytest
 
-from meterline.plans import base, billing, catalog, ingestion, reports, usage
+from meterline.plans import base, billing, catalog, ingestion, receivables, reports, usage
 
 TABLES = ["meter_events", "customer_rows", "meters", "plans", "charges", "tiers", "subscription_rows",
-          "billing_runs", "invoices", "catalog_requests"]
+          "billing_runs", "invoices", "catalog_requests", "payment_feed", "request_samples"]
 
 
 def duck(root, sql):
@@ -81,6 +81,9 @@ def same(spark_df, cols, rows, json_cols=()):
     (ingestion.validate_event_references, ingestion.VALIDATE_EVENT_REFERENCES_SQL, ()),
     (ingestion.ingest_rejections, ingestion.INGEST_REJECTIONS_SQL, ()),
     (usage.unbilled_late_usage, usage.UNBILLED_LATE_USAGE_SQL, ()),
+    (reports.latency_report, reports.LATENCY_REPORT_SQL, ()),
+    (receivables.receivables_by_customer, receivables.RECEIVABLES_BY_CUSTOMER_SQL, ()),
+    (receivables.payment_notifications, receivables.PAYMENT_NOTIFICATIONS_SQL, ()),
 ])
 def test_job_matches_reference_sql(spark, sf001, job, sql, json_cols):
     cols, rows = duck(sf001, sql)

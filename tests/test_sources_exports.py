@@ -40,10 +40,11 @@ def test_hourly_flush(spark):
 
 
 def test_latency_report_nearest_rank(spark):
-    rows = [("/a", float(i), 200 if i % 10 else 500) for i in range(1, 101)] + [("/b", 5.0, 200)]
-    df = spark.createDataFrame(rows, "endpoint string, elapsed_ms double, status int")
+    rows = [(i, "/a", float(i), 200 if i % 10 else 500) for i in range(1, 101)] + [(101, "/b", 5.0, 200)] * 2
+    df = spark.createDataFrame(rows, "sample_id bigint, endpoint string, elapsed_ms double, status int")
     got = {r.endpoint: r for r in latency_report(df, 10.0).collect()}
     a = got["/a"]
-    assert (a.p50, a.p95, a.p99, a.ok, a.other) == (50.0, 95.0, 99.0, 90, 10)
-    assert math.isclose(got[None].per_second, 10.1)
-    assert got["/b"].p99 == 5.0
+    assert (a.p50_ms, a.p95_ms, a.p99_ms, a.ok, a.err) == (50.0, 95.0, 99.0, 90, 10)
+    assert math.isclose(got["TOTAL"].req_per_sec, 10.1)
+    assert {r.endpoint for r in latency_report(df.where("endpoint = '/b'"), 10.0).collect()} == {"/b"}
+    assert got["/b"].p99_ms == 5.0
