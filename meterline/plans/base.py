@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import admission
 from ..operators.changelog import latest_by_key
@@ -25,20 +26,30 @@ def store(spark: SparkSession, root: str) -> Store:
 EVENTS_PATH_SETTING = "meterline.events.path"
 
 
-def admitted_events(s: Store) -> DataFrame:
+def admitted_events(s: Store, start: int | None = None, end: int | None = None) -> DataFrame:
     """Stored events: HTTP submissions that pass admission, first submission per id.
 
     Admission runs over the submission log unless ``meterline.events.path`` names a
-    stored events table, which is then read directly (admit once, report many)."""
+    stored events table, which is then read directly (admit once, report many). A caller
+    that needs only ``start <= timestamp < end`` says so: other days are then not read
+    from the stored table. Callers still filter, as admission returns every event."""
     from ..sources.tables import read_stored_events
 
     path = s.spark.conf.get(EVENTS_PATH_SETTING, None)
     if path:
-        return read_stored_events(s.spark, path).drop("event_date")
+        return read_stored_events(s.spark, path, start, end).drop("event_date")
     admitted, _ = admission.admit_http(s.meter_events, s.customer_rows, s.meters)
     return admitted
 
 
+def events_of_periods(s: Store, periods: DataFrame) -> DataFrame:
+    """Admitted events for metering ``periods``; of a stored table only the days they span."""
+    if not s.spark.conf.get(EVENTS_PATH_SETTING, None):
+        return admitted_events(s)
+    span = periods.agg(F.min("period_start").alias("start"), F.max("period_end").alias("end")).first()
+    return admitted_events(s, span.start or 0, span.end or 0)
+
+
 def current_customers(s: Store) -> DataFrame:
     """Latest version of every customer."""
     return latest_by_key(s.customer_rows)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from ..operators import billing as B
 from ..operators.usage import active_periods, usage_sum as _usage_sum
-from .base import ADMITTED_EVENTS_SQL, AS_OF, admitted_events, store
+from .base import ADMITTED_EVENTS_SQL, AS_OF, admitted_events, events_of_periods, store
 
 
 def billing_pass(spark: SparkSession, root: str, as_of: int = AS_OF) -> B.BillingPass:
     """All outputs of the scheduled pass at ``as_of``."""
     s = store(spark, root)
-    return B.plan_pass(admitted_events(s), s.subscription_rows, s.billing_runs, s.customer_rows,
+    return B.plan_pass(events_of_periods(s, unbilled_periods(spark, root, as_of)), s.subscription_rows, s.billing_runs, s.customer_rows,
                        s.plans, s.charges, s.tiers, as_of)
 
 
@@ -31,7 +31,8 @@ def unbilled_periods(spark: SparkSession, root: str, as_of: int = AS_OF) -> Data
 def usage_sum(spark: SparkSession, root: str) -> DataFrame:
     """Exact quantity total and event count per active subscription period and metric."""
     s = store(spark, root)
-    u = _usage_sum(admitted_events(s), active_periods(s.subscription_rows))
+    periods = active_periods(s.subscription_rows)
+    u = _usage_sum(events_of_periods(s, periods), periods)
     return u.select("subscription_id", "customer_id", "metric", "quantity", "events")
 
 
@@ -107,7 +108,7 @@ def export_meter_events(spark: SparkSession, root: str, as_of: int = AS_OF) -> D
 
     s = store(spark, root)
     bp = billing_pass(spark, root, as_of)
-    usage = _usage_sum(admitted_events(s), bp.invoices.select(*B.PERIOD_COLUMNS[:2], "period_start", "period_end"))
+    usage = _usage_sum(events_of_periods(s, unbilled_periods(spark, root, as_of)), bp.invoices.select(*B.PERIOD_COLUMNS[:2], "period_start", "period_end"))
     return meter_event_records(bp.invoices, usage, s.customer_rows)
 
 
@@ -149,7 +150,7 @@ def off_cycle_pass(spark: SparkSession, root: str, period_start: int,
             .when(F.col("_rs").isNotNull(), F.lit("billing_run_exists")))
     j = j.withColumn("code", code).drop("_rs", "_rp")
     billable = j.where(F.col("code").isNull()).select(*B.PERIOD_COLUMNS)
-    bp = B.build_pass(billable, admitted_events(s), s.customer_rows, s.plans, s.charges, s.tiers, period_end)
+    bp = B.build_pass(billable, admitted_events(s, period_start, period_end), s.customer_rows, s.plans, s.charges, s.tiers, period_end)
     amounts = bp.invoices.select(F.col("subscription_id").alias("_is"), "amount_cents")
     errors = bp.periods.where(~F.col("plan_ok")).select(F.col("subscription_id").alias("_es"))
     out = (j.join(amounts, F.col("subscription_id") == F.col("_is"), "left")
@@ -200,4 +201,4 @@ def export_meter_events_hourly(spark: SparkSession, root: str, as_of: int = AS_O
     s = store(spark, root)
     bp = billing_pass(spark, root, as_of)
     periods = bp.invoices.select(*B.PERIOD_COLUMNS[:2], "period_start", "period_end")
-    return usage_flush_records(admitted_events(s), periods, s.customer_rows, "hourly")
+    return usage_flush_records(events_of_periods(s, unbilled_periods(spark, root, as_of)), periods, s.customer_rows, "hourly")

@@ -40,7 +40,7 @@ def bill_recurring_periods(spark: SparkSession, root: str, as_of: int = AS_OF, f
     s = store(spark, root)
     subs = current_subscriptions(s)
     changes = PER.migrate_plan(subs, s.plans, from_plan, to_plan)
-    bp, advanced = recurring_pass(s, admitted_events(s), subs, changes, s.billing_runs, as_of)
+    bp, advanced = recurring_pass(s, admitted_events(s, end=as_of), subs, changes, s.billing_runs, as_of)
     return bp.invoices.join(advanced.drop("next_plan_id"), "subscription_id", "left")
 
 

@@ -9,7 +9,7 @@ from ..operators.billing import stored_rows
 from ..operators.changelog import latest_by_key
 from ..operators.usage import active_periods, usage_sum
 from . import base as _base
-from .base import ADMITTED_EVENTS_SQL, APRIL_2026, AS_OF, MAY_2026, admitted_events, store
+from .base import ADMITTED_EVENTS_SQL, APRIL_2026, AS_OF, MAY_2026, admitted_events, events_of_periods, store
 from .billing import billing_pass
 
 
@@ -39,7 +39,7 @@ def near_plan_limit(spark: SparkSession, root: str, threshold: float = 80.0) ->
     """Active subscriptions past a percentage of a tiered charge's first tier bound."""
     s = store(spark, root)
     periods = active_periods(s.subscription_rows)
-    usage = usage_sum(admitted_events(s), periods)
+    usage = usage_sum(events_of_periods(s, periods), periods)
     return R.near_plan_limit(usage, periods, s.charges, s.tiers, threshold)
 
 
@@ -86,7 +86,7 @@ def usage_by_plan_charge(spark: SparkSession, root: str) -> DataFrame:
 def customers_metered_or_invoiced(spark: SparkSession, root: str, month: tuple = APRIL_2026) -> DataFrame:
     """Customers metered or invoiced in a month, with counts from both sides."""
     s = store(spark, root)
-    return R.customers_metered_or_invoiced(admitted_events(s), s.invoices, *month)
+    return R.customers_metered_or_invoiced(admitted_events(s, *month), s.invoices, *month)
 
 
 def customers_without_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +165,7 @@ def submissions_page(spark: SparkSession, root: str) -> DataFrame:
 
 def kept_and_lost_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customers kept, lost and gained between April and May 2026."""
-    return R.kept_and_lost_customers(admitted_events(store(spark, root)), APRIL_2026, MAY_2026)
+    return R.kept_and_lost_customers(admitted_events(store(spark, root), APRIL_2026[0], MAY_2026[1]), APRIL_2026, MAY_2026)
 
 
 def email_domains(spark: SparkSession, root: str) -> DataFrame:

@@ -10,14 +10,15 @@ from ..functions.numeric import exact_sum
 from ..operators import usage as U
 from ..operators.changelog import existing_ids, latest_by_key
 from ..operators.pricing import lines_for_periods, price_lines
-from .base import ADMITTED_EVENTS_SQL, admitted_events, store
+from .base import ADMITTED_EVENTS_SQL, admitted_events, events_of_periods, store
 
 _KEYS = ["subscription_id", "customer_id", "metric"]
 
 
 def _usage(spark: SparkSession, root: str, key: str = "key") -> DataFrame:
     s = store(spark, root)
-    return U.period_usage(admitted_events(s), U.active_periods(s.subscription_rows), key)
+    periods = U.active_periods(s.subscription_rows)
+    return U.period_usage(events_of_periods(s, periods), periods, key)
 
 
 def usage_count(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +39,8 @@ def usage_unique_count(spark: SparkSession, root: str, key: str = "key") -> Data
 def usage_by_declared(spark: SparkSession, root: str) -> DataFrame:
     """Usage under each metric's declared aggregation."""
     s = store(spark, root)
-    u = U.usage_by_declared(admitted_events(s), U.active_periods(s.subscription_rows), s.meters)
+    periods = U.active_periods(s.subscription_rows)
+    u = U.usage_by_declared(events_of_periods(s, periods), periods, s.meters)
     return u.select(*_KEYS, "aggregation", "value")
 
 
@@ -49,7 +51,7 @@ def current_usage(spark: SparkSession, root: str) -> DataFrame:
     periods = U.active_periods(s.subscription_rows).join(
         existing_ids(s.customer_rows).withColumnRenamed("id", "_cid"), F.col("customer_id") == F.col("_cid"),
         "left_semi")
-    usage = U.usage_by_declared(admitted_events(s), periods, s.meters).select(
+    usage = U.usage_by_declared(events_of_periods(s, periods), periods, s.meters).select(
         F.col("subscription_id").alias("_us"), F.col("metric").alias("_um"), "value", "last_timestamp")
     metrics = latest_by_key(s.meters).where(F.col("status") == "active").select(
         F.col("id").alias("metric"), "aggregation")
@@ -69,7 +71,7 @@ def usage_gauge(spark: SparkSession, root: str, metric: str = "disk_gib") -> Dat
 def _live_lines(spark: SparkSession, root: str) -> DataFrame:
     s = store(spark, root)
     periods = U.active_periods(s.subscription_rows)
-    usage = U.usage_sum(admitted_events(s), periods)
+    usage = U.usage_sum(events_of_periods(s, periods), periods)
     return price_lines(periods, usage, s.plans, s.charges, s.tiers)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..config import MICROS_PER_HOUR
 from ..functions.timefns import utc_date
 from ..operators import admission as A
 from ..operators import intake as I
@@ -15,6 +16,9 @@ from ..operators.pricing import price_lines
 from ..operators.usage import active_periods
 from ..sources.tables import EVENTS, INBOUND_PAYLOADS, METER_EVENTS
 
+WINDOWS = ("customer_id string, metric string, window_start timestamp, window_end timestamp, events bigint, "
+           "quantity double, last bigint, batch_id bigint")
+
 HTTP_EVENT_COLUMNS = ["id", "tenant_id", "customer_id", "metric", "quantity", "timestamp", "properties",
                       "received_at", "seq"]
 
@@ -126,41 +130,48 @@ def queue_intake(spark: SparkSession, source: str, out: str, max_files_per_trigg
     return paths
 
 
-def usage_windows(spark: SparkSession, events_path: str, out: str, lateness: str = "26 hours",
+WINDOW_KEY = ["customer_id", "metric", "window_start"]
+
+
+def usage_windows(spark: SparkSession, events_path: str, out: str, lateness_hours: int = 25,
                   max_files_per_trigger: int = 10_000) -> str:
     """Hourly usage per customer and metric from the stored-events stream.
 
     The watermark trails the latest event time by more than the admission window
-    (24 h before arrival), so no admitted event is late; state for older hours is
-    dropped. Each batch writes the windows it changed to ``windows`` (the latest version
-    of a window is its value); ``closed_windows`` receives each window once, when the
-    watermark has passed its end and it can no longer change."""
+    (24 h before to 60 s after arrival), so no admitted event is late; state for older
+    hours is dropped. Each batch writes the windows it changed to ``windows`` (the latest
+    version of a window is its value), then the windows whose end the watermark has passed
+    since the batch before to ``closed_windows``, where each window stands once."""
     schema = EVENTS + ", event_date date, batch_id bigint"
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(events_path)
               .withColumn("event_time", F.timestamp_micros("timestamp"))
-              .withWatermark("event_time", lateness))
+              .withWatermark("event_time", f"{lateness_hours} hours"))
     agg = stream.groupBy(F.window("event_time", "1 hour"), "customer_id", "metric").agg(
-        F.count(F.lit(1)).alias("events"), F.sum(F.col("quantity").cast("decimal(28,6)")).alias("quantity"))
-    path = f"{out}/windows"
+        F.count(F.lit(1)).alias("events"), F.sum(F.col("quantity").cast("decimal(28,6)")).alias("quantity"),
+        F.max("timestamp").alias("last"))
+    path, marks_path = f"{out}/windows", f"{out}/window_marks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("customer_id", "metric", F.col("window.start").alias("window_start"),
                             F.col("window.end").alias("window_end"), "events",
-                            F.col("quantity").cast("double").alias("quantity"))
+                            F.col("quantity").cast("double").alias("quantity"), "last")
         write_batch(rows, path, batch_id)
+        stored = spark.read.schema(WINDOWS).parquet(path)
+        write_batch(stored.where(F.col("batch_id") == batch_id).agg(F.max("last").alias("last")), marks_path, batch_id)
+        marks = spark.read.parquet(marks_path).where(F.col("batch_id") <= batch_id).agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("last"))).alias("before"), F.max("last").alias("now")).first()
+        lateness = lateness_hours * MICROS_PER_HOUR
+        end = F.unix_micros("window_end")
+        passed = F.lit(False) if marks.now is None else end <= marks.now - lateness
+        if marks.before is not None:
+            passed = passed & (end > marks.before - lateness)
+        closed = latest_versions(stored.where((F.col("batch_id") <= batch_id) & passed), WINDOW_KEY)
+        write_batch(closed.drop("last"), f"{out}/closed_windows", batch_id)
 
     query = (agg.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{out}/_windows_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    # Closed windows: append mode emits each window once, after the watermark has passed
-    # its end, through the exactly-once Parquet file sink.
-    closed = agg.select("customer_id", "metric", F.col("window.start").alias("window_start"),
-                        F.col("window.end").alias("window_end"), "events",
-                        F.col("quantity").cast("double").alias("quantity"))
-    final = (closed.writeStream.outputMode("append").format("parquet").option("path", f"{out}/closed_windows")
-             .option("checkpointLocation", f"{out}/_closed_windows_checkpoint").trigger(availableNow=True).start())
-    final.awaitTermination()
     return path
 
 

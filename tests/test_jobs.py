@@ -64,15 +64,20 @@ def test_stored_events_read_prunes_date_partitions(spark, data_dir, tmp_path):
 
 
 def test_reports_can_read_the_stored_events_table(spark, data_dir, tmp_path):
-    from meterline.plans import reports
+    from meterline.plans import billing, reports
     from meterline.plans.base import EVENTS_PATH_SETTING
 
     root, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "out")
     jobs.ingest_http_job(spark, root, out).collect()
-    derived = sorted(tuple(r) for r in reports.daily_usage(spark, root).collect())
+    read = lambda: [sorted(map(str, q(spark, root).collect())) for q in
+                    (reports.daily_usage, billing.usage_sum, billing.run_billing, reports.kept_and_lost_customers)]
+    derived = read()
     spark.conf.set(EVENTS_PATH_SETTING, f"{out}/events")
     try:
-        stored = sorted(tuple(r) for r in reports.daily_usage(spark, root).collect())
+        stored = read()
+        billing.usage_sum(spark, root).createOrReplaceTempView("usage_of_stored_events")
+        plan = spark.sql("EXPLAIN SELECT * FROM usage_of_stored_events").collect()[0][0]
+        assert "PartitionFilters: [isnotnull(event_date" in plan
     finally:
         spark.conf.unset(EVENTS_PATH_SETTING)
     assert stored == derived

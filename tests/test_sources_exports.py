@@ -7,7 +7,7 @@ import math
 
 from meterline.operators.exports import usage_flush_records
 from meterline.operators.reports import latency_report
-from meterline.sources.jsonlines import read_event_json, to_json_lines
+from meterline.sources.jsonlines import load_event_json, read_event_json, to_json_lines
 
 
 def test_read_event_json_types(spark, tmp_path):
@@ -23,6 +23,16 @@ def test_read_event_json_types(spark, tmp_path):
                    (False, None, None, None, None), (False, None, None, None, None)]
 
 
+def test_load_event_json_sets_unreadable_lines_aside(spark, tmp_path):
+    path, out = tmp_path / "events.jsonl", str(tmp_path / "loaded")
+    good = '{"event_id": " \u00c4 b", "quantity": 2, "properties": {"k": [1, null]}, "client": "sdk"}'
+    path.write_text("\n".join([good, good, good[:-1], '{"event_id": "n", "properties": null}', "{}"]) + "\n", encoding="utf-8")
+    got = sorted(map(str, (tuple(r) for r in load_event_json(spark, str(path), out).collect())))
+    event = (" \u00c4 b", None, None, 2.0, None, '{"k":[1,null]}')
+    assert got == sorted(map(str, [event, event, ("n", *[None] * 5), (None,) * 6]))
+    assert [r.text for r in spark.read.parquet(f"{out}/readable=false").collect()] == [good[:-1]]
+
+
 def test_json_lines_keep_nulls(spark):
     df = spark.createDataFrame([("x", None, 3)], "a string, b string, c bigint")
     assert json.loads(to_json_lines(df).collect()[0].json) == {"a": "x", "b": None, "c": 3}

@@ -85,20 +85,25 @@ def test_stream_balances_equal_batch_pricing(spark, data_dir):
     assert rows(stream_balances(spark, root), cols) == rows(want, cols)
 
 
-def test_closed_windows_are_emitted_once_and_match(spark, data_dir, tmp_path):
+def test_closed_windows_are_emitted_once_across_a_restart(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "odd")
     s = Store(spark, root)
-    out = str(tmp_path / "out")
-    source = str(tmp_path / "src")
-    split_source(root, "meter_events", "seq", source, parts=1)
-    paths = S.http_intake(spark, source, s.customer_rows, s.meters, out)
-    S.usage_windows(spark, paths["events"], out)
-    closed = spark.read.parquet(f"{out}/closed_windows")
-    assert closed.groupBy("customer_id", "metric", "window_start").count().where("count > 1").count() == 0
-    latest = S.latest_versions(S.read_sink(spark, f"{out}/windows"), ["customer_id", "metric", "window_start"])
+    staging, source, out = str(tmp_path / "staging"), str(tmp_path / "src"), str(tmp_path / "out")
+    files = split_source(root, "meter_events", [("received_at", "ascending"), ("seq", "ascending")], staging, parts=3)
+    os.makedirs(source)
+    for i, file in enumerate(files):
+        os.link(file, os.path.join(source, f"part-{i}.parquet"))
+        paths = S.http_intake(spark, source, s.customer_rows, s.meters, out)
+        S.usage_windows(spark, paths["events"], out)
     cols = ["customer_id", "metric", "window_start", "events", "quantity"]
-    closed_rows = set(rows(closed, cols))
-    assert closed_rows and closed_rows <= set(rows(latest, cols))
+    events = S.read_sink(spark, paths["events"])
+    mark = events.agg(F.max("timestamp")).first()[0] - 25 * 3_600_000_000
+    hour = F.floor(F.col("timestamp") / F.lit(3_600_000_000)) * F.lit(3_600_000_000)
+    want = events.where(hour + 3_600_000_000 <= mark).groupBy(
+        "customer_id", "metric", F.timestamp_micros(hour).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("events"), exact_sum(F.col("quantity")).alias("quantity"))
+    closed = rows(spark.read.parquet(f"{out}/closed_windows"), cols)
+    assert closed and closed == rows(want, cols)
 
 
 def test_live_balances_survive_a_restart(spark, data_dir, tmp_path):
