@@ -15,13 +15,25 @@ QUANTITY_DECIMAL = "decimal(28,6)"
 
 
 def as_exact(quantity: Column) -> Column:
-    """The quantity as an exact decimal with six places."""
-    return quantity.cast(QUANTITY_DECIMAL)
+    """The quantity as an exact decimal with six places; null when it has too many digits."""
+    return quantity.try_cast(QUANTITY_DECIMAL)
+
+
+def exact_total(quantity: Column) -> Column:
+    """Order-independent decimal sum. One quantity with too many digits makes the total
+    unknown (null): it neither stops the job nor drops out of the sum."""
+    exact = as_exact(quantity)
+    return F.when(F.count(exact) == F.count(quantity), F.try_sum(exact))
 
 
 def exact_sum(quantity: Column) -> Column:
-    """Order-independent sum of quantities, returned as double."""
-    return F.sum(as_exact(quantity)).cast("double")
+    """``exact_total`` as double."""
+    return exact_total(quantity).cast("double")
+
+
+def whole_sum(amount: Column) -> Column:
+    """Sum of amounts that is null as soon as one of them is."""
+    return F.when(F.count(amount) == F.count(F.lit(1)), F.sum(amount))
 
 
 def cents(amount: Column) -> Column:

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_TENANT
 from ..functions.ids import stable_id
+from ..functions.numeric import whole_sum
 from .changelog import existing_ids, latest_by_key
 from .pricing import price_lines
 from .usage import usage_by_declared, usage_sum
@@ -91,13 +92,15 @@ def run_id(tenant: str, role: str) -> F.Column:
 def build_pass(periods: DataFrame, events: DataFrame, customer_rows: DataFrame, plans: DataFrame,
                charges: DataFrame, tiers: DataFrame, as_of: int, skipped: DataFrame | None = None,
                tenant: str = DEFAULT_TENANT, aggregation: str = "sum",
-               meters: DataFrame | None = None) -> BillingPass:
+               meters: DataFrame | None = None, store_lines: bool = False) -> BillingPass:
     """Meter, price and invoice ``periods`` (PERIOD_COLUMNS), none of which is billed yet.
 
     ``skipped`` is a one-row DataFrame with the count of active subscriptions left out
     (not due, or already run); it only feeds the summary. ``aggregation="sum"`` prices
     the quantity total of every metric; ``"declared"`` prices each metric's declared
     aggregation (sum, count, max or unique count of property ``key``) and needs ``meters``.
+    ``store_lines`` checkpoints the priced lines, so that several outputs meter once.
+    A period with usage out of range fails alone, like one without a plan.
     """
     periods = classify_periods(periods.select(*PERIOD_COLUMNS), plans, customer_rows)
     if aggregation == "sum":
@@ -108,21 +111,31 @@ def build_pass(periods: DataFrame, events: DataFrame, customer_rows: DataFrame,
     else:
         raise ValueError("aggregation is 'sum', or 'declared' with meters")
     lines = price_lines(periods.where(F.col("plan_ok")).select(*PERIOD_COLUMNS), usage, plans, charges, tiers)
-    billable = periods.where(F.col("error").isNull()).select(*PERIOD_COLUMNS)
+    if store_lines:
+        lines = lines.checkpoint()
     totals = lines.groupBy(F.col("subscription_id").alias("_ls"), F.col("period_start").alias("_lp")).agg(
-        F.sum("amount_cents").alias("amount_cents"), F.count(F.lit(1)).alias("lines"))
+        whole_sum(F.col("amount_cents")).alias("amount_cents"), F.count(F.lit(1)).alias("lines"))
+    found = periods.where(F.col("error").isNull()).select(*PERIOD_COLUMNS)
+    unpriced = totals.where(F.col("amount_cents").isNull()).select(F.col("_ls").alias("_fs"), F.col("_lp").alias("_fp"))
+    periods = periods.join(unpriced, (F.col("subscription_id") == F.col("_fs")) & (F.col("period_start") == F.col("_fp")), "left")
+    periods = periods.withColumn("error", F.coalesce("error", F.when(
+        F.col("_fs").isNotNull(), F.format_string("sub %s: usage out of range", F.col("subscription_id"))))).drop("_fs", "_fp")
+    billable = periods.where(F.col("error").isNull()).select(*PERIOD_COLUMNS)
     currency = latest_by_key(plans).select(F.col("id").alias("_pid"), "currency")
-    invoices = (billable.join(totals, (F.col("subscription_id") == F.col("_ls"))
+    invoices = (found.join(totals, (F.col("subscription_id") == F.col("_ls"))
                               & (F.col("period_start") == F.col("_lp")), "left")
+                .where(F.col("_ls").isNull() | F.col("amount_cents").isNotNull())
                 .join(currency, F.col("plan_id") == F.col("_pid"), "left")
                 .select("subscription_id", "customer_id", "currency",
                         F.coalesce("amount_cents", F.lit(0)).cast("bigint").alias("amount_cents"),
                         "period_start", "period_end", F.lit("open").alias("status"),
                         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
                         F.lit(as_of).cast("bigint").alias("created_at")))
-    line_items = lines.join(billable.select(F.col("subscription_id").alias("_bs"), F.col("period_start").alias("_bp")),
-                            (F.col("subscription_id") == F.col("_bs")) & (F.col("period_start") == F.col("_bp")),
-                            "left_semi")
+    of_period = Window.partitionBy("subscription_id", "period_start")
+    priced = lines.withColumn("_unpriced", F.max(F.col("amount_cents").isNull()).over(of_period)).where(~F.col("_unpriced"))
+    line_items = priced.drop("_unpriced").join(
+        found.select(F.col("subscription_id").alias("_bs"), F.col("period_start").alias("_bp")),
+        (F.col("subscription_id") == F.col("_bs")) & (F.col("period_start") == F.col("_bp")), "left_semi")
     pending = periods.select(*PERIOD_COLUMNS, F.lit("pending").alias("status"),
                              F.lit(False).alias("has_invoice"), F.lit(as_of).cast("bigint").alias("created_at"),
                              F.lit(0).cast("bigint").alias("completed_at"))
@@ -151,19 +164,19 @@ def plan_pass(events: DataFrame, subscription_rows: DataFrame, billing_runs: Dat
               customer_rows: DataFrame, plans: DataFrame, charges: DataFrame, tiers: DataFrame,
               as_of: int, grace: int = 0, completed_only: bool = False,
               tenant: str = DEFAULT_TENANT, aggregation: str = "sum", meters: DataFrame | None = None,
-              bill_cancelled: bool = False) -> BillingPass:
+              bill_cancelled: bool = False, store_lines: bool = False) -> BillingPass:
     """The scheduled pass at ``as_of``: due, unbilled periods of active subscriptions.
 
     ``grace`` delays due-ness so late events can still arrive; ``completed_only`` lets a
     stuck pending run be retried; ``bill_cancelled`` also bills cancelled subscriptions'
-    closing period; ``aggregation`` as in :func:`build_pass`."""
+    closing period; ``aggregation`` and ``store_lines`` as in :func:`build_pass`."""
     due = due_subscriptions(subscription_rows, as_of, grace, include_cancelled=bill_cancelled)
     unbilled = unbilled_periods(due, billing_runs, completed_only)
     skipped = skipped_count(subscription_rows, unbilled.join(
         latest_by_key(subscription_rows).where(F.col("status") == "active").select(F.col("id").alias("_aid")),
         F.col("subscription_id") == F.col("_aid"), "left_semi"), as_of)
     return build_pass(unbilled, events, customer_rows, plans, charges, tiers, as_of, skipped, tenant,
-                      aggregation, meters)
+                      aggregation, meters, store_lines)
 
 
 def stored_rows(bp: BillingPass, as_of: int, tenant: str = DEFAULT_TENANT) -> dict[str, DataFrame]:

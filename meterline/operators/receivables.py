@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import MONTHLY_MICROS
+from ..functions.numeric import whole_sum
 from .changelog import existing_ids, latest_by_key
 from .pricing import price_lines
 from .usage import usage_sum
@@ -47,14 +48,13 @@ def audit_invoices(invoices: DataFrame, billing_runs: DataFrame, events: DataFra
                             "period_end", F.col("created_at").alias("known_by"))
     usage = usage_sum(events, periods, known_by="known_by")
     totals = (price_lines(periods, usage, plans, charges, tiers).groupBy(F.col("subscription_id").alias("_invoice"))
-              .agg(F.sum("amount_cents").alias("_total")))
-    expected = F.when(F.col("_plan").isNotNull(), F.coalesce("_total", F.lit(0)))
-    out = billed.join(totals, F.col("id") == F.col("_invoice"), "left").select(
+              .agg(whole_sum(F.col("amount_cents")).alias("_total")))
+    expected = F.when(F.col("_plan").isNotNull(), F.when(F.col("_invoice").isNull(), 0).otherwise(F.col("_total")))
+    result = F.when(F.col("_plan").isNull(), "unknown_plan").when(F.col("amount_cents") == expected, "match").otherwise("differs")
+    return billed.join(totals, F.col("id") == F.col("_invoice"), "left").select(
         F.col("id").alias("invoice_id"), "customer_id", "subscription_id", "plan_id", "currency",
         F.col("amount_cents").alias("billed_cents"), expected.alias("expected_cents"),
-        (F.col("amount_cents") - expected).alias("difference_cents"))
-    return out.withColumn("result", F.when(F.col("difference_cents").isNull(), "unknown_plan")
-                          .when(F.col("difference_cents") == 0, "match").otherwise("differs"))
+        (F.col("amount_cents") - expected).alias("difference_cents"), result.alias("result"))
 
 
 def compare_plan_costs(periods: DataFrame, events: DataFrame, plans: DataFrame, charges: DataFrame,
@@ -72,7 +72,7 @@ def compare_plan_costs(periods: DataFrame, events: DataFrame, plans: DataFrame,
         (F.col("_own") == F.col("_other")).alias("is_own"), "currency")
     costs = (price_lines(candidates, usage_sum(events, periods), plans, charges, tiers)
              .groupBy(F.col("subscription_id").alias("_s"), F.col("plan_id").alias("_p"))
-             .agg(F.sum("amount_cents").alias("_cost")))
+             .agg(whole_sum(F.col("amount_cents")).alias("_cost")))
     priced = candidates.join(costs, (F.col("subscription_id") == F.col("_s")) & (F.col("plan_id") == F.col("_p")), "left")
     priced = priced.withColumn("cost_cents", F.coalesce("_cost", F.lit(0)))
     own_cost = F.max(F.when(F.col("is_own"), F.col("cost_cents"))).over(Window.partitionBy("subscription_id"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import jsonfns
-from ..functions.numeric import as_exact, exact_sum
+from ..functions.numeric import as_exact, exact_sum, exact_total
 from ..functions.timefns import iso_weekday, utc_date, utc_hour
 from .changelog import latest_by_key
 
@@ -234,7 +234,7 @@ def metric_quantity_summary(events: DataFrame, min_events: int = 10) -> DataFram
     at least ``min_events`` events."""
     agg = events.groupBy("metric").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum(as_exact(F.col("quantity"))).alias("_total"),
+        exact_total(F.col("quantity")).alias("_total"),
         F.min("quantity").alias("min_quantity"), F.max("quantity").alias("max_quantity"),
         F.count_if(F.col("quantity") < 0).alias("negatives"),
         F.count_distinct("customer_id").alias("customers"))
@@ -334,7 +334,7 @@ def top_customers_per_metric(events: DataFrame, k: int = 3, buckets: int = 64) -
     """Top ``k`` customers per metric. Ranking runs first inside (metric, customer hash
     bucket) groups, keeping k per bucket, then over at most ``k * buckets`` rows per
     metric: exact, and no metric's customers meet in one task."""
-    totals = events.groupBy("metric", "customer_id").agg(F.sum(as_exact(F.col("quantity"))).alias("_t"))
+    totals = events.groupBy("metric", "customer_id").agg(exact_total(F.col("quantity")).alias("_t"))
     order = [F.col("_t").desc(), F.col("customer_id").asc()]
     bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
     local = Window.partitionBy("metric", "_b").orderBy(*order)
@@ -362,7 +362,7 @@ def daily_change(events: DataFrame) -> DataFrame:
 def running_usage(events: DataFrame) -> DataFrame:
     """Per customer and UTC day: the day total, the running total and the trailing seven-calendar-day total."""
     day = events.withColumn("day", utc_date(F.col("timestamp"))).groupBy("customer_id", "day").agg(
-        F.sum(as_exact(F.col("quantity"))).alias("_t"))
+        exact_total(F.col("quantity")).alias("_t"))
     w = Window.partitionBy("customer_id").orderBy("day")
     days = F.datediff(F.col("day"), F.lit("1970-01-01"))
     trailing = Window.partitionBy("customer_id").orderBy(days).rangeBetween(-6, 0)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonfns
-from ..functions.numeric import as_exact
+from ..functions.numeric import exact_sum
 from .changelog import latest_by_key
 
 AGGREGATIONS = ("sum", "count", "max", "unique_count")
@@ -77,7 +77,7 @@ def period_usage(events: DataFrame, periods: DataFrame, unique_key: str = "key")
     paired = events_in_periods(events.select("customer_id", "metric", "quantity", "timestamp", "properties"),
                                periods)
     agg = [
-        F.sum(as_exact(F.col("quantity"))).cast("double").alias("quantity"),
+        exact_sum(F.col("quantity")).alias("quantity"),
         F.count(F.lit(1)).alias("events"),
         F.max("quantity").alias("max_quantity"),
         F.max("timestamp").alias("last_timestamp"),
@@ -97,7 +97,7 @@ def usage_sum(events: DataFrame, periods: DataFrame, known_by: str | None = None
     if known_by:
         paired = paired.where(F.unix_micros("received_at") <= F.col(known_by))
     return _per_period(paired, periods, [
-        F.sum(as_exact(F.col("quantity"))).cast("double").alias("quantity"), F.count(F.lit(1)).alias("events")])
+        exact_sum(F.col("quantity")).alias("quantity"), F.count(F.lit(1)).alias("events")])
 
 
 def declared_value(aggregation: Column) -> Column:

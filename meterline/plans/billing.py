@@ -152,10 +152,8 @@ def off_cycle_pass(spark: SparkSession, root: str, period_start: int,
     billable = j.where(F.col("code").isNull()).select(*B.PERIOD_COLUMNS)
     bp = B.build_pass(billable, admitted_events(s, period_start, period_end), s.customer_rows, s.plans, s.charges, s.tiers, period_end)
     amounts = bp.invoices.select(F.col("subscription_id").alias("_is"), "amount_cents")
-    errors = bp.periods.where(~F.col("plan_ok")).select(F.col("subscription_id").alias("_es"))
-    out = (j.join(amounts, F.col("subscription_id") == F.col("_is"), "left")
-           .join(errors.withColumn("_err", F.lit(True)), F.col("subscription_id") == F.col("_es"), "left"))
-    status = (F.when(F.col("code").isNotNull(), F.lit("rejected")).when(F.col("_err"), F.lit("error"))
+    out = j.join(amounts, F.col("subscription_id") == F.col("_is"), "left")
+    status = (F.when(F.col("code").isNotNull(), F.lit("rejected")).when(F.col("_is").isNull(), F.lit("error"))
               .otherwise(F.lit("invoiced")))
     result = out.select(
         "customer_id", F.when(~invalid, F.col("subscription_id")).alias("subscription_id"), "period_start",

@@ -36,7 +36,8 @@ def run_billing_job(spark: SparkSession, events: DataFrame, root: str, out: str,
     s = Store(spark, root)
     written_runs = _read_or_empty(spark, table_path(out, "billing_runs"), BILLING_RUNS)
     runs = s.billing_runs.unionByName(written_runs)
-    bp = B.plan_pass(events, s.subscription_rows, runs, s.customer_rows, s.plans, s.charges, s.tiers, as_of)
+    bp = B.plan_pass(events, s.subscription_rows, runs, s.customer_rows, s.plans, s.charges, s.tiers, as_of,
+                     store_lines=True)
     rows = B.stored_rows(bp, as_of)
     frozen = {name: df.checkpoint() for name, df in rows.items()}
     summary = bp.summary.checkpoint()
@@ -66,7 +67,7 @@ def run_recurring_billing_job(spark: SparkSession, events: DataFrame, root: str,
     changes = (_read_or_empty(spark, f"{out}/plan_changes", "subscription_id string, plan_id string, effective_at bigint")
                .join(subs.select(F.col("id").alias("subscription_id"), "current_period_start"), "subscription_id")
                .where(F.col("effective_at") > F.col("current_period_start")).drop("current_period_start"))
-    bp, advanced = recurring_pass(s, events, subs, changes, runs, as_of)
+    bp, advanced = recurring_pass(s, events, subs, changes, runs, as_of, store_lines=True)
     moved = (subs.join(advanced, F.col("id") == F.col("subscription_id"))
              .where(F.col("next_period_start") != F.col("current_period_start"))
              .withColumns({"current_period_start": F.col("next_period_start"), "current_period_end": F.col("next_period_end"),

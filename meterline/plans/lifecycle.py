@@ -45,7 +45,7 @@ def bill_recurring_periods(spark: SparkSession, root: str, as_of: int = AS_OF, f
 
 
 def recurring_pass(s: Store, events: DataFrame, subscriptions: DataFrame, changes: DataFrame, runs: DataFrame,
-                   as_of: int) -> tuple[B.BillingPass, DataFrame]:
+                   as_of: int, store_lines: bool = False) -> tuple[B.BillingPass, DataFrame]:
     """Bill the closed periods of ``subscriptions`` that have no run, under the plan in force.
 
     Also returns each active subscription's first period still open at ``as_of``:
@@ -54,7 +54,7 @@ def recurring_pass(s: Store, events: DataFrame, subscriptions: DataFrame, change
     rolled = PER.roll_periods(subscriptions, s.plans, changes, runs, as_of + 1)
     closed = F.col("period_end") <= as_of
     bp = B.build_pass(B.unbilled_periods(rolled.where(closed).select(*B.PERIOD_COLUMNS), runs), events,
-                      s.customer_rows, s.plans, s.charges, s.tiers, as_of)
+                      s.customer_rows, s.plans, s.charges, s.tiers, as_of, store_lines=store_lines)
     first = F.min_by(F.struct("period_start", "period_end", "plan_id"), "period_start").alias("_next")
     advanced = rolled.where(~closed).groupBy("subscription_id").agg(first).select(
         "subscription_id", F.col("_next.period_start").alias("next_period_start"),

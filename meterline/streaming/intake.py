@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..config import MICROS_PER_HOUR
+from ..functions.numeric import exact_total, whole_sum
 from ..functions.timefns import utc_date
 from ..operators import admission as A
 from ..operators import intake as I
@@ -148,7 +149,7 @@ def usage_windows(spark: SparkSession, events_path: str, out: str, lateness_hour
               .withColumn("event_time", F.timestamp_micros("timestamp"))
               .withWatermark("event_time", f"{lateness_hours} hours"))
     agg = stream.groupBy(F.window("event_time", "1 hour"), "customer_id", "metric").agg(
-        F.count(F.lit(1)).alias("events"), F.sum(F.col("quantity").cast("decimal(28,6)")).alias("quantity"),
+        F.count(F.lit(1)).alias("events"), exact_total(F.col("quantity")).alias("quantity"),
         F.max("timestamp").alias("last"))
     path, marks_path = f"{out}/windows", f"{out}/window_marks"
 
@@ -216,24 +217,23 @@ def live_balances(spark: SparkSession, events_path: str, subscription_rows: Data
 
 def period_totals(events: DataFrame, periods: DataFrame) -> DataFrame:
     """Exact quantity, event count and latest event time per subscription and metric."""
-    from ..functions.numeric import as_exact
     from ..operators.usage import events_in_periods
 
     paired = events_in_periods(events.select("customer_id", "metric", "quantity", "timestamp"), periods)
     return paired.groupBy("subscription_id", "metric").agg(
-        F.sum(as_exact(F.col("quantity"))).cast("decimal(38,6)").alias("quantity"), F.count(F.lit(1)).alias("events"),
+        exact_total(F.col("quantity")).cast("decimal(38,6)").alias("quantity"), F.count(F.lit(1)).alias("events"),
         F.max("timestamp").alias("last"))
 
 
 def balances(periods: DataFrame, totals: DataFrame, plans: DataFrame, charges: DataFrame, tiers: DataFrame,
              currency: DataFrame) -> DataFrame:
     """Priced open-period balance of each period whose plan exists, from ``period_totals`` rows
-    (several per subscription and metric are added up)."""
+    (several per subscription and metric are added up). A balance is null when usage is out of range."""
     summed = totals.groupBy(F.col("subscription_id").alias("_us"), "metric").agg(
-        F.sum("quantity").cast("double").alias("quantity"), F.sum("events").alias("events"))
+        whole_sum(F.col("quantity")).cast("double").alias("quantity"), F.sum("events").alias("events"))
     usage = periods.join(summed, F.col("subscription_id") == F.col("_us")).drop("_us")
     lines = price_lines(periods, usage, plans, charges, tiers)
-    amounts = lines.groupBy(F.col("subscription_id").alias("_ls")).agg(F.sum("amount_cents").alias("_bal"))
+    amounts = lines.groupBy(F.col("subscription_id").alias("_ls")).agg(whole_sum(F.col("amount_cents")).alias("_bal"))
     last = totals.groupBy(F.col("subscription_id").alias("_es")).agg(F.max("last").alias("updated_at"))
     plan_ids = plans.select(F.col("id").alias("_p")).distinct()
     with_plan = periods.join(plan_ids, F.col("plan_id") == F.col("_p"), "left_semi")
@@ -241,4 +241,4 @@ def balances(periods: DataFrame, totals: DataFrame, plans: DataFrame, charges: D
          .join(amounts, F.col("subscription_id") == F.col("_ls"), "left")
          .join(last, F.col("subscription_id") == F.col("_es"), "left"))
     return j.select("subscription_id", "customer_id", "plan_id", "currency", "period_start", "period_end",
-                    F.coalesce("_bal", F.lit(0)).cast("bigint").alias("balance_cents"), "updated_at")
+                    F.when(F.col("_ls").isNull(), 0).otherwise(F.col("_bal")).cast("bigint").alias("balance_cents"), "updated_at")
