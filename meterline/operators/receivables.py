@@ -74,7 +74,7 @@ def compare_plan_costs(periods: DataFrame, events: DataFrame, plans: DataFrame,
              .groupBy(F.col("subscription_id").alias("_s"), F.col("plan_id").alias("_p"))
              .agg(whole_sum(F.col("amount_cents")).alias("_cost")))
     priced = candidates.join(costs, (F.col("subscription_id") == F.col("_s")) & (F.col("plan_id") == F.col("_p")), "left")
-    priced = priced.withColumn("cost_cents", F.coalesce("_cost", F.lit(0)))
+    priced = priced.withColumn("cost_cents", F.when(F.col("_s").isNull(), 0).otherwise(F.col("_cost")))
     own_cost = F.max(F.when(F.col("is_own"), F.col("cost_cents"))).over(Window.partitionBy("subscription_id"))
     return priced.select("subscription_id", "plan_id", "customer_id", "is_own", "currency", "cost_cents",
                          (F.col("cost_cents") - own_cost).alias("difference_cents"))
