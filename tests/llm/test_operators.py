@@ -218,3 +218,21 @@ def test_language_model_scores(documents, nothing):
         assert f["score"] < 0
     bare = class_lm.fit_class_model(nothing)
     assert class_lm.score_texts(documents, bare).count() == len(rows)
+
+
+def test_rare_words_join_the_class_of_their_kind(spark):
+    # Invented texts in which words of two kinds alternate; most words are too rare to be clustered.
+    rng = random.Random(2)
+    pick = lambda kind: f"{kind}{rng.randrange(4) if rng.random() < 0.5 else rng.randrange(4, 60)}"
+    rows = [(i, " ".join(pick("ab"[k % 2]) for k in range(40))) for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    scores = {}
+    for frequent in (9, 30, 1000):  # whether classes are looked up or joined makes no difference
+        model = class_lm.fit_class_model(documents, frequent=frequent, clustered=9, classes=3)
+        scores[frequent] = {r["doc_id"]: r["score"] for r in class_lm.score_texts(documents, model).collect()}
+        kinds = class_lm.count_tokens(spark.createDataFrame([(" ".join(f"a{i}" for i in range(4, 60)),)], "text string"))
+        assert model.rarer.join(kinds, "word").select("class").distinct().count() == 1
+        swapped = spark.createDataFrame([(1, "a7 b9 a11 b13 a15 b17"), (2, "a7 a11 a15 b9 b13 b17")], "doc_id long, text string")
+        right, wrong = (r["score"] for r in class_lm.score_texts(swapped, model).orderBy("doc_id").collect())
+        assert right > wrong + 3
+    assert scores[9] == pytest.approx(scores[1000]) and scores[30] == pytest.approx(scores[1000])
