@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders, other words
 into lower case. Windows of template words of benchmark items are joined with those of
 documents by hash. A match counts where the placeholders' values correspond consistently: one
-value of the item always stands for one value of the document.
+value of the item always stands for one value of the document. Names show by their capitals only,
+so each text is read a second time with names as ordinary words, which finds copies in any case.
 """
 
 from __future__ import annotations
@@ -43,8 +44,11 @@ def _word_hashes(words: tuple[str, ...]) -> np.ndarray:
 _UNIT_HASHES = _word_hashes(UNITS)
 
 
-def template(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Template words of the block and, for placeholders, a hash of the value (else 0)."""
+def templates(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Template words of the block and, for placeholders, a hash of the value (else 0).
+
+    The first reading has placeholders for names, the second takes them as words.
+    """
     block.cut(SEPARATOR)
     words = span_hashes(_BYTE[_LOWER[block.data]], block.starts, block.ends)
     first = block.data[block.starts]
@@ -57,12 +61,19 @@ def template(block: Block) -> tuple[np.ndarray, np.ndarray]:
     capitals = np.concatenate(([0], np.cumsum((block.data >= 65) & (block.data <= 90))))
     name = (first >= 65) & (first <= 90) & ~after & (capitals[block.ends] - capitals[block.starts] == 1)
     unit = np.isin(words, _UNIT_HASHES) & np.concatenate(([False], number[:-1])) if len(words) else number
-    kinds = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, words)))
-    return kinds, np.where(number | unit | name, words | np.uint64(1), np.uint64(0))
+    for names in (name, np.zeros(len(words), bool)):
+        kinds = np.where(number, NUMBER, np.where(unit, UNIT, np.where(names, NAME, words)))
+        yield kinds, np.where(number | unit | names, words | np.uint64(1), np.uint64(0))
+
+
+def _among(windows: np.ndarray, only: np.ndarray) -> np.ndarray:
+    """Whether each window's bit is set."""
+    bit = windows % np.uint64(FILTER_BITS)
+    return (only[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
 
 
 def _windows(texts: DataFrame, key: str, length: int, only: np.ndarray | None = None) -> DataFrame:
-    """Template windows ``key, window, place, slots`` (and ``windows``, the text's number of them).
+    """Template windows ``key, reading, window, place, slots`` (and ``windows``, the reading's number of them).
 
     Windows with more placeholders than words say nothing and are passed over. ``only`` is a
     bit set of window hashes worth returning.
@@ -71,28 +82,27 @@ def _windows(texts: DataFrame, key: str, length: int, only: np.ndarray | None =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                kinds, values = template(block)
-                starts, owner = window_ends(block.words, length)
-                if not len(starts):
-                    continue
-                held = np.concatenate(([0], np.cumsum(values > 0)))
-                plain = 2 * (held[starts + length] - held[starts]) <= length
-                starts, owner = starts[plain], owner[plain]
-                windows = span_hashes(kinds, starts, starts + length)
-                total = np.bincount(owner, minlength=len(block))
-                if only is not None:
-                    bit = windows % np.uint64(FILTER_BITS)
-                    near = (only[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
-                    starts, owner, windows = starts[near], owner[near], windows[near]
-                slots = values[starts[:, None] + np.arange(length)].astype(np.int64, copy=False)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(owner + block.first)), pa.array(windows.view(np.int64)),
-                    pa.array(starts - block.words[owner]), pa.array(total[owner]),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, length, dtype=np.int32)), pa.array(slots.ravel()))],
-                    [key, "window", "place", "windows", "slots"])
+                for reading, (kinds, values) in enumerate(templates(block)):
+                    starts, owner = window_ends(block.words, length)
+                    if not len(starts):
+                        continue
+                    held = np.concatenate(([0], np.cumsum(values > 0)))
+                    plain = 2 * (held[starts + length] - held[starts]) <= length
+                    starts, owner = starts[plain], owner[plain]
+                    windows = span_hashes(kinds, starts, starts + length) + np.uint64(reading)
+                    total = np.bincount(owner, minlength=len(block))
+                    if only is not None:
+                        near = _among(windows, only)
+                        starts, owner, windows = starts[near], owner[near], windows[near]
+                    slots = values[starts[:, None] + np.arange(length)].astype(np.int64, copy=False)
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).take(pa.array(owner + block.first)), pa.array(np.full(len(owner), reading, np.int32)),
+                        pa.array(windows.view(np.int64)), pa.array(starts - block.words[owner]), pa.array(total[owner]),
+                        pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, length, dtype=np.int32)), pa.array(slots.ravel()))],
+                        [key, "reading", "window", "place", "windows", "slots"])
 
     kind = texts.schema[key].dataType.simpleString()
-    return texts.select(key, "text").mapInArrow(run, f"{key} {kind}, window long, place long, windows long, slots array<long>")
+    return texts.select(key, "text").mapInArrow(run, f"{key} {kind}, reading int, window long, place long, windows long, slots array<long>")
 
 
 def _bit_set(windows: DataFrame) -> np.ndarray:
@@ -112,21 +122,22 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, window: int = 8, sh
     ``documents(doc_id, text)`` against ``benchmark(item_id, text)``; returns ``doc_id, text_key,
     item_id, place, found``: the item begins at word ``place`` of the document (counted from the
     item's first word, which may lie before the passage) and ``found`` of its windows match. At
-    least ``share`` of an item's windows must match in order with consistent slots. Items of
+    least ``share`` of an item's windows in one reading must match in order with consistent slots. Items of
     fewer than ``window`` words, and null or empty texts, match nothing. ``text_key`` tells rows
     with one doc_id apart; a row that repeats entirely is reported once.
     """
     items = _windows(benchmark, "item_id", window).checkpoint()
     keyed = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document"), "text")
-    here = _windows(keyed, "document", window, _bit_set(items)).drop("windows")
-    there = items.select("window", "item_id", "windows", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    here = _windows(keyed, "document", window, _bit_set(items)).drop("windows", "reading")
+    there = items.select("window", "reading", "item_id", "windows", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
-    matched = (here.join(there, "window").groupBy("document", "item_id", (F.col("place") - F.col("item_place")).alias("place"))
+    matched = (here.join(there, "window").groupBy("document", "item_id", "reading", (F.col("place") - F.col("item_place")).alias("place"))
                .agg(F.countDistinct("item_place").alias("count"), F.max("windows").alias("windows"),
                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"])))
     return (matched.where((F.col("count") >= share * F.col("windows")) & consistent)
-            .select("document.*", "item_id", "place", (F.col("count") / F.col("windows")).alias("found")))
+            .groupBy("document", "item_id", "place").agg(F.max(F.col("count") / F.col("windows")).alias("found"))
+            .select("document.*", "item_id", "place", "found"))
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 8, share: float = 0.5) -> DataFrame:

@@ -194,12 +194,12 @@ def test_reworded_benchmark_items_are_found(spark, nothing):
     mixed = copy.replace("95", "17", 1)
     bench = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id int, text string")
     rows = [(1, f"Some words before. {item.upper().lower()} and after"), (2, f"Before that.\n{copy}. More"), (3, mixed), (4, None), (5, ""),
-            (6, "nothing of the kind stands in this text although it has many words of the same sort")]
+            (6, "nothing of the kind stands in this text although it has many words of the same sort"), (7, item.upper())]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
-    assert {(r["doc_id"], r["item_id"]) for r in decontamination.leaked_items(docs, bench).collect()} >= {(2, 1)}
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.leaked_items(docs, bench).collect()} == {(1, 1), (2, 1), (7, 1)}
     assert not {r["doc_id"] for r in decontamination.leaked_items(docs, bench).collect()} & {3, 4, 5, 6}
     assert decontamination.leaked_items(nothing, bench).count() == 0
-    assert decontamination.decontaminate(docs, bench.limit(0)).count() == 6
+    assert decontamination.decontaminate(docs, bench.limit(0)).count() == 7
 
 
 def test_language_model_scores(documents, nothing):
