@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.textblocks import Block, blocks, mixed, span_hashes, window_ends, _BYTE
+from meterline.llm.textblocks import SPACE, Block, blocks, mixed, span_hashes, window_ends, _BYTE
 
 FILTER_BITS = 1 << 22
 
@@ -27,6 +27,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _STOP = np.zeros(256, bool)
 _STOP[[*b".!?:\n"]] = True
+_MARK = np.zeros(256, bool)  # between the digits of one number
+_MARK[[*b".,'"]] = True
 NUMBER, NAME, UNIT = (mixed(np.array([k], np.uint64))[0] for k in (1, 2, 3))
 
 # Units of measure and money that a rewritten question may exchange.
@@ -44,9 +46,11 @@ def _word_hashes(words: tuple[str, ...]) -> np.ndarray:
 _UNIT_HASHES = _word_hashes(UNITS)
 
 
-def templates(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def templates(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Template words of the block and, for placeholders, a hash of the value (else 0).
 
+    A number with its decimal and thousands marks is one placeholder, and so is a name of several
+    words. Also returned: each document's first template word, and the word each of them begins at.
     The first reading has placeholders for names, the second takes them as words.
     """
     block.cut(SEPARATOR)
@@ -61,9 +65,19 @@ def templates(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     capitals = np.concatenate(([0], np.cumsum((block.data >= 65) & (block.data <= 90))))
     name = (first >= 65) & (first <= 90) & ~after & (capitals[block.ends] - capitals[block.starts] == 1)
     unit = np.isin(words, _UNIT_HASHES) & np.concatenate(([False], number[:-1])) if len(words) else number
+    gap = block.starts[1:] - block.ends[:-1]
+    marked = (gap == 1) & _MARK[block.data[block.ends[:-1]]] if len(words) else gap > 0
+    solid = np.concatenate(([0], np.cumsum(~SPACE[block.data])))
+    blank = solid[block.starts[1:]] == solid[block.ends[:-1]]
     for names in (name, np.zeros(len(words), bool)):
         kinds = np.where(number, NUMBER, np.where(unit, UNIT, np.where(names, NAME, words)))
-        yield kinds, np.where(number | unit | names, words | np.uint64(1), np.uint64(0))
+        goes_on = np.zeros(len(words), bool)
+        goes_on[1:] = (number[1:] & number[:-1] & marked) | (names[1:] & names[:-1] & blank)
+        goes_on[block.words[:-1][np.diff(block.words) > 0]] = False
+        first = np.flatnonzero(~goes_on)
+        values = span_hashes(words, first, np.append(first[1:], len(words))) if len(first) else words
+        yield (kinds[first], np.where((number | unit | names)[first], values | np.uint64(1), np.uint64(0)),
+               np.searchsorted(first, block.words), first)
 
 
 def _among(windows: np.ndarray, only: np.ndarray) -> np.ndarray:
@@ -73,7 +87,9 @@ def _among(windows: np.ndarray, only: np.ndarray) -> np.ndarray:
 
 
 def _windows(texts: DataFrame, key: str, length: int, only: np.ndarray | None = None) -> DataFrame:
-    """Template windows ``key, reading, window, place, slots`` (and ``windows``, the reading's number of them).
+    """Template windows ``key, reading, window, place, word, slots`` (and ``windows``, the reading's number of them).
+
+    ``place`` counts template words, ``word`` the text's own.
 
     Windows with more placeholders than words say nothing and are passed over. ``only`` is a
     bit set of window hashes worth returning.
@@ -82,8 +98,8 @@ def _windows(texts: DataFrame, key: str, length: int, only: np.ndarray | None =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                for reading, (kinds, values) in enumerate(templates(block)):
-                    starts, owner = window_ends(block.words, length)
+                for reading, (kinds, values, bounds, word) in enumerate(templates(block)):
+                    starts, owner = window_ends(bounds, length)
                     if not len(starts):
                         continue
                     held = np.concatenate(([0], np.cumsum(values > 0)))
@@ -97,12 +113,13 @@ def _windows(texts: DataFrame, key: str, length: int, only: np.ndarray | None =
                     slots = values[starts[:, None] + np.arange(length)].astype(np.int64, copy=False)
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).take(pa.array(owner + block.first)), pa.array(np.full(len(owner), reading, np.int32)),
-                        pa.array(windows.view(np.int64)), pa.array(starts - block.words[owner]), pa.array(total[owner]),
+                        pa.array(windows.view(np.int64)), pa.array(starts - bounds[owner]),
+                        pa.array(word[starts] - block.words[owner]), pa.array(total[owner]),
                         pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, length, dtype=np.int32)), pa.array(slots.ravel()))],
-                        [key, "reading", "window", "place", "windows", "slots"])
+                        [key, "reading", "window", "place", "word", "windows", "slots"])
 
     kind = texts.schema[key].dataType.simpleString()
-    return texts.select(key, "text").mapInArrow(run, f"{key} {kind}, reading int, window long, place long, windows long, slots array<long>")
+    return texts.select(key, "text").mapInArrow(run, f"{key} {kind}, reading int, window long, place long, word long, windows long, slots array<long>")
 
 
 def _bit_set(windows: DataFrame) -> np.ndarray:
@@ -129,10 +146,12 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, window: int = 8, sh
     items = _windows(benchmark, "item_id", window).checkpoint()
     keyed = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document"), "text")
     here = _windows(keyed, "document", window, _bit_set(items)).drop("windows", "reading")
-    there = items.select("window", "reading", "item_id", "windows", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    there = items.select("window", "reading", "item_id", "windows", F.col("place").alias("item_place"),
+                         F.col("word").alias("item_word"), F.col("slots").alias("item_slots"))
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
-    matched = (here.join(there, "window").groupBy("document", "item_id", "reading", (F.col("place") - F.col("item_place")).alias("place"))
-               .agg(F.countDistinct("item_place").alias("count"), F.max("windows").alias("windows"),
+    matched = (here.join(there, "window").groupBy("document", "item_id", "reading", (F.col("place") - F.col("item_place")).alias("shift"))
+               .agg(F.min_by(F.col("word") - F.col("item_word"), "item_place").alias("place"),
+                    F.size(F.collect_set("item_place")).alias("count"), F.max("windows").alias("windows"),
                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"])))
     return (matched.where((F.col("count") >= share * F.col("windows")) & consistent)

@@ -202,6 +202,16 @@ def test_reworded_benchmark_items_are_found(spark, nothing):
     assert decontamination.decontaminate(docs, bench.limit(0)).count() == 7
 
 
+def test_values_of_another_length_are_found(spark):
+    # Invented question and names.
+    item = "A train leaves the town where Alice lives and covers 120 km in 3 hours so how far does Alice get when 120 km take longer"
+    bench = spark.createDataFrame([(1, item)], "item_id int, text string")
+    rows = [(1, item.replace("3 hours", "2.5 hours")), (2, "One, two. " + item.replace("120", "1,250")), (3, item.replace("Alice", "Mary Ann Lee")),
+            (4, item.replace("120", "1,250", 1)), (5, "12"), (6, ".5, 7")]
+    found = decontamination.leaked_items(spark.createDataFrame(rows, "doc_id int, text string"), bench).collect()
+    assert {(r["doc_id"], r["place"], r["found"]) for r in found} == {(1, 0, 1.0), (2, 2, 1.0), (3, 0, 1.0)}
+
+
 def test_language_model_scores(documents, nothing):
     rows = documents.collect()
     training = [r for r in rows if r["doc_id"] is None or r["doc_id"] % 5]
