@@ -5,6 +5,7 @@ into lower case. Windows of template words of benchmark items are joined with th
 documents by hash. A match counts where the placeholders' values correspond consistently: one
 value of the item always stands for one value of the document. Names show by their capitals only,
 so each text is read a second time with names as ordinary words, which finds copies in any case.
+An item too short for a window, or made mostly of values, is looked for as a whole, word for word.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from meterline.llm.textblocks import SPACE, Block, blocks, mixed, span_hashes, window_ends, _BYTE
 
 FILTER_BITS = 1 << 22
+WHOLE = 2  # the reading of texts that are one window, after the two of templates
 
 # Everything but letters, digits and characters beyond ASCII separates template words.
 SEPARATOR = np.ones(256, bool)
@@ -86,37 +88,58 @@ def _among(windows: np.ndarray, only: np.ndarray) -> np.ndarray:
     return (only[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
 
 
-def _windows(texts: DataFrame, key: str, length: int, only: np.ndarray | None = None) -> DataFrame:
+def _windows(texts: DataFrame, key: str, length: int, only: np.ndarray | None = None, sizes: tuple[int, ...] = ()) -> DataFrame:
     """Template windows ``key, reading, window, place, word, slots`` (and ``windows``, the reading's number of them).
 
     ``place`` counts template words, ``word`` the text's own.
 
-    Windows with more placeholders than words say nothing and are passed over. ``only`` is a
-    bit set of window hashes worth returning.
+    Windows with more placeholders than words say nothing and are passed over. A text left without
+    any in the reading with names as words is one window of plain words. ``only`` is a bit set of
+    window hashes worth returning; with it, windows of plain words have the given ``sizes`` instead.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
+
+                def found(reading, owner, windows, place, word, total, slots) -> pa.RecordBatch:
+                    ends = np.arange(len(owner) + 1, dtype=np.int32) * slots.shape[1]
+                    return pa.RecordBatch.from_arrays([
+                        batch.column(0).take(pa.array(owner + block.first)), pa.array(np.full(len(owner), reading, np.int32)),
+                        pa.array(windows.view(np.int64)), pa.array(place), pa.array(word), pa.array(total),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(slots.ravel()))],
+                        [key, "reading", "window", "place", "word", "windows", "slots"])
+
                 for reading, (kinds, values, bounds, word) in enumerate(templates(block)):
                     starts, owner = window_ends(bounds, length)
-                    if not len(starts):
-                        continue
                     held = np.concatenate(([0], np.cumsum(values > 0)))
-                    plain = 2 * (held[starts + length] - held[starts]) <= length
+                    plain = 2 * (held[starts + length] - held[starts]) <= length if len(starts) else np.zeros(0, bool)
                     starts, owner = starts[plain], owner[plain]
-                    windows = span_hashes(kinds, starts, starts + length) + np.uint64(reading)
                     total = np.bincount(owner, minlength=len(block))
+                    if not len(starts):
+                        continue
+                    windows = span_hashes(kinds, starts, starts + length) + np.uint64(reading)
                     if only is not None:
                         near = _among(windows, only)
                         starts, owner, windows = starts[near], owner[near], windows[near]
                     slots = values[starts[:, None] + np.arange(length)].astype(np.int64, copy=False)
-                    yield pa.RecordBatch.from_arrays([
-                        batch.column(0).take(pa.array(owner + block.first)), pa.array(np.full(len(owner), reading, np.int32)),
-                        pa.array(windows.view(np.int64)), pa.array(starts - bounds[owner]),
-                        pa.array(word[starts] - block.words[owner]), pa.array(total[owner]),
-                        pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, length, dtype=np.int32)), pa.array(slots.ravel()))],
-                        [key, "reading", "window", "place", "word", "windows", "slots"])
+                    yield found(reading, owner, windows, starts - bounds[owner], word[starts] - block.words[owner], total[owner], slots)
+                # ``total`` is that of the reading with names as words.
+                words = block.word_hashes(_LOWER[block.data])
+                counts = np.diff(block.words)
+                for size in sizes if only is not None else np.unique(counts[(total == 0) & (counts > 0)]).tolist():
+                    starts, owner = window_ends(block.words, size)
+                    if only is None:
+                        alone = (total[owner] == 0) & (counts[owner] == size)
+                        starts, owner = starts[alone], owner[alone]
+                    if not len(starts):
+                        continue
+                    windows = span_hashes(words, starts, starts + size) + np.uint64(WHOLE)
+                    if only is not None:
+                        near = _among(windows, only)
+                        starts, owner, windows = starts[near], owner[near], windows[near]
+                    inner = starts - block.words[owner]
+                    yield found(WHOLE, owner, windows, inner, inner + 0, np.ones(len(owner), np.int64), np.zeros((len(owner), size), np.int64))
 
     kind = texts.schema[key].dataType.simpleString()
     return texts.select(key, "text").mapInArrow(run, f"{key} {kind}, reading int, window long, place long, word long, windows long, slots array<long>")
@@ -139,13 +162,15 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, window: int = 8, sh
     ``documents(doc_id, text)`` against ``benchmark(item_id, text)``; returns ``doc_id, text_key,
     item_id, place, found``: the item begins at word ``place`` of the document (counted from the
     item's first word, which may lie before the passage) and ``found`` of its windows match. At
-    least ``share`` of an item's windows in one reading must match in order with consistent slots. Items of
-    fewer than ``window`` words, and null or empty texts, match nothing. ``text_key`` tells rows
+    least ``share`` of an item's windows in one reading must match in order with consistent slots. Items
+    without a usable window must stand there word for word, in any case. Null and empty texts match
+    nothing. ``text_key`` tells rows
     with one doc_id apart; a row that repeats entirely is reported once.
     """
     items = _windows(benchmark, "item_id", window).checkpoint()
     keyed = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document"), "text")
-    here = _windows(keyed, "document", window, _bit_set(items)).drop("windows", "reading")
+    sizes = tuple(r[0] for r in items.where(F.col("reading") == WHOLE).select(F.size("slots")).distinct().collect())
+    here = _windows(keyed, "document", window, _bit_set(items), sizes).drop("windows", "reading")
     there = items.select("window", "reading", "item_id", "windows", F.col("place").alias("item_place"),
                          F.col("word").alias("item_word"), F.col("slots").alias("item_slots"))
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)

@@ -212,6 +212,15 @@ def test_values_of_another_length_are_found(spark):
     assert {(r["doc_id"], r["place"], r["found"]) for r in found} == {(1, 0, 1.0), (2, 2, 1.0), (3, 0, 1.0)}
 
 
+def test_short_items_and_items_of_values_are_found(spark):
+    # Invented questions.
+    values = "Add 1 and 2 and 3, 4, 5, 6, 7, 8, 9, 10, 11"
+    bench = spark.createDataFrame([(1, "Who wrote Faust?"), (2, values), (3, ""), (4, None), (5, "?!")], "item_id int, text string")
+    rows = [(1, "They asked: who wrote FAUST, and when?"), (2, f"Now {values.lower()}"), (3, "Who wrote this Faust"), (4, values.replace("9", "8")), (5, "")]
+    found = decontamination.leaked_items(spark.createDataFrame(rows, "doc_id int, text string"), bench).collect()
+    assert {(r["doc_id"], r["item_id"], r["place"]) for r in found} == {(1, 1, 2), (2, 2, 1)}
+
+
 def test_language_model_scores(documents, nothing):
     rows = documents.collect()
     training = [r for r in rows if r["doc_id"] is None or r["doc_id"] % 5]
