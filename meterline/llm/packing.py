@@ -15,7 +15,7 @@ from array import array
 from base64 import b64decode
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 SEPARATOR = 1
+SPECIAL = {"<|endoftext|>": 50256}
 SENTENCE_PENALTY, SPLIT_PENALTY, SPLIT_EVERY = 4, 32, 64
 CHUNK_TOKENS = 1 << 19
 
@@ -37,15 +38,15 @@ def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -
 
 
 class Encoder:
-    """Byte-level BPE of whole texts; strings of special tokens are ordinary text."""
+    """Byte-level BPE of whole texts; the string of a special token is that token."""
 
     def __init__(self, ranks: bytes):
         import tiktoken
 
         pieces = {b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
-        coding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=pieces, special_tokens={})
-        self._encode = coding.encode_ordinary
-        self.sentence = np.zeros(max(pieces.values()) + 1, bool)  # ids that may end a sentence
+        coding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=pieces, special_tokens=SPECIAL)
+        self._encode = partial(coding.encode, allowed_special=set(SPECIAL))
+        self.sentence = np.zeros(coding.max_token_value + 1, bool)  # ids that may end a sentence
         self.sentence[[rank for piece, rank in pieces.items() if piece.rstrip(b" ")[-1:] in (b".", b"!", b"?", b"\n")]] = True
         self.sentence[SEPARATOR] = False
 

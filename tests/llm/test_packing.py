@@ -9,7 +9,7 @@ from meterline.llm import packing
 
 # Invented texts with white space, scripts and marks that tokenizers treat specially.
 ODD_TEXTS = ["", " ", "  two  blanks ", "a\n b\n\n  c\t d", "It's we'll 12 345th", "  x  y  ", "été  là\r\n où", "日本語 テキスト 𝄞",
-             "x" * 3000, "<|endoftext|> end", "end. Next! \n \n z", "\x1c \x1d a"]
+             "x" * 3000, "<|endoftext|> end", "a <|endoftext|>\n<|endoftext|><|endoftext", "end. Next! \n \n z", "\x1c \x1d a"]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,6 @@ def test_ids_equal_the_whole_text_tokenizer(encoder):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     rng = random.Random(5)
     texts = ODD_TEXTS + ["".join(rng.choice("ab é.\n\t '1  日!") for _ in range(60)) for _ in range(3000)]
     expected = [whole.encode(t, add_special_tokens=False).ids for t in texts]
