@@ -84,15 +84,20 @@ def _climbed(nodes: DataFrame, fan: int) -> DataFrame:
     return rows
 
 
+def _stored(nodes: DataFrame, rows: int) -> DataFrame:
+    """A layer of about ``rows`` nodes, written in few files."""
+    return nodes.repartition(1 + rows // 1_000_000).checkpoint()
+
+
 def _tops(nodes: DataFrame, fan: int) -> tuple[list[DataFrame], DataFrame]:
     """All layers of nodes from the leaves up, and ``tree, node`` with each tree's last node."""
-    layers, most = [], nodes.agg(F.max("size")).first()[0] or 0
+    rows, trees, most = nodes.agg(F.count("*"), F.count_if(F.col("place") == 0), F.max("size")).first()
+    layers, most, block = [], most or 0, fan ** _levels(fan)
     while not layers or most > 1:
         layers.append(nodes)
-        block = fan ** _levels(fan)
-        nodes = (_climbed(nodes, fan).where(F.col("place") % block == 0)
-                 .select("tree", F.col("block").alias("place"), F.ceil(F.col("size") / block).alias("size"), "node").checkpoint())
-        most = -(-most // block)
+        rows, most = rows // block + trees, -(-most // block)
+        nodes = _stored(_climbed(nodes, fan).where(F.col("place") % block == 0).select(
+            "tree", F.col("block").alias("place"), F.ceil(F.col("size") / block).alias("size"), "node"), rows)
     return layers, nodes.select("tree", "node")
 
 
@@ -139,7 +144,7 @@ def build_manifest(documents: DataFrame, reported: dict[str, str] | None = None,
     members = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("member"), "node", F.col("node").alias("subroot"))
     upper, root = _tops(_numbered(members, "member"), fan)
     top = root.select("tree", F.array().cast("array<struct<left: string, right: string>>").alias("proof"), F.col("node").alias("root"))
-    languages = _proofs(upper, top, fan).select(F.col("member").alias("tree"), "proof", "subroot", "root").checkpoint()
+    languages = _proofs(upper, top, fan).select(F.col("member").alias("tree"), "proof", "subroot", "root")
     return _proofs(layers, languages, fan).select("doc_id", "leaf", "subroot", "root", "proof", "reported_leaf")
 
 
