@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import class_lm, decontamination, exact_dedup, language, licenses, packing, quality, sharding, simhash, substring_dedup
+from meterline.llm import class_lm, decontamination, exact_dedup, language, licenses, packing, quality, quality_rules, sharding, simhash, substring_dedup
 from meterline.llm.sampling import held_out
 
 
@@ -85,3 +85,9 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.fit_language_model(documents.where(~aside))
     found = documents.select("doc_id", aside.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether it keeps within the limits of its language and source."""
+    return quality_rules.judge(_documents(spark, root)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed")
