@@ -32,10 +32,10 @@ def exact_sum(quantity: Column) -> Column:
 
 
 def whole_sum(amount: Column) -> Column:
-    """Sum of amounts that is null as soon as one of them is."""
-    return F.when(F.count(amount) == F.count(F.lit(1)), F.sum(amount))
+    """Sum of amounts that is null as soon as one of them is, or when it is out of range."""
+    return F.when(F.count(amount) == F.count(F.lit(1)), F.try_sum(amount))
 
 
 def cents(amount: Column) -> Column:
-    """Round a double amount half away from zero to whole cents (bigint)."""
-    return F.round(amount, 0).cast("bigint")
+    """Round a double amount half away from zero to whole cents; null beyond a bigint."""
+    return F.round(amount, 0).try_cast("bigint")

@@ -2,7 +2,7 @@
 
 Usage ``u`` is a double (an exact decimal total converted once). All arithmetic
 is in double; every rounding is half away from zero to whole cents. Amounts for
-unknown models are 0. No UDF is involved: the graduated-tier rule is a fold
+unknown models are 0; an amount is null when usage is unknown or the amount passes a bigint. No UDF is involved: the graduated-tier rule is a fold
 (``aggregate``) over the charge's tier array sorted by position.
 """
 
@@ -23,18 +23,18 @@ def per_unit_amount(u: Column, unit_price: Column) -> Column:
 
 def packages(u: Column, package_size: Column) -> Column:
     """Whole packages started; 0 when the package size is not positive."""
-    return F.when(package_size <= 0, F.lit(0).cast("bigint")).otherwise(
-        F.ceil(u / package_size.cast("double")).cast("bigint"))
+    started = u / F.when(package_size > 0, package_size).cast("double")
+    return F.when(package_size <= 0, F.lit(0).cast("bigint")).when(F.abs(started) < 2.0**63, F.ceil(started))
 
 
 def package_amount(u: Column, package_size: Column, unit_price: Column) -> Column:
     """Whole packages started times the package price."""
-    return packages(u, package_size) * unit_price
+    return F.try_multiply(packages(u, package_size), unit_price)
 
 
 def hybrid_amount(u: Column, flat_amount: Column, unit_price: Column) -> Column:
     """Base fee plus round(u * unit_price); no allowance."""
-    return flat_amount + cents(u * unit_price)
+    return F.try_add(flat_amount, cents(u * unit_price))
 
 
 def tier_fold(u: Column, tiers: Column) -> Column:
@@ -60,7 +60,7 @@ def tier_fold(u: Column, tiers: Column) -> Column:
         priced = F.struct(
             (acc["r"] - t).alias("r"),
             bound.alias("b"),
-            (acc["total"] + cents(t * tier["unit_price"].cast("double")) + tier["flat_fee"]).alias("total"),
+            F.try_add(F.try_add(acc["total"], cents(t * tier["unit_price"].cast("double"))), tier["flat_fee"]).alias("total"),
             (acc["used"] + F.lit(1)).alias("used"),
         )
         return F.when(acc["r"] > 0, priced).otherwise(acc)

@@ -2,15 +2,15 @@
 
 A subscription's current period is period 0. Each later period starts where the
 previous one ends and lasts 30 days, or 365 days when the plan in force at its start
-is annual (a missing plan counts as monthly). A migration scheduled for the next
-period start (``effective_at``) puts its plan in force from then on. Periods are
-generated with ``sequence`` + ``explode``; their number is bounded by elapsed time,
-not by data size.
+is annual (a missing plan counts as monthly). A plan change (``effective_at``) puts its
+plan in force from then on, so a period's end depends on all periods before it: they are
+built one after the other in a fold over each subscription. Their number is bounded by
+elapsed time, not by data size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ANNUAL_MICROS, MONTHLY_MICROS
@@ -31,34 +31,41 @@ def migrate_plan(subscriptions: DataFrame, plans: DataFrame, from_plan: str, to_
 def roll_periods(subscriptions: DataFrame, plans: DataFrame, changes: DataFrame, billing_runs: DataFrame,
                  as_of: int) -> DataFrame:
     """Periods of each active subscription whose start is before ``as_of``."""
-    intervals = latest_by_key(plans).select(F.col("id").alias("_pid"), F.col("interval").alias("_int"))
-    ch = changes.groupBy(F.col("subscription_id").alias("_cs")).agg(
-        F.sort_array(F.collect_set(F.struct(F.col("effective_at").alias("at"), F.col("plan_id").alias("plan")))).alias("_changes"))
+    intervals = latest_by_key(plans).select(F.col("id").alias("_pid"), (F.col("interval") == "annual").alias("_annual"))
 
-    def plan_at(instant):
+    def with_interval(rows: DataFrame) -> DataFrame:
+        joined = rows.join(intervals, F.col("plan_id") == F.col("_pid"), "left")
+        return joined.withColumn("_annual", F.coalesce("_annual", F.lit(False))).drop("_pid")
+
+    ch = with_interval(changes).groupBy(F.col("subscription_id").alias("_cs")).agg(F.sort_array(F.collect_set(F.struct(
+        F.col("effective_at").alias("at"), F.col("plan_id").alias("plan"), F.col("_annual").alias("annual")))).alias("_changes"))
+    subs = with_interval(subscriptions.where((F.col("status") == "active") & (F.col("current_period_start") < as_of)))
+    subs = subs.join(ch, F.col("id") == F.col("_cs"), "left")
+
+    def plan_at(instant: Column) -> Column:
         """The plan of the latest change in force, else the subscription's own."""
         past = F.filter("_changes", lambda c: c["at"] <= instant)
-        return F.coalesce(F.try_element_at(past, F.lit(-1))["plan"], F.col("plan_id"))
+        own = F.struct(F.lit(None).cast("bigint").alias("at"), F.col("plan_id").alias("plan"), F.col("_annual").alias("annual"))
+        return F.coalesce(F.try_element_at(past, F.lit(-1)), own)
+
+    def period(start: Column, end: Column, plan: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), plan.alias("plan"))
+
+    def following(periods: Column, _: Column) -> Column:
+        """``periods`` and the next one, unless that starts at ``as_of`` or later."""
+        start = F.element_at(periods, -1)["end"]
+        plan = plan_at(start)
+        length = F.when(plan["annual"], F.lit(ANNUAL_MICROS)).otherwise(F.lit(MONTHLY_MICROS))
+        return F.when(start < as_of, F.concat(periods, F.array(period(start, start + length, plan["plan"])))).otherwise(periods)
 
-    subs = (subscriptions.where(F.col("status") == "active")
-            .join(ch, F.col("id") == F.col("_cs"), "left"))
-    # The plan in force from period 1 on sets the length of later periods.
-    subs = subs.withColumn("_later_plan", plan_at(F.col("current_period_end"))).join(
-        intervals, F.col("_later_plan") == F.col("_pid"), "left")
-    length = F.when(F.col("_int") == "annual", F.lit(ANNUAL_MICROS)).otherwise(F.lit(MONTHLY_MICROS))
-    subs = subs.withColumn("_len", length)
-    later = F.greatest(F.ceil((F.lit(as_of) - F.col("current_period_end")) / F.col("_len")), F.lit(0))
-    n_periods = F.when(F.col("current_period_start") < F.lit(as_of), F.lit(1) + later).otherwise(F.lit(0))
-    idx = F.explode(F.sequence(F.lit(0), (n_periods - 1).cast("int")))
-    rows = subs.where(n_periods > 0).select("*", idx.alias("period_index"))
-    k = F.col("period_index").cast("bigint")
-    start = F.when(k == 0, F.col("current_period_start")).otherwise(
-        F.col("current_period_end") + (k - 1) * F.col("_len"))
-    end = F.when(k == 0, F.col("current_period_end")).otherwise(start + F.col("_len"))
-    plan = plan_at(start)
-    periods = rows.select(F.col("id").alias("subscription_id"), "customer_id",
-                          F.col("period_index").cast("int").alias("period_index"),
-                          start.alias("period_start"), end.alias("period_end"), plan.alias("plan_id"))
+    first = period(F.col("current_period_start"), F.col("current_period_end"), plan_at(F.col("current_period_start"))["plan"])
+    most = F.greatest(F.ceil((F.lit(as_of) - F.col("current_period_end")) / MONTHLY_MICROS), F.lit(0))
+    steps = F.slice(F.sequence(F.lit(0), most), 2, most.cast("int"))
+    listed = F.aggregate(steps, F.array(first).cast("array<struct<start: bigint, end: bigint, plan: string>>"), following)
+    rows = subs.select("id", "customer_id", F.posexplode(listed).alias("period_index", "_period"))
+    periods = rows.select(F.col("id").alias("subscription_id"), "customer_id", "period_index",
+                          F.col("_period.start").alias("period_start"), F.col("_period.end").alias("period_end"),
+                          F.col("_period.plan").alias("plan_id"))
     done = (billing_runs.where(F.col("status") == "completed")
             .select(F.col("subscription_id").alias("_bs"), F.col("period_start").alias("_bp")).distinct())
     out = periods.join(done, (F.col("subscription_id") == F.col("_bs")) & (F.col("period_start") == F.col("_bp")),

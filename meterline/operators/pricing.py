@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from ..functions import pricing as P
 from .changelog import existing_ids, latest_by_key
 
-# Cents; beyond it, sums of lines could leave the range of a bigint.
-LARGEST_AMOUNT = 10.0**15
-
 
 def tier_arrays(tiers: DataFrame) -> DataFrame:
     """charge_id -> tiers: array<struct<position, up_to, unit_price, flat_fee>> sorted by position."""
@@ -48,24 +45,26 @@ def price_lines(periods: DataFrame, usage: DataFrame, plans: DataFrame, charges:
     ``usage`` has subscription_id, metric, quantity. Usage without a charge is free;
     a charge without usage prices zero usage. Adds quantity (u), amount_cents,
     tiers_used, packages and description to the period and charge columns. The amount is
-    null when the usage is unknown or its price passes LARGEST_AMOUNT.
+    null when it doesn't fit a bigint, or when the usage is unknown and not free.
     """
     cat = charges_with_tiers(charges, tiers)
     lines = lines_for_periods(periods, plans, cat)
-    u = usage.select(F.col("subscription_id").alias("_us"), F.col("period_start").alias("_up"),
-                     F.col("metric").alias("_um"), F.col("quantity").alias("_uq"))
+    totals = usage.select(F.col("subscription_id").alias("_us"), F.col("period_start").alias("_up"),
+                          F.col("metric").alias("_um"), F.col("quantity").alias("_uq"))
     cond = ((F.col("subscription_id") == F.col("_us")) & (F.col("period_start") == F.col("_up"))
             & (F.col("metric") == F.col("_um")))
-    priced = lines.join(u, cond, "left")
-    price = F.greatest(F.lit(1), F.col("unit_price"), F.array_max(F.transform("tiers", lambda t: t["unit_price"])))
-    known = F.col("_us").isNull() | F.coalesce(F.abs(F.col("_uq")) * price <= LARGEST_AMOUNT, F.lit(False))
-    q = F.when(F.col("_us").isNull(), F.lit(0.0)).when(known, F.col("_uq"))
+    priced = lines.join(totals, cond, "left")
+    q = F.when(F.col("_us").isNull(), F.lit(0.0)).otherwise(F.col("_uq"))
     fold = P.tier_fold(F.col("quantity"), F.col("tiers"))
+    # Only a usage price needs the usage: flat charges, unknown models and free units have an amount anyway.
+    by_usage = F.col("model").isin("per_unit", "package", "hybrid") & (F.col("unit_price") != 0)
+    u = F.when(by_usage, F.col("quantity")).otherwise(F.coalesce("quantity", F.lit(0.0)))
     return (priced.withColumn("quantity", q).drop("_us", "_up", "_um", "_uq")
             .withColumn("_fold", F.when(F.col("model") == "tiered", fold))
-            .withColumn("amount_cents", F.when(F.col("quantity").isNull(), F.lit(None)).when(F.col("model") == "tiered", F.col("_fold.total")).otherwise(
-                P.charge_amount(F.col("model"), F.col("quantity"), F.col("unit_price"), F.col("flat_amount"),
-                                F.col("package_size"), F.col("tiers"))))
+            .withColumn("amount_cents", F.when((F.col("model") == "tiered") & F.col("quantity").isNull(), F.lit(None))
+                        .when(F.col("model") == "tiered", F.col("_fold.total"))
+                        .otherwise(P.charge_amount(F.col("model"), u, F.col("unit_price"), F.col("flat_amount"),
+                                                   F.col("package_size"), F.col("tiers"))))
             .withColumn("tiers_used", F.coalesce(F.col("_fold.used"), F.lit(0))).drop("_fold")
             .withColumn("packages", P.packages(F.col("quantity"), F.col("package_size")))
             .withColumn("description", P.describe(F.col("model"), F.col("display"), F.col("quantity"),

@@ -126,12 +126,13 @@ def bill_off_cycle(spark: SparkSession, root: str, period_start: int = 1_777_593
     return off_cycle_pass(spark, root, period_start, period_end)[0]
 
 
-def off_cycle_pass(spark: SparkSession, root: str, period_start: int,
-                   period_end: int) -> tuple[DataFrame, B.BillingPass]:
+def off_cycle_pass(spark: SparkSession, root: str, period_start: int, period_end: int,
+                   written_runs: DataFrame | None = None) -> tuple[DataFrame, B.BillingPass]:
     """Bill every current customer's active subscriptions for one requested period.
 
     Requests are one per current customer; a bad period is rejected, a period with a
-    run row is refused, a missing plan is an error, otherwise the period is priced.
+    run row (in ``written_runs`` too) is refused, a missing plan is an error, otherwise the
+    period is priced.
     Returns the outcomes and the billing pass of the priced periods."""
     from ..operators.changelog import latest_by_key
 
@@ -143,7 +144,8 @@ def off_cycle_pass(spark: SparkSession, root: str, period_start: int,
         F.col("id").alias("subscription_id"), F.col("customer_id").alias("_sc"), "plan_id")
     invalid = F.col("period_start") >= F.col("period_end")
     j = reqs.join(subs, (F.col("customer_id") == F.col("_sc")) & ~invalid, "left").drop("_sc")  # a bad period: one row
-    runs = s.billing_runs.select(F.col("subscription_id").alias("_rs"), F.col("period_start").alias("_rp")).distinct()
+    runs = s.billing_runs if written_runs is None else s.billing_runs.unionByName(written_runs)
+    runs = runs.select(F.col("subscription_id").alias("_rs"), F.col("period_start").alias("_rp")).distinct()
     j = j.join(runs, (F.col("subscription_id") == F.col("_rs")) & (F.col("period_start") == F.col("_rp")), "left")
     code = (F.when(invalid, F.lit("invalid_period"))
             .when(F.col("subscription_id").isNull(), F.lit("no_active_subscription"))

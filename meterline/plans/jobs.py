@@ -304,11 +304,16 @@ def upsert_customers_job(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def bill_off_cycle_job(spark: SparkSession, root: str, out: str, period_start: int, period_end: int) -> DataFrame:
     """Bill the requested period for every customer and append invoices, line items and
-    run rows under ``out`` as the scheduled pass does. Returns the per-request outcomes."""
+    run rows under ``out`` as the scheduled pass does. A period that was billed before, by
+    this job too, is refused. Returns the per-request outcomes."""
     from .billing import off_cycle_pass
 
     work_dir(spark)
-    result, bp = off_cycle_pass(spark, root, period_start, period_end)
-    for name, rows in B.stored_rows(bp, period_end).items():
-        _append_keyed(spark, rows, table_path(out, name), ["id"])
-    return result.checkpoint()
+    written = _read_or_empty(spark, table_path(out, "billing_runs"), BILLING_RUNS)
+    result, bp = off_cycle_pass(spark, root, period_start, period_end, written)
+    # All rows are fixed before the first is written, as the pass reads the run rows it appends.
+    frozen = {name: rows.checkpoint() for name, rows in B.stored_rows(bp, period_end).items()}
+    result = result.checkpoint()
+    for name in ("invoice_line_items", "invoices", "billing_runs"):
+        _append_keyed(spark, frozen[name], table_path(out, name), ["id"])
+    return result

@@ -45,7 +45,10 @@ def test_off_cycle_job_appends_once(spark, data_dir, tmp_path):
     root, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "out")
     first = jobs.bill_off_cycle_job(spark, root, out, 1_777_593_600_000_000, 1_780_272_000_000_000)
     invoiced = first.where("status = 'invoiced'").count()
-    jobs.bill_off_cycle_job(spark, root, out, 1_777_593_600_000_000, 1_780_272_000_000_000)
+    again = jobs.bill_off_cycle_job(spark, root, out, 1_777_593_600_000_000, 1_780_272_000_000_000)
+    billed = {r.subscription_id for r in first.collect() if r.status in ("invoiced", "error")}
+    repeated = {r.subscription_id: r.code for r in again.collect() if r.subscription_id in billed}
+    assert billed and repeated == dict.fromkeys(billed, "billing_run_exists")
     assert spark.read.parquet(f"{out}/invoices.parquet").count() == invoiced
 
 

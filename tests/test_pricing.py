@@ -34,6 +34,14 @@ def test_package_counts_started_packages(spark):
     assert price(spark, "package", [50], unit_price=10, package_size=0) == {50: 0}
 
 
+def test_only_amounts_beyond_a_bigint_have_no_price(spark):
+    got = price(spark, "package", [2e14, 1e19, 1e29], unit_price=10, package_size=10**9)  # bytes, sold by the gigabyte
+    assert got == {2e14: 2_000_000, 1e19: 10**11, 1e29: None}
+    assert price(spark, "per_unit", [1e18, 1e19], unit_price=1) == {1e18: 10**18, 1e19: None}
+    assert price(spark, "hybrid", [1e30], unit_price=0, flat_amount=7) == {1e30: 7}
+    assert price(spark, "tiered", [1e15, 1e19], tiers=[(10, 1, 0), (-1, 2, 3)]) == {1e15: 2 * (10**15 - 10) + 13, 1e19: None}
+
+
 def test_hybrid_has_no_allowance(spark):
     assert price(spark, "hybrid", [0, 1.5], unit_price=3, flat_amount=500) == {0: 500, 1.5: 505}
 

@@ -3,6 +3,7 @@ built here."""
 
 from datetime import datetime, timezone
 
+from meterline.operators.periods import roll_periods
 from meterline.plans import jobs
 from meterline.plans.base import admitted_events, store
 from meterline.plans.lifecycle import bill_recurring_periods
@@ -68,3 +69,16 @@ def test_job_applies_stored_changes_and_advances_once(spark, tmp_path):
     assert stored() == want
     jobs.run_recurring_billing_job(spark, events, root, out, 3 * MONTH)
     assert stored()[0] == [(0, 20), (MONTH, 20), (2 * MONTH, 10)]
+
+
+def test_a_change_of_interval_sets_the_length_of_later_periods(spark):
+    subs = spark.createDataFrame([("s1", "default", "c1", "m1", "active", 0, MONTH, "", 0, 0, 1),
+                                  ("s2", "default", "c1", "gone", "active", 0, MONTH, "", 0, 0, 1)], SUBSCRIPTION_ROWS)
+    plans = spark.createDataFrame([("m1", "default", "M", "active", "usd", "monthly", 0, 1), ("m2", "default", "M", "active", "usd", "monthly", 0, 2),
+                                   ("y", "default", "Y", "archived", "usd", "annual", 0, 3)], PLANS)
+    changes = spark.createDataFrame([("s1", "y", 2 * MONTH), ("s1", "m2", 2 * MONTH + 100 * DAY)],
+                                    "subscription_id string, plan_id string, effective_at bigint")
+    rows = roll_periods(subs, plans, changes, spark.createDataFrame([], BILLING_RUNS), 2 * MONTH + 400 * DAY).collect()
+    got = sorted((r.subscription_id, r.period_index, r.period_start // DAY, r.period_end // DAY, r.plan_id) for r in rows)
+    assert got[:4] == [("s1", 0, 0, 30, "m1"), ("s1", 1, 30, 60, "m1"), ("s1", 2, 60, 425, "y"), ("s1", 3, 425, 455, "m2")]
+    assert [r[2] for r in got if r[0] == "s2"] == list(range(0, 460, 30))
