@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -17,8 +17,9 @@ from ..operators.pricing import price_lines
 from ..operators.usage import active_periods
 from ..sources.tables import EVENTS, INBOUND_PAYLOADS, METER_EVENTS
 
-WINDOWS = ("customer_id string, metric string, window_start timestamp, window_end timestamp, events bigint, "
-           "quantity double, last bigint, batch_id bigint")
+WINDOW = "customer_id string, metric string, window_start timestamp, window_end timestamp, events bigint, "
+WINDOWS = WINDOW + "quantity decimal(38,6), batch_id bigint"
+CLOSED_WINDOWS = WINDOW + "quantity double, batch_id bigint"
 
 HTTP_EVENT_COLUMNS = ["id", "tenant_id", "customer_id", "metric", "quantity", "timestamp", "properties",
                       "received_at", "seq"]
@@ -131,51 +132,68 @@ def queue_intake(spark: SparkSession, source: str, out: str, max_files_per_trigg
     return paths
 
 
-WINDOW_KEY = ["customer_id", "metric", "window_start"]
+WINDOW_KEY = ["customer_id", "metric", "window_start", "window_end"]
 
 
 def usage_windows(spark: SparkSession, events_path: str, out: str, lateness_hours: int = 25,
                   max_files_per_trigger: int = 10_000) -> str:
-    """Hourly usage per customer and metric from the stored-events stream.
-
-    The watermark trails the latest event time by more than the admission window
-    (24 h before to 60 s after arrival), so no admitted event is late; state for older
-    hours is dropped. Each batch writes the windows it changed to ``windows`` (the latest
-    version of a window is its value), then the windows whose end the watermark has passed
-    since the batch before to ``closed_windows``, where each window stands once."""
+    """Hourly usage per customer and metric from the events that ``http_intake`` stores.
+
+    Each batch appends what it adds to its windows to ``windows``, as exact sums; see
+    :func:`window_usage` for their values. No event is ever late for them, however the stored
+    files are split into batches. Windows that can no longer change go to ``closed_windows``, each
+    once. They are those that end ``lateness_hours`` before the latest event of the log; that is longer
+    than the admission window (24 h before to 60 s after arrival). As a stored file spans its whole
+    intake batch, an intake batch counts only when it and all before it have been read entirely."""
     schema = EVENTS + ", event_date date, batch_id bigint"
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(events_path)
-              .withColumn("event_time", F.timestamp_micros("timestamp"))
-              .withWatermark("event_time", f"{lateness_hours} hours"))
-    agg = stream.groupBy(F.window("event_time", "1 hour"), "customer_id", "metric").agg(
-        F.count(F.lit(1)).alias("events"), exact_total(F.col("quantity")).alias("quantity"),
-        F.max("timestamp").alias("last"))
-    path, marks_path = f"{out}/windows", f"{out}/window_marks"
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(events_path)
+              .withColumnRenamed("batch_id", "intake_batch"))
+    path, marks_path, read_path = f"{out}/windows", f"{out}/window_marks", f"{out}/window_reads"
+    progress_path = f"{events_path.rstrip('/').rpartition('/')[0]}/progress"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("customer_id", "metric", F.col("window.start").alias("window_start"),
-                            F.col("window.end").alias("window_end"), "events",
-                            F.col("quantity").cast("double").alias("quantity"), "last")
-        write_batch(rows, path, batch_id)
-        stored = spark.read.schema(WINDOWS).parquet(path)
-        write_batch(stored.where(F.col("batch_id") == batch_id).agg(F.max("last").alias("last")), marks_path, batch_id)
+        batch = batch.persist()
+        hour = F.window(F.timestamp_micros("timestamp"), "1 hour")
+        added = batch.groupBy("customer_id", "metric", hour.alias("hour")).agg(
+            F.count(F.lit(1)).alias("events"), exact_total(F.col("quantity")).alias("quantity"))
+        write_batch(added.select("customer_id", "metric", F.col("hour.start").alias("window_start"),
+                                 F.col("hour.end").alias("window_end"), "events", "quantity"), path, batch_id)
+        write_batch(batch.groupBy("intake_batch").agg(F.count(F.lit(1)).alias("events"), F.max("timestamp").alias("last")),
+                    read_path, batch_id)
+        batch.unpersist()
+        latest = latest_complete(spark.read.parquet(read_path), spark.read.parquet(progress_path))
+        write_batch(latest.select((F.col("last") - lateness_hours * MICROS_PER_HOUR).alias("mark")), marks_path, batch_id)
         marks = spark.read.parquet(marks_path).where(F.col("batch_id") <= batch_id).agg(
-            F.max(F.when(F.col("batch_id") < batch_id, F.col("last"))).alias("before"), F.max("last").alias("now")).first()
-        lateness = lateness_hours * MICROS_PER_HOUR
-        end = F.unix_micros("window_end")
-        passed = F.lit(False) if marks.now is None else end <= marks.now - lateness
-        if marks.before is not None:
-            passed = passed & (end > marks.before - lateness)
-        closed = latest_versions(stored.where((F.col("batch_id") <= batch_id) & passed), WINDOW_KEY)
-        write_batch(closed.drop("last"), f"{out}/closed_windows", batch_id)
-
-    query = (agg.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", f"{out}/_windows_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("mark"))).alias("before"), F.max("mark").alias("now")).first()
+        if marks.now is not None and (marks.before is None or marks.before < marks.now):
+            end = F.col("window_end")
+            passed = end <= F.timestamp_micros(F.lit(marks.now))
+            if marks.before is not None:
+                passed = passed & (end > F.timestamp_micros(F.lit(marks.before)))
+            closed = window_usage(spark, path, passed & (F.col("batch_id") <= batch_id))
+            write_batch(closed, f"{out}/closed_windows", batch_id)
+
+    _run(stream, handle, f"{out}/_windows_checkpoint")
     return path
 
 
+def latest_complete(reads: DataFrame, progress: DataFrame) -> DataFrame:
+    """``last``: the latest event time of the intake batches read entirely, up to the first that is not."""
+    read = reads.groupBy("intake_batch").agg(F.sum("events").alias("events"), F.max("last").alias("last"))
+    written = progress.select(F.col("batch_id").alias("intake_batch"), "written")
+    both = written.join(read, "intake_batch", "full_outer")
+    done = F.coalesce(F.coalesce("events", F.lit(0)) == F.col("written"), F.lit(False))
+    first_open = both.agg(F.min(F.when(~done, F.col("intake_batch"))).alias("open"))
+    return both.crossJoin(first_open).where(F.col("open").isNull() | (F.col("intake_batch") < F.col("open"))).agg(F.max("last").alias("last"))
+
+
+def window_usage(spark: SparkSession, path: str, condition: Column | None = None) -> DataFrame:
+    """Usage of each window in a ``windows`` sink: the exact sum of what its batches added."""
+    rows = spark.read.schema(WINDOWS).parquet(path)
+    rows = rows if condition is None else rows.where(condition)
+    return rows.groupBy(*WINDOW_KEY).agg(F.sum("events").alias("events"), whole_sum(F.col("quantity")).cast("double").alias("quantity"))
+
+
 def latest_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The row of the highest batch id per key: the current value of an upserted sink."""
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]

@@ -46,7 +46,7 @@ def test_http_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
     assert rows(streamed, cols) == rows(batch, cols)
     assert S.read_sink(spark, paths["quarantine"]).count() == rejected.count()
     windows = S.usage_windows(spark, paths["events"], out)
-    got = S.latest_versions(S.read_sink(spark, windows), ["customer_id", "metric", "window_start"])
+    got = S.window_usage(spark, windows)
     hour = F.timestamp_micros(F.floor(F.col("timestamp") / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
     want = batch.groupBy("customer_id", "metric", hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("events"), exact_sum(F.col("quantity")).alias("quantity"))
@@ -106,6 +106,31 @@ def test_closed_windows_are_emitted_once_across_a_restart(spark, data_dir, tmp_p
     assert closed and closed == rows(want, cols)
 
 
+def test_windows_do_not_depend_on_how_event_files_are_batched(spark, data_dir, tmp_path):
+    """Every stored file spans its whole intake batch, so single files arrive far out of order."""
+    root = os.path.join(data_dir, "odd")
+    s = Store(spark, root)
+    staging, source, out = str(tmp_path / "staging"), str(tmp_path / "src"), str(tmp_path / "out")
+    files = split_source(root, "meter_events", [("received_at", "ascending"), ("seq", "ascending")], staging, parts=2)
+    os.makedirs(source)
+    cols = ["customer_id", "metric", "window_start", "window_end", "events", "quantity"]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for i, file in enumerate(files):
+            os.link(file, os.path.join(source, f"part-{i}.parquet"))
+            paths = S.http_intake(spark, source, s.customer_rows, s.meters, out)
+            S.usage_windows(spark, paths["events"], out, max_files_per_trigger=1)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert S.read_sink(spark, f"{out}/windows").select("batch_id").distinct().count() >= 8
+    S.usage_windows(spark, paths["events"], f"{out}/again")
+    want = rows(S.window_usage(spark, f"{out}/again/windows"), cols)
+    assert rows(S.window_usage(spark, f"{out}/windows"), cols) == want
+    mark = S.read_sink(spark, paths["events"]).select(F.timestamp_micros(F.max("timestamp") - 25 * 3_600_000_000)).first()[0]
+    closed = rows(spark.read.parquet(f"{out}/closed_windows"), cols)
+    assert closed == [w for w in want if w[3] <= mark] == rows(spark.read.parquet(f"{out}/again/closed_windows"), cols)
+
+
 def test_live_balances_survive_a_restart(spark, data_dir, tmp_path):
     from meterline.operators.changelog import latest_by_key
     from meterline.operators.usage import active_periods
