@@ -44,6 +44,24 @@ def _first_valid(rows: DataFrame, key: str, valid: Column, name: str) -> DataFra
     return rows.where(valid).groupBy(F.col(key).alias(f"_{name}_key")).agg(F.min("request_id").alias(name))
 
 
+def in_arrival_order(*logs: DataFrame) -> DataFrame:
+    """Requests of several logs as one batch, renumbered in order of arrival; each log's own
+    ``request_id`` orders requests of one instant. Holds up to 4,096 of them in a microsecond."""
+    every = logs[0]
+    for log in logs[1:]:
+        every = every.unionByName(log)
+    tie = F.row_number().over(Window.partitionBy("received_at").orderBy("request_id")) - 1
+    return every.withColumn("request_id", F.unix_micros("received_at") * 4096 + tie)
+
+
+def _last_of_instant(rows: DataFrame) -> DataFrame:
+    """Of versions that requests of one instant gave a row, the last; without ``request_id``."""
+    keys = ["id", "seq"]
+    values = [c for c in rows.columns if c not in (*keys, "request_id")]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "request_id").alias("_last")).select(*keys, "_last.*")
+    return last.select(*[c for c in rows.columns if c != "request_id"])
+
+
 def apply_all(requests: DataFrame, customer_rows: DataFrame, meters: DataFrame, plans: DataFrame,
               charges_stored: DataFrame, subscription_rows: DataFrame, tenant: str = DEFAULT_TENANT) -> CatalogBatch:
     """Apply every request of the batch in request order; returns per-request outcomes and the new row versions
@@ -73,9 +91,9 @@ def apply_all(requests: DataFrame, customer_rows: DataFrame, meters: DataFrame,
              .withColumn("email", F.coalesce(F.last("_email", True).over(w), F.col("email")))
              .withColumn("metadata", F.coalesce(F.last("_meta", True).over(w), F.col("metadata"))))
     cust_versions = ok_c.select("id", F.lit(tenant).alias("tenant_id"), "name", "email", "stripe_customer_id",
-                                "metadata", "created_at", _seq().alias("seq")).unionByName(
+                                "metadata", "created_at", _seq().alias("seq"), "request_id").unionByName(
         after.select("id", F.lit(tenant).alias("tenant_id"), "name", "email", "stripe_customer_id", "metadata",
-                     "created_at", _seq().alias("seq")))
+                     "created_at", _seq().alias("seq"), "request_id"))
     outcomes = [created_c.select("request_id", F.col("id").alias("target"), "status", "code"),
                 patches.select("request_id", F.col("target_id").alias("target"),
                                F.when(F.col("_ok"), "applied").otherwise("rejected").alias("status"),
@@ -85,7 +103,7 @@ def apply_all(requests: DataFrame, customer_rows: DataFrame, meters: DataFrame,
     ok_m = created_m.where(F.col("status") == "created").join(req.select("request_id", "received_at"), "request_id")
     stored_m = latest_by_key(meters)
     m_versions_created = ok_m.select("id", F.lit(tenant).alias("tenant_id"), "display", "aggregation",
-                                     F.lit("active").alias("status"), "created_at", _seq().alias("seq"))
+                                     F.lit("active").alias("status"), "created_at", _seq().alias("seq"), "request_id")
     m_arch, m_arch_versions = _archives(req, "archive_metric", stored_m, ok_m, "metric_not_found",
                                         F.col("_status") == "active", tenant,
                                         ["display", "aggregation"])
@@ -96,7 +114,7 @@ def apply_all(requests: DataFrame, customer_rows: DataFrame, meters: DataFrame,
     stored_p = _cut(latest_by_key(plans))
     p_versions_created = ok_p.select(F.col("plan_id").alias("id"), F.lit(tenant).alias("tenant_id"), "name",
                                      F.lit("active").alias("status"), "currency", "interval", "created_at",
-                                     _seq().alias("seq"))
+                                     _seq().alias("seq"), "request_id")
     ok_p_ids = ok_p.select(F.col("request_id").alias("_pr"), F.col("plan_id").alias("_pp"), "received_at")
     fl = C.flatten_charges(req).where("valid").join(ok_p_ids, F.col("request_id") == F.col("_pr"))
     charge_id = stable_id(F.col("_pp"), F.lpad(F.col("position").cast("string"), 4, "0"))
@@ -210,8 +228,8 @@ def apply_all(requests: DataFrame, customer_rows: DataFrame, meters: DataFrame,
           .withColumn("_cx", F.last("_cancel_at", True).over(ws))
           .withColumn("status", F.when(F.col("_cx").isNotNull(), F.lit("cancelled")).otherwise(F.col("status")))
           .withColumn("cancelled_at", F.coalesce("_cx", "cancelled_at")))
-    sub_versions = new_subs.drop("request_id").unionByName(
-        sv.select(*[c for c in new_subs.columns if c not in ("seq", "request_id")], _seq().alias("seq")))
+    sub_versions = new_subs.unionByName(
+        sv.select(*[c for c in new_subs.columns if c not in ("seq", "request_id")], _seq().alias("seq"), "request_id"))
     # Lookups see the batch as it stands: customers created earlier are found; a metric is
     # found while active (stored active or created earlier) and not archived earlier.
     m_created = ok_m.select(F.col("id").alias("_mc_key"), F.col("request_id").alias("_m_created"))
@@ -236,8 +254,8 @@ def apply_all(requests: DataFrame, customer_rows: DataFrame, meters: DataFrame,
     for o in outcomes[1:]:
         all_out = all_out.unionByName(o)
     versions = {"customer_rows": cust_versions, "meters": m_versions_created.unionByName(m_arch_versions),
-                "plans": p_versions_created.unionByName(p_arch_versions), "charges": charge_versions,
-                "tiers": tier_versions, "subscription_rows": sub_versions}
+                "plans": p_versions_created.unionByName(p_arch_versions), "subscription_rows": sub_versions}
+    versions = {name: _last_of_instant(rows) for name, rows in versions.items()} | {"charges": charge_versions, "tiers": tier_versions}
     return CatalogBatch(kinds.join(all_out, "request_id").select("request_id", "kind", "target", "status", "code"),
                         versions)
 
@@ -260,5 +278,5 @@ def _archives(req: DataFrame, kind: str, stored: DataFrame, created: DataFrame,
         F.col("target_id").alias("id"), F.lit(tenant).alias("tenant_id"),
         *[F.coalesce(F.col(f), F.col(f"_c_{f}")).alias(f) for f in fields],
         F.lit("archived").alias("status"), F.coalesce("created_at", "_c_created_at").alias("created_at"),
-        _seq().alias("seq"))
+        _seq().alias("seq"), "request_id")
     return outcome, versions

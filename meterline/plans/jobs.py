@@ -19,7 +19,7 @@ from ..config import work_dir
 from ..functions.timefns import utc_date
 from ..operators import admission as A
 from ..operators import billing as B
-from ..sources.tables import BILLING_RUNS, SUBSCRIPTION_ROWS, Store, table_path
+from ..sources.tables import BILLING_RUNS, EVENTS, SUBSCRIPTION_ROWS, Store, table_path
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -317,3 +317,34 @@ def bill_off_cycle_job(spark: SparkSession, root: str, out: str, period_start: i
     for name in ("invoice_line_items", "invoices", "billing_runs"):
         _append_keyed(spark, frozen[name], table_path(out, name), ["id"])
     return result
+
+
+def close_month_job(spark: SparkSession, root: str, out: str, as_of: int) -> DataFrame:
+    """Close the month: apply the catalog requests of both logs, store the events of all channels,
+    invoice every due period and hand the items to the payment provider.
+
+    Appends under ``out`` new catalog versions, ``events``, ``quarantine``, invoices, line items, run
+    rows and ``invoice_outbox``. A second run adds nothing; after a crash it adds what was missing.
+    Returns the invoices of this run."""
+    from ..operators.exports import invoice_items_outbox
+    from . import monthclose
+
+    work_dir(spark)
+    s = Store(spark, root)
+    versions = monthclose.catalog_versions(s)
+    for name, rows in versions.items():
+        append_new_versions(spark, rows, table_path(out, name), ["id", "seq"])
+    ingest_all_channels_job(spark, root, out)
+    events = _read_or_empty(spark, f"{out}/events", EVENTS + ", event_date date")
+    state = monthclose.state_after(s, versions)
+    runs = s.billing_runs.unionByName(_read_or_empty(spark, table_path(out, "billing_runs"), BILLING_RUNS))
+    bp = monthclose.closing_pass(state, runs, events, as_of)
+    frozen = {name: rows.checkpoint() for name, rows in B.stored_rows(bp, as_of).items()}
+    outbox = invoice_items_outbox(bp.invoices, bp.line_items, state["customer_rows"]).checkpoint()
+    invoices = monthclose.closed_invoices(bp, state["customer_rows"]).checkpoint()
+    # Run rows come last: until they stand, a rerun bills the same periods under the same ids and keys.
+    for name in ("invoice_line_items", "invoices"):
+        _append_keyed(spark, frozen[name], table_path(out, name), ["id"])
+    _append_keyed(spark, outbox, f"{out}/invoice_outbox", ["idempotency_key"])
+    _append_keyed(spark, frozen["billing_runs"], table_path(out, "billing_runs"), ["id"])
+    return invoices

@@ -81,6 +81,7 @@ SCHEMAS: dict[str, str] = {
     "meter_events": METER_EVENTS,
     "inbound_payloads": INBOUND_PAYLOADS,
     "catalog_requests": CATALOG_REQUESTS,
+    "signup_requests": CATALOG_REQUESTS,
     "payment_feed": PAYMENT_FEED,
     "customer_rows": CUSTOMER_ROWS,
     "meters": METERS,
