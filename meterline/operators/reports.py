@@ -17,6 +17,7 @@ from ..functions import jsonfns
 from ..functions.numeric import as_exact, exact_sum, exact_total
 from ..functions.timefns import iso_weekday, utc_date, utc_hour
 from .changelog import latest_by_key
+from .usage import day_of, per_day
 
 # --- store headline and listings -------------------------------------------
 
@@ -60,9 +61,11 @@ def top_customers(events: DataFrame, metric: str, k: int = 10) -> DataFrame:
 def period_usage_ranking(events: DataFrame, subscriptions: DataFrame, metric: str) -> DataFrame:
     """Usage of ``metric`` inside each customer's subscriptions' current periods, any status.
     An event inside two overlapping subscriptions counts twice."""
-    subs = subscriptions.select(F.col("customer_id").alias("_sc"), "current_period_start", "current_period_end")
+    subs = per_day(subscriptions.select(F.col("customer_id").alias("_sc"), "current_period_start", "current_period_end"),
+                   "current_period_start", "current_period_end")
     e = events.where(F.col("metric") == metric).select("customer_id", "timestamp", "quantity")
-    cond = ((F.col("customer_id") == F.col("_sc")) & (F.col("timestamp") >= F.col("current_period_start"))
+    cond = ((F.col("customer_id") == F.col("_sc")) & (day_of(F.col("timestamp")) == F.col("_pday"))
+            & (F.col("timestamp") >= F.col("current_period_start"))
             & (F.col("timestamp") < F.col("current_period_end")))
     return (e.join(subs, cond).groupBy("customer_id")
             .agg(exact_sum(F.col("quantity")).alias("used"), F.count(F.lit(1)).alias("pairs")))
@@ -189,16 +192,17 @@ def customers_without_usage(customers: DataFrame, events: DataFrame) -> DataFram
 
 def subscription_period_activity(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Events of each subscription's current period (any status), zero rows included."""
-    periods = subscriptions.select(F.col("id").alias("subscription_id"), F.col("customer_id").alias("_sc"),
-                                   "status", F.col("current_period_start").alias("_ps"),
-                                   F.col("current_period_end").alias("_pe"))
+    periods = subscriptions.select(F.col("id").alias("_sid"), F.col("customer_id").alias("_sc"),
+                                   F.col("current_period_start").alias("_ps"), F.col("current_period_end").alias("_pe"))
     e = events.select("customer_id", "metric", "timestamp")
-    cond = ((F.col("customer_id") == F.col("_sc")) & (F.col("timestamp") >= F.col("_ps"))
-            & (F.col("timestamp") < F.col("_pe")))
-    j = e.join(periods, cond, "right")
-    return j.groupBy("subscription_id", F.col("_sc").alias("customer_id"), "status").agg(
+    cond = ((F.col("customer_id") == F.col("_sc")) & (day_of(F.col("timestamp")) == F.col("_pday"))
+            & (F.col("timestamp") >= F.col("_ps")) & (F.col("timestamp") < F.col("_pe")))
+    found = e.join(per_day(periods, "_ps", "_pe"), cond).groupBy("_sid").agg(
         F.count("timestamp").alias("events"), F.count_distinct("metric").alias("metrics"),
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    return subscriptions.join(found, F.col("id") == F.col("_sid"), "left").select(
+        F.col("id").alias("subscription_id"), "customer_id", "status", F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
+        F.coalesce("metrics", F.lit(0)).cast("bigint").alias("metrics"), "first_ts", "last_ts")
 
 
 def customer_metric_grid(customers: DataFrame, meters: DataFrame, events: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..config import MICROS_PER_DAY
 from ..functions import jsonfns
 from ..functions.numeric import exact_sum
 from .changelog import latest_by_key
@@ -48,6 +49,20 @@ def events_in_periods(events: DataFrame, periods: DataFrame, how: str = "inner")
     return joined.drop("_p_customer")
 
 
+def day_of(instant: Column) -> Column:
+    """The UTC day of an instant in Unix microseconds, as days since 1970."""
+    return F.floor(instant / F.lit(MICROS_PER_DAY))
+
+
+def per_day(periods: DataFrame, start: str, end: str) -> DataFrame:
+    """One row, with its ``_pday``, for each UTC day that a period touches.
+
+    Joined on customer and day, a customer who sends most events is spread over as many tasks
+    as there are days; joined on the customer alone, all of them would meet in one."""
+    days = F.sequence(day_of(F.col(start)), day_of(F.col(end) - 1))
+    return periods.where(F.col(start) < F.col(end)).withColumn("_pday", F.explode(days))
+
+
 def property_value(properties: Column, key: str) -> Column:
     """Top-level member ``key`` of the properties object as a typed text key, so that the
     number 7 and the string "7" stay different; null when missing, JSON null, or the
@@ -128,10 +143,8 @@ def gauge_average(events: DataFrame, periods: DataFrame, metric: str) -> DataFra
     """
     from pyspark.sql import Window
 
-    from ..config import MICROS_PER_DAY
-
     readings = (events.where(F.col("metric") == metric).select("id", "customer_id", "timestamp", "quantity")
-                .withColumn("_day", F.floor(F.col("timestamp") / F.lit(MICROS_PER_DAY))))
+                .withColumn("_day", day_of(F.col("timestamp"))))
     # The next reading is found inside (customer, day) windows, so a customer with many
     # readings is split by day; the last reading of a day takes the first reading of
     # the customer's next day with readings, found over one row per (customer, day).
@@ -139,18 +152,19 @@ def gauge_average(events: DataFrame, periods: DataFrame, metric: str) -> DataFra
     days = readings.groupBy(F.col("customer_id").alias("_dc"), F.col("_day").alias("_d")).agg(
         F.min("timestamp").alias("_first"))
     next_day = days.withColumn("_next_day_first", F.lead("_first").over(Window.partitionBy("_dc").orderBy("_d")))
-    spans = (readings.withColumn("_next_in_day", F.lead("timestamp").over(in_day))
-             .join(next_day, (F.col("customer_id") == F.col("_dc")) & (F.col("_day") == F.col("_d")), "left")
-             .withColumn("_next", F.coalesce("_next_in_day", "_next_day_first"))
-             .drop("_next_in_day", "_dc", "_d", "_first", "_next_day_first", "_day"))
+    spans = readings.withColumn("_next", F.lead("timestamp").over(in_day))
+    # A span inside one day meets the periods of that day; the last reading of a day, one per
+    # customer and day, is held across days and meets all periods of the customer.
+    held = (spans.where(F.col("_next").isNull()).drop("_next")
+            .join(next_day, (F.col("customer_id") == F.col("_dc")) & (F.col("_day") == F.col("_d")), "left")
+            .withColumnRenamed("_next_day_first", "_next").drop("_dc", "_d", "_first"))
     p = periods.withColumnRenamed("customer_id", "_p_customer")
-    # A reading contributes to a period when its span [timestamp, next) overlaps the
-    # period; spans are disjoint, so each customer's spans pair with few periods.
-    cond = ((F.col("customer_id") == F.col("_p_customer"))
-            & (F.col("timestamp") < F.col("period_end"))
-            & ((F.col("timestamp") >= F.col("period_start")) | F.col("_next").isNull()
-               | (F.col("_next") > F.col("period_start"))))
-    paired = spans.join(p, cond, "inner")
+    # A reading contributes to a period when its span [timestamp, next) overlaps the period.
+    overlaps = ((F.col("customer_id") == F.col("_p_customer")) & (F.col("timestamp") < F.col("period_end"))
+                & ((F.col("timestamp") >= F.col("period_start")) | F.col("_next").isNull() | (F.col("_next") > F.col("period_start"))))
+    in_one_day = spans.where(F.col("_next").isNotNull()).join(
+        per_day(p, "period_start", "period_end"), overlaps & (F.col("_day") == F.col("_pday"))).drop("_pday")
+    paired = in_one_day.unionByName(held.join(p, overlaps))
     lo = F.greatest(F.col("timestamp"), F.col("period_start"))
     hi = F.least(F.coalesce(F.col("_next"), F.col("period_end")), F.col("period_end"))
     weighted = F.col("quantity").cast("double") * F.greatest(hi - lo, F.lit(0)).cast("double")

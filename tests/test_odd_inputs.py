@@ -69,3 +69,32 @@ def test_a_hot_customer_is_split_when_metered(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
+def test_a_hot_customer_is_dealt_out_by_day(spark):
+    from meterline.operators.reports import period_usage_ranking, subscription_period_activity
+    from meterline.operators.usage import gauge_average
+
+    day = 86_400_000_000
+    events = spark.range(0, 30_000, 1, 8).select(
+        F.col("id").cast("string").alias("id"), F.when(F.col("id") % 10 < 6, "hot").otherwise(F.concat(F.lit("c"), F.col("id") % 50)).alias("customer_id"),
+        F.lit("m").alias("metric"), F.lit(2.0).alias("quantity"), (F.col("id") * (day // 1000)).alias("timestamp"))
+    names = spark.createDataFrame([(n,) for n in ["hot", "quiet", *(f"c{i}" for i in range(50))]], "customer_id string")
+    subs = names.select(F.concat(F.lit("s_"), "customer_id").alias("id"), "customer_id", F.lit("active").alias("status"),
+                        F.lit(5 * day).alias("current_period_start"), F.lit(25 * day).alias("current_period_end"))
+    periods = subs.select(F.col("id").alias("subscription_id"), "customer_id", F.col("current_period_start").alias("period_start"),
+                          F.col("current_period_end").alias("period_end"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranking = period_usage_ranking(events, subs, "m")
+        activity, gauge = subscription_period_activity(events, subs), gauge_average(events, periods, "m")
+        for df in (ranking, activity, gauge):
+            assert "hashpartitioning(customer_id" in (plan := df._jdf.queryExecution().executedPlan().toString())
+            assert any("hashpartitioning(customer_id" in line and ("FLOOR" in line or "_day" in line) for line in plan.splitlines())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r["customer_id"]: (r["used"], r["pairs"]) for r in ranking.collect()}["hot"] == (24_000.0, 12_000)
+    seen = {r["customer_id"]: r["events"] for r in activity.collect()}
+    assert seen["hot"] == 12_000 and seen["quiet"] == 0
+    assert {r["customer_id"]: (r["readings"], round(r["value"], 9)) for r in gauge.collect()}["hot"] == (12_000, 2.0)
