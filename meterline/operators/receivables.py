@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import MONTHLY_MICROS
+from ..config import MICROS_PER_DAY, MONTHLY_MICROS
 from ..functions.numeric import whole_sum
+from ..functions.timefns import utc_date
 from .changelog import existing_ids, latest_by_key
 from .pricing import price_lines
 from .usage import usage_sum
@@ -78,3 +79,37 @@ def compare_plan_costs(periods: DataFrame, events: DataFrame, plans: DataFrame,
     own_cost = F.max(F.when(F.col("is_own"), F.col("cost_cents"))).over(Window.partitionBy("subscription_id"))
     return priced.select("subscription_id", "plan_id", "customer_id", "is_own", "currency", "cost_cents",
                          (F.col("cost_cents") - own_cost).alias("difference_cents"))
+
+
+def recognize_revenue(invoices: DataFrame) -> DataFrame:
+    """Revenue earned, invoiced and not yet invoiced, per currency and UTC month.
+
+    Each of the current ``invoices`` is earned evenly over its period, to whole cents at every month's
+    end; an empty period is earned in the month of its start. Months run without gaps from a
+    currency's first period or invoice to its last."""
+    month = lambda instant: F.trunc(utc_date(instant), "month")
+    rows = invoices.select("currency", "amount_cents", "period_start", "period_end", "created_at")
+    length = F.col("period_end") - F.col("period_start")
+    last = F.greatest("period_end", "period_start")
+    spread = rows.withColumn("month", F.explode(F.sequence(month(F.col("period_start")), month(last), F.expr("interval 1 month"))))
+
+    def earned_by(instant: Column) -> Column:
+        """The amount times the elapsed share, as an exact whole number rounded half away from zero."""
+        wide = lambda c: c.cast("decimal(20,0)")
+        doubled = wide(F.abs("amount_cents")) * wide(instant - F.col("period_start")) * 2 + wide(length)
+        share = ((doubled - doubled % (wide(length) * 2)) / (wide(length) * 2)).cast("bigint")
+        return (F.when(instant <= F.col("period_start"), F.lit(0)).when(instant >= F.col("period_end"), F.col("amount_cents"))
+                .otherwise(F.signum("amount_cents").cast("bigint") * share))
+
+    start = F.unix_date("month").cast("bigint") * MICROS_PER_DAY
+    end = F.unix_date(F.add_months("month", 1)).cast("bigint") * MICROS_PER_DAY
+    own = F.when(length <= 0, F.col("amount_cents")).otherwise(earned_by(end) - earned_by(start))
+    earned = spread.groupBy("currency", "month").agg(F.sum(own).alias("earned_cents"))
+    invoiced = rows.groupBy("currency", month(F.col("created_at")).alias("month")).agg(F.sum("amount_cents").alias("invoiced_cents"))
+    span = rows.groupBy("currency").agg(
+        F.min(F.least("period_start", "period_end", "created_at")).alias("first"), F.max(F.greatest("period_start", "period_end", "created_at")).alias("last"))
+    months = span.select("currency", F.explode(F.sequence(month(F.col("first")), month(F.col("last")), F.expr("interval 1 month"))).alias("month"))
+    by_month = (months.join(earned, ["currency", "month"], "left").join(invoiced, ["currency", "month"], "left")
+                .na.fill(0, ["earned_cents", "invoiced_cents"]))
+    so_far = Window.partitionBy("currency").orderBy("month")
+    return by_month.withColumn("unbilled_cents", F.sum(F.col("earned_cents") - F.col("invoiced_cents")).over(so_far))

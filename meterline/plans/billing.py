@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import work_dir
 from ..operators import billing as B
 from ..operators.usage import active_periods, usage_sum as _usage_sum
+from ..sources.tables import Store
 from .base import ADMITTED_EVENTS_SQL, AS_OF, admitted_events, events_of_periods, store
 
 
@@ -164,6 +166,35 @@ def off_cycle_pass(spark: SparkSession, root: str, period_start: int, period_end
     return result, bp
 
 
+def retry_failed_runs(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
+    """Outcome of billing every period whose run failed halfway (see :func:`retry_pass`)."""
+    s = store(spark, root)
+    work_dir(spark)
+    return retry_pass(s, s.billing_runs, s.invoices, as_of)[0].drop("invoice_id")
+
+
+def retry_pass(s: Store, runs: DataFrame, invoices: DataFrame, as_of: int,
+               store_lines: bool = False) -> tuple[DataFrame, B.BillingPass]:
+    """Bill the periods that have run rows but no completed one, as their pending row says.
+
+    A run that failed only after invoicing is ``invoiced_before`` and not billed again; a missing plan or
+    customer, or usage out of range, is an ``error``. The outcomes carry ``invoice_id``, that of the
+    earlier invoice; the billing pass holds the periods billed now."""
+    from ..operators.reports import list_billing_runs
+
+    earlier = invoices.groupBy(F.col("billing_run_id").alias("run_id")).agg(F.min("id").alias("invoice_id"))
+    failed = list_billing_runs(runs).drop("status", "created_at").join(earlier, "run_id", "left").checkpoint()
+    retried = failed.where(F.col("invoice_id").isNull())
+    bp = B.build_pass(retried, events_of_periods(s, retried), s.customer_rows, s.plans, s.charges, s.tiers, as_of,
+                      store_lines=store_lines)
+    billed = bp.invoices.select("subscription_id", "period_start", "currency", "amount_cents", "lines")
+    status = (F.when(F.col("invoice_id").isNotNull(), "invoiced_before").when(F.col("lines").isNull(), "error").otherwise("invoiced"))
+    outcomes = failed.join(billed, ["subscription_id", "period_start"], "left").select(
+        "subscription_id", "period_start", "period_end", "customer_id", "plan_id", "run_id", status.alias("status"), "currency",
+        "amount_cents", "lines", "invoice_id")
+    return outcomes, bp
+
+
 # Reference SQL (DuckDB) for the usage of every active period.
 USAGE_SUM_SQL = ADMITTED_EVENTS_SQL + """
 SELECT s.id AS subscription_id, s.customer_id, a.metric,

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..config import work_dir
+from ..config import DEFAULT_TENANT, work_dir
 from ..functions.timefns import utc_date
 from ..operators import admission as A
 from ..operators import billing as B
-from ..sources.tables import BILLING_RUNS, EVENTS, SUBSCRIPTION_ROWS, Store, table_path
+from ..sources.tables import BILLING_RUNS, EVENTS, INVOICES, SUBSCRIPTION_ROWS, Store, table_path
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -348,3 +348,34 @@ def close_month_job(spark: SparkSession, root: str, out: str, as_of: int) -> Dat
     _append_keyed(spark, outbox, f"{out}/invoice_outbox", ["idempotency_key"])
     _append_keyed(spark, frozen["billing_runs"], table_path(out, "billing_runs"), ["id"])
     return invoices
+
+
+def retry_failed_runs_job(spark: SparkSession, root: str, out: str, as_of: int) -> DataFrame:
+    """Bill the periods that a failed run has blocked and complete their runs.
+
+    Appends under ``out`` invoices that point at the failed run, their line items, and a completed run row
+    for each period invoiced now or before; periods in error stay pending. A second run bills
+    nothing. Returns the outcome of each failed period."""
+    from .billing import retry_pass
+
+    work_dir(spark)
+    s = Store(spark, root)
+    runs = s.billing_runs.unionByName(_read_or_empty(spark, table_path(out, "billing_runs"), BILLING_RUNS))
+    invoices = s.invoices.unionByName(_read_or_empty(spark, table_path(out, "invoices"), INVOICES))
+    outcomes, bp = retry_pass(s, runs, invoices, as_of, store_lines=True)
+    outcomes = outcomes.checkpoint()
+    period = ["subscription_id", "period_start"]
+    rows = B.stored_rows(bp, as_of)
+    rows["invoices"] = rows["invoices"].drop("billing_run_id").join(
+        outcomes.select(*period, F.col("run_id").alias("billing_run_id")), period).select(*rows["invoices"].columns)
+    now = F.lit(as_of).cast("bigint")
+    completed = outcomes.where(F.col("status") != "error").select(
+        B.run_id(DEFAULT_TENANT, "completed").alias("id"), F.lit(DEFAULT_TENANT).alias("tenant_id"), "customer_id", "subscription_id",
+        "plan_id", "period_start", "period_end", F.lit("completed").alias("status"),
+        F.coalesce("invoice_id", B.invoice_id(DEFAULT_TENANT)).alias("invoice_id"), now.alias("created_at"), now.alias("completed_at"),
+        (now + 1).alias("seq"))
+    frozen = {"invoice_line_items": rows["invoice_line_items"].checkpoint(), "invoices": rows["invoices"].checkpoint(),
+              "billing_runs": completed.checkpoint()}
+    for name, new in frozen.items():  # runs last, so a rerun after a crash finishes what was begun
+        _append_keyed(spark, new, table_path(out, name), ["id"])
+    return outcomes.drop("invoice_id")

@@ -32,6 +32,11 @@ def receivables_by_customer(spark: SparkSession, root: str, as_of: int = AS_OF)
     return REC.receivables_by_customer(latest_by_key(s.invoices), s.payment_feed, as_of)
 
 
+def recognize_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue earned and invoiced per currency and month, and what is earned but not invoiced."""
+    return REC.recognize_revenue(latest_by_key(store(spark, root).invoices))
+
+
 def payment_notifications(spark: SparkSession, root: str) -> DataFrame:
     """One notification for each payment that the provider confirmed or failed to collect."""
     s = store(spark, root)
@@ -75,3 +80,29 @@ JOIN (SELECT * FROM invoices QUALIFY row_number() OVER (PARTITION BY id ORDER BY
   ON f.object_id = i.stripe_invoice_id AND i.stripe_invoice_id <> ''
 WHERE f.kind IN ('invoice_paid', 'payment_failed')
 """
+
+# Reference SQL (DuckDB) for earned and invoiced revenue per currency and month.
+RECOGNIZE_REVENUE_SQL = """
+WITH cur AS (SELECT * FROM invoices QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+spans AS (SELECT currency, date_trunc('month', make_timestamp(min(least(period_start, period_end, created_at)))) AS a,
+                 date_trunc('month', make_timestamp(max(greatest(period_start, period_end, created_at)))) AS b
+          FROM cur GROUP BY currency),
+months AS (SELECT currency, unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS month FROM spans),
+cuts AS (SELECT m.currency, m.month, epoch_us(m.month) AS t0, epoch_us(m.month + INTERVAL 1 MONTH) AS t1 FROM months m),
+parts AS (
+  SELECT c.currency, c.month, i.amount_cents AS x, i.period_start AS s, i.period_end AS e, t0, t1, i.created_at
+  FROM cuts c JOIN cur i ON i.currency = c.currency),
+shares AS (
+  SELECT *,
+    CASE WHEN t0 <= s THEN 0 WHEN t0 >= e THEN x ELSE sign(x) * ((2 * abs(x)::HUGEINT * (t0 - s) + (e - s)) // (2 * (e - s)::HUGEINT)) END AS before,
+    CASE WHEN t1 <= s THEN 0 WHEN t1 >= e THEN x ELSE sign(x) * ((2 * abs(x)::HUGEINT * (t1 - s) + (e - s)) // (2 * (e - s)::HUGEINT)) END AS after
+  FROM parts),
+sums AS (
+  SELECT currency, month,
+    SUM(CASE WHEN e <= s THEN CASE WHEN s >= t0 AND s < t1 THEN x ELSE 0 END ELSE after - before END) AS earned,
+    SUM(CASE WHEN created_at >= t0 AND created_at < t1 THEN x ELSE 0 END) AS invoiced
+  FROM shares GROUP BY 1, 2)
+SELECT currency, CAST(month AS DATE) AS month, CAST(earned AS BIGINT) AS earned_cents, CAST(invoiced AS BIGINT) AS invoiced_cents,
+       CAST(SUM(earned - invoiced) OVER (PARTITION BY currency ORDER BY month) AS BIGINT) AS unbilled_cents
+FROM sums
+"""

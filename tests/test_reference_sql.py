@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from meterline.plans import base, billing, catalog, ingestion, receivables, reports, usage
+from meterline.plans import base, billing, catalog, ingestion, monthclose, receivables, reports, usage
 
 TABLES = ["meter_events", "customer_rows", "meters", "plans", "charges", "tiers", "subscription_rows",
           "billing_runs", "invoices", "catalog_requests", "payment_feed", "request_samples"]
@@ -41,6 +41,8 @@ def same(spark_df, cols, rows, json_cols=()):
 
 @pytest.mark.parametrize("job,sql,json_cols", [
     (billing.usage_sum, billing.USAGE_SUM_SQL, ()),
+    (monthclose.check_billing_setup, monthclose.CHECK_BILLING_SETUP_SQL, ()),
+    (receivables.recognize_revenue, receivables.RECOGNIZE_REVENUE_SQL, ()),
     (billing.due_subscriptions, billing.DUE_SUBSCRIPTIONS_SQL, ()),
     (billing.unbilled_periods, billing.UNBILLED_PERIODS_SQL, ()),
     (reports.current_customers, reports.CURRENT_CUSTOMERS_SQL, ()),
