@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from ..sources.tables import EVENTS, INBOUND_PAYLOADS, METER_EVENTS
 WINDOW = "customer_id string, metric string, window_start timestamp, window_end timestamp, events bigint, "
 WINDOWS = WINDOW + "quantity decimal(38,6), batch_id bigint"
 CLOSED_WINDOWS = WINDOW + "quantity double, batch_id bigint"
+QUEUE_EVENTS = ("id string, customer_id string, metric string, quantity double, timestamp bigint, properties string, "
+                "received_at timestamp, payload_id string")
 
 HTTP_EVENT_COLUMNS = ["id", "tenant_id", "customer_id", "metric", "quantity", "timestamp", "properties",
                       "received_at", "seq"]
@@ -68,67 +71,107 @@ def http_intake(spark: SparkSession, source: str, customer_rows: DataFrame, mete
     """Admit HTTP submissions from a Parquet folder (or glob) read as a stream in file order.
 
     Writes ``events`` (with their UTC ``event_date``), ``quarantine`` (rejections with
-    code, message, param) and ``progress`` (rows written and rejected per batch) under
-    ``out``; returns their paths. Restarting with the same ``out`` resumes from the
+    code, message, param) and ``progress`` (events written per batch) under ``out``; returns
+    their paths. Restarting with the same ``out`` resumes from the
     checkpoint.
     """
     paths = {k: f"{out}/{k}" for k in ("events", "quarantine", "progress")}
     stream = (spark.readStream.schema(METER_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def judge(batch: DataFrame, batch_id: int) -> None:
         judged = A.judge(batch, customer_rows, meters).persist()
         passing = judged.where(F.col("code").isNull()).drop("code", "message", "param", "field_error")
-        first = A.to_stored(A.first_per_key(passing, "event_id", ["seq"]))
-        earlier = read_earlier(spark, paths["events"], batch_id)
-        if earlier is not None:
-            first = first.join(earlier.select(F.col("id").alias("_sid")), F.col("id") == F.col("_sid"), "left_anti")
-        new = first.withColumn("event_date", utc_date(F.col("timestamp"))).persist()
+        write_batch(A.to_stored(A.first_per_key(passing, "event_id", ["seq"])), f"{out}/_passing", batch_id)
+        rejected = judged.where(F.col("code").isNotNull()).select("seq", "event_id", "code", "message", "param")
+        write_batch(rejected.dropDuplicates(["seq"]), paths["quarantine"], batch_id)
+        judged.unpersist()
+
+    def admit(new: DataFrame, batch_id: int) -> None:
+        new = new.withColumn("event_date", utc_date(F.col("timestamp"))).persist()
         write_batch(new.coalesce(max(1, spark.sparkContext.defaultParallelism)), paths["events"], batch_id)
-        rejected = judged.where(F.col("code").isNotNull()).select("seq", "event_id", "code", "message", "param") \
-            .dropDuplicates(["seq"])
-        write_batch(rejected, paths["quarantine"], batch_id)
-        counts = new.agg(F.count(F.lit(1)).alias("written")).crossJoin(
-            rejected.agg(F.count(F.lit(1)).alias("rejected")))
-        write_batch(counts, paths["progress"], batch_id)
+        write_batch(new.agg(F.count(F.lit(1)).alias("written")), paths["progress"], batch_id)
         new.unpersist()
-        judged.unpersist()
 
-    _run(stream, handle, f"{out}/_checkpoint")
+    _run(stream, judge, f"{out}/_checkpoint")
+    _admit_once(spark, f"{out}/_passing", EVENTS, "seq", admit, f"{out}/_admission_checkpoint")
     return paths
 
 
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each state partition would else reserve megabytes of disk that small states never fill.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their keyed state in RocksDB instead of memory."""
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+
+
+def _admit_once(spark: SparkSession, passing: str, schema: str, order: str,
+                handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand over the rows under ``passing`` whose ``id`` no earlier batch has seen, one per id, the lowest
+    by ``order``.
+
+    Ids are never forgotten: keyed state on disk holds for each when it was first seen, so a batch reads
+    no stored events. Within one batch of ``passing`` an id stands once."""
+    try:
+        stream = spark.readStream.schema(f"{schema}, batch_id bigint").parquet(passing)
+    except AnalysisException:  # nothing has passed yet
+        return
+    seen = stream.select("id", F.struct(order, "batch_id").alias("at"), F.current_timestamp().alias("time")).groupBy("id").agg(
+        F.min("time").alias("since"), F.max("time").alias("now"), F.min("at").alias("first"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # All rows of a batch carry the batch's own time, after a restart too.
+        new = batch.where(F.col("since") == F.col("now")).select("id", F.col("first.batch_id").alias("batch_id")).persist()
+        span = new.agg(F.min("batch_id").alias("low"), F.max("batch_id").alias("high")).first()
+        if span.low is not None:
+            rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(passing).where(F.col("batch_id").between(span.low, span.high))
+            handler(rows.join(new, ["id", "batch_id"], "left_semi").drop("batch_id"), batch_id)
+        new.unpersist()
+
+    with state_on_disk(spark):
+        (seen.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start().awaitTermination())
+
+
 def queue_intake(spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1) -> dict[str, str]:
     """Process queue messages read as a stream: accepted events to ``events`` (one per
     event id, earliest arrival first), everything else to ``dead_letters``."""
     paths = {k: f"{out}/{k}" for k in ("events", "dead_letters")}
     stream = (spark.readStream.schema(INBOUND_PAYLOADS).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source).where(F.col("channel") == "queue"))
+              .parquet(source).where(F.col("channel") == "queue").dropDuplicates(["payload_id", "attempt"]))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def judge(batch: DataFrame, batch_id: int) -> None:
         outcomes = I.queue_outcomes(I.parse_queue_bodies(batch)).persist()
         accepted = outcomes.where(F.col("outcome") == "accept").select(
             "event_id", "customer_id", "metric", "quantity", "timestamp", "properties", "received_at",
             "payload_id", "attempt")
         first = A.first_per_key(accepted, "event_id", ["received_at", "attempt", "payload_id"])
-        earlier = read_earlier(spark, paths["events"], batch_id)
-        if earlier is not None:
-            first = first.join(earlier.select(F.col("id").alias("_sid")), F.col("event_id") == F.col("_sid"),
-                               "left_anti")
         props = F.when(F.col("properties").isNull() | (F.col("properties") == "null"), F.lit("{}")) \
             .otherwise(A.normalized_properties(F.col("properties")))
-        events = first.select(F.col("event_id").alias("id"), "customer_id", "metric", "quantity", "timestamp",
-                              props.alias("properties"), "received_at", "payload_id")
-        write_batch(events, paths["events"], batch_id)
+        write_batch(first.select(F.col("event_id").alias("id"), "customer_id", "metric", "quantity", "timestamp",
+                                 props.alias("properties"), "received_at", "payload_id"), f"{out}/_passing", batch_id)
         dead = outcomes.where(F.col("outcome") != "accept").select(
             "payload_id", "attempt", "received_at", "kind", F.col("_reason").alias("reason"), "body")
-        earlier_dead = read_earlier(spark, paths["dead_letters"], batch_id)
-        if earlier_dead is not None:
-            dead = dead.join(earlier_dead.select("payload_id", "attempt"), ["payload_id", "attempt"], "left_anti")
         write_batch(dead, paths["dead_letters"], batch_id)
         outcomes.unpersist()
 
-    _run(stream, handle, f"{out}/_checkpoint")
+    with state_on_disk(spark):
+        _run(stream, judge, f"{out}/_checkpoint")
+    _admit_once(spark, f"{out}/_passing", QUEUE_EVENTS, "received_at", lambda new, batch_id: write_batch(new, paths["events"], batch_id),
+                f"{out}/_admission_checkpoint")
     return paths
 
 
