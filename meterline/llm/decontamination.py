@@ -2,8 +2,9 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders, other words
 into lower case. Windows of template words of benchmark items are joined with those of
-documents by hash. A match counts where the placeholders' values correspond consistently: one
-value of the item always stands for one value of the document. Names show by their capitals only,
+documents by hash. Matches that lie in the item's order, give or take a few words put in or left
+out, belong together; they count where the placeholders' values correspond consistently: one value
+of the item always stands for one value of the document. Names show by their capitals only,
 so each text is read a second time with names as ordinary words, which finds copies in any case.
 An item too short for a window, or made mostly of values, is looked for as a whole, word for word.
 """
@@ -14,12 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.textblocks import SPACE, Block, blocks, mixed, span_hashes, window_ends, _BYTE
 
 FILTER_BITS = 1 << 22
+SLACK = 3  # words by which two neighbouring passages of an item may move apart or together
 WHOLE = 2  # the reading of texts that are one window, after the two of templates
 
 # Everything but letters, digits and characters beyond ASCII separates template words.
@@ -161,26 +163,40 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, window: int = 8, sh
 
     ``documents(doc_id, text)`` against ``benchmark(item_id, text)``; returns ``doc_id, text_key,
     item_id, place, found``: the item begins at word ``place`` of the document (counted from the
-    item's first word, which may lie before the passage) and ``found`` of its windows match. At
-    least ``share`` of an item's windows in one reading must match in order with consistent slots. Items
-    without a usable window must stand there word for word, in any case. Null and empty texts match
-    nothing. ``text_key`` tells rows
+    item's first word, which may lie before the passage) and ``found`` of its words stand in matching
+    windows. More than ``share`` of them must, in order and with consistent slots, in one reading. Words
+    put in or left out move what follows by ``SLACK`` words at most. Items without a usable window must
+    stand there word for word, in any case. Null and empty texts match nothing. ``text_key`` tells rows
     with one doc_id apart; a row that repeats entirely is reported once.
     """
     items = _windows(benchmark, "item_id", window).checkpoint()
     keyed = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document"), "text")
     sizes = tuple(r[0] for r in items.where(F.col("reading") == WHOLE).select(F.size("slots")).distinct().collect())
     here = _windows(keyed, "document", window, _bit_set(items), sizes).drop("windows", "reading")
-    there = items.select("window", "reading", "item_id", "windows", F.col("place").alias("item_place"),
-                         F.col("word").alias("item_word"), F.col("slots").alias("item_slots"))
+    words = F.sequence("item_place", F.col("item_place") + F.size("item_slots") - 1)
+    there = items.select("window", "reading", "item_id", F.col("place").alias("item_place"),
+                         F.col("word").alias("item_word"), F.col("slots").alias("item_slots")).withColumn("words", words)
+    together = lambda column: F.array_distinct(F.flatten(F.collect_set(column)))
+    usable = there.groupBy("item_id", "reading").agg(F.size(together("words")).alias("usable"))
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
     matched = (here.join(there, "window").groupBy("document", "item_id", "reading", (F.col("place") - F.col("item_place")).alias("shift"))
-               .agg(F.min_by(F.col("word") - F.col("item_word"), "item_place").alias("place"),
-                    F.size(F.collect_set("item_place")).alias("count"), F.max("windows").alias("windows"),
-                    F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"])))
-    return (matched.where((F.col("count") >= share * F.col("windows")) & consistent)
-            .groupBy("document", "item_id", "place").agg(F.max(F.col("count") / F.col("windows")).alias("found"))
+               .agg(F.min_by(F.struct("item_place", (F.col("word") - F.col("item_word")).alias("place")), "item_place").alias("first"),
+                    together("words").alias("words"), together(pairs).alias("pairs")))
+    # Passages whose shifts differ little are one copy of the item.
+    ordered = Window.partitionBy("document", "item_id", "reading").orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(ordered) > SLACK, F.lit(True)).cast("int")
+    chained = matched.withColumn("apart", apart).withColumn("copy", F.sum("apart").over(ordered))
+    consistent = lambda pairs: F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_slots"])))
+    single = F.when(consistent(F.col("pairs")), F.struct(F.size("words").alias("words"), F.col("first.place").alias("place")))
+    copies = chained.groupBy("document", "item_id", "reading", "copy").agg(
+        F.min("first")["place"].alias("place"), F.size(together("words")).alias("words"), together("pairs").alias("pairs"),
+        F.max(single).alias("single"))
+    whole = consistent(F.col("pairs"))
+    found = copies.select("document", "item_id", "reading", F.when(whole, F.col("place")).otherwise(F.col("single.place")).alias("place"),
+                          F.when(whole, F.col("words")).otherwise(F.col("single.words")).alias("words"))
+    share_found = F.col("words") / F.col("usable")
+    return (found.join(usable, ["item_id", "reading"]).where(share_found > share)
+            .groupBy("document", "item_id", "place").agg(F.max(share_found).alias("found"))
             .select("document.*", "item_id", "place", "found"))
 
 

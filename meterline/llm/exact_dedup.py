@@ -27,15 +27,28 @@ def squeezed(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), BLANKS, "")
 
 
-def located(documents: DataFrame, folder: str) -> DataFrame:
-    """The documents with ``_at``: file and row of each. Rows that don't come straight from
-    Parquet files are written to ``folder`` first."""
-    at = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def located(documents: DataFrame, folder: str) -> tuple[DataFrame, str]:
+    """The documents with file and row of each, and the name of that new column. Rows that don't come
+    straight from Parquet files are written to ``folder`` first."""
+    name = free_name(documents, "at")
+
+    def with_place(rows: DataFrame) -> DataFrame:
+        file = rows.metadataColumn("_metadata")
+        return rows.select("*", F.struct(file["file_path"].alias("file"), file["row_index"].alias("row")).alias(name))
+
     try:
-        return documents.select("*", at.alias("_at"))
+        return with_place(documents), name
     except AnalysisException:
         documents.write.parquet(folder)
-        return documents.sparkSession.read.schema(documents.schema).parquet(folder).select("*", at.alias("_at"))
+        return with_place(documents.sparkSession.read.schema(documents.schema).parquet(folder)), name
 
 
 def _best(digests: DataFrame, *keys: str) -> DataFrame:
@@ -76,11 +89,12 @@ def exact_duplicates(documents: DataFrame, digest=lambda text: F.sha2(text, 256)
     the row. An empty table gives no rows.
     """
     spark, folder = documents.sparkSession, fresh_dir(documents.sparkSession, "exact-dedup")
-    rows = located(documents.select("doc_id", "text"), f"{folder}/documents")
-    return _duplicates(spark, folder, rows, digest)
+    rows, at = located(documents.select("doc_id", "text"), f"{folder}/documents")
+    return _duplicates(spark, folder, rows, at, digest)
 
 
-def _duplicates(spark, folder: str, rows: DataFrame, digest) -> DataFrame:
+def _duplicates(spark, folder: str, rows: DataFrame, at: str, digest) -> DataFrame:
+    rows = rows.select("doc_id", "text", F.col(at).alias("_at"))
     text = squeezed(F.col("text"))
     keyed = rows.select("doc_id", F.col("_at").alias("at"), F.coalesce(F.char_length("text"), F.lit(0)).alias("chars"),
                         digest(text).alias("digest"))
@@ -109,6 +123,6 @@ def _duplicates(spark, folder: str, rows: DataFrame, digest) -> DataFrame:
 def exact_dedup(documents: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; see ``exact_duplicates``."""
     spark, folder = documents.sparkSession, fresh_dir(documents.sparkSession, "exact-dedup")
-    rows = located(documents, f"{folder}/documents")
-    found = _duplicates(spark, folder, rows, lambda text: F.sha2(text, 256))
-    return rows.join(found.where("not kept").select(F.col("at").alias("_at")), "_at", "left_anti").drop("_at")
+    rows, at = located(documents, f"{folder}/documents")
+    found = _duplicates(spark, folder, rows, at, lambda text: F.sha2(text, 256))
+    return rows.join(found.where("not kept").select(F.col("at").alias(at)), at, "left_anti").drop(at)

@@ -206,8 +206,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """One document of each component, with all its columns: the smallest doc_id, then the first place."""
-    rows = located(documents, fresh_dir(documents.sparkSession, "near-dedup"))
-    marked = rows.select("_at", "doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
+    rows, at = located(documents, fresh_dir(documents.sparkSession, "near-dedup"))
+    marked = rows.select(F.col(at).alias("_at"), "doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
     stay = (marked.join(_named_groups(marked, distance), F.col("fingerprint") == F.col("own")).groupBy("component")
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_at"))["_at"].alias("_at")))
-    return rows.join(stay.select("_at"), "_at", "left_semi").drop("_at")
+    return rows.join(stay.select(F.col("_at").alias(at)), at, "left_semi").drop(at)

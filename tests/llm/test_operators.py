@@ -255,3 +255,48 @@ def test_rare_words_join_the_class_of_their_kind(spark):
         right, wrong = (r["score"] for r in class_lm.score_texts(swapped, model).orderBy("doc_id").collect())
         assert right > wrong + 3
     assert scores[9] == pytest.approx(scores[1000]) and scores[30] == pytest.approx(scores[1000])
+
+
+def test_items_with_a_word_put_in_or_left_out_are_found(spark):
+    """Recall on planted rewordings; clean texts of the same words stay."""
+    rng = random.Random(4)
+    vocabulary = [f"{a}{b}" for a in ("ba", "de", "fi", "go", "lu", "mer", "nor") for b in ("dan", "kel", "mot", "per", "sil", "tan", "ver")]
+    items = [(i, " ".join(rng.choices(vocabulary, k=rng.randint(18, 40)))) for i in range(80)]  # invented questions
+    rows = []
+    for i, text in items:
+        words = text.split()
+        at = rng.randrange(1, len(words) - 1)
+        changed = words[:at] + ["surely"] * (i % 2) + words[at + 1 - i % 2:]
+        rows.append((i, " ".join([*rng.choices(vocabulary, k=30), *changed, *rng.choices(vocabulary, k=30)])))
+    rows += [(1000 + i, " ".join(rng.choices(vocabulary, k=300))) for i in range(50)]
+    found = decontamination.leaked_items(spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    pairs = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert all(doc == item for doc, item in pairs) and len(pairs) >= 0.95 * len(items)
+
+
+def test_customary_license_notices(spark):
+    # Customary wording of public licences.
+    rows = [("gpl-3", "redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+                      "Foundation, either version 3 of the License, or (at your option) any later version."),
+            ("gpl-3", "// SPDX-License-Identifier: GPL-3.0-or-later"),
+            ("bsd", "1. Redistributions of source code must retain the above copyright notice, this list of conditions"),
+            ("public-domain", "This is free and unencumbered software released into the public domain."),
+            ("", "The GNU General Public License is long. " + "Some words follow. " * 10 + "See version 3 of the license.")]
+    found = licenses.scan_licenses(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id int, text string"))
+    assert {r["doc_id"]: r["labels"] for r in found.collect()} == {i: label for i, (label, _) in enumerate(rows)}
+
+
+def test_columns_with_names_used_inside(spark, tmp_path):
+    """Tables whose own columns are called like those that the operators add."""
+    import corpus_pipeline
+
+    rows = [(i, t, "en", "s", 1, "a", "b", "c") for i, t in enumerate(["one text of some words here", "one  text of some words here", "two", None] * 5)]
+    schema = "doc_id long, text string, lang string, source string, n_chars int, _at string, _metadata string, _found string"
+    docs = spark.createDataFrame(rows, schema)
+    docs.write.parquet(str(tmp_path / "docs"))
+    for table in (docs, spark.read.parquet(str(tmp_path / "docs"))):
+        kept = exact_dedup.exact_dedup(table)
+        assert kept.columns == table.columns and kept.count() == 3
+        near = simhash.drop_near_duplicates(table)
+        assert near.columns == table.columns and near.count() == 3
+        assert corpus_pipeline.known_language(spark, table, "").columns == table.columns
