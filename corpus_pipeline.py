@@ -17,11 +17,11 @@ LEAST_CONFIDENCE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language is recognised; texts without letters and unclear ones go."""
+    """Documents whose language is recognised; null texts, texts without letters and unclear ones go."""
     model = language.fit_language_model(docs)
-    found = language.identify(F.col("text"), model)
-    return docs.select("*", found.alias("_found")).where(
-        (F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_CONFIDENCE)).drop("_found")
+    found = exact_dedup.free_name(docs, "found")
+    sure = (F.col(found)["lang"] != language.UNKNOWN) & (F.col(found)["score"] >= LEAST_CONFIDENCE)
+    return docs.withColumn(found, language.identify(F.col("text"), model)).where(sure).drop(found)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
