@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,11 +91,35 @@ def test_repeated_passages_are_removed(documents, nothing):
     for r, w in split:
         gone = {k for i in range(len(w) - 34) if seen[tuple(w[i : i + 35])] > 1 for k in range(i, i + 35)}
         expected[r["doc_id"], len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)] += 1
-    found = substring_dedup.remove_repeats(documents)
-    assert Counter((r["doc_id"], r["n_words"], r["n_removed"], r["kept"]) for r in found.collect()) == expected
+    for crowd in (substring_dedup.CROWD, 0):  # at 0 many windows travel singly
+        found = substring_dedup.remove_repeats(documents, crowd=crowd)
+        assert Counter((r["doc_id"], r["n_words"], r["n_removed"], r["kept"]) for r in found.collect()) == expected
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_a_line_in_every_text_crowds_no_task(spark):
+    rng = random.Random(5)
+    line = " ".join(f"common{i}" for i in range(30))
+    some = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(40))
+    texts = spark.createDataFrame([(i, f"{some()} {line} {some()}") for i in range(3000)], "document long, text string").repartition(8)
+    crowded = substring_dedup.crowded_minimisers(texts, 35, crowd=500)
+    assert 0 < len(crowded) <= 27
+    block = next(substring_dedup.blocks(pa.array([r["text"] for r in texts.collect()]), 1 << 30)).cut()
+    packed = substring_dedup.packs(block, 35)
+    least, _, counts, _, single = substring_dedup.singled(packed, crowded)
+    assert counts.sum() == packed[2].sum() and (counts[single] == 1).all()
+    assert np.unique(packed[0], return_counts=True)[1].max() > 1000 > np.unique(least[~single], return_counts=True)[1].max()
+    assert substring_dedup.repeated_passages(texts, 35, crowd=500).count() == 0
+    assert len(substring_dedup.crowded_minimisers(texts, 35)) == 0
+
+
+def test_only_texts_with_repeated_digests_move(spark):
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("digest"))
+    found = {r["digest"] for r in exact_dedup._probably_met(rows, rows.where("digest < '2'")).collect()}
+    wanted = {str(i) for i in range(20_000) if str(i) < "2"}
+    assert wanted <= found and len(found) < len(wanted) + 50
+
+
 def test_windows_that_share_a_hash_are_compared(monkeypatch):
     rows = [b"a b c d", b"b c d e", b"x y z"]
     real = substring_dedup.span_hashes
