@@ -80,6 +80,18 @@ def _through_state(spark, feed: str, folder: str) -> DataFrame:
     return updates.groupBy("digest").agg(F.max_by(F.struct("group_size", "best"), "group_size").alias("now")).select("digest", "now.*")
 
 
+def _probably_met(rows: DataFrame, met: DataFrame) -> DataFrame:
+    """The rows whose digest is in ``met``, and a few others, without moving any row.
+
+    ``met`` shrinks to a set of 2**26 bits in at most 2**20 rows, so every task can hold it. With
+    very many digests more other rows pass, which costs time only.
+    """
+    slot = F.pmod(F.xxhash64("digest"), F.lit(1 << 26))
+    word, bit = F.shiftright(slot, 6), slot.bitwiseAND(63).cast("int")
+    bits = met.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    return rows.join(F.broadcast(bits), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
+
+
 def exact_duplicates(documents: DataFrame, digest=lambda text: F.sha2(text, 256)) -> DataFrame:
     """Every row of ``documents(doc_id, text)`` with its group of equal texts.
 
@@ -104,12 +116,11 @@ def _duplicates(spark, folder: str, rows: DataFrame, at: str, digest) -> DataFra
         return digests.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(0).cast("long").alias("group_size"),
                               F.lit(True).alias("kept"), "digest", "at")
     groups = _through_state(spark, f"{folder}/digests", folder)
-    # Whole texts are compared where digests met: the smallest and largest text of a digest are
-    # the same bytes unless two texts differ. Copies shrink to one before they are moved.
-    met = groups.where("group_size > 1").select("digest")
-    apart = (rows.select(digest(text).alias("digest"), text.alias("body")).join(met, "digest", "left_semi")
-             .groupBy("digest").agg(F.min("body").alias("low"), F.max("body").alias("high"))
-             .where("low <> high").select("digest").checkpoint())
+    # Whole texts are compared where digests met. Copies shrink to one in each task before they are
+    # moved, and a digest left with several texts was shared by chance.
+    bodies = rows.select(digest(text).alias("digest"), text.alias("body"))
+    apart = (_probably_met(bodies, groups.where("group_size > 1")).distinct()
+             .groupBy("digest").count().where("count > 1").select("digest").checkpoint())
     marked = digests.join(groups, "digest")
     if not apart.isEmpty():
         mixed = (rows.select("doc_id", F.col("_at").alias("at"), F.coalesce(F.char_length("text"), F.lit(0)).alias("chars"),
