@@ -21,6 +21,7 @@ from ..sources.tables import EVENTS, INBOUND_PAYLOADS, METER_EVENTS
 WINDOW = "customer_id string, metric string, window_start timestamp, window_end timestamp, events bigint, "
 WINDOWS = WINDOW + "quantity decimal(38,6), batch_id bigint"
 CLOSED_WINDOWS = WINDOW + "quantity double, batch_id bigint"
+PERIOD_TOTALS = "subscription_id string, metric string, quantity decimal(38,6), events bigint, last bigint"
 QUEUE_EVENTS = ("id string, customer_id string, metric string, quantity double, timestamp bigint, properties string, "
                 "received_at timestamp, payload_id string")
 
@@ -55,6 +56,14 @@ def read_earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | N
         return None
 
 
+def stored_by(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The rows that one batch stored under ``path``; no rows when it stored nothing."""
+    try:
+        return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
     """Read everything a stream sink has stored."""
     return spark.read.parquet(path)
@@ -250,23 +259,26 @@ def live_balances(spark: SparkSession, events_path: str, subscription_rows: Data
     """Priced balance of each active subscription's open period, refreshed per batch for the
     subscriptions the batch touched.
 
-    Each batch appends its own exact totals per subscription and metric; a balance prices the
-    sum of all totals so far, so no batch reads earlier events again."""
+    Each batch stores the exact totals so far per subscription and metric in ``balance_usage``. The
+    next adds its own to them, so its cost doesn't grow with the number of batches before; older
+    parts are not read again."""
     from ..operators.changelog import latest_by_key
 
     schema = EVENTS + ", event_date date, batch_id bigint"
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(events_path)
     periods = active_periods(subscription_rows)
     currency = latest_by_key(plans).select(F.col("id").alias("_pid"), "currency")
-    path, totals_path = f"{out}/balances", f"{out}/balance_totals"
+    path, totals_path = f"{out}/balances", f"{out}/balance_usage"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         own = period_totals(batch, periods).persist()
-        write_batch(own, totals_path, batch_id)
-        earlier = read_earlier(spark, totals_path, batch_id)
-        totals = own if earlier is None else own.unionByName(
-            earlier.select(*own.columns).join(own.select("subscription_id").distinct(), "subscription_id", "left_semi"))
-        touched = periods.join(own.select("subscription_id").distinct(), "subscription_id", "left_semi")
+        both = own.unionByName(stored_by(spark, totals_path, batch_id - 1, PERIOD_TOTALS))
+        write_batch(both.groupBy("subscription_id", "metric").agg(
+            whole_sum(F.col("quantity")).alias("quantity"), F.sum("events").alias("events"), F.max("last").alias("last")),
+            totals_path, batch_id)
+        reached = own.select("subscription_id").distinct()
+        totals = stored_by(spark, totals_path, batch_id, PERIOD_TOTALS).join(reached, "subscription_id", "left_semi")
+        touched = periods.join(reached, "subscription_id", "left_semi")
         write_batch(balances(touched, totals, plans, charges, tiers, currency), path, batch_id)
         own.unpersist()
 

@@ -17,7 +17,7 @@ from ..operators.changelog import existing_ids
 from ..operators.pricing import charges_with_tiers
 from ..operators.usage import active_periods, events_in_periods
 from ..sources.tables import EVENTS
-from .intake import _run, read_earlier, write_batch
+from .intake import _run, read_earlier, stored_by, write_batch
 
 CAP_CENTS = 1_000
 ARRIVAL = ["received_at", "seq", "id"]
@@ -104,16 +104,11 @@ def spend_caps(spark: SparkSession, intake: dict[str, str], subscription_rows: D
     prices = metric_charges(charges, tiers)
     usage_path, notices_path = f"{out}/cap_usage", f"{out}/cap_notices"
 
-    def usage_after(batch_id: int) -> DataFrame:
-        stored = read_earlier(spark, usage_path, batch_id + 1)
-        none = spark.createDataFrame([], USAGE)
-        return none if stored is None else stored.where(F.col("batch_id") == batch_id).select(*none.columns)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         taken = [r.batch_id for r in batch.select("batch_id").distinct().collect()]  # one number for each intake batch
         events = spark.read.schema(f"{EVENTS}, batch_id bigint").parquet(intake["events"]).where(F.col("batch_id").isin(taken))
         counted = events_in_periods(events.select("customer_id", "metric", "quantity", "timestamp", *ARRIVAL), periods).persist()
-        before = usage_after(batch_id - 1)
+        before = stored_by(spark, usage_path, batch_id - 1, USAGE)
         passed = caps_passed(counted, before, periods, prices, cap)
         told = read_earlier(spark, notices_path, batch_id)
         write_batch(passed if told is None else passed.join(told, "subscription_id", "left_anti"), notices_path, batch_id)
@@ -132,6 +127,6 @@ def spend_caps(spark: SparkSession, intake: dict[str, str], subscription_rows: D
     newest = stored.agg(F.max("batch_id")).first()[0]
     told = read_earlier(spark, notices_path, 1 << 62)
     told = spark.createDataFrame([], NOTICES) if told is None else told.drop("batch_id")
-    return told.join(spending(usage_after(newest), periods, prices), "subscription_id").select(
+    return told.join(spending(stored_by(spark, usage_path, newest, USAGE), periods, prices), "subscription_id").select(
         "subscription_id", "customer_id", "plan_id", "event_id", "capped_at", "capped_cents",
         (F.col("counted") - F.col("events_then")).alias("later_events"), F.col("cents").alias("final_cents"))
