@@ -58,9 +58,12 @@ def per_day(periods: DataFrame, start: str, end: str) -> DataFrame:
     """One row, with its ``_pday``, for each UTC day that a period touches.
 
     Joined on customer and day, a customer who sends most events is spread over as many tasks
-    as there are days; joined on the customer alone, all of them would meet in one."""
+    as there are days; joined on the customer alone, all of them would meet in one.
+
+    The rows are for a sort-merge join: Spark takes them for as small as the periods and would
+    otherwise broadcast them, though there are 30 to 365 times as many."""
     days = F.sequence(day_of(F.col(start)), day_of(F.col(end) - 1))
-    return periods.where(F.col(start) < F.col(end)).withColumn("_pday", F.explode(days))
+    return periods.where(F.col(start) < F.col(end)).withColumn("_pday", F.explode(days)).hint("merge")
 
 
 def property_value(properties: Column, key: str) -> Column:
