@@ -154,3 +154,31 @@ def test_live_balances_survive_a_restart(spark, data_dir, tmp_path):
                         "left_semi")
     cols = ["subscription_id", "balance_cents", "updated_at"]
     assert rows(streamed, cols) == rows(touched, cols)
+
+
+def test_many_small_files_make_one_batch(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    s = Store(spark, root)
+    queue, log, out = (str(tmp_path / name) for name in ("queue", "log", "out"))
+    split_source(root, "inbound_payloads", "received_at", queue, parts=4)
+    split_source(root, "meter_events", "seq", log, parts=4)
+    paths = S.queue_intake(spark, queue, f"{out}/queue")
+    assert rows(S.read_sink(spark, paths["events"]), ["id", "payload_id"]) == rows(I.queue_events(s.inbound_payloads), ["id", "payload_id"])
+    paths = S.http_intake(spark, log, s.customer_rows, s.meters, f"{out}/http")
+    assert rows(S.read_sink(spark, paths["events"]), ["id", "seq"]) == rows(A.admit_http(s.meter_events, s.customer_rows, s.meters)[0], ["id", "seq"])
+    for kind in ("queue", "http"):
+        assert [n for n in os.listdir(f"{out}/{kind}/_checkpoint/commits") if n.isdigit()] == ["0"]
+
+
+def test_ids_met_again_in_one_admission_are_stored_once(spark, tmp_path):
+    """Four intake batches are admitted together; their events are made up for the test."""
+    source, out = str(tmp_path / "src"), str(tmp_path / "out")
+    customers, meters = spark.sql("SELECT 'c' AS id"), spark.sql("SELECT 'm' AS id")
+    for i, ids in enumerate((["a", "b"], ["b", "c"], ["a", "c"], ["b"])):
+        spark.createDataFrame([(10 * i + k, e) for k, e in enumerate(ids)], "seq bigint, event_id string").selectExpr(
+            "seq", "timestamp_micros(seq) AS received_at", "event_id", "'c' AS customer_id", "'m' AS metric", "1.0D AS quantity",
+            "seq AS timestamp", "'{}' AS properties").coalesce(1).write.mode("append").parquet(source)
+    for _ in range(2):
+        paths = S.http_intake(spark, source, customers, meters, out, max_files_per_trigger=1)
+        assert rows(S.read_sink(spark, paths["events"]), ["id", "seq"]) == [("a", 0), ("b", 1), ("c", 11)]
+        assert [r.written for r in S.read_sink(spark, paths["progress"]).collect()] == [3]
