@@ -182,3 +182,16 @@ def test_ids_met_again_in_one_admission_are_stored_once(spark, tmp_path):
         paths = S.http_intake(spark, source, customers, meters, out, max_files_per_trigger=1)
         assert rows(S.read_sink(spark, paths["events"]), ["id", "seq"]) == [("a", 0), ("b", 1), ("c", 11)]
         assert [r.written for r in S.read_sink(spark, paths["progress"]).collect()] == [3]
+
+
+def test_redelivered_messages_change_nothing_and_need_one_keyed_state(spark, tmp_path):
+    """The messages are made up for the test; each file is a batch of its own."""
+    source, out = str(tmp_path / "src"), str(tmp_path / "out")
+    good = '{"event_id":"%s","customer_id":"c","metric":"m","quantity":1,"timestamp":0}'
+    for messages in ([("p1", 1, good % "a"), ("p2", 1, "broken")], [("p1", 1, good % "a"), ("p2", 1, "broken"), ("p2", 2, "broken"), ("p3", 1, good % "a")]):
+        spark.createDataFrame(messages, "payload_id string, attempt int, body string").selectExpr(
+            "payload_id", "'queue' AS channel", "timestamp_micros(0) AS received_at", "attempt", "body").coalesce(1).write.mode("append").parquet(source)
+    paths = S.queue_intake(spark, source, out, max_files_per_trigger=1)
+    assert rows(S.read_sink(spark, paths["events"]), ["id", "payload_id"]) == [("a", "p1")]
+    assert rows(S.read_sink(spark, paths["dead_letters"]), ["payload_id", "attempt"]) == [("p2", 1), ("p2", 2)]
+    assert not os.path.exists(f"{out}/_checkpoint/state")
