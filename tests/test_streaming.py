@@ -195,3 +195,14 @@ def test_redelivered_messages_change_nothing_and_need_one_keyed_state(spark, tmp
     assert rows(S.read_sink(spark, paths["events"]), ["id", "payload_id"]) == [("a", "p1")]
     assert rows(S.read_sink(spark, paths["dead_letters"]), ["payload_id", "attempt"]) == [("p2", 1), ("p2", 2)]
     assert not os.path.exists(f"{out}/_checkpoint/state")
+
+
+def test_millions_of_ids_met_again_are_not_sent_to_every_task(spark):
+    """The count of ids is made up for the test; the rows are few."""
+    stored = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4)], "id string, seq bigint").withColumn("batch_id", F.lit(0))
+    again = spark.createDataFrame([("a", True), ("c", False)], "again string, new boolean")
+    for count, moved in ((2, False), (3_000_000, True)):
+        first = S._first_met(stored, again, count, "id", ["seq"])
+        assert rows(first, ["id", "seq"]) == [("a", 1), ("b", 3)]
+        first.createOrReplaceTempView("first_met")
+        assert ("ShuffledHashJoin" in spark.sql("EXPLAIN SELECT * FROM first_met").first()[0]) == moved
