@@ -206,3 +206,12 @@ def test_millions_of_ids_met_again_are_not_sent_to_every_task(spark):
         assert rows(first, ["id", "seq"]) == [("a", 1), ("b", 3)]
         first.createOrReplaceTempView("first_met")
         assert ("ShuffledHashJoin" in spark.sql("EXPLAIN SELECT * FROM first_met").first()[0]) == moved
+
+
+def test_first_batch_of_balances_joins_no_earlier_totals(spark, tmp_path):
+    earlier = S.stored_by(spark, str(tmp_path / "none"), 0, S.PERIOD_TOTALS)
+    periods = spark.createDataFrame([("s",)], "subscription_id string")
+    both = periods.join(earlier, "subscription_id", "left")
+    assert rows(both, ["subscription_id", "events"]) == [("s", None)]
+    both.createOrReplaceTempView("periods_with_totals")
+    assert "Join" not in spark.sql("EXPLAIN SELECT * FROM periods_with_totals").first()[0]
