@@ -215,3 +215,33 @@ def test_first_batch_of_balances_joins_no_earlier_totals(spark, tmp_path):
     assert rows(both, ["subscription_id", "events"]) == [("s", None)]
     both.createOrReplaceTempView("periods_with_totals")
     assert "Join" not in spark.sql("EXPLAIN SELECT * FROM periods_with_totals").first()[0]
+
+
+def test_submissions_stay_in_place_however_many_customers_there_are(spark, tmp_path, monkeypatch):
+    """The submissions are made up for the test. Without broadcasts by size, customers count as too many to send."""
+    source = str(tmp_path / "src")
+    spark.createDataFrame([(1, "a"), (2, "x"), (3, None), (4, "b"), (5, ""), (6, "x")], "seq bigint, customer_id string").selectExpr(
+        "seq", "timestamp_micros(seq) AS received_at", "'e' || seq AS event_id", "customer_id", "'m' AS metric", "1.0D AS quantity",
+        "seq AS timestamp", "'{}' AS properties").coalesce(1).write.parquet(source)
+    customers, meters = spark.createDataFrame([("a",), ("b",), ("b",), (None,), ("",)], "id string"), spark.sql("SELECT 'm' AS id")
+    plans, judge = [], A.judge
+
+    def watched(*args, **more):
+        judged = judge(*args, **more)
+        judged.createOrReplaceTempView("judged")
+        plans.append(judged.sparkSession.sql("EXPLAIN SELECT * FROM judged").first()[0].split("InMemoryRelation")[0])
+        return judged
+
+    monkeypatch.setattr(A, "judge", watched)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for limit, moved in ((S.SHARED_IDS, False), (0, True)):
+            monkeypatch.setattr(S, "SHARED_IDS", limit)
+            paths = S.http_intake(spark, source, customers, meters, str(tmp_path / f"out{limit}"))
+            assert rows(S.read_sink(spark, paths["events"]), ["seq"]) == [(1,), (4,)]
+            assert rows(S.read_sink(spark, paths["quarantine"]), ["seq", "code", "param"]) == [
+                (2, "not_found", "customer_id"), (3, "invalid_event", None), (5, "invalid_event", None), (6, "not_found", "customer_id")]
+            assert ("SortMergeJoin" in plans[-1]) == moved
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
